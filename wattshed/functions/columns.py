@@ -1,6 +1,6 @@
 """The shared notion of "a column or its name"."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
 
@@ -25,3 +25,14 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def is_true(condition: ColumnOrName) -> Column:
     """The condition with null read as false."""
     return F.coalesce(condition, F.lit(False))
+
+
+def is_longer_than(text: ColumnOrName, limit: int) -> Column:
+    """Whether text has more code points than ``limit``. They are counted only if it has more bytes."""
+    return (F.octet_length(text) > limit) & (F.length(text) > limit)
+
+
+def names_that_hold(conditions: Mapping[str, Column]) -> Column:
+    """The names of the true conditions as an array. ``array_compact`` would end code generation."""
+    names = [F.when(condition, name).otherwise("") for name, condition in conditions.items()]
+    return F.array_remove(F.array(*names, F.lit("")), "")

@@ -14,6 +14,8 @@ from wattshed.sources.folders import materialize
 
 # A day's health is compared with the mean of up to this many days before it.
 RECENT_DAYS = 3
+# Health counts for more than its noisier change, until there is enough data to outweigh the penalty.
+WEAR_WEIGHT = 10
 
 
 def labelled_days(health: DataFrame, outages: DataFrame) -> DataFrame:
@@ -24,7 +26,7 @@ def labelled_days(health: DataFrame, outages: DataFrame) -> DataFrame:
     recently = Window.partitionBy("station_id").orderBy(F.unix_date("day")).rangeBetween(-RECENT_DAYS, -1)
     return (
         health.where(F.col("health_index").isNotNull())
-        .withColumn("features", F.array(wear, F.zeroifnull(wear - F.avg(wear).over(recently))))
+        .withColumn("features", F.array(WEAR_WEIGHT * wear, F.zeroifnull(wear - F.avg(wear).over(recently))))
         .join(eves.withColumn("failed", F.lit(True)), ["station_id", "day"], "left")
         .select("station_id", "day", "health_index", is_true("failed").alias("failed"), "features")
     )
@@ -41,7 +43,7 @@ def failure_probability(health: DataFrame, outages: DataFrame, as_of: datetime)
     day_count, failures = training.agg(F.count("*"), F.count_if("failed")).first()
     if 0 < failures < day_count:
         # A penalty worth a few rows keeps the fit finite on small data and fades on large.
-        regression = LogisticRegression(regParam=2 / day_count, maxIter=50, probabilityCol="chances")
+        regression = LogisticRegression(regParam=2 / day_count, standardization=False, probabilityCol="chances")
         model = regression.fit(training.withColumn("label", F.col("failed").cast("double")))
         days, probability = model.transform(days), vector_to_array(F.col("chances"))[1]
     else:

@@ -8,10 +8,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattshed.functions.columns import all_of
 from wattshed.functions.numbers import is_finite
 from wattshed.functions.sensors import has_station, station_of
 from wattshed.functions.times import utc_hour
-from wattshed.operators.bands import with_bands
+from wattshed.operators.bands import listed_types
 from wattshed.sources.folders import materialize
 
 # A tree is a full binary heap: node i cuts ``features[i]`` at ``cuts[i]`` and has children 2i + 1 and 2i + 2.
@@ -21,19 +22,22 @@ TREE = "tree bigint, features array<int>, cuts array<double>, path_lengths array
 
 def station_hour_features(readings: DataFrame, types: DataFrame) -> DataFrame:
     """Per station and hour with every known quantity: ``features``, their means, and ``worst_deviation``."""
-    means = (
-        readings.where(has_station() & is_finite("value"))
-        .groupBy(station_of(), utc_hour(), "reading_type")
-        .agg(F.avg("value").alias("mean"))
-    )
+    kinds = listed_types(types)
+    means = [F.avg(F.when(F.col("reading_type") == kind.reading_type, F.col("value"))) for kind in kinds]
+    deviations = [
+        F.try_divide(F.abs(mean - kind.base), F.lit(kind.half_width)) for mean, kind in zip(means, kinds, strict=True)
+    ]
+    known = F.col("reading_type").isin([kind.reading_type for kind in kinds])
     return (
-        with_bands(means, types, "inner")
-        .groupBy("station_id", "hour")
+        readings.where(known & has_station() & is_finite("value"))
+        .groupBy(station_of(), utc_hour())
         .agg(
-            F.sort_array(F.collect_list(F.struct("reading_type", "mean")))["mean"].alias("features"),
-            F.max(F.try_divide(F.abs(F.col("mean") - F.col("base")), "half_width")).alias("worst_deviation"),
+            F.array(*means).alias("features"),
+            F.array_max(F.array(*deviations)).cast("double").alias("worst_deviation"),
+            all_of(mean.isNotNull() for mean in means).alias("complete"),
         )
-        .where(F.size("features") == types.count())
+        .where("complete")
+        .drop("complete")
     )
 
 
@@ -54,7 +58,8 @@ def isolation_scores(
         tree = int(members["tree"].iloc[0])
         return pd.DataFrame([(tree, *_grow_tree(_as_matrix(members["features"]), seed=(seed, tree)))])
 
-    grown = _samples(rows, keys, row_count, trees, sample, seed).groupBy("tree").applyInPandas(grow, TREE)
+    samples = _samples(rows, keys, row_count, trees, sample, seed)
+    grown = samples.repartition(math.isqrt(trees), "tree").groupBy("tree").applyInPandas(grow, TREE)
     forest = [tuple(map(np.array, tree[1:])) for tree in sorted(grown.collect())]
 
     @F.pandas_udf("double")

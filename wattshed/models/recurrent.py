@@ -40,10 +40,12 @@ SEQUENCES_PER_SHARD = 160
 SEQUENCES_PER_UPDATE = 16
 MIN_UPDATES_PER_EPOCH = 30
 LEARNING_RATE = 0.02
+# All regions share their weather, so a few weeks hold few independent examples and are easily memorised.
+WEIGHT_DECAY = 1.5
 SEQUENCE_KEY = ["region", "sequence"]
 
 
-def forecast_demand(
+def backtest_demand(
     demand: DataFrame,
     weather: DataFrame,
     train_until: datetime,
@@ -163,7 +165,7 @@ def _descend(network: Lstm, weights: np.ndarray, inputs: np.ndarray, targets: np
         gradient = network.gradient(weights, inputs[batch], targets[batch])
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         direction = mean / (1 - 0.9**update) / (np.sqrt(square / (1 - 0.99**update)) + 1e-6)
-        weights = weights - LEARNING_RATE / (1 + epoch) * direction
+        weights = weights - LEARNING_RATE / (1 + epoch) * (direction + WEIGHT_DECAY * weights)
     return weights
 
 

@@ -1,13 +1,22 @@
 """Normal bands of measured quantities."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wattshed.functions.columns import ColumnOrName
 from wattshed.functions.numbers import decimal_sum, finite
 from wattshed.operators.joins import lookup
 
-BAND_COLUMNS = ("base", "half_width", "band_low", "band_high")
+# Reading types are a short code list. One this long is a wrong input rather than a large one.
+MAX_READING_TYPES = 10_000
+
+
+def listed_types(types: DataFrame) -> list[Row]:
+    """The rows of the reading types, by name."""
+    rows = types.orderBy("reading_type").take(MAX_READING_TYPES + 1)
+    if len(rows) > MAX_READING_TYPES:
+        raise ValueError(f"expected at most {MAX_READING_TYPES} reading types")
+    return rows
 
 
 def band_edges(types: DataFrame) -> DataFrame:
@@ -23,7 +32,7 @@ def band_edges(types: DataFrame) -> DataFrame:
 
 
 def with_bands(readings: DataFrame, types: DataFrame, how: str = "left") -> DataFrame:
-    """Attach the :data:`BAND_COLUMNS` of each reading's type."""
+    """Attach the :func:`band_edges` of each reading's type."""
     return lookup(readings, band_edges(types), "reading_type", how)
 
 

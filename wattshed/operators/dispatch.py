@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.functions.columns import is_true
 from wattshed.functions.numbers import decimal_sum, is_finite
 from wattshed.functions.times import WEEK, bucket_index, utc_hour
 from wattshed.operators.demand import region_hours, system_hours
@@ -129,14 +130,21 @@ def regional_dispatch(demand: DataFrame, stations: DataFrame, outages: DataFrame
 
 def _holes(merit: DataFrame, outages: DataFrame, hours: DataFrame) -> DataFrame:
     """One row per station and hour with demand in which it is out, with the cheaper capacity still in service."""
-    # Outages meet their region's hours a few weeks at a time, so an open one needs no end date.
-    calendar = hours.groupBy("region", bucket_index("hour", 4 * WEEK)).agg(F.collect_list("hour").alias("hours"))
-    start, end = F.col("start_time"), F.col("end_time")
-    hours_out = F.filter("hours", lambda hour: (hour >= start) & (end.isNull() | (hour < end)))
+    # Outages meet their region's hours a week at a time, so an open one needs no end date.
+    calendar = hours.groupBy("region", bucket_index("hour", WEEK).alias("week")).agg(
+        F.collect_list("hour").alias("hours"), F.min("hour").alias("first"), F.max("hour").alias("last")
+    )
+
+    def is_out(first: Column, last: Column) -> Column:
+        return (F.col("start_time") <= last) & ~is_true(F.col("end_time") <= first)
+
     out = (
         outages.join(merit, "station_id")
         .join(calendar, "region")
-        .select("region", F.explode(hours_out).alias("hour"), *MERIT_ORDER, "capacity_mw", "total_mw")
+        .where(is_out(F.col("first"), F.col("last")))
+        .withColumn("hour", F.explode("hours"))
+        .where(is_out(F.col("hour"), F.col("hour")))
+        .select("region", "hour", *MERIT_ORDER, "capacity_mw", "total_mw")
         .distinct()
     )
     lined_up = Series.by_rank(out.withColumn("slot", F.struct("region", "hour")), "slot", MERIT_ORDER)

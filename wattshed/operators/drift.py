@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, replace
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,77 +10,78 @@ from wattshed.functions.sensors import is_flagged
 from wattshed.operators.bands import with_bands
 from wattshed.operators.cleaning import sensor_series
 from wattshed.operators.joins import lookup
-from wattshed.operators.series import BLOCK, running_sum
+from wattshed.operators.series import BLOCK, Series, running_sum
 from wattshed.sources.folders import materialize
 
 BLOCK_KEY = ["sensor_id", BLOCK]
-# A block's alarms, and one row without a direction that holds the sums at the block's end.
-CHART_ROWS = (
-    f"sensor_id string, {BLOCK} bigint, micros bigint, position bigint, direction string, up double, down double"
+# A block's alarms and, without a direction, its end. ``run_length`` counts from the block's previous event.
+EVENT_COLUMNS = (
+    f"sensor_id string, {BLOCK} bigint, micros bigint, direction string, up double, down double, "
+    "run_length bigint"
 )
 
 
 @dataclass(frozen=True)
 class Chart:
-    """Both sums lose ``slack`` at each reading and sound an alarm above ``limit``, in half-widths of the band."""
+    """Both sums lose ``slack`` at each reading and raise an alarm above ``limit``, in band half-widths."""
 
     slack: float = 0.5
     limit: float = 5.000001
 
-    def run(self, scores: list[float], up: float, down: float) -> list[tuple]:
+    def run(self, scores: list[float], up: float = 0.0, down: float = 0.0) -> list[tuple]:
         """(index, direction, up, down) of each alarm, then of the state after the last score."""
         slack, limit, events = self.slack, self.limit, []
         for index, score in enumerate(scores):
-            up, down = max(up + score - slack, 0.0), max(down - score - slack, 0.0)
+            up, down = up + score - slack, down - score - slack
+            up, down = up if up > 0 else 0.0, down if down > 0 else 0.0
             if up > limit or down > limit:
                 events.append((index, "up" if up > limit else "down", up, down))
                 up = down = 0.0
         return [*events, (len(scores) - 1, None, up, down)]
 
 
-def cusum_alarms(readings: DataFrame, types: DataFrame, chart: Chart = Chart()) -> DataFrame:
+STANDARD_CHART = Chart()
+
+
+def cusum_alarms(readings: DataFrame, types: DataFrame, chart: Chart = STANDARD_CHART) -> DataFrame:
     """The alarms of each sensor's unflagged readings: ``direction``, ``level`` and ``run_length``.
 
     The sums restart after every alarm; ``run_length`` counts the readings since the last restart.
     """
-    score = ((F.col("value") - F.col("base")) / F.nullifzero("half_width")).alias("score")
-    series = (
-        sensor_series(readings, "reading_type")
-        .where(~is_flagged())
-        .transform(lambda rows: with_bands(rows, types, "inner").select(*BLOCK_KEY, "time", score))
-        .where(F.col("score").isNotNull())
-        .accumulate(position=running_sum(F.lit(1)))
+    score = F.try_divide(F.col("value") - F.col("base"), "half_width").alias("score")
+    series = sensor_series(readings, "reading_type")
+    scores = (
+        with_bands(series.rows.where(~is_flagged()), types)
+        .select(*BLOCK_KEY, F.unix_micros("time").alias("micros"), score)
+        .dropna(subset="score")
     )
-    scores = series.rows.select(*BLOCK_KEY, F.unix_micros("time").alias("micros"), "position", "score")
-    events = _chart_blocks(_from_rest(scores.where(F.col(BLOCK).isNull())), chart)
+    events = _chart_blocks(scores.where(F.col(BLOCK).isNull()), chart)
     if series.is_cut:
-        events = events.unionByName(_chart_across_blocks(scores.where(F.col(BLOCK).isNotNull()), chart))
-
-    alarms = events.where(F.col("direction").isNotNull()).withColumn("time", F.timestamp_micros("micros"))
-    spaced = replace(series, rows=alarms).with_neighbours(
-        lambda window: {"run_length": F.col("position") - F.lag("position", 1, 0).over(window)}, before=1
-    )
-    level = F.when(F.col("direction") == "up", F.col("up")).otherwise(F.col("down"))
-    return spaced.rows.select("sensor_id", "time", "direction", level.alias("level"), "run_length")
-
-
-def _from_rest(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"start_up": F.lit(0.0), "start_down": F.lit(0.0)})
+        cut_events = _chart_across_blocks(scores.where(F.col(BLOCK).isNotNull()), chart)
+        events = events.unionByName(_with_whole_runs(replace(series, rows=cut_events)))
+    level = F.when(F.col("direction") == "up", F.col("up")).otherwise(F.col("down")).alias("level")
+    return events.dropna(subset="direction").select("sensor_id", "time", "direction", level, "run_length")
 
 
 def _chart_blocks(scores: DataFrame, chart: Chart) -> DataFrame:
-    """Run the chart through each block on its own, from the block's ``start_up`` and ``start_down``."""
-
-    def chart_block(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("position")
-        start = block.iloc[0]
-        indexes, directions, ups, downs = zip(
-            *chart.run(block["score"].tolist(), float(start["start_up"]), float(start["start_down"]))
+    """Run the chart through each block on its own, from the sums in ``start`` if there is such a column."""
+
+    def chart_block(block: pa.Table) -> pa.Table:
+        block = block.sort_by("micros")
+        start = block["start"][0].as_py() if "start" in block.column_names else {}
+        indexes, directions, ups, downs = zip(*chart.run(block["score"].to_numpy().tolist(), **start), strict=True)
+        return pa.table(
+            {
+                **{name: block[name].take(pa.array(indexes)) for name in [*BLOCK_KEY, "micros"]},
+                "direction": pa.array(directions, pa.string()),
+                "up": ups,
+                "down": downs,
+                "run_length": [index - before for before, index in zip((-1, *indexes), indexes, strict=False)],
+            }
         )
-        at_events = block.iloc[list(indexes)][[*BLOCK_KEY, "micros", "position"]]
-        return at_events.assign(direction=directions, up=ups, down=downs)
 
-    return scores.groupBy(*BLOCK_KEY).applyInPandas(chart_block, CHART_ROWS)
+    events = scores.groupBy(*BLOCK_KEY).applyInArrow(chart_block, EVENT_COLUMNS)
+    return events.withColumn("time", F.timestamp_micros("micros")).drop("micros")
 
 
 def _chart_across_blocks(scores: DataFrame, chart: Chart) -> DataFrame:
@@ -89,18 +90,31 @@ def _chart_across_blocks(scores: DataFrame, chart: Chart) -> DataFrame:
     Every block is first run from zero sums. Blocks whose predecessor turns out to end otherwise are run again,
     until all agree. The chart forgets its start whenever both sums touch zero, so one correction usually does.
     """
+    at_rest = F.struct(F.lit(0.0).alias("up"), F.lit(0.0).alias("down"))
+    handed_on = F.lag(F.struct("up", "down")).over(Window.partitionBy("sensor_id").orderBy(BLOCK))
     scores = materialize(scores)
-    events = materialize(_from_rest(_chart_blocks(_from_rest(scores), chart)))
-    in_order = Window.partitionBy("sensor_id").orderBy(BLOCK)
-    inherited = {side: F.lag(side, 1, 0.0).over(in_order) for side in ("up", "down")}
+    events = materialize(_chart_blocks(scores, chart).withColumn("start", at_rest))
     while True:
         corrections = materialize(
             events.where(F.col("direction").isNull())
-            .withColumns(inherited)
-            .where("up != start_up OR down != start_down")
-            .select(*BLOCK_KEY, F.col("up").alias("start_up"), F.col("down").alias("start_down"))
+            .withColumn("handed_on", handed_on)
+            .where("handed_on != start")
+            .select(*BLOCK_KEY, F.col("handed_on").alias("start"))
         )
         if corrections.isEmpty():
-            return events.drop("start_up", "start_down")
-        rerun = _chart_blocks(lookup(scores, corrections, BLOCK_KEY, "inner"), chart).join(corrections, BLOCK_KEY)
-        events = materialize(events.join(corrections, BLOCK_KEY, "left_anti").unionByName(rerun))
+            return events.drop("start")
+        rerun = _chart_blocks(lookup(scores, corrections, BLOCK_KEY, "inner"), chart)
+        unchanged = events.join(corrections, BLOCK_KEY, "left_anti")
+        events = materialize(unchanged.unionByName(rerun.join(corrections, BLOCK_KEY)))
+
+
+def _with_whole_runs(events: Series) -> DataFrame:
+    """The alarms, with run lengths that reach back across the ends of blocks."""
+    position = F.col("position")
+    return (
+        events.where("run_length > 0")
+        .accumulate(position=running_sum("run_length"))
+        .where(F.col("direction").isNotNull())
+        .with_neighbours(lambda window: {"run_length": position - F.lag(position, 1, 0).over(window)}, before=1)
+        .rows.drop("position")
+    )

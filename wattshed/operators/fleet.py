@@ -8,20 +8,10 @@ from pyspark.sql import functions as F
 from wattshed.functions.columns import is_true
 from wattshed.functions.sensors import is_flagged, sensor_id_of, station_of
 from wattshed.functions.times import HOUR, instant
-from wattshed.operators.bands import is_out_of_band, with_bands
+from wattshed.operators.bands import is_out_of_band, listed_types, with_bands
 from wattshed.operators.joins import lookup
 from wattshed.operators.ranking import top_per_key
 
-# Reading types are a short code list. One this long is a wrong input rather than a large one.
-MAX_READING_TYPES = 10_000
-
-
-def reading_type_names(types: DataFrame) -> list[str]:
-    names = [row.reading_type for row in types.select("reading_type").take(MAX_READING_TYPES + 1)]
-    if len(names) > MAX_READING_TYPES:
-        raise ValueError(f"expected at most {MAX_READING_TYPES} reading types")
-    return sorted(names)
-
 
 def enrich_stations(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Add each reading's station with its name, type, capacity and region, and whether it is ``registered``."""
@@ -34,7 +24,7 @@ def enrich_stations(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 def sensor_catalog(stations: DataFrame, types: DataFrame) -> DataFrame:
     """Every expected sensor: one for each station and reading type."""
-    names = F.lit(reading_type_names(types)).cast("array<string>")
+    names = F.lit([kind.reading_type for kind in listed_types(types)]).cast("array<string>")
     return stations.select("station_id", F.explode(names).alias("reading_type")).select("*", sensor_id_of())
 
 

@@ -52,17 +52,20 @@ def asof_join(
     key: str,
     tolerance: timedelta | None = None,
     time: str = "time",
+    versions: Sequence[str] = (),
 ) -> DataFrame:
     """Give each fact its key's latest observation at or before ``time``, and no older than ``tolerance``.
 
-    ``observations`` has one row per ``key`` and column ``time``. Its other columns are attached, along with
-    its time as ``observed_at``; all are null for a fact without a match. Facts are never paired with candidate
-    observations: the moments asked about are sorted in among the observations, which are carried forward.
+    ``observations`` has ``key`` and a column ``time``; among rows that share both, the one with the greatest
+    ``versions`` counts. Its other columns are attached, along with its time as ``observed_at``, and are null
+    for a fact without a match. Facts are never paired with candidate observations: the moments asked about are
+    sorted in among the observations, which are then carried forward.
     """
-    measures = [name for name in observations.columns if name not in (key, "time")]
-    observation = F.struct(F.col("time").alias("observed_at"), *measures).alias("_observation")
-    moments = union_all([observations.select(key, "time", observation), facts.select(key, F.col(time).alias("time"))])
-    timeline = Series.by_time(moments.where(F.col(key).isNotNull()), key, [F.col("_observation").isNull()])
+    measures = [name for name in observations.columns if name not in (key, "time", *versions)]
+    observation = F.struct(F.col("time").alias("observed_at"), *versions, *measures).alias("_observation")
+    asked = facts.select(key, F.col(time).alias("time"))
+    moments = union_all([observations.select(key, "time", observation), asked]).where(F.col(key).isNotNull())
+    timeline = Series.by_time(moments, key, prefer=[F.desc("_observation")])
 
     latest = F.col("_observation")
     if tolerance is not None:

@@ -81,18 +81,13 @@ def relay_power_readings(generation: DataFrame, stations: DataFrame) -> DataFram
 
 def decode_telemetry(messages: DataFrame) -> DataFrame:
     """The main fields of published telemetry of either shape, and each message's ``field_count``."""
-    fields = (
-        "time timestamp, station_id string, station_name string, sensor_id string, value double, "
-        "generation_mw double"
-    )
-    return messages.withColumn("message", from_message("payload", fields)).select(
+    fields = F.col("fields")
+    return messages.withColumn("fields", from_message("payload", "map<string, string>")).select(
         "topic",
-        "message.time",
-        "message.station_id",
-        "message.station_name",
-        "message.sensor_id",
-        F.coalesce("message.value", "message.generation_mw").alias("amount"),
-        F.size(F.json_object_keys("payload")).alias("field_count"),
+        fields["time"].cast("timestamp").alias("time"),
+        *(fields[name].alias(name) for name in ("station_id", "station_name", "sensor_id")),
+        F.coalesce(fields["value"], fields["generation_mw"]).cast("double").alias("amount"),
+        F.size(fields).alias("field_count"),
     )
 
 

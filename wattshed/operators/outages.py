@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.geo import position
-from wattshed.functions.sensors import is_flagged, station_of
-from wattshed.functions.times import DAY, MINUTE, bucket_index, instant, seconds_between, shifted
+from wattshed.functions.sensors import has_station, is_flagged, station_of
+from wattshed.functions.times import DAY, MINUTE, instant, seconds_between, shifted, utc_hour
 from wattshed.operators.bands import check_tolerance
 from wattshed.operators.joins import lookup
 from wattshed.operators.series import Series, running_max, running_min, running_sum
@@ -15,6 +15,8 @@ from wattshed.operators.spatial import cluster_events, station_sites
 from wattshed.sources.folders import materialize
 from wattshed.sources.frames import union_all
 
+READING_COUNTS = ("reading_count", "flagged_count", "out_of_band_count")
+
 
 def forced(outages: DataFrame) -> DataFrame:
     return outages.where(F.col("kind") == "forced")
@@ -72,50 +74,52 @@ def pre_outage_anomalies(
 
     A count over a stretch is the difference of two running totals, so no reading is joined to any outage.
     """
-    stretches = outages.select("outage_id", "station_id", "start_time", shifted("start_time", -lead_time).alias("since"))
-    ends = stretches.where(F.col("station_id").isNotNull()).select(
-        "station_id", F.explode(F.array("since", "start_time")).alias("time"), F.lit(True).alias("is_end")
-    )
-    # A stretch lies within the two periods of its own length that hold its ends.
-    period = bucket_index("time", lead_time).alias("period")
-    checked = check_tolerance(readings, types).select(station_of(), "time", period, "quality_flag", "out_of_band")
-    nearby = lookup(checked, ends.select("station_id", period).distinct(), ["station_id", "period"], "left_semi")
-
-    counted = {
-        "reading_count": F.col("is_end").isNull(),
-        "flagged_count": is_flagged(),
-        "out_of_band_count": F.col("out_of_band"),
-    }
-    moments = (
-        union_all([nearby, ends])
-        .groupBy("station_id", "time")
-        .agg(F.bool_or("is_end").alias("is_end"), *(F.count_if(test).alias(name) for name, test in counted.items()))
-    )
-    is_warning = F.col("flagged_count") + F.col("out_of_band_count") > 0
-    from_then_on = materialize(
-        Series.by_time(materialize(moments), "station_id")
-        .accumulate(
-            backwards=True,
-            next_warning=running_min(F.when(is_warning, F.col("time"))),
-            **{name: running_sum(name) for name in counted},
-        )
-        .where("is_end")
-        .rows.select("station_id", "time", F.struct("next_warning", *counted).alias("totals"))
-    )
-    first_warning = F.when(F.col("earlier.next_warning") < F.col("start_time"), F.col("earlier.next_warning"))
+    since = shifted("start_time", -lead_time).alias("since")
+    stretches = outages.select("outage_id", "station_id", "start_time", since)
+    ends = stretches.select("station_id", F.explode(F.array("since", "start_time")).alias("time"))
+    totals = materialize(_totals_from(ends.dropna(), check_tolerance(readings, types)))
+    earlier, later = F.col("earlier"), F.col("later")
     return (
-        stretches.join(from_then_on.toDF("station_id", "since", "earlier"), ["station_id", "since"], "left")
-        .join(from_then_on.toDF("station_id", "start_time", "later"), ["station_id", "start_time"], "left")
+        stretches.join(totals.toDF("station_id", "since", "earlier"), ["station_id", "since"], "left")
+        .join(totals.toDF("station_id", "start_time", "later"), ["station_id", "start_time"], "left")
         .select(
             "outage_id",
             "station_id",
             "start_time",
-            *(F.zeroifnull(F.col("earlier")[name] - F.col("later")[name]).alias(name) for name in counted),
-            first_warning.alias("first_warning_time"),
+            *(F.zeroifnull(earlier[name] - later[name]).alias(name) for name in READING_COUNTS),
+            F.when(earlier.warning < F.col("start_time"), earlier.warning).alias("first_warning_time"),
         )
     )
 
 
+def _totals_from(moments: DataFrame, readings: DataFrame) -> DataFrame:
+    """For each (station_id, time), ``totals`` of the readings from then on: counts and the first warning."""
+    # In an hour that no moment falls into, the readings can all be put at its start and added up map-side.
+    split_hours = materialize(moments.select("station_id", utc_hour(), F.lit(True).alias("is_split")).distinct())
+    placed = lookup(readings.where(has_station()).select("*", station_of(), utc_hour()), split_hours, ["station_id", "hour"])
+    coarse = placed.withColumnRenamed("time", "taken_at").withColumn(
+        "time", F.when(F.col("is_split"), F.col("taken_at")).otherwise(F.col("hour"))
+    )
+    timeline = (
+        union_all([coarse, moments])
+        .groupBy("station_id", "time")
+        .agg(
+            F.bool_or(F.col("taken_at").isNull()).alias("is_asked"),
+            F.count("taken_at").alias("reading_count"),
+            F.count_if(is_flagged()).alias("flagged_count"),
+            F.count_if("out_of_band").alias("out_of_band_count"),
+            F.min(F.when(is_flagged() | F.col("out_of_band"), F.col("taken_at"))).alias("warning"),
+        )
+    )
+    sums = {name: running_sum(name) for name in READING_COUNTS}
+    return (
+        Series.by_time(materialize(timeline), "station_id")
+        .accumulate(backwards=True, warning=running_min("warning"), **sums)
+        .where("is_asked")
+        .rows.select("station_id", "time", F.struct("warning", *READING_COUNTS).alias("totals"))
+    )
+
+
 def outage_incidents(
     outages: DataFrame, stations: DataFrame, radius_m: float = 20_000, max_delay: timedelta = 30 * MINUTE
 ) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wattshed.functions.columns import is_true
+from wattshed.functions.columns import any_of, is_true, names_that_hold
 from wattshed.functions.numbers import is_finite
 from wattshed.functions.sensors import is_flagged
 from wattshed.functions.times import HOUR, MINUTE, shifted, time_bucket
@@ -24,6 +25,16 @@ FREQUENCY_BAND_HZ = 0.1
 RUN_LENGTHS = {"one_side": 9, "trend": 6, "alternating": 14}
 
 
+def _lags(name: str, depth: int, window: WindowSpec) -> dict[str, Column]:
+    """A column's earlier values side by side. Arithmetic on these is several times faster than sliding frames."""
+    return {f"{name}_{back}": F.lag(name, back).over(window) for back in range(1, depth + 1)}
+
+
+def _lagged(name: str, depth: int) -> list[Column]:
+    """A column and its :func:`_lags`, newest first."""
+    return [F.col(name), *(F.col(f"{name}_{back}") for back in range(1, depth + 1))]
+
+
 def control_limits(readings: DataFrame, n: int = 20, k: float = 3) -> DataFrame:
     """Flag readings more than ``k`` sample deviations from the mean of their sensor's previous ``n``.
 
@@ -31,24 +42,24 @@ def control_limits(readings: DataFrame, n: int = 20, k: float = 3) -> DataFrame:
     """
 
     def history(window: WindowSpec) -> dict[str, Column]:
-        previous, oldest = window.rowsBetween(-n, -1), F.lag("value", n).over(window)
-        mean, sigma = F.avg("value").over(previous), F.stddev_samp("value").over(previous)
-        return {"oldest": oldest, "mean": mean, "spread": sigma}
+        return _lags("value", n, window)
 
-    complete, spread = F.col("oldest").isNotNull(), F.col("spread")
-    # The mean of equal values can be off in its last digit, which matters when the limits have no width.
-    centre = F.when(complete, F.when(spread == 0, F.col("oldest")).otherwise(F.col("mean")))
+    # Sums are taken around the previous value: that keeps them accurate, and exact where all values are equal.
+    previous, *older = _lagged("value", n)[1:]
+    offsets = [value - previous for value in older]
+    total, squares = F.col("total"), F.col("squares")
     return (
         sensor_series(readings)
         .with_neighbours(history, before=n)
-        .rows.select(
+        .rows.withColumns({"total": sum(offsets), "squares": sum(offset * offset for offset in offsets)})
+        .select(
             "sensor_id",
             "time",
             "value",
-            centre.alias("centre"),
-            F.when(complete, spread).alias("sigma"),
-            (F.abs(F.col("value") - centre) > k * spread + LIMIT_SLACK).alias("out_of_control"),
+            (previous + total / n).alias("centre"),
+            F.sqrt((squares - total * total / n) / (n - 1)).alias("sigma"),
         )
+        .withColumn("out_of_control", F.abs(F.col("value") - F.col("centre")) > k * F.col("sigma") + LIMIT_SLACK)
     )
 
 
@@ -58,25 +69,29 @@ def detect_patterns(readings: DataFrame, types: DataFrame) -> DataFrame:
     ``one_side`` is a run above or below the nominal value, ``trend`` one that rises or falls throughout, and
     ``alternating`` one that goes up and down in turn.
     """
-    value = F.col("value")
+    depth = max(RUN_LENGTHS.values()) - 1
 
-    def rules(window: WindowSpec) -> dict[str, Column]:
-        def total(signs: Column, count: int) -> Column:
-            return F.sum(signs).over(window.rowsBetween(1 - count, 0))
-
-        previous = F.lag(value).over(window)
-        step, previous_step = F.signum(value - previous), F.signum(previous - F.lag(value, 2).over(window))
-        sides, steps, turns = RUN_LENGTHS["one_side"], RUN_LENGTHS["trend"] - 1, RUN_LENGTHS["alternating"] - 2
-        return {
-            "one_side": F.abs(total(F.signum(value - F.col("base")), sides)) == sides,
-            "trend": F.abs(total(step, steps)) == steps,
-            "alternating": total(step * previous_step, turns) == -turns,
-        }
-
-    series = sensor_series(readings, "reading_type").transform(lambda rows: with_bands(rows, types))
-    tested = series.with_neighbours(rules, before=max(RUN_LENGTHS.values()) - 1).rows
-    matched = F.array_compact(F.array(*(F.when(F.col(rule), rule) for rule in RUN_LENGTHS)))
-    return tested.where(" OR ".join(RUN_LENGTHS)).select("sensor_id", "time", F.explode(matched).alias("rule"), value)
+    def history(window: WindowSpec) -> dict[str, Column]:
+        return _lags("value", depth, window) | _lags("side", RUN_LENGTHS["one_side"] - 1, window)
+
+    def all_alike(signs: list[Column]) -> Column:
+        return F.abs(sum(signs)) == len(signs)
+
+    steps = [F.signum(later - earlier) for later, earlier in pairwise(_lagged("value", depth))]
+    flipped = [-step if back % 2 else step for back, step in enumerate(steps)]
+    rules = {
+        "one_side": all_alike(_lagged("side", RUN_LENGTHS["one_side"] - 1)),
+        "trend": all_alike(steps[: RUN_LENGTHS["trend"] - 1]),
+        "alternating": all_alike(flipped[: RUN_LENGTHS["alternating"] - 1]),
+    }
+    side = F.signum(F.col("value") - F.col("base"))
+    return (
+        sensor_series(readings, "reading_type")
+        .transform(lambda rows: with_bands(rows, types).withColumn("side", side))
+        .with_neighbours(history, before=depth)
+        .rows.where(any_of(rules.values()))
+        .select("sensor_id", "time", F.explode(names_that_hold(rules)).alias("rule"), "value")
+    )
 
 
 def _with_run_start(series: Series, member: Column, continues: Callable[[WindowSpec], Column]) -> DataFrame:

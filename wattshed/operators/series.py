@@ -23,6 +23,7 @@ from wattshed.sources.frames import local_rows
 BLOCK = "_block"
 MAX_UNCUT_BLOCKS = 40
 LISTED_KEYS = 10_000
+SAMPLES_PER_BLOCK = 500
 
 
 @dataclass(frozen=True)
@@ -151,18 +152,22 @@ def _no_block() -> Column:
 
 
 def crowded_keys(rows: DataFrame, key: str) -> list[Row]:
-    """The keys that are too large for one task, as rows of (key, row_count, busiest_hour).
+    """The keys that are too large for one task, with estimates of their ``row_count`` and ``busiest_hour``.
 
     A key is crowded if it exceeds an even share of the shuffle, counting no less than one block and no more
     than ``MAX_UNCUT_BLOCKS`` as that share. Only the largest keys are listed, which bounds what is collected
-    and broadcast; any other holds under a ten-thousandth of the rows and is simply left uncut.
+    and broadcast; any other holds under a ten-thousandth of the rows. The list decides how work is divided and
+    never what comes out, so counting a sample is enough.
     """
     partitions, block_rows = SHUFFLE_PARTITIONS.get(rows.sparkSession), BLOCK_ROWS.get(rows.sparkSession)
+    stride = max(1, block_rows // SAMPLES_PER_BLOCK)
     largest = (
-        rows.groupBy(F.col(key).alias("key"), utc_hour())
-        .count()
+        rows.select(F.col(key).alias("key"), utc_hour())
+        .sample(1 / stride, seed=0)
+        .groupBy("key", "hour")
+        .agg((F.count("*") * stride).alias("rows"))
         .rollup("key")
-        .agg(F.sum("count").alias("row_count"), F.max("count").alias("busiest_hour"))
+        .agg(F.sum("rows").alias("row_count"), F.max("rows").alias("busiest_hour"))
         .where(F.col("row_count") > block_rows)
         .orderBy(F.desc("row_count"))
         .take(max(partitions, LISTED_KEYS) + 1)

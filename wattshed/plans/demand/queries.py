@@ -68,10 +68,19 @@ def demand_forecast_boosted(
 ) -> DataFrame:
     """Backtest and store boosted-tree forecasts 15 minutes, 1 hour, 24 hours and 7 days ahead."""
     samples, docs = read_inputs(spark, data_dir, "power_demand", "weather_docs")
-    forecasts = boosted.forecast_demand(samples, flatten_weather(docs), train_until, test_from)
+    forecasts = boosted.backtest_demand(samples, flatten_weather(docs), train_until, test_from)
     return Store(spark, store).overwrite(tables.BOOSTED_DEMAND_FORECASTS, forecasts)
 
 
+def demand_outlook(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.LAST_RUN, store: str | None = None
+) -> DataFrame:
+    """Forecast and store each region's demand at the four horizons after ``as_of``, by boosted trees."""
+    samples, docs = read_inputs(spark, data_dir, "power_demand", "weather_docs")
+    forecasts = boosted.forecast_demand(samples, flatten_weather(docs), as_of)
+    return Store(spark, store).overwrite(tables.DEMAND_OUTLOOK, forecasts)
+
+
 def demand_forecast_recurrent(
     spark: SparkSession,
     data_dir: str,
@@ -82,7 +91,7 @@ def demand_forecast_recurrent(
 ) -> DataFrame:
     """Backtest and store a recurrent network's forecasts, in the same rows and columns as the boosted ones."""
     samples, docs = read_inputs(spark, data_dir, "power_demand", "weather_docs")
-    forecasts = recurrent.forecast_demand(samples, flatten_weather(docs), train_until, test_from)
+    forecasts = recurrent.backtest_demand(samples, flatten_weather(docs), train_until, test_from)
     return Store(spark, store).overwrite(tables.RECURRENT_DEMAND_FORECASTS, forecasts)
 
 

@@ -13,12 +13,13 @@ from wattshed.sources.inputs import read_input, read_inputs
 from wattshed.sources.store import Store
 
 READINGS_AND_CATALOGS = ("sensor_readings", "grid_stations", "reading_types")
+MEASUREMENT = ("time", "sensor_id", "reading_type", "value", "quality_flag")
 
 
 def tolerance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading's deviation from the nominal value, and whether it is outside its normal band."""
     readings, types = read_inputs(spark, data_dir, "sensor_readings", "reading_types")
-    return check_tolerance(readings.select("time", "sensor_id", "reading_type", "value", "quality_flag"), types)
+    return check_tolerance(readings.select(*MEASUREMENT), types)
 
 
 def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +72,5 @@ def dashboard_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements of known stations and types as sensor messages, with their JSON payload."""
     readings, stations, types = read_inputs(spark, data_dir, *READINGS_AND_CATALOGS)
-    return messages.encode_json(messages.build_sensor_readings(spread(readings), stations, types))
+    measurements = spread(readings.select(*MEASUREMENT))
+    return messages.encode_json(messages.build_sensor_readings(measurements, stations, types))

@@ -5,11 +5,10 @@ whenever more have landed. Without one it runs over the whole input into a scrat
 get them replayed in several batches, in order of arrival, and are closed at the end.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattshed.functions.json import from_message
 from wattshed.operators.messages import decode_telemetry
@@ -17,14 +16,10 @@ from wattshed.sources import tables
 from wattshed.sources.frames import spread
 from wattshed.sources.inputs import read_input, read_inputs, stream_input
 from wattshed.sources.store import Store
-from wattshed.sources.topics import ALERT_TOPIC, SENSOR_TOPIC, FolderBroker
+from wattshed.sources.topics import ALERT_TOPIC, GENERATION_TOPIC, SENSOR_TOPIC, FolderBroker
 from wattshed.streaming import alerts, balance, ingest, publish, sensors, windows
 from wattshed.streaming.job import StreamJob
-from wattshed.streaming.replay import History, replay
-
-# The streamed inputs of a job, each with the column that gives its order of arrival.
-READINGS = {"sensor_readings": "received_at"}
-GENERATION_AND_DEMAND = {"power_generation": "time", "power_demand": "time"}
+from wattshed.streaming.replay import replay
 
 
 def publish_telemetry(
@@ -35,7 +30,7 @@ def publish_telemetry(
     streams = [stream_input(spark, data_dir, name) for name in ("sensor_readings", "power_generation")]
     stations = read_input(spark, data_dir, "grid_stations")
     publish.publish_telemetry(target, *streams, stations, _broker(target), sensor_topic).run_available()
-    return decode_telemetry(spread(_broker(target).read().where(F.col("topic") != ALERT_TOPIC)))
+    return decode_telemetry(spread(_broker(target).read(sensor_topic, GENERATION_TOPIC)))
 
 
 def ingest_sensor_stream(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
@@ -74,22 +69,24 @@ def stream_hourly_aggregates(spark: SparkSession, data_dir: str, *, store: str |
 
 def stream_sliding_aggregates(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Fleet-wide statistics of each reading type over an hour that slides every 15 minutes."""
-    return _run(spark, data_dir, store, windows.stream_sliding_aggregates).read(tables.SLIDING_AGGREGATES)
+    target = _run(spark, data_dir, store, windows.stream_sliding_aggregates, windows.SLIDING_INPUT)
+    return target.read(tables.SLIDING_AGGREGATES)
 
 
 def stream_anomalies(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Every flagged or out-of-band reading of the stream, with the reason."""
     job = partial(alerts.stream_anomalies, types=read_input(spark, data_dir, "reading_types"))
-    return _run(spark, data_dir, store, job).read(tables.ANOMALIES)
+    return _run(spark, data_dir, store, job, alerts.ALERT_INPUT).read(tables.ANOMALIES)
 
 
 def stream_alerts(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Publish one alert per sensor and quarter hour with anomalies, and decode the alerts topic."""
+    types = read_input(spark, data_dir, "reading_types")
 
     def job(target: Store, readings: DataFrame) -> StreamJob:
-        return alerts.stream_alerts(target, readings, read_input(spark, data_dir, "reading_types"), _broker(target))
+        return alerts.stream_alerts(target, readings, types, _broker(target))
 
-    published = _broker(_run(spark, data_dir, store, job)).read().where(F.col("topic") == ALERT_TOPIC)
+    published = _broker(_run(spark, data_dir, store, job, alerts.ALERT_INPUT)).read(ALERT_TOPIC)
     return published.select(from_message("payload", alerts.ALERT_MESSAGE).alias("alert")).select("alert.*")
 
 
@@ -97,28 +94,31 @@ def stream_alert_delivery(spark: SparkSession, data_dir: str, *, store: str | No
     """The outbox: one notification per subscriber and flagged event that a subscription asks for."""
     stations, subscriptions = read_inputs(spark, data_dir, "grid_stations", "alert_subscriptions")
     job = partial(alerts.stream_notifications, stations=stations, subscriptions=subscriptions)
-    return _run(spark, data_dir, store, job).read(tables.ALERT_OUTBOX)
+    return _run(spark, data_dir, store, job, alerts.NOTIFICATION_INPUT).read(tables.ALERT_OUTBOX)
 
 
 def stream_live_state(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """The live table of each sensor's newest reading, which late arrivals never set back."""
-    return _run(spark, data_dir, store, sensors.stream_live_state).read(tables.LIVE_STATE)
+    target = _run(spark, data_dir, store, sensors.stream_live_state, sensors.LIVE_STATE_INPUT)
+    return target.read(tables.LIVE_STATE)
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """When sensors fell silent for more than two hours, and when they came back."""
-    return _run(spark, data_dir, store, sensors.stream_silences).read(tables.SILENCES)
+    return _run(spark, data_dir, store, sensors.stream_silences, sensors.SILENCE_INPUT).read(tables.SILENCES)
 
 
 def stream_breaker_changes(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Every opening and closing of a breaker, in order of measurement despite disorder in the stream."""
-    return _run(spark, data_dir, store, sensors.stream_breaker_changes).read(tables.BREAKER_CHANGES)
+    target = _run(spark, data_dir, store, sensors.stream_breaker_changes, sensors.BREAKER_INPUT)
+    return target.read(tables.BREAKER_CHANGES)
 
 
 def stream_regional_balance(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Each region's live hourly balance, from the generation and demand streams."""
     job = partial(balance.stream_regional_balance, stations=read_input(spark, data_dir, "grid_stations"))
-    return _run(spark, data_dir, store, job, GENERATION_AND_DEMAND).read(tables.REGIONAL_BALANCE)
+    target = _run(spark, data_dir, store, job, inputs=("power_generation", "power_demand"), arrival="time")
+    return target.read(tables.REGIONAL_BALANCE)
 
 
 def _broker(store: Store) -> FolderBroker:
@@ -140,12 +140,17 @@ def _run(
     data_dir: str,
     location: str | None,
     make_job: Callable[..., StreamJob],
-    inputs: Mapping[str, str] = READINGS,
+    columns: Sequence[str] | None = None,
+    inputs: Sequence[str] = ("sensor_readings",),
+    arrival: str = "received_at",
 ) -> Store:
+    """Run a job on streams of the ``inputs``. A replay copies only ``columns``, where those are given."""
     store = Store(spark, location)
     if location:
         make_job(store, *(stream_input(spark, data_dir, name) for name in inputs)).run_available()
-    else:
-        histories = [History(read_input(spark, data_dir, name), arrival) for name, arrival in inputs.items()]
-        replay(partial(make_job, store), *histories)
+        return store
+    histories = read_inputs(spark, data_dir, *inputs)
+    if columns:
+        histories = [rows.select(*dict.fromkeys([*columns, arrival])) for rows in histories]
+    replay(partial(make_job, store), histories, arrival)
     return store

@@ -1,11 +1,16 @@
 """Folders on whichever file system Spark reaches, and scratch space in the cluster's shared folder."""
 
+import itertools
 import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattshed.session import is_local
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+RUN_ID = uuid4().hex[:16]
+_serial_numbers = itertools.count()
 
 
 class Folder:
@@ -44,7 +49,7 @@ class Folder:
 
     def new_scratch(self, label: str) -> "ScratchFolder":
         """A subfolder with a name that nothing else has."""
-        return ScratchFolder(self, label)
+        return ScratchFolder(self.spark, (self / f"{label}-{RUN_ID}-{next(_serial_numbers)}").path)
 
     def _hadoop_path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -56,10 +61,18 @@ class Folder:
 class ScratchFolder(Folder):
     """A folder that this run made itself, and therefore the only kind that it may rearrange or remove."""
 
-    def __init__(self, parent: Folder, label: str):
-        super().__init__(parent.spark, (parent / f"{label}-{uuid4().hex}").path)
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if RUN_ID not in self.name:
+            raise ValueError(f"{path} was not made by this run")
         self._marks: list[str] = []
 
+    def __enter__(self) -> "ScratchFolder":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.discard()
+
     def mark(self, name: str) -> None:
         super().mark(name)
         self._marks.append(name)
@@ -75,20 +88,24 @@ class ScratchFolder(Folder):
         self._file_system().delete(self._hadoop_path(), True)
 
 
-def shared_folder(spark: SparkSession) -> Folder:
+def shared_location(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a single-machine session may fall back on a temporary one."""
     context = spark.sparkContext
-    path = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not path:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wattshed-"))
-        path = context.getCheckpointDir()
-    return Folder(spark, path)
+    if path := spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir():
+        return path
+    if not is_local(spark):
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="wattshed-"))
+    return context.getCheckpointDir()
+
+
+def run_scratch(spark: SparkSession) -> ScratchFolder:
+    """This process's own part of the shared folder. Discard it once no result is needed any more."""
+    return ScratchFolder(spark, (Folder(spark, shared_location(spark)) / f"wattshed-{RUN_ID}").path)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
-    return shared_folder(spark).new_scratch(f"wattshed-{label}")
+    return run_scratch(spark).new_scratch(label)
 
 
 def materialize(rows: DataFrame, within: Folder | None = None) -> DataFrame:
@@ -96,7 +113,6 @@ def materialize(rows: DataFrame, within: Folder | None = None) -> DataFrame:
 
     This cuts lineage in a way that outlives any executor, and tells the optimizer the rows' true size.
     """
-    spark = rows.sparkSession
-    folder = (within or shared_folder(spark)).new_scratch("wattshed-rows")
+    folder = (within or run_scratch(rows.sparkSession)).new_scratch("rows")
     rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)

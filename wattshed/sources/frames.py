@@ -25,7 +25,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan ahead of costly per-row work. A large scan is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    # Dealing rows out by their hash spares the sort that a round-robin shuffle starts with.
+    return rows.repartition(cores, *rows.columns) if rows.rdd.getNumPartitions() < cores else rows
 
 
 @contextmanager

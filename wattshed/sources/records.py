@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.columns import any_of, is_true
+from wattshed.functions.columns import any_of, is_longer_than, is_true
 from wattshed.functions.numbers import parse_integer, parse_number
 from wattshed.functions.times import parse_instant
 from wattshed.sources.store import Table
@@ -111,7 +111,7 @@ def _evaluated_once(rows: DataFrame, parse: Column) -> DataFrame:
 
 
 def _too_long(fields: Sequence[Field]) -> Column:
-    return any_of(F.length(field.column) > field.max_length for field in fields if field.max_length)
+    return any_of(is_longer_than(field.column, field.max_length) for field in fields if field.max_length)
 
 
 def _from_text(text: Column, data_type: str) -> Column:

@@ -6,7 +6,7 @@ Any Parquet reader can open the tables. Each table may have one writer at a time
 import hashlib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -175,6 +175,9 @@ class Store:
         The outcome depends neither on the order of merges nor on how often one is repeated.
         """
         self.recover(table)
+        if not self.folder(table).exists():
+            self.append(table, first_per_key(candidates.select(*table.schema.names), table.key, prefer))
+            return
         with cached(table.to_stored(candidates)) as rows:
             if touched := rows.select(*table.partition_names).distinct().collect():
                 stored = self._stored(table).where(_covering(table, touched))
@@ -214,6 +217,12 @@ class Store:
         if names and emptied:
             self._clear_partitions(table, emptied)
 
+    def compact(self, table: Table, start: date, end: date) -> None:
+        """Rewrite the days from ``start`` to before ``end`` as few, sorted files, after many small appends."""
+        self.recover(table)
+        day = F.col(DATE_PARTITION)
+        self._rewrite(table, self._stored(table).where((day >= start) & (day < end)))
+
     def create_namespace(self, namespace: str, prefix: str | None = None) -> str:
         """Create a namespace's folder and its database in the session's catalog, if absent.
 

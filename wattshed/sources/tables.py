@@ -214,6 +214,11 @@ BOOSTED_DEMAND_FORECASTS = Table(
     cluster_by=("region",),
 )
 RECURRENT_DEMAND_FORECASTS = replace(BOOSTED_DEMAND_FORECASTS, name="analytics.recurrent_demand_forecasts")
+DEMAND_OUTLOOK = Table(
+    "analytics.demand_outlook",
+    "region string, target_time timestamp, horizon_minutes int, forecast_mw double",
+    cluster_by=("region",),
+)
 LOAD_SHAPE_CENTRES = Table("analytics.load_shape_centres", "cluster int, day_count bigint, centre array<double>")
 TRADING_PLANS = Table(
     "analytics.trading_plans",

@@ -53,11 +53,12 @@ class FolderBroker:
         writer = messages.select("payload", "topic").writeStream.format("parquet").partitionBy("topic")
         return writer.option("path", (self.folder / publisher).path)
 
-    def read(self) -> DataFrame:
-        """Everything published so far, as rows of (payload, topic)."""
+    def read(self, *topics: str) -> DataFrame:
+        """Everything published to the topics so far, as rows of (payload, topic)."""
         spark = self.folder.spark
         sent = [spark.read.schema(MESSAGE_COLUMNS).parquet(folder.path) for folder in self.folder.children()]
-        return union_all([local_rows(spark, [], MESSAGE_COLUMNS), *sent]).select("payload", "topic")
+        messages = union_all([local_rows(spark, [], MESSAGE_COLUMNS), *sent])
+        return messages.where(F.col("topic").isin(*topics)).select("payload", "topic")
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,9 @@ from wattshed.sources.tables import ALERT_OUTBOX, ANOMALIES
 from wattshed.sources.topics import ALERT_TOPIC, Broker
 from wattshed.streaming.job import CarriedRows, StreamJob, append_sink, each_batch, latest_moment
 
+# The columns of the readings that the jobs use.
+ALERT_INPUT = ("time", "sensor_id", "reading_type", "value", "quality_flag", "received_at")
+NOTIFICATION_INPUT = ("time", "sensor_id", "reading_type", "quality_flag")
 ALERT_MESSAGE = (
     "sensor_id string, window_start timestamp, anomaly_count bigint, flagged_count bigint, "
     "out_of_band_count bigint, first_time timestamp, last_time timestamp"
@@ -24,7 +27,7 @@ ALERT_MESSAGE = (
 
 def stream_anomalies(store: Store, readings: DataFrame, types: DataFrame) -> StreamJob:
     """Append every flagged or out-of-band reading to the anomaly table. No reading is too late."""
-    return StreamJob([append_sink(store, "anomalies", anomalies(readings, types), ANOMALIES)])
+    return StreamJob(store, [append_sink(store, "anomalies", anomalies(readings, types), ANOMALIES)])
 
 
 def stream_alerts(
@@ -68,8 +71,7 @@ def stream_alerts(
         batch = open_windows.next_batch()
         publish(open_windows.received_by(batch), batch)
 
-    needed = readings.select("time", "sensor_id", "reading_type", "value", "quality_flag", "received_at")
-    return StreamJob([each_batch(store, "alerts", needed, advance)], close)
+    return StreamJob(store, [each_batch(store, "alerts", readings.select(*ALERT_INPUT), advance)], close)
 
 
 def _as_window(width: timedelta) -> list[Column]:
@@ -93,5 +95,5 @@ def stream_notifications(
     def queue(flagged: DataFrame, _: int) -> None:
         store.merge(ALERT_OUTBOX, match_subscriptions(flagged, stations, subscriptions), [F.asc("subscription_id")])
 
-    needed = flagged_readings(readings).select("time", "sensor_id", "reading_type", "quality_flag")
-    return StreamJob([each_batch(store, "notifications", needed, queue)])
+    needed = flagged_readings(readings).select(*NOTIFICATION_INPUT)
+    return StreamJob(store, [each_batch(store, "notifications", needed, queue)])

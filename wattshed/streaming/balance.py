@@ -37,7 +37,7 @@ def stream_regional_balance(store: Store, generation: DataFrame, demand: DataFra
 
     located = lookup(generation, stations.select("station_id", "region"), "station_id", "inner")
     merged = samples(located, "generation", "station_id").unionByName(samples(demand, "demand", "region"))
-    return StreamJob([each_batch(store, "regional_balance", merged, advance)])
+    return StreamJob(store, [each_batch(store, "regional_balance", merged, advance)])
 
 
 def _added_once(totals: DataFrame, additions: DataFrame, batch: int) -> DataFrame:

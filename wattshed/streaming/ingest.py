@@ -80,7 +80,7 @@ def ingest_stream(store: Store, log: DataFrame, route: Route) -> StreamJob:
         with cached(_decoded(batch, route)) as decoded:
             _store_messages(store, route, decoded)
 
-    return StreamJob([each_batch(store, f"ingest_{route.topic}", log.where(F.col("topic") == route.topic), ingest)])
+    return StreamJob(store, [each_batch(store, f"ingest_{route.topic}", log.where(F.col("topic") == route.topic), ingest)])
 
 
 def ingest_through_layers(store: Store, log: DataFrame, types: DataFrame) -> StreamJob:
@@ -107,4 +107,4 @@ def ingest_through_layers(store: Store, log: DataFrame, types: DataFrame) -> Str
         )
         store.overwrite_partitions(gold, days.fillna({"silver_count": 0}))
 
-    return StreamJob([each_batch(store, "ingest_through_layers", log.where(F.col("topic") == SENSOR_TOPIC), refine)])
+    return StreamJob(store, [each_batch(store, "ingest_through_layers", log.where(F.col("topic") == SENSOR_TOPIC), refine)])

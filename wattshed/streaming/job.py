@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wattshed.session import SHUFFLE_PARTITIONS, changed_settings, is_local
+from wattshed.sources.folders import materialize, scratch_folder
 from wattshed.sources.frames import local_rows
 from wattshed.sources.store import Store, Table
 
@@ -22,23 +24,33 @@ class StreamJob:
     has ended for good.
     """
 
+    store: Store
     writers: Sequence[DataStreamWriter]
     close: Callable[[], None] = lambda: None
 
     def start(self, every: str = "1 minute") -> list[StreamingQuery]:
         """Keep running, with a micro-batch at each interval."""
-        return [writer.trigger(processingTime=every).start() for writer in self.writers]
+        return [self._started(writer.trigger(processingTime=every)) for writer in self.writers]
 
     def run_available(self) -> None:
         """Work off what has arrived since the last run, then stop."""
         with ExitStack() as running:
             queries = []
             for writer in self.writers:
-                queries.append(writer.trigger(availableNow=True).start())
+                queries.append(self._started(writer.trigger(availableNow=True)))
                 running.callback(queries[-1].stop)
             for query in queries:
                 query.awaitTermination()
 
+    def _started(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Every shuffle partition commits a state file per batch, so one machine gets no more than its cores."""
+        spark = self.store.spark
+        if not is_local(spark):
+            return writer.start()
+        partitions = min(SHUFFLE_PARTITIONS.get(spark), spark.sparkContext.defaultParallelism)
+        with changed_settings(spark, {SHUFFLE_PARTITIONS.name: str(partitions)}):
+            return writer.start()
+
 
 def each_batch(
     store: Store, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append"
@@ -50,7 +62,13 @@ def each_batch(
 
 def upsert_sink(store: Store, name: str, aggregates: DataFrame, table: Table) -> DataStreamWriter:
     """Upsert the rows of a streaming aggregation that each micro-batch changed."""
-    return each_batch(store, name, aggregates, lambda changed, _: store.upsert(table, changed), mode="update")
+
+    def upsert(changed: DataFrame, _: int) -> None:
+        # Writing the batch out makes sure that the state is updated once, however often the upsert reads it.
+        with scratch_folder(store.spark, "batch") as scratch:
+            store.upsert(table, materialize(changed, scratch))
+
+    return each_batch(store, name, aggregates.select(*table.schema.names), upsert, mode="update")
 
 
 def append_sink(store: Store, name: str, stream: DataFrame, table: Table) -> DataStreamWriter:

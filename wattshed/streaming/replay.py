@@ -1,7 +1,6 @@
 """Replaying stored history through a streaming job, in the order in which it arrived."""
 
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,24 +11,16 @@ from wattshed.sources.folders import Folder, scratch_folder
 from wattshed.streaming.job import StreamJob
 
 
-class History(NamedTuple):
-    """Stored rows, and the timestamp column that says when each arrived."""
-
-    rows: DataFrame
-    arrival: str
-
-
-def replay(make_job: Callable[..., StreamJob], *histories: History) -> None:
+def replay(make_job: Callable[..., StreamJob], histories: Sequence[DataFrame], arrival: str) -> None:
     """Feed histories to the job that ``make_job`` builds from their streams, and close it at the end.
 
-    Each history is cut into consecutive spans of arrival time in one pass without a shuffle. Spans are handed
-    over one at a time while the job is stopped, so no batch sees part of one on any file system.
+    Each history is cut into consecutive spans of the timestamp ``arrival``, in one pass without a shuffle.
+    Spans are handed over one at a time while the job is stopped, so no batch ever sees only part of one.
     """
-    spark = histories[0].rows.sparkSession
+    spark = histories[0].sparkSession
     batches = REPLAY_BATCHES.get(spark)
-    scratch = scratch_folder(spark, "replay")
-    try:
-        streams = [_stage(history, batches, scratch / f"input-{n}") for n, history in enumerate(histories)]
+    with scratch_folder(spark, "replay") as scratch:
+        streams = [_stage(rows, arrival, batches, scratch / f"input-{n}") for n, rows in enumerate(histories)]
         job = make_job(*streams)
         for batch in range(batches):
             for n in range(len(histories)):
@@ -37,15 +28,13 @@ def replay(make_job: Callable[..., StreamJob], *histories: History) -> None:
                     scratch.move(f"input-{n}/waiting/span={batch}", f"input-{n}/arrived/{batch}")
             job.run_available()
         job.close()
-    finally:
-        scratch.discard()
 
 
-def _stage(history: History, batches: int, folder: Folder) -> DataFrame:
+def _stage(rows: DataFrame, arrival: str, batches: int, folder: Folder) -> DataFrame:
     """Write the spans to ``waiting`` and return a stream of whatever is moved to ``arrived``."""
-    rows, arrival = history
-    first, last = (moment or 0 for moment in rows.agg(*(F.unix_micros(f(arrival)) for f in (F.min, F.max))).first())
-    span = floor_divide(F.unix_micros(arrival) - first, (last - first) // batches + 1)
-    rows.withColumn("span", F.zeroifnull(span)).write.partitionBy("span").parquet((folder / "waiting").path)
+    arrived = F.unix_micros(arrival)
+    first, last = rows.agg(F.zeroifnull(F.min(arrived)), F.zeroifnull(F.max(arrived))).first()
+    span = F.zeroifnull(floor_divide(arrived - first, (last - first) // batches + 1))
+    rows.withColumn("span", span).write.partitionBy("span").parquet((folder / "waiting").path)
     (folder / "arrived").create()
     return rows.sparkSession.readStream.schema(rows.schema).parquet((folder / "arrived" / "*").path)

@@ -15,6 +15,11 @@ from wattshed.sources.store import Store
 from wattshed.sources.tables import BREAKER_CHANGES, LIVE_STATE, SILENCES
 from wattshed.streaming.job import CarriedRows, StreamJob, each_batch, latest_moment, upsert_sink
 
+# The columns of the readings that the jobs use.
+LIVE_STATE_INPUT = ("time", "sensor_id", "value", "quality_flag", "received_at")
+SILENCE_INPUT = ("sensor_id", "received_at")
+BREAKER_INPUT = ("time", "sensor_id", "reading_type", "value", "received_at")
+
 BREAKER_OPEN, BREAKER_CLOSED = 0.0, 1.0
 
 
@@ -33,7 +38,7 @@ def stream_live_state(store: Store, readings: DataFrame) -> StreamJob:
         F.count("*").alias("reading_count"),
         F.max(F.when(is_flagged(), F.col("time"))).alias("last_flagged_time"),
     )
-    return StreamJob([upsert_sink(store, "live_state", sensors, LIVE_STATE)])
+    return StreamJob(store, [upsert_sink(store, "live_state", sensors, LIVE_STATE)])
 
 
 def stream_silences(store: Store, readings: DataFrame, max_gap: timedelta = 2 * HOUR) -> StreamJob:
@@ -58,7 +63,7 @@ def stream_silences(store: Store, readings: DataFrame, max_gap: timedelta = 2 *
             latest = timeline.where(is_latest).select("sensor_id", "last_heard_at", is_silence.alias("recorded"))
             last_heard.hand_on(batch, latest)
 
-    return StreamJob([each_batch(store, "silences", readings.select("sensor_id", "received_at"), advance)])
+    return StreamJob(store, [each_batch(store, "silences", readings.select(*SILENCE_INPUT), advance)])
 
 
 def stream_breaker_changes(store: Store, readings: DataFrame, lateness: timedelta = LATENESS) -> StreamJob:
@@ -88,8 +93,7 @@ def stream_breaker_changes(store: Store, readings: DataFrame, lateness: timedelt
     def close() -> None:
         record(_spells(carried.received_by(carried.next_batch())))
 
-    needed = readings.select("time", "sensor_id", "reading_type", "value", "received_at")
-    return StreamJob([each_batch(store, "breaker_changes", needed, advance)], close)
+    return StreamJob(store, [each_batch(store, "breaker_changes", readings.select(*BREAKER_INPUT), advance)], close)
 
 
 def _spells(states: DataFrame) -> DataFrame:

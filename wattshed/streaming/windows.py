@@ -1,51 +1,56 @@
 """Windowed aggregates of the readings stream, which must come in order of ``received_at``."""
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wattshed.functions.numbers import finite
-from wattshed.functions.times import HOUR, QUARTER_HOUR, micros
+from wattshed.functions.times import EPOCH, HOUR, QUARTER_HOUR, instant, micros, shifted, time_bucket, utc_hour
 from wattshed.operators.quality import LATENESS, is_late
 from wattshed.operators.rollups import reading_counts, rollup_measures, value_statistics
 from wattshed.sources.store import Store
 from wattshed.sources.tables import HOURLY_AGGREGATES, LATE_READINGS, SLIDING_AGGREGATES
 from wattshed.streaming.job import StreamJob, append_sink, upsert_sink
 
+# The columns of the readings that the sliding aggregates use.
+SLIDING_INPUT = ("time", "reading_type", "value", "quality_flag", "received_at")
 
-def _interval(span: timedelta) -> str:
-    return f"{micros(span)} microseconds"
 
+def group_by_window(readings: DataFrame, width: timedelta, lateness: timedelta, *keys: str) -> GroupedData:
+    """Group punctual readings by ``window_start`` and ``keys``, forgetting windows that can no longer change.
 
-def on_time(readings: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
-    """The readings that are not late, with a watermark on ``time`` that follows the arrival clock.
-
-    A watermark taken from ``time`` itself would be pushed ahead by one sensor with a fast clock, and would then
-    drop the punctual readings of all others. So it is taken from ``received_at``, and the column metadata by
-    which Spark knows the event-time column is moved over to ``time``.
+    A watermark taken from ``time`` would be pushed ahead by one sensor with a fast clock, and would then drop
+    the punctual readings of all others. So it follows ``received_at``, and the column metadata by which Spark
+    knows what to compare it with is moved to the window's end.
     """
-    clocked = readings.withWatermark("received_at", _interval(lateness))
-    punctual = clocked.where(~is_late(lateness)).drop("received_at")
-    return punctual.withMetadata("time", clocked.schema["received_at"].metadata)
+    clocked = readings.withWatermark("received_at", f"{micros(lateness)} microseconds")
+    # A watermark starts at the epoch, so any window that ended earlier would count as closed from the outset.
+    window_end = shifted(F.greatest("window_start", instant(EPOCH)), width)
+    return (
+        clocked.where(~is_late(lateness))
+        .drop("received_at")
+        .withColumn("window_end", window_end)
+        .withMetadata("window_end", clocked.schema["received_at"].metadata)
+        .groupBy("window_start", "window_end", *keys)
+    )
 
 
 def stream_hourly_aggregates(store: Store, readings: DataFrame, lateness: timedelta = LATENESS) -> StreamJob:
-    """Keep the hourly rollup up to date, and put late readings into a side table.
-
-    State holds only the hours that punctual readings can still change.
-    """
+    """Keep the hourly rollup up to date, and put late readings into a side table."""
+    windowed = readings.withColumn("window_start", utc_hour())
     hours = (
-        on_time(readings, lateness)
-        .groupBy(F.window("time", _interval(HOUR)), F.col("sensor_id").alias("station_id"), "reading_type")
+        group_by_window(windowed, HOUR, lateness, "sensor_id", "reading_type")
         .agg(*rollup_measures())
-        .withColumn("hour", F.col("window.start"))
+        .withColumnsRenamed({"window_start": "hour", "sensor_id": "station_id"})
     )
     return StreamJob(
+        store,
         [
             upsert_sink(store, "hourly_aggregates", hours, HOURLY_AGGREGATES),
             append_sink(store, "late_readings", readings.where(is_late(lateness)), LATE_READINGS),
-        ]
+        ],
     )
 
 
@@ -56,11 +61,11 @@ def stream_sliding_aggregates(
     slide: timedelta = QUARTER_HOUR,
     lateness: timedelta = LATENESS,
 ) -> StreamJob:
-    """Keep fleet-wide statistics of each reading type over windows of ``width`` that start every ``slide``."""
-    windows = (
-        on_time(readings, lateness)
-        .groupBy(F.window("time", _interval(width), _interval(slide)), "reading_type")
-        .agg(*reading_counts(), *value_statistics(finite("value")))
-        .withColumn("window_start", F.col("window.start"))
+    """Keep fleet-wide statistics of each reading type over windows that start every ``slide``."""
+    starts = [shifted(time_bucket("time", slide), -back * slide) for back in range(math.ceil(width / slide))]
+    windowed = readings.withColumn("window_start", F.explode(F.array(*starts)))
+    covered = windowed.where(F.col("time") < shifted("window_start", width))
+    windows = group_by_window(covered, width, lateness, "reading_type").agg(
+        *reading_counts(), *value_statistics(finite("value"))
     )
-    return StreamJob([upsert_sink(store, "sliding_aggregates", windows, SLIDING_AGGREGATES)])
+    return StreamJob(store, [upsert_sink(store, "sliding_aggregates", windows, SLIDING_AGGREGATES)])
