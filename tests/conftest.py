@@ -3,7 +3,7 @@
 import pytest
 
 from tests.awkward_data import write_awkward_tables
-from tests.support import AS_IF_LARGE, READING_TYPES, frame
+from tests.support import AS_IF_LARGE, READING_TYPES, frame, sample_tables
 from wattshed.session import changed_settings, get_spark
 from wattshed.sources.store import Store
 
@@ -54,3 +54,9 @@ def awkward_tables(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder, seed=1)
     return str(folder)
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, awkward_tables):
+    """Runs a test once on the smallest sample tables and once on the awkward ones."""
+    return sample_tables("sf0.001") if request.param == "sample" else awkward_tables

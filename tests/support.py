@@ -6,6 +6,7 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ AS_IF_LARGE = {
     BROADCAST_BYTES.name: "0",
     REPLAY_BATCHES.name: "4",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.session.timeZone": "Australia/Lord_Howe",
 }
 
@@ -62,7 +64,10 @@ def write_input(data_dir: Path, name: str, rows: list[dict]) -> None:
     """Add one file of rows to an input table."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_as_arrow(name, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    # A running stream must never see half a file.
+    unfinished = folder / ".unfinished"
+    pq.write_table(_as_arrow(name, rows), unfinished)
+    unfinished.rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def records(rows: DataFrame) -> list[dict]:
@@ -124,3 +129,9 @@ def _is_close(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))
     return a == b
+
+
+def area_under_roc(scores: pd.Series, is_positive: pd.Series) -> float:
+    """The share of pairs of a positive and a negative row in which the positive one scores higher."""
+    positives, negatives = is_positive.sum(), (~is_positive).sum()
+    return (scores.rank()[is_positive].sum() - positives * (positives + 1) / 2) / (positives * negatives)

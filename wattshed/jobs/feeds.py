@@ -13,14 +13,13 @@ from wattshed.functions.numbers import is_finite
 from wattshed.sources.feeds import ANCILLARY, INTERCHANGE, MAINTENANCE, PRICES, Feed, load_feed
 from wattshed.sources.frames import cached
 from wattshed.sources.store import Store
-from wattshed.sources.tables import REJECTED_LINES
 
 
 @contextmanager
 def _valid_records(store: Store, lines: DataFrame, feed: Feed) -> Iterator[DataFrame]:
     """Parse the lines once, quarantine the bad ones and hand on the rest."""
     with cached(load_feed(lines, feed)) as records:
-        store.insert_new(REJECTED_LINES, records.where(F.col("reason").isNotNull()))
+        store.insert_new(feed.rejects, records.where(F.col("reason").isNotNull()))
         yield records.where(F.col("reason").isNull())
 
 

@@ -1,6 +1,6 @@
 """Historical and market feeds: files of CSV or JSON lines."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,11 @@ class Feed:
     table: Table
     derived: tuple[str, ...] = ()
 
+    @property
+    def rejects(self) -> Table:
+        """The feed's own table of rejected lines, so that feeds can load side by side."""
+        return replace(tables.REJECTED_LINES, name=f"{self.table.name}_rejects")
+
 
 PRICES = Feed("prices", "csv", tables.MARKET_PRICES, derived=("source",))
 INTERCHANGE = Feed("interchange", "csv", tables.INTERCHANGE_SCHEDULES)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.times import floor_divide
+from wattshed.functions.columns import is_true
 from wattshed.session import REPLAY_BATCHES
 from wattshed.sources.folders import Folder, scratch_folder
 from wattshed.streaming.job import StreamJob
@@ -14,7 +14,7 @@ from wattshed.streaming.job import StreamJob
 def replay(make_job: Callable[..., StreamJob], histories: Sequence[DataFrame], arrival: str) -> None:
     """Feed histories to the job that ``make_job`` builds from their streams, and close it at the end.
 
-    Each history is cut into consecutive spans of the timestamp ``arrival``, in one pass without a shuffle.
+    Each history is cut into spans of the timestamp ``arrival`` with about equally many rows, without a shuffle.
     Spans are handed over one at a time while the job is stopped, so no batch ever sees only part of one.
     """
     spark = histories[0].sparkSession
@@ -33,8 +33,9 @@ def replay(make_job: Callable[..., StreamJob], histories: Sequence[DataFrame], a
 def _stage(rows: DataFrame, arrival: str, batches: int, folder: Folder) -> DataFrame:
     """Write the spans to ``waiting`` and return a stream of whatever is moved to ``arrived``."""
     arrived = F.unix_micros(arrival)
-    first, last = rows.agg(F.zeroifnull(F.min(arrived)), F.zeroifnull(F.max(arrived))).first()
-    span = F.zeroifnull(floor_divide(arrived - first, (last - first) // batches + 1))
+    shares = [(batch + 1) / batches for batch in range(batches)]
+    ends = rows.agg(F.percentile_approx(arrived, shares, accuracy=10 * batches)).first()[0] or []
+    span = sum((is_true(arrived > end).cast("int") for end in ends[:-1]), start=F.lit(0))
     rows.withColumn("span", span).write.partitionBy("span").parquet((folder / "waiting").path)
     (folder / "arrived").create()
     return rows.sparkSession.readStream.schema(rows.schema).parquet((folder / "arrived" / "*").path)
