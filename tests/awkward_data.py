@@ -10,6 +10,7 @@ from pathlib import Path
 from random import Random
 
 from tests.support import READING_TYPES, at, write_input
+from wattshed.functions.times import HOUR
 
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 STATIONS = [f"ST-{number}" for number in range(1, 25)]
@@ -60,7 +61,7 @@ class Dice(Random):
 
 def _readings(dice: Dice) -> list[dict]:
     def row(sensor_id: str, reading_type: str, time: datetime, value: float) -> dict:
-        lag = dice.rarely(timedelta(0), timedelta(hours=2), timedelta(hours=2) - TICK, timedelta(hours=-3), timedelta(days=2))
+        lag = dice.rarely(0 * HOUR, 2 * HOUR, 2 * HOUR - TICK, -3 * HOUR, 48 * HOUR)
         return {
             "time": time,
             "sensor_id": sensor_id,
@@ -135,7 +136,11 @@ def _demand(dice: Dice) -> dict:
 
 def _weather(dice: Dice, doc_id: int) -> dict:
     entries = [
-        {"name": dice.rarely(dice.choice(REGIONS), None), "temp_c": dice.number(-20, 9), "wind_kph": dice.number(-6, 30, 0)}
+        {
+            "name": dice.rarely(dice.choice(REGIONS), None),
+            "temp_c": dice.number(-20, 9),
+            "wind_kph": dice.number(-6, 30, 0),
+        }
         for _ in range(dice.randint(0, 3))
     ]
     return {"doc_id": doc_id, "timestamp": dice.moment(), "regions": dice.rarely(entries, None, [None, *entries])}
@@ -223,7 +228,8 @@ def _feed_files(dice: Dice) -> list[dict]:
         start = dice.moment()
         end = start + timedelta(minutes=dice.choice([-5, 0, 20, 60, 200]))
         revision = dice.rarely(str(dice.randint(8, 11)), "12.5", "x")
-        return csv_line(f"X{dice.randint(1, 40)}", revision, region(), region(), start.isoformat(), end.isoformat(), number())
+        schedule_id = f"X{dice.randint(1, 40)}"
+        return csv_line(schedule_id, revision, region(), region(), start.isoformat(), end.isoformat(), number())
 
     def work() -> str:
         record = {"work_id": "W1", "station_id": "ST-1", "done_at": dice.iso_time(), "action": "oil", "cost": 5}

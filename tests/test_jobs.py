@@ -86,5 +86,6 @@ def test_a_rerun_leaves_the_same_tables(spark, store, awkward_tables, name, writ
 def test_invalid_readings_are_kept_apart_with_a_reason(spark, store, awkward_tables):
     QUERIES["validated_readings"](spark, awkward_tables, store=store.root.path)
     reasons = dict(values(store.read(tables.INVALID_READINGS).groupBy("reason").count()))
-    assert reasons.keys() == {"value_null", "value_not_finite", "location_too_long", "sensor_id_too_long", "unit_too_long"}
+    too_long = {f"{column}_too_long" for column in ("location", "sensor_id", "unit")}
+    assert reasons.keys() == {"value_null", "value_not_finite", *too_long}
     assert reasons["value_null"] == read_input(spark, awkward_tables, "sensor_readings").where("value IS NULL").count()

@@ -48,7 +48,8 @@ def test_the_plan_is_the_cheapest_way_to_meet_demand(spark, either_scale):
     stations = [{"station_id": str(cost), "region": "R", "cost_per_mwh": cost, "capacity_mw": mw} for cost, mw in fleet]
     cases = [(need, price) for need in (0, 10, 45, 90) for price in (None, -5, 12, 25, 30, 70)]
     hours = [
-        {"region": "R", "hour": at(f"{n:02}:00"), "demand_mw": need, "price": price} for n, (need, price) in enumerate(cases)
+        {"region": "R", "hour": at(f"{n:02}:00"), "demand_mw": need, "price": price}
+        for n, (need, price) in enumerate(cases)
     ]
     plan = trading_plan(
         frame(spark, "region string, hour timestamp, demand_mw double", hours),

@@ -26,7 +26,11 @@ def test_only_positive_flags_mark_a_reading(spark):
 
 def test_failing_checks_never_affect_the_others(spark):
     readings = frame(spark, "sensor_readings", [reading(at("11:30")), reading(at("11:40"), quality_flag=1)])
-    checks = [Check("quality_flag > 0", "works"), Check("value >", "unparsable"), Check("1 / quality_flag > 0", "raises")]
+    checks = [
+        Check("quality_flag > 0", "works"),
+        Check("value >", "unparsable"),
+        Check("1 / quality_flag > 0", "raises"),
+    ]
     for order in permutations(checks):
         report = run_quality_checks(readings, at("12:00"), order)
         assert {row["check_name"]: (row["value"], row["failed"], bool(row["error"])) for row in records(report)} == {
@@ -38,7 +42,9 @@ def test_failing_checks_never_affect_the_others(spark):
 
 def test_the_check_report_on_sample_tables(spark):
     data_dir = sample_tables("sf0.01")
-    recent, flagged = (run_sql(data_dir, sql_statements()[name])[0][0].as_py() for name in ("recent_count", "anomaly_count"))
+    recent, flagged = (
+        run_sql(data_dir, sql_statements()[name])[0][0].as_py() for name in ("recent_count", "anomaly_count")
+    )
     report = values(quality_checks(spark, data_dir))
     assert report[:2] == [("check_0", recent, False, None), ("check_1", flagged, False, None)]
     assert report[2][:3] == ("check_2", None, True)

@@ -74,7 +74,8 @@ def test_csv_lines(spark):
 def test_files_on_disk_load_once_and_bad_lines_keep_their_file_name(spark, store, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    (inbox / "awards.csv").write_bytes(b"time,region,product,cleared_mw,price\r\n2024-03-14T10:00:00Z,R,spin,1,2\r\ncut")
+    lines = ["time,region,product,cleared_mw,price", "2024-03-14T10:00:00Z,R,spin,1,2", "cut"]
+    (inbox / "awards.csv").write_bytes("\r\n".join(lines).encode())
     for _ in range(2):
         assert values(load_ancillary(store, lines_of_folder(spark, str(inbox)))) == [(at("10:00"), "R", "spin", 1, 2)]
         assert values(store.read(ANCILLARY.rejects)) == [("awards.csv", "cut", "malformed")]

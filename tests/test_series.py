@@ -100,7 +100,8 @@ def test_asof_join_takes_the_latest_version_within_the_tolerance(spark):
     )
     clocks = ["08:59", "09:00", "10:00", "10:00:00.000001", "11:30", "11:30"]
     asked = [{"key": "a", "time": at(clock)} for clock in clocks] + [{"key": None, "time": at("12:00")}]
-    joined = asof_join(frame(spark, "key string, time timestamp", asked), observations, "key", HOUR, versions=["version"])
+    facts = frame(spark, "key string, time timestamp", asked)
+    joined = asof_join(facts, observations, "key", HOUR, versions=["version"])
     assert [row[1:] for row in values(joined, "time", "observed_at", "value")] == [
         (None, None),
         (at("09:00"), 20),

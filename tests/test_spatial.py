@@ -1,9 +1,9 @@
 """Neighbour searches and components on dense, lopsided and long-drawn inputs."""
 
-from datetime import timedelta
 from random import Random
 
 from tests.support import assert_same_rows, at, frame, run_sql, values, write_input
+from wattshed.functions.times import MINUTE
 from wattshed.operators.components import connected_components
 from wattshed.plans.assets.queries import nearest_stations, outage_incidents
 from wattshed.plans.catalog import sql_statements
@@ -35,7 +35,7 @@ def test_incidents_between_dense_fronts_at_about_the_linking_distance(spark, eit
     ]
     stations = stations_at(places)
     outages = [
-        {**station, "outage_id": n, "kind": "forced", "start_time": at("10:20") + timedelta(minutes=random.randrange(15))}
+        {**station, "outage_id": n, "kind": "forced", "start_time": at("10:20") + random.randrange(15) * MINUTE}
         for n, station in enumerate(stations)
     ]
     write_input(tmp_path, "grid_stations", stations)

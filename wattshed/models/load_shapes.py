@@ -44,8 +44,8 @@ def cluster_load_shapes(demand: DataFrame, k: int = 4, starts: int = 3) -> LoadS
     centre = F.array(*(F.avg(F.col("shape")[hour]) for hour in range(HOURS_PER_DAY)))
     centres = materialize(assigned.groupBy("cluster").agg(F.count("*").alias("day_count"), centre.alias("centre")))
     squares = F.zip_with("shape", "centre", lambda own, typical: (own - typical) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    days = lookup(assigned, centres, "cluster").select("region", "day", "mean_mw", "cluster", distance.alias("distance"))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance")
+    days = lookup(assigned, centres, "cluster").select("region", "day", "mean_mw", "cluster", distance)
     return LoadShapes(days, centres)
 
 

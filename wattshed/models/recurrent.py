@@ -104,7 +104,8 @@ def _sequences(history: DataFrame, signals: list[Column]) -> DataFrame:
     own, warmed = floor_divide(slot, SLOTS_PER_DAY), floor_divide(slot + WARM_UP, SLOTS_PER_DAY)
     steps = (
         history.where(F.col("mw").isNotNull())
-        .select("region", slot, as_model_input(signals).alias("signal"), F.explode(F.sequence(own, warmed)).alias("sequence"))
+        .select("region", slot, as_model_input(signals).alias("signal"))
+        .withColumn("sequence", F.explode(F.sequence(own, warmed)))
         .withColumn("step", slot + WARM_UP - F.col("sequence") * SLOTS_PER_DAY)
     )
     return _gathered(steps, steps="step", signals="signal").withColumn("signals", F.flatten("signals"))

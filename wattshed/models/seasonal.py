@@ -31,13 +31,14 @@ def forecast_seasonal(hourly: DataFrame, key: str, value: str, as_of: datetime,
     n, week = F.col("n"), Window.partitionBy(key)
     mean_x, mean_y = (F.sum(n * F.col(axis)).over(week) / F.sum(n).over(week) for axis in ("x", "y"))
     dx, dy = F.col("x") - F.col("mean_x"), F.col("y") - F.col("mean_y")
+    offsets = F.struct(dx.alias("dx"), dy.alias("dy"))
     lines = (
         slots.withColumns({"mean_x": mean_x, "mean_y": mean_y})
         .groupBy(key, "mean_x", "mean_y")
         .agg(
             F.sum(n).alias("hours"),
             F.try_divide(F.sum(F.col("sxy") + n * dx * dy), F.sum(F.col("sxx") + n * dx * dx)).alias("slope"),
-            F.map_from_entries(F.collect_list(F.struct("slot", F.struct(dx.alias("dx"), dy.alias("dy"))))).alias("slots"),
+            F.map_from_entries(F.collect_list(F.struct("slot", offsets))).alias("slots"),
         )
         .where("hours >= 2")
     )

@@ -19,28 +19,27 @@ def anomalies(readings: DataFrame, types: DataFrame) -> DataFrame:
     """The readings that are flagged or out of band, with ``reason``: ``flagged``, ``out_of_band`` or ``both``."""
     flagged, out_of_band = is_flagged(), is_true("out_of_band")
     reason = F.when(flagged & out_of_band, "both").when(flagged, "flagged").otherwise("out_of_band")
-    return check_tolerance(readings, types).where(flagged | out_of_band).select(*readings.columns, reason.alias("reason"))
+    anomalous = check_tolerance(readings, types).where(flagged | out_of_band)
+    return anomalous.select(*readings.columns, reason.alias("reason"))
 
 
 def match_subscriptions(readings: DataFrame, stations: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Rows of (subscriber, sensor_id, time, subscription_id) for flagged readings and subscriptions that match.
+    """Per subscriber, sensor and time of a flagged reading, the lowest ``subscription_id`` that asks for it.
 
     A join on "null or equal" would compare every reading with every subscription. Instead each reading is
     looked up under each of the eight ways of leaving filters open, which is a join on equality.
     """
-    events = flagged_readings(readings).select("sensor_id", "time", station_of(), "reading_type")
-    scopes = [
-        F.struct(*(F.when(F.lit(given), F.col(name)).alias(name) for name, given in zip(FILTERS, pattern)))
-        for pattern in product([True, False], repeat=len(FILTERS))
-    ]
-    scoped = lookup(events, stations.select("station_id", "region"), "station_id").select(
-        "sensor_id", "time", F.explode(F.array(*scopes)).alias("scope")
-    )
+    events = flagged_readings(readings).select("sensor_id", "time", station_of(), "reading_type").distinct()
+    choices = [(F.col(name), F.lit(None).cast("string").alias(name)) for name in FILTERS]
+    scopes = F.array(*(F.struct(*filters) for filters in product(*choices)))
     wishes = subscriptions.groupBy(F.struct(*FILTERS).alias("scope"), "subscriber", "active_from", "active_to").agg(
         F.min("subscription_id").alias("subscription_id")
     )
     return (
-        scoped.join(broadcast_if_small(wishes), "scope")
+        lookup(events, stations.select("station_id", "region"), "station_id")
+        .select("sensor_id", "time", F.explode(scopes).alias("scope"))
+        .join(broadcast_if_small(wishes), "scope")
         .where("time >= active_from AND (active_to IS NULL OR time < active_to)")
-        .select("subscriber", "sensor_id", "time", "subscription_id")
+        .groupBy("subscriber", "sensor_id", "time")
+        .agg(F.min("subscription_id").alias("subscription_id"))
     )

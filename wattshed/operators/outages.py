@@ -96,10 +96,11 @@ def _totals_from(moments: DataFrame, readings: DataFrame) -> DataFrame:
     """For each (station_id, time), ``totals`` of the readings from then on: counts and the first warning."""
     # In an hour that no moment falls into, the readings can all be put at its start and added up map-side.
     split_hours = materialize(moments.select("station_id", utc_hour(), F.lit(True).alias("is_split")).distinct())
-    placed = lookup(readings.where(has_station()).select("*", station_of(), utc_hour()), split_hours, ["station_id", "hour"])
-    coarse = placed.withColumnRenamed("time", "taken_at").withColumn(
-        "time", F.when(F.col("is_split"), F.col("taken_at")).otherwise(F.col("hour"))
+    placed = readings.where(has_station()).select(
+        station_of(), utc_hour(), F.col("time").alias("taken_at"), "quality_flag", "out_of_band"
     )
+    time = F.when(F.col("is_split"), F.col("taken_at")).otherwise(F.col("hour"))
+    coarse = lookup(placed, split_hours, ["station_id", "hour"]).withColumn("time", time)
     timeline = (
         union_all([coarse, moments])
         .groupBy("station_id", "time")

@@ -129,15 +129,12 @@ class Series:
             return replace(self, rows=rows)
 
         earlier = Window.partitionBy(self.key).orderBy(direction(BLOCK)).rowsBetween(Window.unboundedPreceding, -1)
+        before = [r.aggregate(F.col(name)).over(earlier).alias(name) for name, r in columns.items()]
         carried = (
             self.rows.where(F.col(BLOCK).isNotNull())
             .groupBy(self.key, BLOCK)
             .agg(*(r.aggregate(r.value).alias(name) for name, r in columns.items()))
-            .select(
-                self.key,
-                BLOCK,
-                F.struct(*(r.aggregate(F.col(name)).over(earlier).alias(name) for name, r in columns.items())).alias("_carried"),
-            )
+            .select(self.key, BLOCK, F.struct(*before).alias("_carried"))
         )
         combined = {name: r.combine(F.col(name), F.col("_carried")[name]) for name, r in columns.items()}
         rows = rows.join(carried, [self.key, BLOCK], "left").withColumns(combined)

@@ -4,7 +4,8 @@ WITH region_hours AS (
     WHERE isfinite(demand_mw) AND time < TIMESTAMPTZ '2024-03-15 00:00:00+00'
     GROUP BY ALL
 ), points AS (
-    SELECT region, hour, demand_mw AS y, date_diff('hour', TIMESTAMPTZ '2024-03-15 00:00:00+00', hour) AS x FROM region_hours
+    SELECT region, hour, demand_mw AS y, date_diff('hour', TIMESTAMPTZ '2024-03-15 00:00:00+00', hour) AS x
+    FROM region_hours
 ), lines AS (
     SELECT region, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept
     FROM points

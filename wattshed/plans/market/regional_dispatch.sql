@@ -10,7 +10,8 @@ WITH region_hours AS (
     FROM region_hours JOIN grid_stations s USING (region)
     WHERE isfinite(cost_per_mwh) AND isfinite(capacity_mw) AND capacity_mw > 0
       AND NOT EXISTS (SELECT 1 FROM outages o
-                      WHERE o.station_id = s.station_id AND start_time <= hour AND (end_time IS NULL OR end_time > hour))
+                      WHERE o.station_id = s.station_id
+                        AND start_time <= hour AND (end_time IS NULL OR end_time > hour))
 )
 SELECT region, hour, demand_mw, coalesce(sum(capacity_mw), 0) AS available_mw,
        greatest(least(available_mw, demand_mw), 0) AS served_mw,

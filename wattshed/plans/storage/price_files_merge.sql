@@ -22,4 +22,6 @@ WITH lines AS (
 )
 SELECT node, time, region, price, published_at, source
 FROM candidates
-QUALIFY row_number() OVER (PARTITION BY node, time ORDER BY published_at DESC, source, price DESC, region NULLS LAST) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY node, time ORDER BY published_at DESC, source, price DESC, region NULLS LAST
+) = 1

@@ -7,6 +7,7 @@ import hashlib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -133,18 +134,18 @@ class Store:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self.recover(table)
-        self._write(table, self._balanced(table, table.to_stored(rows)), self.folder(table), "append")
+        _write(table, _balanced(table, table.to_stored(rows)), self.folder(table), "append")
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the whole table by ``rows``, which must not be read from it, and return what is stored."""
         self.recover(table)
-        self._write(table, self._balanced(table, table.to_stored(rows)), self.folder(table), "static")
+        _write(table, _balanced(table, table.to_stored(rows)), self.folder(table), "static")
         return self.read(table)
 
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, and leave the others."""
         self.recover(table)
-        self._write(table, self._balanced(table, table.to_stored(rows)), self.folder(table), "dynamic")
+        _write(table, _balanced(table, table.to_stored(rows)), self.folder(table), "dynamic")
 
     def upsert(self, table: Table, updates: DataFrame) -> int:
         """Insert new keys, replace the rows of known ones, and return the number of both together.
@@ -267,19 +268,19 @@ class Store:
         Spark drops a partition before it moves the new files in. The rows are therefore staged in full first:
         if the job stops at any point, either the table is untouched or :meth:`recover` can finish the work.
         """
-        rows = self._balanced(table, rows)
+        rows = _balanced(table, rows)
         if not self.folder(table).exists():
-            self._write(table, rows, self.folder(table), "append")
+            _write(table, rows, self.folder(table), "append")
             return
         stage = self._staging(table).new_scratch("rewrite")
-        self._write(table, rows, stage / "rows", "append")
+        _write(table, rows, stage / "rows", "append")
         stage.mark(STAGED_MARK)
         self._publish(table, stage)
         stage.discard()
 
     def _publish(self, table: Table, stage: Folder) -> None:
         rows = self.spark.read.schema(table.stored_columns).parquet((stage / "rows").path)
-        self._write(table, rows, self.folder(table), "dynamic")
+        _write(table, rows, self.folder(table), "dynamic")
         stage.mark(PUBLISHED_MARK)
 
     def _clear_partitions(self, table: Table, partitions: set[Row]) -> None:
@@ -298,25 +299,22 @@ class Store:
             return local_rows(self.spark, [], table.stored_columns)
         return self.spark.read.schema(table.stored_columns).parquet(self.folder(table).path)
 
-    def _balanced(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Let adaptive execution split large partitions and combine small ones into well-sized files.
 
-        A stateful stream turns adaptive execution off in its own session; the union moves the rows to ours.
-        """
-        rows = local_rows(self.spark, [], table.stored_columns).unionByName(rows)
-        return rows.hint("rebalance", *table.partition_names)
-
-    @staticmethod
-    def _write(table: Table, rows: DataFrame, target: Folder, how: str) -> None:
-        """Write in the table's layout. ``how`` is "append", or "static" or "dynamic" to overwrite."""
-        newest_first = [F.desc(table.time_column)] if table.time_column else []
-        if order := [*table.partition_names, *table.cluster_by, *newest_first]:
-            rows = rows.sortWithinPartitions(*order)
-        writer = rows.write.partitionBy(*table.partition_names)
-        if how == "append":
-            writer.mode("append").parquet(target.path)
-        else:
-            writer.mode("overwrite").option("partitionOverwriteMode", how).parquet(target.path)
+def _balanced(table: Table, rows: DataFrame) -> DataFrame:
+    """Let adaptive execution split large partitions and combine small ones into well-sized files."""
+    return rows.hint("rebalance", *table.partition_names)
+
+
+def _write(table: Table, rows: DataFrame, target: Folder, how: Literal["append", "static", "dynamic"]) -> None:
+    """Write in the table's layout: appending, replacing everything, or replacing the partitions written to."""
+    newest_first = [F.desc(table.time_column)] if table.time_column else []
+    if order := [*table.partition_names, *table.cluster_by, *newest_first]:
+        rows = rows.sortWithinPartitions(*order)
+    writer = rows.write.partitionBy(*table.partition_names)
+    if how == "append":
+        writer.mode("append").parquet(target.path)
+    else:
+        writer.mode("overwrite").option("partitionOverwriteMode", how).parquet(target.path)
 
 
 def _covering(table: Table, partitions: Sequence[Row]) -> Column:

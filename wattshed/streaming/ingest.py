@@ -80,7 +80,8 @@ def ingest_stream(store: Store, log: DataFrame, route: Route) -> StreamJob:
         with cached(_decoded(batch, route)) as decoded:
             _store_messages(store, route, decoded)
 
-    return StreamJob(store, [each_batch(store, f"ingest_{route.topic}", log.where(F.col("topic") == route.topic), ingest)])
+    deliveries = log.where(F.col("topic") == route.topic)
+    return StreamJob(store, [each_batch(store, f"ingest_{route.topic}", deliveries, ingest)])
 
 
 def ingest_through_layers(store: Store, log: DataFrame, types: DataFrame) -> StreamJob:
@@ -107,4 +108,5 @@ def ingest_through_layers(store: Store, log: DataFrame, types: DataFrame) -> Str
         )
         store.overwrite_partitions(gold, days.fillna({"silver_count": 0}))
 
-    return StreamJob(store, [each_batch(store, "ingest_through_layers", log.where(F.col("topic") == SENSOR_TOPIC), refine)])
+    deliveries = log.where(F.col("topic") == SENSOR_TOPIC)
+    return StreamJob(store, [each_batch(store, "ingest_through_layers", deliveries, refine)])

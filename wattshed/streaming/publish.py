@@ -10,7 +10,8 @@ from wattshed.streaming.job import StreamJob
 
 def publish_topics(store: Store, name: str, messages: DataFrame, broker: Broker) -> StreamJob:
     """Send a stream of (topic, payload) rows, each to its own topic."""
-    return StreamJob(store, [broker.stream_writer(messages, name).option("checkpointLocation", store.checkpoint(name).path)])
+    writer = broker.stream_writer(messages, name).option("checkpointLocation", store.checkpoint(name).path)
+    return StreamJob(store, [writer])
 
 
 def publish_telemetry(

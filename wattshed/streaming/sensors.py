@@ -58,7 +58,8 @@ def stream_silences(store: Store, readings: DataFrame, max_gap: timedelta = 2 *
         )
         heard = union_all([last_heard.received_by(batch), spells])
         with cached(heard.withColumn("resumed_at", F.lead("first_heard_at").over(in_order))) as timeline:
-            is_silence = F.coalesce("resumed_at", latest_moment(timeline, "last_heard_at")) > shifted("last_heard_at", max_gap)
+            now = latest_moment(timeline, "last_heard_at")
+            is_silence = F.coalesce("resumed_at", now) > shifted("last_heard_at", max_gap)
             store.upsert(SILENCES, timeline.where(is_silence & ~(is_latest & is_true("recorded"))))
             latest = timeline.where(is_latest).select("sensor_id", "last_heard_at", is_silence.alias("recorded"))
             last_heard.hand_on(batch, latest)
