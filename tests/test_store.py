@@ -65,6 +65,14 @@ def test_an_upsert_that_stops_with_a_partition_emptied_loses_nothing(spark, stor
     assert values(restarted.read(NOTES), "id", "n") == [("a", 1), ("b", 3), ("c", 1)]
 
 
+def test_files_left_behind_by_a_killed_write_are_never_adopted(spark, store):
+    rows = notes(spark, ("a", 1, 1))
+    # Made-up leftovers: a task that had finished when its job was killed.
+    NOTES.to_stored(rows).write.partitionBy("utc_date").parquet((store.folder(NOTES) / "_temporary/0/task_0").path)
+    store.insert_new(NOTES, rows)
+    assert values(store.read(NOTES), "id") == [("a",)]
+
+
 def test_merge_keeps_the_preferred_row_whenever_it_came(spark, store):
     for batch in ([("a", 1, 5), ("a", 1, 7), ("b", 1, 1)], [("a", 1, 6), ("b", 1, 2)]):
         store.merge(NOTES, notes(spark, *batch), [F.desc("n")])

@@ -4,6 +4,7 @@ Any Parquet reader can open the tables. Each table may have one writer at a time
 """
 
 import hashlib
+import secrets
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
@@ -310,7 +311,9 @@ def _write(table: Table, rows: DataFrame, target: Folder, how: Literal["append",
     newest_first = [F.desc(table.time_column)] if table.time_column else []
     if order := [*table.partition_names, *table.cluster_by, *newest_first]:
         rows = rows.sortWithinPartitions(*order)
-    writer = rows.write.partitionBy(*table.partition_names)
+    # Writes with equal attempt ids share a work folder, and one would commit what a killed one left there.
+    attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(30) + 1}
+    writer = rows.write.partitionBy(*table.partition_names).options(**attempt)
     if how == "append":
         writer.mode("append").parquet(target.path)
     else:

@@ -10,6 +10,8 @@ from wattshed.session import REPLAY_BATCHES
 from wattshed.sources.folders import Folder, scratch_folder
 from wattshed.streaming.job import StreamJob
 
+MIN_FILE_ROWS = 40_000
+
 
 def replay(make_job: Callable[..., StreamJob], histories: Sequence[DataFrame], arrival: str) -> None:
     """Feed histories to the job that ``make_job`` builds from their streams, and close it at the end.
@@ -34,8 +36,11 @@ def _stage(rows: DataFrame, arrival: str, batches: int, folder: Folder) -> DataF
     """Write the spans to ``waiting`` and return a stream of whatever is moved to ``arrived``."""
     arrived = F.unix_micros(arrival)
     shares = [(batch + 1) / batches for batch in range(batches)]
-    ends = rows.agg(F.percentile_approx(arrived, shares, accuracy=10 * batches)).first()[0] or []
-    span = sum((is_true(arrived > end).cast("int") for end in ends[:-1]), start=F.lit(0))
-    rows.withColumn("span", span).write.partitionBy("span").parquet((folder / "waiting").path)
+    row_count, ends = rows.agg(F.count("*"), F.percentile_approx(arrived, shares, accuracy=10 * batches)).first()
+    span = sum((is_true(arrived > end).cast("int") for end in (ends or [])[:-1]), start=F.lit(0))
+    # A table stored in order of arrival would otherwise give each span too few files to keep all cores busy.
+    file_rows = max(MIN_FILE_ROWS, row_count // (batches * rows.sparkSession.sparkContext.defaultParallelism))
+    writer = rows.withColumn("span", span).write.partitionBy("span").option("maxRecordsPerFile", file_rows)
+    writer.parquet((folder / "waiting").path)
     (folder / "arrived").create()
     return rows.sparkSession.readStream.schema(rows.schema).parquet((folder / "arrived" / "*").path)
