@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tests.support import at, frame, reading, values
 from wattshed.session import changed_settings
 from wattshed.sources import folders
-from wattshed.sources.store import KeyViolation, Store, Table
+from wattshed.sources.definitions import Table
+from wattshed.sources.sql_catalog import SqlCatalog
+from wattshed.sources.store import KeyViolation, Store
 from wattshed.sources.tables import SENSOR_READINGS
 
 NOTES = Table("raw.notes", "id string, time timestamp, n int", key=("id", "time"), time_column="time")
@@ -99,15 +101,6 @@ def test_delete_rows_in_a_session_that_overwrites_dynamically(spark, store):
     assert values(store.read(NOTES), "id") == [("b",)]
 
 
-def test_compaction_merges_files_of_the_given_days_only(spark, store):
-    for n in range(3):
-        store.append(NOTES, notes(spark, ("a", 1, n), ("a", 2, n)))
-    before = values(store.read(NOTES))
-    store.compact(NOTES, at("00:00", 1).date(), at("00:00", 2).date())
-    assert values(store.read(NOTES)) == before
-    assert len(files_of(store, NOTES)) == 1 + 3
-
-
 def test_files_hold_each_sensor_together_newest_first(spark, store):
     rows = [reading(at(f"{hour:02}:00"), sensor_id=f"S-{hour % 3}") for hour in range(24)]
     store.append(SENSOR_READINGS, frame(spark, "sensor_readings", rows))
@@ -125,12 +118,19 @@ def test_a_range_scan_does_not_open_other_days(spark, store):
     assert values(store.scan(NOTES, at("00:00", 2), at("00:00", 3)), "id") == [("b",)]
 
 
+def test_a_scan_may_be_open_at_either_end(spark, store):
+    store.append(NOTES, notes(spark, ("a", 1, 1), ("b", 2, 1)))
+    assert values(store.scan(NOTES, start=at("12:00", 2)), "id") == [("b",)]
+    assert values(store.scan(NOTES, end=at("12:00", 2)), "id") == [("a",)]
+    assert values(store.scan(NOTES, start=at("12:00", 9))) == []
+
+
 def test_tables_can_be_queried_in_sql(spark, tmp_path):
     store = Store(spark, str(tmp_path / "it's a store"))
     store.append(NOTES, notes(spark, ("a", 1, 1)))
-    store.create_table(NOTES)
+    SqlCatalog(store.root).create_table(NOTES)
     store.append(NOTES, notes(spark, ("b", 2, 1)))
-    assert values(spark.sql(f"SELECT id FROM {store.create_table(NOTES)}")) == [("a",), ("b",)]
+    assert values(spark.sql(f"SELECT id FROM {SqlCatalog(store.root).create_table(NOTES)}")) == [("a",), ("b",)]
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):

@@ -15,7 +15,7 @@ from wattshed.sources import tables
 from wattshed.sources.inputs import stream_input
 from wattshed.sources.store import Store
 from wattshed.streaming.ingest import DEMAND_ROUTE, ingest_stream
-from wattshed.streaming.job import StreamJob
+from wattshed.streaming.job import OutOfOrderInput, StreamJob
 
 QUERIES, STATEMENTS = named_queries(), sql_statements()
 
@@ -120,6 +120,12 @@ def test_a_fast_clock_makes_no_other_reading_late_and_old_hours_are_forgotten(sp
     assert values(state, "key.window_start") == [(at("08:00"),), (at("20:00"),)]
 
 
+def test_input_out_of_arrival_order_does_not_go_unnoticed(deliver):
+    deliver("stream_sliding_aggregates", reading(at("20:00")))
+    with pytest.raises(OutOfOrderInput):
+        deliver("stream_sliding_aggregates", reading(at("03:00")))
+
+
 def test_an_alert_waits_until_only_late_readings_could_change_it(deliver):
     deliver("stream_alerts", reading(at("09:05"), 250.0))
     straggler = reading(at("09:14:59"), quality_flag=1, received_at=at("11:14:58"))

@@ -21,7 +21,9 @@ from wattshed.sources.frames import local_rows
 
 # A number that grows along the key's rows; null throughout for a key that is not cut.
 BLOCK = "_block"
+# A key with more rows than this many blocks is cut even if that is no more than an even share of the shuffle.
 MAX_UNCUT_BLOCKS = 40
+# How many of the largest keys are considered for cutting, unless the shuffle has even more partitions.
 LISTED_KEYS = 10_000
 SAMPLES_PER_BLOCK = 500
 
@@ -64,7 +66,7 @@ class Series:
         it, key and time must be unique.
         """
         crowded = crowded_keys(rows, key)
-        blocks = _cut_by_time(rows, key, crowded, prefer) if crowded else rows.withColumn(BLOCK, _no_block())
+        blocks = _cut_by_time(rows, key, crowded, prefer)
         series = cls(blocks, key, ("time",), bool(crowded))
         if not prefer:
             return series
@@ -144,17 +146,12 @@ class Series:
         return Window.partitionBy(self.key, BLOCK) if self.is_cut else Window.partitionBy(self.key)
 
 
-def _no_block() -> Column:
-    return F.lit(None).cast("bigint")
-
-
 def crowded_keys(rows: DataFrame, key: str) -> list[Row]:
     """The keys that are too large for one task, with estimates of their ``row_count`` and ``busiest_hour``.
 
-    A key is crowded if it exceeds an even share of the shuffle, counting no less than one block and no more
-    than ``MAX_UNCUT_BLOCKS`` as that share. Only the largest keys are listed, which bounds what is collected
-    and broadcast; any other holds under a ten-thousandth of the rows. The list decides how work is divided and
-    never what comes out, so counting a sample is enough.
+    A key is crowded if it exceeds both one block and an even share of the shuffle. Only the largest keys are
+    listed, which bounds what is collected and broadcast; any other holds under a ten-thousandth of the rows. The
+    list decides how work is divided and never what comes out, so counting a sample is enough.
     """
     partitions, block_rows = SHUFFLE_PARTITIONS.get(rows.sparkSession), BLOCK_ROWS.get(rows.sparkSession)
     stride = max(1, block_rows // SAMPLES_PER_BLOCK)
@@ -169,6 +166,7 @@ def crowded_keys(rows: DataFrame, key: str) -> list[Row]:
         .orderBy(F.desc("row_count"))
         .take(max(partitions, LISTED_KEYS) + 1)
     )
+    # The rollup's grand total is the largest row.
     total = largest[0].row_count if largest else 0
     share = min(total / partitions, MAX_UNCUT_BLOCKS * block_rows)
     return [size for size in largest if size.key is not None and size.row_count > share]
@@ -176,11 +174,13 @@ def crowded_keys(rows: DataFrame, key: str) -> list[Row]:
 
 def _cut_by_time(rows: DataFrame, key: str, crowded: list[Row], prefer: Sequence[ColumnOrName]) -> DataFrame:
     """Give each crowded key blocks of the time span that holds a block's worth of rows at its peak rate."""
+    if not crowded:
+        return rows.withColumn(BLOCK, F.lit(None).cast("bigint"))
     spark = rows.sparkSession
     block_rows = BLOCK_ROWS.get(spark)
     cuts = []
     for size in crowded:
-        # Beyond this, blocks grow with the key so that the work across borders stays as small as a block.
+        # Blocks of a huge key grow with its root, so that there are never more blocks than rows in one.
         target_rows = max(block_rows, math.isqrt(size.row_count))
         span = max(1, micros(HOUR) * target_rows // size.busiest_hour)
         cuts.append((size.key, span, size.busiest_hour > block_rows))

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.sources import tables
+from wattshed.sources.definitions import Table
 from wattshed.sources.frames import spread
 from wattshed.sources.records import fields_of, parse_csv, parse_json
-from wattshed.sources.store import Table
 
 LINE_END = r"\r?\n|\r\z"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"

@@ -37,11 +37,12 @@ class Folder:
     def create(self) -> None:
         self._file_system().mkdirs(self._hadoop_path())
 
+    def matches(self) -> list[str]:
+        """The names of the files and folders that the path matches as a glob."""
+        return sorted(entry.getPath().getName() for entry in self._file_system().globStatus(self._hadoop_path()) or [])
+
     def children(self) -> list["Folder"]:
-        if not self.exists():
-            return []
-        entries = self._file_system().listStatus(self._hadoop_path())
-        return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
+        return [self / name for name in (self / "*").matches()]
 
     def mark(self, name: str) -> None:
         """Put an empty file called ``name`` into the folder."""

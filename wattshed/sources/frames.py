@@ -5,7 +5,8 @@ from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -29,6 +30,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores, *rows.columns) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def time_range(rows: DataFrame, time: str) -> tuple[Column, Column]:
+    """The least and greatest value of a timestamp column as literals; null without rows."""
+    ends = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    earliest, latest = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in ends)
+    return earliest, latest
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the block. Lineage stays, so lost partitions are recomputed."""

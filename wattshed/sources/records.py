@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wattshed.functions.columns import any_of, is_longer_than, is_true
 from wattshed.functions.numbers import parse_integer, parse_number
 from wattshed.functions.times import parse_instant
-from wattshed.sources.store import Table
+from wattshed.sources.definitions import Table
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 END_MARK = "_end_of_record"

@@ -3,100 +3,33 @@
 Any Parquet reader can open the tables. Each table may have one writer at a time.
 """
 
-import hashlib
 import secrets
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wattshed.functions.columns import all_of, any_of, is_true
-from wattshed.functions.times import instant, utc_day
+from wattshed.functions.times import in_utc, instant
 from wattshed.operators.ranking import first_per_key
+from wattshed.sources.definitions import DAY_PARTITION, Table
 from wattshed.sources.folders import Folder, scratch_folder
-from wattshed.sources.frames import cached, local_rows
+from wattshed.sources.frames import cached, local_rows, time_range
+from wattshed.sources.sql_catalog import SqlCatalog
 
-DATE_PARTITION = "utc_date"
 STAGED_MARK = "_STAGED"
 PUBLISHED_MARK = "_PUBLISHED"
 
-# As a column default: the time of the load.
-LOAD_TIME = object()
-
 
 class KeyViolation(ValueError):
     """An update has null or repeated keys, so it does not say what the table should hold."""
 
 
-@dataclass(frozen=True)
-class Partition:
-    """A level of folders in a table, named after a value that is derived from each row."""
-
-    name: str
-    data_type: str
-    derive: Callable[[], Column]
-
-
-def by_day(timestamp_column: str) -> Partition:
-    return Partition(DATE_PARTITION, "date", lambda: utc_day(timestamp_column))
-
-
-def by_date(date_column: str) -> Partition:
-    return Partition(DATE_PARTITION, "date", lambda: F.col(date_column))
-
-
-def by_number(column: str) -> Partition:
-    return Partition(f"{column}_part", "bigint", lambda: F.col(column).cast("bigint"))
-
-
-def by_text(column: str) -> Partition:
-    return Partition(f"{column}_part", "string", lambda: F.url_encode(column))
-
-
-@dataclass(frozen=True)
-class Table:
-    """The definition of a stored table.
-
-    Rows with equal ``key`` must fall into the same partition. Within a file, rows are ordered by
-    ``cluster_by`` and then newest first by ``time_column``. ``required``, ``max_lengths`` and ``defaults``
-    are applied by :func:`wattshed.operators.constraints.conform`, because Parquet enforces none of them.
-    """
-
-    name: str
-    columns: str
-    key: tuple[str, ...] = ()
-    partitions: tuple[Partition, ...] = ()
-    time_column: str | None = None
-    cluster_by: tuple[str, ...] = ()
-    required: tuple[str, ...] = ()
-    max_lengths: Mapping[str, int] = field(default_factory=dict)
-    defaults: Mapping[str, object] = field(default_factory=dict)
-
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromDDL(self.columns)
-
-    @property
-    def layout(self) -> tuple[Partition, ...]:
-        """All levels of folders: the declared ones, then the UTC day of ``time_column``."""
-        return self.partitions + ((by_day(self.time_column),) if self.time_column else ())
-
-    @property
-    def partition_names(self) -> list[str]:
-        return [partition.name for partition in self.layout]
-
-    @property
-    def stored_columns(self) -> str:
-        return ", ".join([self.columns, *(f"{part.name} {part.data_type}" for part in self.layout)])
-
-    def to_stored(self, rows: DataFrame) -> DataFrame:
-        """The declared columns of ``rows``, followed by their partition values."""
-        declared = [F.col(column.name).cast(column.dataType) for column in self.schema]
-        return rows.select(*declared, *(part.derive().alias(part.name) for part in self.layout))
+def days_of(table: Table, rows: DataFrame) -> list[date]:
+    """The days of ``table`` into which ``rows`` would fall."""
+    return [day for (day,) in rows.select(table.day()).distinct().collect()]
 
 
 class Store:
@@ -113,25 +46,23 @@ class Store:
         """Where the streaming job of this name keeps its progress."""
         return self.root / "checkpoints" / job
 
-    def read(self, table: Table, where: Column | None = None) -> DataFrame:
-        """The table's rows, none if it was never written. ``where`` may name partition columns."""
-        rows = self._stored(table)
-        return (rows if where is None else rows.where(where)).drop(*table.partition_names)
+    def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
+        """The table's rows, none if it was never written. With ``days``, other days' files are not even listed."""
+        return self._stored(table, days).drop(*table.partition_names)
 
     def scan(self, table: Table, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        """Rows from ``start`` inclusive to ``end`` exclusive. Days outside the range are not opened."""
-        time, day = F.col(table.time_column), F.col(DATE_PARTITION)
-        bounds = []
+        """The rows from ``start`` inclusive to ``end`` exclusive, read from only the days in that range."""
+        days = {date.fromisoformat(name.partition("=")[2]) for name in self._day_folders(table, "*").matches()}
+        time, stored_day, bounds = F.col(table.time_column), F.col(DAY_PARTITION), []
         if start is not None:
-            bounds += [time >= instant(start), day >= utc_day(instant(start))]
+            first = in_utc(start).date()
+            days = {day for day in days if day >= first}
+            bounds += [stored_day >= first, time >= instant(start)]
         if end is not None:
-            bounds += [time < instant(end), day <= utc_day(instant(end - datetime.resolution))]
-        return self.read(table, all_of(bounds))
-
-    def partitions_of(self, table: Table, rows: DataFrame) -> Column:
-        """A filter for the partitions of ``table`` into which ``rows`` would fall."""
-        values = rows.select(*(part.derive().alias(part.name) for part in table.layout))
-        return _covering(table, values.distinct().collect())
+            last = in_utc(end - datetime.resolution).date()
+            days = {day for day in days if day <= last}
+            bounds += [stored_day <= last, time < instant(end)]
+        return self._stored(table, days).where(all_of(bounds)).drop(*table.partition_names)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self.recover(table)
@@ -151,25 +82,25 @@ class Store:
     def upsert(self, table: Table, updates: DataFrame) -> int:
         """Insert new keys, replace the rows of known ones, and return the number of both together.
 
-        Only touched partitions are rewritten. Raises :class:`KeyViolation`, before anything is written, if a
-        key of ``updates`` is null or repeated.
+        Only touched days are rewritten. Raises :class:`KeyViolation`, before anything is written, if a key of
+        ``updates`` is null or repeated.
         """
         self.recover(table)
         with cached(table.to_stored(updates)) as rows:
             unsound = (F.col("count") > 1) | any_of(F.col(name).isNull() for name in table.key)
             touched = (
-                rows.groupBy(*table.partition_names, *table.key)
+                rows.groupBy(table.day().alias("stored_day"), *table.key)
                 .count()
-                .groupBy(*table.partition_names)
+                .groupBy("stored_day")
                 .agg(F.count("*").alias("keys"), F.count_if(unsound).alias("unsound"))
                 .collect()
             )
-            if unsound_keys := sum(partition.unsound for partition in touched):
+            if unsound_keys := sum(day.unsound for day in touched):
                 raise KeyViolation(f"{unsound_keys} null or repeated keys in an update of {table.name}")
             if touched:
-                stored = self._stored(table).where(_covering(table, touched))
+                stored = self._stored(table, [day.stored_day for day in touched])
                 self._rewrite(table, stored.join(rows, list(table.key), "left_anti").unionByName(rows))
-        return sum(partition.keys for partition in touched)
+        return sum(day.keys for day in touched)
 
     def merge(self, table: Table, candidates: DataFrame, prefer: Sequence[Column]) -> None:
         """Per key, keep whichever of the stored row and the candidates comes first in the order ``prefer``.
@@ -181,15 +112,14 @@ class Store:
             self.append(table, first_per_key(candidates.select(*table.schema.names), table.key, prefer))
             return
         with cached(table.to_stored(candidates)) as rows:
-            if touched := rows.select(*table.partition_names).distinct().collect():
-                stored = self._stored(table).where(_covering(table, touched))
-                self._rewrite(table, first_per_key(stored.unionByName(rows), table.key, prefer))
+            if days := days_of(table, rows):
+                self._rewrite(table, first_per_key(self._stored(table, days).unionByName(rows), table.key, prefer))
 
     def insert_new(self, table: Table, candidates: DataFrame, stamped_by: str | None = None) -> None:
         """Append one row for each key that the table lacks. Null key fields equal each other.
 
-        ``stamped_by`` names a timestamp that copies of a row share. Stored rows outside the candidates' range
-        of it are not compared, which keeps the cost of a small load apart from the size of the table.
+        ``stamped_by`` names a timestamp that copies of a row share. Stored rows outside the candidates' range of it
+        are not compared, so a small load stays cheap however large its day has grown.
         """
         self.recover(table)
         rows = candidates.select(*table.schema.names).dropDuplicates(list(table.key))
@@ -197,65 +127,25 @@ class Store:
             self.append(table, rows)
             return
         with cached(rows):
-            stored = self.read(table, self.partitions_of(table, rows))
+            stored = self.read(table, days_of(table, rows))
             if stamped_by:
-                stamps = rows.agg(F.unix_micros(F.min(stamped_by)), F.unix_micros(F.max(stamped_by))).first()
-                earliest, latest = (F.timestamp_micros(F.lit(stamp).cast("bigint")) for stamp in stamps)
-                stored = stored.where(F.col(stamped_by).between(earliest, latest))
+                stored = stored.where(F.col(stamped_by).between(*time_range(rows, stamped_by)))
             same_key = all_of(rows[name].eqNullSafe(stored[name]) for name in table.key)
             self.append(table, rows.join(stored, same_key, "left_anti"))
 
     def delete_rows(self, table: Table, condition: Column) -> None:
-        """Take the rows that meet ``condition`` out of the table, rewriting only partitions that hold any."""
+        """Take the rows that meet ``condition`` out of a partitioned table, rewriting only partitions with any."""
         self.recover(table)
         stored, names = self._stored(table), table.partition_names
-        touched = stored.where(condition).select(*names).distinct().collect()
-        if not touched:
-            return
-        in_touched = any_of(all_of(F.col(name).eqNullSafe(row[name]) for name in names) for row in touched)
-        survivors = stored.where(in_touched & ~is_true(condition))
-        emptied = set(touched) - set(survivors.select(*names).distinct().collect())
-        self._rewrite(table, survivors)
-        if names and emptied:
-            self._clear_partitions(table, emptied)
-
-    def compact(self, table: Table, start: date, end: date) -> None:
-        """Rewrite the days from ``start`` to before ``end`` as few, sorted files, after many small appends."""
-        self.recover(table)
-        day = F.col(DATE_PARTITION)
-        self._rewrite(table, self._stored(table).where((day >= start) & (day < end)))
-
-    def create_namespace(self, namespace: str, prefix: str | None = None) -> str:
-        """Create a namespace's folder and its database in the session's catalog, if absent.
-
-        The database is called ``prefix`` + ``namespace``. The default prefix is derived from the store's
-        location, so that several stores can share a catalog.
-        """
-        if prefix is None:
-            prefix = f"wattshed_{hashlib.sha256(self.root.path.encode()).hexdigest()[:12]}_"
-        folder = self.root / namespace
-        folder.create()
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{prefix}{namespace}` LOCATION {_quoted(folder.uri())}")
-        return prefix + namespace
-
-    def create_table(self, table: Table, prefix: str | None = None) -> str:
-        """Declare a table in the session's catalog, if absent, and return its name for use in SQL.
-
-        Stored rows are left alone. Calling this again makes partitions written since then visible to SQL.
-        """
-        namespace, short_name = table.name.split(".")
-        name = f"`{self.create_namespace(namespace, prefix)}`.`{short_name}`"
-        folder = self.folder(table)
-        folder.create()
-        partitioning = f"PARTITIONED BY ({', '.join(table.partition_names)})" if table.layout else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({table.stored_columns}) USING parquet {partitioning} "
-            f"LOCATION {_quoted(folder.uri())}"
-        )
-        if table.layout:
-            self.spark.catalog.recoverPartitions(name)
-        self.spark.catalog.refreshTable(name)
-        return name
+        label = F.concat_ws("/", *names)
+        touched = dict(stored.where(condition).select(label, F.struct(*names)).distinct().collect())
+        survivors = stored.where(label.isin(list(touched)) & ~is_true(condition))
+        thinned = {name for (name,) in survivors.select(label).distinct().collect()}
+        if thinned:
+            self._rewrite(table, survivors)
+        # A rewrite passes over partitions that it has no rows for.
+        if emptied := [partition for name, partition in touched.items() if name not in thinned]:
+            SqlCatalog(self.root).empty_partitions(table, emptied)
 
     def recover(self, table: Table) -> None:
         """Finish a rewrite that an earlier run staged but did not get to publish."""
@@ -266,8 +156,8 @@ class Store:
     def _rewrite(self, table: Table, rows: DataFrame) -> None:
         """Replace partitions by rows that were partly read from them.
 
-        Spark drops a partition before it moves the new files in. The rows are therefore staged in full first:
-        if the job stops at any point, either the table is untouched or :meth:`recover` can finish the work.
+        Spark drops a partition before it moves the new files in. The rows are therefore staged in full first: if
+        the job stops at any point, either the table is untouched or :meth:`recover` can finish the work.
         """
         rows = _balanced(table, rows)
         if not self.folder(table).exists():
@@ -284,21 +174,22 @@ class Store:
         _write(table, rows, self.folder(table), "dynamic")
         stage.mark(PUBLISHED_MARK)
 
-    def _clear_partitions(self, table: Table, partitions: set[Row]) -> None:
-        """A dynamic overwrite skips partitions that get no rows, so these are overwritten by name."""
-        name = self.create_table(table)
-        no_rows = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()})" for column in table.schema)
-        for partition in partitions:
-            spec = ", ".join(f"{key} = {_quoted(str(value))}" for key, value in partition.asDict().items())
-            self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({spec}) SELECT {no_rows} WHERE false")
-
     def _staging(self, table: Table) -> Folder:
         return self.root / "rewrites" / table.name
 
-    def _stored(self, table: Table) -> DataFrame:
-        if not self.folder(table).exists():
+    def _day_folders(self, table: Table, pattern: str) -> Folder:
+        """The glob for the folders of the days that match ``pattern``."""
+        return self.folder(table) / f"{'=*/'.join(table.partition_names)}={pattern}"
+
+    def _stored(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
+        """Stored rows with their partition columns."""
+        wanted = self.folder(table)
+        if days is not None and table.time_column:
+            wanted = self._day_folders(table, "{" + ",".join(map(str, days)) + "}")
+        if not wanted.matches():
             return local_rows(self.spark, [], table.stored_columns)
-        return self.spark.read.schema(table.stored_columns).parquet(self.folder(table).path)
+        reader = self.spark.read.schema(table.stored_columns).option("basePath", self.folder(table).path)
+        return reader.parquet(wanted.path)
 
 
 def _balanced(table: Table, rows: DataFrame) -> DataFrame:
@@ -318,13 +209,3 @@ def _write(table: Table, rows: DataFrame, target: Folder, how: Literal["append",
         writer.mode("append").parquet(target.path)
     else:
         writer.mode("overwrite").option("partitionOverwriteMode", how).parquet(target.path)
-
-
-def _covering(table: Table, partitions: Sequence[Row]) -> Column:
-    """A filter on partition columns that lets at least the given partitions through."""
-    return all_of(F.col(name).isin(list({row[name] for row in partitions})) for name in table.partition_names)
-
-
-def _quoted(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,8 +6,8 @@
 
 from dataclasses import replace
 
+from wattshed.sources.definitions import LOAD_TIME, Table
 from wattshed.sources.inputs import INPUT_SCHEMAS
-from wattshed.sources.store import LOAD_TIME, Table, by_date, by_number, by_text
 
 NAMESPACES = ("raw", "staging", "analytics")
 
@@ -50,7 +50,7 @@ POWER_DEMAND = Table(
 LOADED_READINGS = Table(
     "raw.loaded_readings",
     "time timestamp, sensor_id string, reading_type string, value double, load int",
-    partitions=(by_number("load"),),
+    divide_by=("load",),
     time_column="time",
 )
 WEATHER = Table(
@@ -90,20 +90,21 @@ MAINTENANCE_LOG = Table(
 TOPIC_LOG = Table(
     "raw.topic_log",
     INPUT_SCHEMAS["topic_messages"],
-    partitions=(by_text("topic"),),
+    divide_by=("topic",),
     time_column="logged_at",
 )
 
 REJECTED_ROWS = Table(
     "raw.rejected_rows",
     "table_name string, violations array<string>, record string",
-    partitions=(by_text("table_name"),),
+    divide_by=("table_name",),
 )
 REJECTED_STATION_UPDATES = Table(
     "raw.rejected_station_updates",
     f"{INPUT_SCHEMAS['station_updates']}, violations array<string>",
     key=("update_id",),
 )
+# Each topic and each feed has a table of its own in one of these two shapes.
 REJECTED_MESSAGES = Table(
     "raw.rejected_messages",
     f"{INPUT_SCHEMAS['topic_messages']}, reason string",
@@ -185,19 +186,19 @@ DAILY_METRICS = Table(
     "analytics.daily_metrics",
     "day date, level string, scope string, reading_type string, reading_count bigint, flagged_count bigint, "
     "avg_value double, min_value double, max_value double",
-    partitions=(by_date("day"),),
+    time_column="day",
     cluster_by=("level", "scope"),
 )
 EQUIPMENT_HEALTH = Table(
     "analytics.equipment_health",
     "station_id string, day date, usable_count bigint, good_count bigint, health_index double",
-    partitions=(by_date("day"),),
+    time_column="day",
     cluster_by=("station_id",),
 )
 LIVE_HEALTH = Table(
     "analytics.live_health",
     "day date, station_id string, bronze_count bigint, silver_count bigint, health_index double",
-    partitions=(by_date("day"),),
+    time_column="day",
     cluster_by=("station_id",),
 )
 SEASONAL_DEMAND_FORECASTS = Table(

@@ -10,11 +10,11 @@ from wattshed.functions.times import QUARTER_HOUR, shifted, time_bucket
 from wattshed.operators.alerts import anomalies, match_subscriptions
 from wattshed.operators.messages import route_messages
 from wattshed.operators.quality import LATENESS, flagged_readings, is_late
-from wattshed.sources.frames import cached
+from wattshed.sources.frames import cached, time_range
 from wattshed.sources.store import Store
 from wattshed.sources.tables import ALERT_OUTBOX, ANOMALIES
 from wattshed.sources.topics import ALERT_TOPIC, Broker
-from wattshed.streaming.job import CarriedRows, StreamJob, append_sink, each_batch, latest_moment
+from wattshed.streaming.job import CarriedRows, StreamJob, append_sink, each_batch
 
 # The columns of the readings that the jobs use.
 ALERT_INPUT = ("time", "sensor_id", "reading_type", "value", "quality_flag", "received_at")
@@ -52,7 +52,8 @@ def stream_alerts(
         broker.publish(route_messages({ALERT_TOPIC: alerts}), "alerts", batch)
 
     def advance(arrived: DataFrame, batch: int) -> None:
-        is_closed = is_true(shifted("window_start", width + lateness) <= latest_moment(arrived, "received_at"))
+        _, now = time_range(arrived, "received_at")
+        is_closed = is_true(shifted("window_start", width + lateness) <= now)
         totals = (
             open_windows.received_by(batch)
             .unionByName(anomalies(arrived.where(~is_late(lateness)), types).select(*_as_window(width)))

@@ -16,9 +16,10 @@ from wattshed.functions.times import utc_day
 from wattshed.operators.cleaning import most_trusted_first
 from wattshed.operators.health import equipment_health
 from wattshed.sources import tables
+from wattshed.sources.definitions import Table
 from wattshed.sources.frames import cached, spread
 from wattshed.sources.records import fields_of, parse_json
-from wattshed.sources.store import Store, Table
+from wattshed.sources.store import Store, days_of
 from wattshed.sources.topics import DEMAND_TOPIC, GENERATION_TOPIC, SENSOR_TOPIC
 from wattshed.streaming.job import StreamJob, each_batch
 
@@ -99,7 +100,7 @@ def ingest_through_layers(store: Store, log: DataFrame, types: DataFrame) -> Str
         with cached(_decoded(batch, SENSOR_ROUTE)) as decoded:
             readings = _store_messages(store, SENSOR_ROUTE, decoded)
             store.merge(silver, readings.where(is_finite("value")), most_trusted_first("reading_type"))
-            touched_days = store.partitions_of(bronze, readings)
+            touched_days = days_of(bronze, readings)
         clean = store.read(silver, touched_days)
         days = (
             daily_count(store.read(bronze, touched_days), "bronze_count")

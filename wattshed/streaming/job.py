@@ -4,18 +4,22 @@ from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wattshed.session import SHUFFLE_PARTITIONS, changed_settings, is_local
+from wattshed.sources.definitions import Table
 from wattshed.sources.folders import materialize, scratch_folder
 from wattshed.sources.frames import local_rows
-from wattshed.sources.store import Store, Table
+from wattshed.sources.store import Store
 
 BATCH_MARK = "_BATCH_"
 
 
+class OutOfOrderInput(RuntimeError):
+    """A job that needs its input in order of arrival did not get it so."""
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """Streaming queries that belong together, ready to be started.
@@ -41,6 +45,10 @@ class StreamJob:
                 running.callback(queries[-1].stop)
             for query in queries:
                 query.awaitTermination()
+                # The jobs set late rows aside themselves, so whatever a watermark drops came out of order.
+                states = [state for batch in query.recentProgress for state in batch.stateOperators]
+                if any(state.numRowsDroppedByWatermark for state in states):
+                    raise OutOfOrderInput("rows came after later arrivals had closed their windows, and were left out")
 
     def _started(self, writer: DataStreamWriter) -> StreamingQuery:
         """Every shuffle partition commits a state file per batch, so one machine gets no more than its cores."""
@@ -77,11 +85,6 @@ def append_sink(store: Store, name: str, stream: DataFrame, table: Table) -> Dat
     return writer.options(path=store.folder(table).path, checkpointLocation=store.checkpoint(name).path)
 
 
-def latest_moment(rows: DataFrame, time: str) -> Column:
-    """The greatest value of a timestamp column as a literal; null without rows."""
-    return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(F.max(time))).first()[0]).cast("bigint"))
-
-
 class CarriedRows:
     """Rows that each micro-batch hands on to the next, kept as a table beside the job's checkpoint.
 

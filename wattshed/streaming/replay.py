@@ -1,45 +1,62 @@
 """Replaying stored history through a streaming job, in the order in which it arrived."""
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.columns import is_true
 from wattshed.session import REPLAY_BATCHES
 from wattshed.sources.folders import Folder, scratch_folder
 from wattshed.streaming.job import StreamJob
 
+# A batch's windows are all in the stream's state at once, so batches are sized to the cluster.
+BATCH_ROWS_PER_CORE = 5_000_000
 MIN_FILE_ROWS = 40_000
 
 
 def replay(make_job: Callable[..., StreamJob], histories: Sequence[DataFrame], arrival: str) -> None:
     """Feed histories to the job that ``make_job`` builds from their streams, and close it at the end.
 
-    Each history is cut into spans of the timestamp ``arrival`` with about equally many rows, without a shuffle.
+    Each history is cut, without a shuffle, into spans of the timestamp ``arrival`` with about equally many rows.
     Spans are handed over one at a time while the job is stopped, so no batch ever sees only part of one.
     """
     spark = histories[0].sparkSession
-    batches = REPLAY_BATCHES.get(spark)
+    rows_per_core = max(rows.count() for rows in histories) // spark.sparkContext.defaultParallelism
+    batches = max(REPLAY_BATCHES.get(spark), math.ceil(rows_per_core / BATCH_ROWS_PER_CORE))
+    # A table stored in order of arrival would otherwise give each span too few files to keep all cores busy.
+    file_rows = max(MIN_FILE_ROWS, rows_per_core // batches)
+
     with scratch_folder(spark, "replay") as scratch:
-        streams = [_stage(rows, arrival, batches, scratch / f"input-{n}") for n, rows in enumerate(histories)]
+        inputs = {f"input-{number}": rows for number, rows in enumerate(histories)}
+        streams = [
+            _staged(rows, _span(rows, arrival, batches), scratch / name, file_rows) for name, rows in inputs.items()
+        ]
         job = make_job(*streams)
-        for batch in range(batches):
-            for n in range(len(histories)):
-                if (scratch / f"input-{n}/waiting/span={batch}").exists():
-                    scratch.move(f"input-{n}/waiting/span={batch}", f"input-{n}/arrived/{batch}")
+        for span in range(batches):
+            for name in inputs:
+                if (scratch / f"{name}/waiting/span={span}").exists():
+                    scratch.move(f"{name}/waiting/span={span}", f"{name}/arrived/{span}")
             job.run_available()
         job.close()
 
 
-def _stage(rows: DataFrame, arrival: str, batches: int, folder: Folder) -> DataFrame:
+def _span(rows: DataFrame, arrival: str, spans: int) -> Column:
+    """The number of a row's span, found by bisection among the quantiles of ``arrival``."""
+    arrived, shares = F.unix_micros(arrival), [(span + 1) / spans for span in range(spans)]
+    (ends,) = rows.agg(F.percentile_approx(arrived, shares, accuracy=10 * spans)).first()
+
+    def among(first: int, last: int) -> Column:
+        if first == last:
+            return F.lit(first)
+        middle = (first + last) // 2
+        return F.when(arrived > ends[middle], among(middle + 1, last)).otherwise(among(first, middle))
+
+    return among(0, spans - 1 if ends else 0)
+
+
+def _staged(rows: DataFrame, span: Column, folder: Folder, file_rows: int) -> DataFrame:
     """Write the spans to ``waiting`` and return a stream of whatever is moved to ``arrived``."""
-    arrived = F.unix_micros(arrival)
-    shares = [(batch + 1) / batches for batch in range(batches)]
-    row_count, ends = rows.agg(F.count("*"), F.percentile_approx(arrived, shares, accuracy=10 * batches)).first()
-    span = sum((is_true(arrived > end).cast("int") for end in (ends or [])[:-1]), start=F.lit(0))
-    # A table stored in order of arrival would otherwise give each span too few files to keep all cores busy.
-    file_rows = max(MIN_FILE_ROWS, row_count // (batches * rows.sparkSession.sparkContext.defaultParallelism))
     writer = rows.withColumn("span", span).write.partitionBy("span").option("maxRecordsPerFile", file_rows)
     writer.parquet((folder / "waiting").path)
     (folder / "arrived").create()

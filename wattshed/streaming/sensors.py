@@ -10,10 +10,10 @@ from wattshed.functions.sensors import is_flagged
 from wattshed.functions.times import HOUR, bucket_index, shifted
 from wattshed.operators.quality import LATENESS, is_late
 from wattshed.operators.series import Series
-from wattshed.sources.frames import cached, union_all
+from wattshed.sources.frames import cached, time_range, union_all
 from wattshed.sources.store import Store
 from wattshed.sources.tables import BREAKER_CHANGES, LIVE_STATE, SILENCES
-from wattshed.streaming.job import CarriedRows, StreamJob, each_batch, latest_moment, upsert_sink
+from wattshed.streaming.job import CarriedRows, StreamJob, each_batch, upsert_sink
 
 # The columns of the readings that the jobs use.
 LIVE_STATE_INPUT = ("time", "sensor_id", "value", "quality_flag", "received_at")
@@ -58,7 +58,7 @@ def stream_silences(store: Store, readings: DataFrame, max_gap: timedelta = 2 *
         )
         heard = union_all([last_heard.received_by(batch), spells])
         with cached(heard.withColumn("resumed_at", F.lead("first_heard_at").over(in_order))) as timeline:
-            now = latest_moment(timeline, "last_heard_at")
+            _, now = time_range(timeline, "last_heard_at")
             is_silence = F.coalesce("resumed_at", now) > shifted("last_heard_at", max_gap)
             store.upsert(SILENCES, timeline.where(is_silence & ~(is_latest & is_true("recorded"))))
             latest = timeline.where(is_latest).select("sensor_id", "last_heard_at", is_silence.alias("recorded"))
@@ -81,7 +81,8 @@ def stream_breaker_changes(store: Store, readings: DataFrame, lateness: timedelt
         store.insert_new(BREAKER_CHANGES, spells.where(F.col("previous_since").isNotNull()))
 
     def advance(arrived: DataFrame, batch: int) -> None:
-        is_settled = is_true(shifted("time", lateness) <= latest_moment(arrived, "received_at"))
+        _, now = time_range(arrived, "received_at")
+        is_settled = is_true(shifted("time", lateness) <= now)
         fresh = arrived.where(is_state & ~is_late(lateness)).select("sensor_id", "time", "value")
         with (
             cached(carried.received_by(batch).unionByName(fresh)) as states,
