@@ -60,6 +60,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _listing() -> str:
+    lines = []
+    for subject in SUBJECTS:
+        lines += [subject, *(f"  {name:30}{query.__doc__}" for name, query in queries_of(subject).items())]
+    return "\n".join(lines)
+
+
 def _result(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if arguments.command == "extract":
         store, table = Store(spark, arguments.store), FACT_TABLES[arguments.table]
@@ -72,10 +79,7 @@ def _result(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     if arguments.command == "list":
-        for subject in SUBJECTS:
-            print(subject)
-            for name, query in queries_of(subject).items():
-                print(f"  {name:30}{query.__doc__}")
+        print(_listing())
         return
     spark = get_spark()
     with run_scratch(spark):

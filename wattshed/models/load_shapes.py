@@ -52,7 +52,7 @@ def cluster_load_shapes(demand: DataFrame, k: int = 4, starts: int = 3) -> LoadS
 def _assign_clusters(shapes: DataFrame, k: int, starts: int) -> DataFrame:
     count = shapes.count()
     if count == 0:
-        return shapes.withColumn("cluster", F.lit(0))
+        return shapes.withColumn("cluster", F.lit(None).cast("int"))
     points = shapes.withColumn("features", array_to_vector(F.col("shape")))
     with cached(in_fixed_order(points, ["region", "day"], count, SHAPES_PER_TASK).select("features")) as training:
         # With no tolerance, iteration ends only when no shape changes its cluster.

@@ -30,7 +30,9 @@ WITH lines AS (
     FROM schedules
     WHERE end_time > start_time
 ), flows AS (
-    SELECT *, mw * (epoch(least(end_time, hour + INTERVAL 1 HOUR)) - epoch(greatest(start_time, hour))) / 3600 AS mwh
+    SELECT *,
+           mw * (epoch_us(least(end_time, hour + INTERVAL 1 HOUR)) - epoch_us(greatest(start_time, hour))) / 3.6e9
+               AS mwh
     FROM hours
 ), sides AS (
     SELECT to_region AS region, hour, mwh AS imported, 0 AS exported FROM flows
