@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, values
 from wattshed.functions.times import HOUR
-from wattshed.operators.joins import asof_join
+from wattshed.operators.asof import asof_join
 from wattshed.operators.patterns import exact_medians
 from wattshed.operators.ranking import MAP_SIDE_RANK_LIMIT, first_per_key, top_per_key
 from wattshed.operators.series import BLOCK, Series, crowded_keys, running_max, running_min, running_sum
@@ -51,10 +51,15 @@ def test_small_input_is_not_cut(rows):
 
 
 def test_only_the_hot_key_is_cut_and_its_blocks_are_small(rows, series):
-    assert [size.key for size in crowded_keys(rows, "key")] == ["hot"]
+    assert values(crowded_keys(rows, "key"), "key") == [("hot",)]
     assert max(count for (count,) in values(series.rows.groupBy("key", BLOCK).count(), "count")) < 80
 
 
+def test_long_keys_are_cut_even_when_none_stands_out(spark, as_if_large):
+    rows = spark.range(20 * 2000).selectExpr("string(id % 20) AS key", "timestamp_seconds(id) AS time")
+    assert crowded_keys(rows, "key").count() == 20
+
+
 def test_one_row_is_kept_per_time(series, distinct):
     assert values(series.to_frame()) == values(distinct)
 

@@ -1,7 +1,6 @@
 """Baseline control limits per sensor, by discarding outliers until none is left (sigma clipping)."""
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -9,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.numbers import is_finite
+from wattshed.operators.joins import broadcast_if_small, lookup
 from wattshed.operators.patterns import LIMIT_SLACK
 from wattshed.operators.series import crowded_keys
-from wattshed.sources.frames import cached, local_rows
+from wattshed.sources.folders import materialize
+from wattshed.sources.frames import cached, union_all
 
 BASELINE_FIELDS = "kept_count bigint, dropped_count bigint, rounds int, centre double, sigma double"
 
@@ -22,21 +23,21 @@ def robust_control_limits(readings: DataFrame, k: float = 3) -> DataFrame:
     An ordinary sensor's rounds all take place in one task. Those of crowded sensors are Spark aggregations.
     """
     usable = readings.where(is_finite("value"))
-    crowded = [size.key for size in crowded_keys(usable, "sensor_id")]
-    is_crowded = F.col("sensor_id").isin(crowded)
+    crowded = crowded_keys(usable, "sensor_id")
+    if crowded is None:
+        return _clip_in_tasks(usable, k)
+    sensors = broadcast_if_small(crowded.select("sensor_id"))
+    ordinary, large = (usable.join(sensors, "sensor_id", how) for how in ("left_anti", "left_semi"))
+    return _clip_in_tasks(ordinary, k).unionByName(_clip_by_aggregation(large, k))
 
+
+def _clip_in_tasks(readings: DataFrame, k: float) -> DataFrame:
     @F.pandas_udf(BASELINE_FIELDS)
     def baseline(value_lists: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_clip(values, k) for values in value_lists])
 
-    ordinary = (
-        usable.where(~is_crowded)
-        .groupBy("sensor_id")
-        .agg(F.collect_list("value").alias("values"))
-        .select("sensor_id", baseline("values").alias("baseline"))
-        .select("sensor_id", "baseline.*")
-    )
-    return ordinary.unionByName(_clip_in_parallel(usable.where(is_crowded), crowded, k)) if crowded else ordinary
+    sensors = readings.groupBy("sensor_id").agg(F.collect_list("value").alias("values"))
+    return sensors.select("sensor_id", baseline("values").alias("baseline")).select("sensor_id", "baseline.*")
 
 
 def _clip(values: np.ndarray, k: float) -> tuple:
@@ -50,47 +51,38 @@ def _clip(values: np.ndarray, k: float) -> tuple:
     return len(kept), len(values) - len(kept), rounds, kept[0], 0.0 if len(kept) > 1 else None
 
 
-@dataclass
-class _Progress:
-    """What is left of a sensor's values is always a range, so its ends are all that a round hands on."""
-
-    low: float = -math.inf
-    high: float = math.inf
-    total: int = 0
-    rounds: int = 0
-
-
-def _clip_in_parallel(readings: DataFrame, sensors: list[str], k: float) -> DataFrame:
-    spark = readings.sparkSession
-    pending, finished = {sensor: _Progress() for sensor in sensors}, []
+def _clip_by_aggregation(readings: DataFrame, k: float) -> DataFrame:
+    """What is left of a sensor's values is always a range, so its ends are all that one pass hands to the next."""
+    pending = materialize(
+        readings.groupBy("sensor_id")
+        .agg(F.count("*").alias("total"), F.percentile_approx("value", 0.5, 100).alias("median"))
+        .withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
+    )
+    reach = k * F.nanvl(F.zeroifnull("sigma"), F.lit(math.inf)) + LIMIT_SLACK
+    narrowed = {"low": F.greatest("min", F.col("centre") - reach), "high": F.least("max", F.col("centre") + reach)}
+    has_outliers = (F.col("min") < F.col("low")) | (F.col("max") > F.col("high"))
+    finished = []
     with cached(readings.groupBy("sensor_id", "value").agg(F.count("*").alias("copies"))) as histogram:
-        while pending:
-            ranges = [(sensor, progress.low, progress.high) for sensor, progress in pending.items()]
-            bounds = F.broadcast(local_rows(spark, ranges, "sensor_id string, low double, high double"))
-            kept = histogram.join(bounds, "sensor_id").where("value BETWEEN low AND high")
-            for sensor, count, centre, lowest, highest, sigma in _moments(kept).collect():
-                progress = pending[sensor]
-                progress.total = progress.total or count
-                reach = k * (sigma or 0.0) + LIMIT_SLACK
-                if lowest < centre - reach or highest > centre + reach:
-                    progress.low, progress.high = max(lowest, centre - reach), min(highest, centre + reach)
-                    progress.rounds += 1
-                else:
-                    finished.append((sensor, count, progress.total - count, progress.rounds, centre, sigma))
-                    del pending[sensor]
-    return local_rows(spark, finished, f"sensor_id string, {BASELINE_FIELDS}")
+        while not pending.isEmpty():
+            kept = lookup(histogram, pending, "sensor_id", "inner").where("value BETWEEN low AND high")
+            sensors = materialize(_moments(kept).withColumns(narrowed))
+            finished.append(sensors.where(~has_outliers).withColumn("rounds", F.lit(len(finished))))
+            pending = sensors.where(has_outliers)
+    dropped = (F.col("total") - F.col("kept_count")).alias("dropped_count")
+    return union_all(finished).select("sensor_id", "kept_count", dropped, "rounds", "centre", "sigma")
 
 
 def _moments(histogram: DataFrame) -> DataFrame:
-    """Count, mean, range and deviation per crowded sensor. Two passes keep the deviation accurate."""
+    """Count, range, mean and deviation per sensor. Sums are taken around the median, which keeps them accurate."""
     value, copies = F.col("value"), F.col("copies")
-    mean = F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.sum(copies * value) / F.sum(copies))
-    means = histogram.groupBy("sensor_id").agg(
-        F.sum(copies).alias("count"), mean.alias("centre"), F.min(value).alias("min"), F.max(value).alias("max")
-    )
-    squares = F.sum(copies * (value - F.col("centre")) ** 2)
-    return (
-        histogram.join(F.broadcast(means), "sensor_id")
-        .groupBy(*means.columns)
-        .agg(F.sqrt(F.try_divide(squares, F.col("count") - 1)).alias("sigma"))
+    offset = value - F.col("median")
+    count, offsets, squares = F.sum(copies), F.sum(copies * offset), F.sum(copies * offset * offset)
+    varies = F.min(value) < F.max(value)
+    spread = F.when(varies, F.greatest(squares - offsets * offsets / count, F.lit(0.0))).otherwise(0.0)
+    return histogram.groupBy("sensor_id", "total", "median").agg(
+        count.alias("kept_count"),
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
+        F.when(varies, F.col("median") + offsets / count).otherwise(F.min(value)).alias("centre"),
+        F.sqrt(F.try_divide(spread, count - 1)).alias("sigma"),
     )

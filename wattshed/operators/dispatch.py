@@ -62,7 +62,7 @@ def region_capacity(merit: DataFrame) -> DataFrame:
 def marginal_cost(demand: DataFrame, stations: DataFrame) -> DataFrame:
     """Per hour, the last station needed to meet system demand in cost order; null if capacity falls short."""
     whole_system = {"region": F.lit("system")}
-    hours = system_hours(region_hours(demand)).withColumns(whole_system)
+    hours = materialize(system_hours(region_hours(demand))).withColumns(whole_system)
     merit = merit_order(stations.withColumns(whole_system))
     return first_reaching(hours, merit, "total_mw", F.col("demand_mw") - SHORTFALL_TOLERANCE_MW).select(
         "hour",

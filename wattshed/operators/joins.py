@@ -1,16 +1,12 @@
-"""Joins to dimension tables, and the as-of join."""
+"""Joins to dimension tables."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from wattshed.functions.times import shifted
-from wattshed.operators.series import Series, running_max
 from wattshed.session import BROADCAST_BYTES
-from wattshed.sources.frames import union_all
 
 # What a broadcast hash table spends on each row and on each field, beside the field's content.
 ROW_OVERHEAD_BYTES = 48
@@ -44,33 +40,3 @@ def broadcast_if_small(dimension: DataFrame) -> DataFrame:
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Attach the columns of a dimension that has one row per value of ``on``."""
     return facts.join(broadcast_if_small(dimension), on if isinstance(on, str) else list(on), how)
-
-
-def asof_join(
-    facts: DataFrame,
-    observations: DataFrame,
-    key: str,
-    tolerance: timedelta | None = None,
-    time: str = "time",
-    versions: Sequence[str] = (),
-) -> DataFrame:
-    """Give each fact its key's latest observation at or before ``time``, and no older than ``tolerance``.
-
-    ``observations`` has ``key`` and a column ``time``; among rows that share both, the one with the greatest
-    ``versions`` counts. Its other columns are attached, along with its time as ``observed_at``, and are null
-    for a fact without a match. Facts are never paired with candidate observations: the moments asked about are
-    sorted in among the observations, which are then carried forward.
-    """
-    measures = [name for name in observations.columns if name not in (key, "time", *versions)]
-    observation = F.struct(F.col("time").alias("observed_at"), *versions, *measures).alias("_observation")
-    asked = facts.select(key, F.col(time).alias("time"))
-    moments = union_all([observations.select(key, "time", observation), asked]).where(F.col(key).isNotNull())
-    timeline = Series.by_time(moments, key, prefer=[F.desc("_observation")])
-
-    latest = F.col("_observation")
-    if tolerance is not None:
-        latest = F.when(latest["observed_at"] >= shifted("time", -tolerance), latest)
-    matches = timeline.accumulate(_observation=running_max("_observation")).rows.select(
-        key, F.col("time").alias(time), *(latest[name].alias(name) for name in ["observed_at", *measures])
-    )
-    return facts.join(matches, [key, time], "left")

@@ -98,7 +98,7 @@ def _with_run_start(series: Series, member: Column, continues: Callable[[WindowS
     """The ``member`` rows, each with its run's ``start_time``. ``continues`` compares a row with the one before."""
     linked = series.with_neighbours(lambda window: {"continues": is_true(continues(window))}, before=1)
     start_time = running_max(F.when(~F.col("continues"), F.col("time")))
-    return linked.where(member).accumulate(start_time=start_time).to_frame().drop("continues")
+    return linked.where_rare(member).accumulate(start_time=start_time).to_frame().drop("continues")
 
 
 def excursion_episodes(readings: DataFrame, types: DataFrame, max_gap: timedelta = 2 * HOUR) -> DataFrame:
@@ -131,7 +131,7 @@ def stuck_sensors(readings: DataFrame, min_length: int = 10) -> DataFrame:
     return (
         sensor_series(measuring)
         .with_neighbours(neighbours, before=1, after=1)
-        .where((value == F.col("previous")) | (value == F.col("next")))
+        .where_rare((value == F.col("previous")) | (value == F.col("next")))
         .accumulate(start_time=running_max(F.when(~value.eqNullSafe(F.col("previous")), F.col("time"))))
         .rows.groupBy("sensor_id", "start_time")
         .agg(

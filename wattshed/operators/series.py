@@ -5,26 +5,24 @@ consecutive blocks, runs windows within blocks, and repairs the result across th
 one total per block. Results equal those of the plain window, which is what runs when no key is crowded.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattshed.functions.columns import ColumnOrName, as_column, is_true
 from wattshed.functions.times import HOUR, floor_divide, micros, utc_hour
+from wattshed.operators.joins import lookup
 from wattshed.operators.ranking import first_per_key
 from wattshed.session import BLOCK_ROWS, SHUFFLE_PARTITIONS
 from wattshed.sources.folders import materialize
-from wattshed.sources.frames import local_rows
+from wattshed.sources.frames import cached
 
 # A number that grows along the key's rows; null throughout for a key that is not cut.
 BLOCK = "_block"
 # A key with more rows than this many blocks is cut even if that is no more than an even share of the shuffle.
 MAX_UNCUT_BLOCKS = 40
-# How many of the largest keys are considered for cutting, unless the shuffle has even more partitions.
-LISTED_KEYS = 10_000
 SAMPLES_PER_BLOCK = 500
 
 
@@ -60,14 +58,17 @@ class Series:
 
     @classmethod
     def by_time(cls, rows: DataFrame, key: str, prefer: Sequence[ColumnOrName] = ()) -> "Series":
-        """Order each key's rows by column ``time``. This scans key and time once, to find crowded keys.
+        """Order each key's rows by column ``time``. This first scans key and time, to find crowded keys.
 
         With ``prefer``, only the first row in that order is kept of those that share key and time. Without
         it, key and time must be unique.
         """
         crowded = crowded_keys(rows, key)
-        blocks = _cut_by_time(rows, key, crowded, prefer)
-        series = cls(blocks, key, ("time",), bool(crowded))
+        if crowded is None:
+            blocks = rows.withColumn(BLOCK, F.lit(None).cast("bigint"))
+        else:
+            blocks = _cut_by_time(rows, key, crowded, prefer)
+        series = cls(blocks, key, ("time",), is_cut=crowded is not None)
         if not prefer:
             return series
         previous_time = F.lag("time").over(series._within_block().orderBy("time", *prefer))
@@ -78,10 +79,11 @@ class Series:
     def by_rank(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "Series":
         """Order each key's rows by any columns, taking blocks of even size from a range partitioning.
 
-        Range bounds come from a sample, so the blocks are written out to hold them fixed.
+        Range bounds come from a sample, so the blocks are written out to hold them fixed. The order columns must
+        come out the same when a task is retried; write out a sum of doubles first.
         """
-        block = F.spark_partition_id().cast("bigint")
-        return cls(materialize(rows.repartitionByRange(key, *order).withColumn(BLOCK, block)), key, (*order,), True)
+        blocks = rows.repartitionByRange(key, *order).withColumn(BLOCK, F.spark_partition_id().cast("bigint"))
+        return cls(materialize(blocks), key, tuple(order), is_cut=True)
 
     def to_frame(self) -> DataFrame:
         return self.rows.drop(BLOCK)
@@ -89,6 +91,11 @@ class Series:
     def where(self, condition: Column | str) -> "Series":
         return replace(self, rows=self.rows.where(condition))
 
+    def where_rare(self, condition: Column) -> "Series":
+        """Filter down to a few rows. If cut, they are written out, as each further step reads its input twice."""
+        rows = self.rows.where(condition)
+        return replace(self, rows=materialize(rows) if self.is_cut else rows)
+
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Series":
         """Apply a change that keeps the key, order and block columns."""
         return replace(self, rows=change(self.rows))
@@ -146,48 +153,37 @@ class Series:
         return Window.partitionBy(self.key, BLOCK) if self.is_cut else Window.partitionBy(self.key)
 
 
-def crowded_keys(rows: DataFrame, key: str) -> list[Row]:
-    """The keys that are too large for one task, with estimates of their ``row_count`` and ``busiest_hour``.
+def crowded_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """The keys that are too large for one task, with their ``row_count`` and that of their ``busiest_hour``.
 
-    A key is crowded if it exceeds both one block and an even share of the shuffle. Only the largest keys are
-    listed, which bounds what is collected and broadcast; any other holds under a ten-thousandth of the rows. The
-    list decides how work is divided and never what comes out, so counting a sample is enough.
+    A key is crowded if it exceeds both one block and an even share of the shuffle; the result is None if none is.
+    It decides how work is divided and never what comes out, so the counts are estimated from a sample.
     """
     partitions, block_rows = SHUFFLE_PARTITIONS.get(rows.sparkSession), BLOCK_ROWS.get(rows.sparkSession)
     stride = max(1, block_rows // SAMPLES_PER_BLOCK)
-    largest = (
-        rows.select(F.col(key).alias("key"), utc_hour())
+    sizes = (
+        rows.select(key, utc_hour())
         .sample(1 / stride, seed=0)
-        .groupBy("key", "hour")
+        .groupBy(key, "hour")
         .agg((F.count("*") * stride).alias("rows"))
-        .rollup("key")
+        .groupBy(key)
         .agg(F.sum("rows").alias("row_count"), F.max("rows").alias("busiest_hour"))
-        .where(F.col("row_count") > block_rows)
-        .orderBy(F.desc("row_count"))
-        .take(max(partitions, LISTED_KEYS) + 1)
     )
-    # The rollup's grand total is the largest row.
-    total = largest[0].row_count if largest else 0
-    share = min(total / partitions, MAX_UNCUT_BLOCKS * block_rows)
-    return [size for size in largest if size.key is not None and size.row_count > share]
+    with cached(sizes):
+        total, largest = sizes.agg(F.zeroifnull(F.sum("row_count")), F.zeroifnull(F.max("row_count"))).first()
+        limit = max(block_rows, min(total / partitions, MAX_UNCUT_BLOCKS * block_rows))
+        return materialize(sizes.where(F.col("row_count") > limit)) if largest > limit else None
 
 
-def _cut_by_time(rows: DataFrame, key: str, crowded: list[Row], prefer: Sequence[ColumnOrName]) -> DataFrame:
+def _cut_by_time(rows: DataFrame, key: str, crowded: DataFrame, prefer: Sequence[ColumnOrName]) -> DataFrame:
     """Give each crowded key blocks of the time span that holds a block's worth of rows at its peak rate."""
-    if not crowded:
-        return rows.withColumn(BLOCK, F.lit(None).cast("bigint"))
-    spark = rows.sparkSession
-    block_rows = BLOCK_ROWS.get(spark)
-    cuts = []
-    for size in crowded:
-        # Blocks of a huge key grow with its root, so that there are never more blocks than rows in one.
-        target_rows = max(block_rows, math.isqrt(size.row_count))
-        span = max(1, micros(HOUR) * target_rows // size.busiest_hour)
-        cuts.append((size.key, span, size.busiest_hour > block_rows))
-    schema = f"{key} {rows.schema[key].dataType.simpleString()}, _span bigint, _dense boolean"
-    blocks = rows.join(F.broadcast(local_rows(spark, cuts, schema)), key, "left")
-    blocks = blocks.withColumn(BLOCK, floor_divide(F.unix_micros("time"), F.col("_span")))
-    if prefer and any(dense for _, _, dense in cuts):
+    block_rows, busiest_hour = BLOCK_ROWS.get(rows.sparkSession), F.col("busiest_hour")
+    # Blocks of a huge key grow with its root, so that there are not many more blocks than rows in one.
+    target_rows = F.greatest(F.lit(block_rows), F.sqrt("row_count"))
+    span = F.ceil(micros(HOUR) * target_rows / busiest_hour)
+    cuts = crowded.select(key, span.alias("_span"), (busiest_hour > block_rows).alias("_dense"))
+    blocks = lookup(rows, cuts, key).withColumn(BLOCK, floor_divide(F.unix_micros("time"), F.col("_span")))
+    if prefer and not cuts.where("_dense").isEmpty():
         # Copies share a time, so no cut can part them. They are thinned out map-side instead.
         thinned = first_per_key(blocks.where("_dense"), [key, "time"], prefer)
         blocks = blocks.where(~is_true("_dense")).unionByName(thinned)

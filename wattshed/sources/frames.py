@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wattshed.session import changed_settings
+
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows as a DataFrame. Going through Arrow makes them a literal that needs no Python worker."""
@@ -40,7 +42,9 @@ def time_range(rows: DataFrame, time: str) -> tuple[Column, Column]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the block. Lineage stays, so lost partitions are recomputed."""
-    rows.persist()
+    # Otherwise a few cached rows keep all shuffle partitions, and every use of them runs that many tasks.
+    with changed_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:
