@@ -37,12 +37,13 @@ class Folder:
     def create(self) -> None:
         self._file_system().mkdirs(self._hadoop_path())
 
-    def matches(self) -> list[str]:
-        """The names of the files and folders that the path matches as a glob."""
-        return sorted(entry.getPath().getName() for entry in self._file_system().globStatus(self._hadoop_path()) or [])
+    def matches(self) -> list["Folder"]:
+        """Whatever the path matches as a glob."""
+        entries = self._file_system().globStatus(self._hadoop_path()) or []
+        return [Folder(self.spark, entry.getPath().toString()) for entry in entries]
 
     def children(self) -> list["Folder"]:
-        return [self / name for name in (self / "*").matches()]
+        return (self / "*").matches()
 
     def mark(self, name: str) -> None:
         """Put an empty file called ``name`` into the folder."""

@@ -52,7 +52,7 @@ class Store:
 
     def scan(self, table: Table, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows from ``start`` inclusive to ``end`` exclusive, read from only the days in that range."""
-        days = {date.fromisoformat(name.partition("=")[2]) for name in self._day_folders(table, "*").matches()}
+        days = {date.fromisoformat(folder.name.partition("=")[2]) for folder in self._day_folders(table, "*")}
         time, stored_day, bounds = F.col(table.time_column), F.col(DAY_PARTITION), []
         if start is not None:
             first = in_utc(start).date()
@@ -177,19 +177,20 @@ class Store:
     def _staging(self, table: Table) -> Folder:
         return self.root / "rewrites" / table.name
 
-    def _day_folders(self, table: Table, pattern: str) -> Folder:
-        """The glob for the folders of the days that match ``pattern``."""
-        return self.folder(table) / f"{'=*/'.join(table.partition_names)}={pattern}"
+    def _day_folders(self, table: Table, pattern: str) -> list[Folder]:
+        """The folders of the stored days that match a glob ``pattern``."""
+        return (self.folder(table) / f"{'=*/'.join(table.partition_names)}={pattern}").matches()
 
     def _stored(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """Stored rows with their partition columns."""
-        wanted = self.folder(table)
-        if days is not None and table.time_column:
-            wanted = self._day_folders(table, "{" + ",".join(map(str, days)) + "}")
-        if not wanted.matches():
+        if days is None or table.time_column is None:
+            folders = self.folder(table).matches()
+        else:
+            folders = self._day_folders(table, "{" + ",".join(map(str, days)) + "}")
+        if not folders:
             return local_rows(self.spark, [], table.stored_columns)
         reader = self.spark.read.schema(table.stored_columns).option("basePath", self.folder(table).path)
-        return reader.parquet(wanted.path)
+        return reader.parquet(*(folder.path for folder in folders))
 
 
 def _balanced(table: Table, rows: DataFrame) -> DataFrame:
