@@ -28,13 +28,16 @@ def measured_bytes(rows: DataFrame) -> int:
     return row_count * (ROW_OVERHEAD_BYTES + FIELD_BYTES * len(rows.columns)) + sum(filter(None, content_bytes))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    return measured_bytes(rows) <= BROADCAST_BYTES.get(rows.sparkSession)
+
+
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if its measured size allows.
 
     A larger one is joined by a shuffle, in which adaptive execution splits the partitions of hot keys.
     """
-    fits = measured_bytes(dimension) <= BROADCAST_BYTES.get(dimension.sparkSession)
-    return F.broadcast(dimension) if fits else dimension
+    return F.broadcast(dimension) if fits_broadcast(dimension) else dimension
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
