@@ -10,20 +10,17 @@ from wattshed.functions.columns import ColumnOrName
 from wattshed.session import changed_settings
 from wattshed.sources.folders import Folder, materialize
 
-CORPUS_SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string",
-    "labels": "doc_id bigint, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "pages": "page_id bigint, url string, html string",
-}
-
 # What tells rows apart even where ids are null or repeated.
 ROW_KEY = ("doc_id", "text_hash")
 SAMPLING_STEPS = 2**40
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A corpus table with all its columns, which include at least those in ``CORPUS_SCHEMAS``."""
+    """A corpus table with all its columns.
+
+    The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text) and
+    ``pages`` (page_id, url, html).
+    """
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -3,6 +3,8 @@
 Those that learn hold a fold of the documents out, so that their accuracy can be measured on it.
 """
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,3 +109,8 @@ def token_digests(docs: DataFrame) -> DataFrame:
     coded = round_trip(docs, BytePairModel.from_file(tokenizer_file(TOKEN_VOCABULARY)))
     digests = F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return coded.select("doc_id", "n_tokens", *digests)
+
+
+def sql_statement(query: str) -> str:
+    """DuckDB SQL over the corpus tables that states the result of the query of this name, where SQL can."""
+    return resources.files(__package__).joinpath(f"{query}.sql").read_text(encoding="utf-8")

@@ -66,6 +66,22 @@ class Branches:
                 here = np.full(len(tokens), -1)
                 here[extensible] = pd.Index(level.keys).get_indexer(keys)
 
+    def predict(self, tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's lift and gain, in log10.
+
+        The lift says how much likelier than an unknown token the root makes it, and is 0 if it is not frequent. The
+        gain says how much likelier again it is in the state of its longest kept context.
+        """
+        steps = self.walk(tokens, offsets)
+        numbers, contexts = next(steps)
+        gains = np.zeros(len(tokens))
+        # The value appended to each table is the one that number -1 picks.
+        for level, (sequences, longer_contexts) in zip(self.levels, steps, strict=True):
+            own, other = np.append(level.gains, 0), np.append(level.other_gains, 0)
+            gains += np.where(sequences >= 0, own[sequences], other[contexts])
+            contexts = longer_contexts
+        return np.append(np.log10(1 + self.counts / ADDED_COUNT), 0)[numbers], gains
+
 
 @dataclass(frozen=True)
 class SuffixTree:
@@ -109,20 +125,11 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     branches = tree.branches
 
     def score_in_place(rows: pa.RecordBatch) -> tuple:
-        tokens, offsets = _tokenize(rows["text"])
-        steps = branches.walk(tokens, offsets)
-        numbers, contexts = next(steps)
-        gains = np.zeros(len(tokens))
-        # The value appended to each table is the one that number -1 picks.
-        for level, (sequences, longer_contexts) in zip(branches.levels, steps, strict=True):
-            own, other = np.append(level.gains, 0), np.append(level.other_gains, 0)
-            gains += np.where(sequences >= 0, own[sequences], other[contexts])
-            contexts = longer_contexts
-        lifts = np.append(np.log10(1 + branches.counts / ADDED_COUNT), 0)[numbers]
-        rare = as_lists(tokens[numbers < 0], kept_offsets(offsets, numbers < 0))
+        tokens, offsets = tokenize(rows["text"])
+        lifts, gains = branches.predict(tokens, offsets)
+        rare = as_lists(tokens[lifts == 0], kept_offsets(offsets, lifts == 0))
         return rows["doc_id"], np.diff(offsets), *(np.add.reduceat(part, offsets[:-1]) for part in (lifts, gains)), rare
 
-    # A token's lift is the log10 of how much likelier than an unknown token the root makes it.
     columns = "doc_id bigint, n_tokens bigint, lift double, gain double, rare array<bigint>"
     scored = map_chunks(texts_of(docs), score_in_place, columns)
     scored = settle(scored.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
@@ -141,7 +148,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     )
 
 
-def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(pc.ascii_lower(texts))
     tokens = np.insert(words.hashes().view(np.int64), words.offsets[1:], END_OF_TEXT)
     return tokens, words.offsets + np.arange(len(words.offsets))
@@ -157,7 +164,7 @@ def _count_sequences(texts: DataFrame, branches: Branches | None) -> DataFrame:
     """The ``key`` and ``count`` of all extensions of the longest sequences in ``branches``, or of all tokens."""
 
     def count(rows: pa.RecordBatch) -> tuple:
-        keys, offsets = _tokenize(rows["text"])
+        keys, offsets = tokenize(rows["text"])
         if branches is not None:
             *_, longest = branches.walk(keys, offsets)
             _, keys = _extensions(*longest)
