@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattshed.functions.times import HOUR, floor_moment, in_utc, instant
 from wattshed.operators.quality import trailing_window
 from wattshed.operators.rollups import LOOKBACK, hourly_aggregates, rollup_key, rollup_measures
-from wattshed.sources.store import Store, days_of
+from wattshed.sources.store import Store, parts_of
 from wattshed.sources.tables import HOURLY_AGGREGATES, LOADED_READINGS, REPAIRED_AGGREGATES
 
 
@@ -43,7 +43,7 @@ def apply_load(store: Store, readings: DataFrame, load: int) -> None:
     """
     store.overwrite_partitions(LOADED_READINGS, readings.withColumn("load", F.lit(load)))
     groups = (
-        store.read(LOADED_READINGS, days_of(LOADED_READINGS, readings))
+        store.read(LOADED_READINGS, parts_of(LOADED_READINGS, readings))
         .groupBy(*rollup_key())
         .agg(
             *rollup_measures(),

@@ -13,13 +13,22 @@ from wattshed.operators.bands import check_tolerance
 FLAT_SLOPE = 1e-9
 
 
-def _daily_health(readings: DataFrame, usable: Column, good: Column) -> DataFrame:
-    return (
-        readings.where(has_station())
-        .groupBy(station_of(), utc_day())
-        .agg(F.count_if(usable).alias("usable_count"), F.count_if(usable & good).alias("good_count"))
-        .withColumn("health_index", F.try_divide(100.0 * F.col("good_count"), "usable_count"))
-    )
+def _counts(usable: Column, good: Column) -> list[Column]:
+    return [F.count_if(usable).alias("usable_count"), F.count_if(usable & good).alias("good_count")]
+
+
+def band_counts() -> list[Column]:
+    """Aggregates of checked readings: the ``usable_count``, and the ``good_count`` of those in band and unflagged."""
+    out_of_band = F.col("out_of_band")
+    return _counts(out_of_band.isNotNull(), ~out_of_band & ~is_flagged())
+
+
+def health_index() -> Column:
+    return F.try_divide(100.0 * F.col("good_count"), "usable_count").alias("health_index")
+
+
+def _daily_health(readings: DataFrame, counts: list[Column]) -> DataFrame:
+    return readings.where(has_station()).groupBy(station_of(), utc_day()).agg(*counts).select("*", health_index())
 
 
 def equipment_health(readings: DataFrame, types: DataFrame) -> DataFrame:
@@ -27,13 +36,12 @@ def equipment_health(readings: DataFrame, types: DataFrame) -> DataFrame:
 
     A reading is usable if it is finite and of a known type. A day without any has a null index.
     """
-    out_of_band = F.col("out_of_band")
-    return _daily_health(check_tolerance(readings, types), out_of_band.isNotNull(), ~out_of_band & ~is_flagged())
+    return _daily_health(check_tolerance(readings, types), band_counts())
 
 
 def reported_health(readings: DataFrame) -> DataFrame:
     """Like :func:`equipment_health`, but going only by the senders' flags, so that no bands are needed."""
-    return _daily_health(readings, F.lit(True), ~is_flagged())
+    return _daily_health(readings, _counts(F.lit(True), ~is_flagged()))
 
 
 def remaining_useful_life(health: DataFrame, as_of: datetime, threshold: float = 50) -> DataFrame:

@@ -25,7 +25,7 @@ def bootstrap_store(spark: SparkSession, data_dir: str, *, store: str | None = N
     bootstrap.create_tables(target)
     for table in bootstrap.RAW_TABLES:
         bootstrap.initial_load(target, table, read_input(spark, data_dir, table.name.removeprefix("raw.")))
-    # The second setup creates nothing; it tells the catalog of the partitions just loaded.
+    # Setting up a store that is in use neither drops nor adds rows.
     bootstrap.create_tables(target)
     return bootstrap.describe_tables(target)
 
@@ -73,7 +73,7 @@ def topic_retention(
 ) -> DataFrame:
     """Store the broker's log by topic and remove the messages that have outlived their topic's retention."""
     target = Store(spark, store)
-    target.overwrite_partitions(tables.TOPIC_LOG, read_input(spark, data_dir, "topic_messages"))
+    target.append_missing(tables.TOPIC_LOG, read_input(spark, data_dir, "topic_messages"))
     return apply_retention(target, as_of, policies)
 
 

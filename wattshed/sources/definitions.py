@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from wattshed.functions.times import utc_day
+from wattshed.functions.times import DAY, HOUR, bucket_index, utc_day
 
-DAY_PARTITION = "utc_date"
+DAY_PARTITION, HOUR_PARTITION, BUCKET_PARTITION, ORIGIN_PARTITION = "utc_date", "utc_hour", "key_bucket", "origin"
+PARTITION_TYPES = {DAY_PARTITION: "date", HOUR_PARTITION: "int", BUCKET_PARTITION: "int"}
 # As a column default: the time of the load.
 LOAD_TIME = object()
 
@@ -19,9 +20,13 @@ LOAD_TIME = object()
 class Table:
     """The definition of a stored table.
 
-    Rows are divided into folders by the ``divide_by`` columns and then by the UTC day of ``time_column``; rows with
-    equal ``key`` must share that day. Within a file they are ordered by ``cluster_by`` and then newest first.
-    Parquet enforces no constraints, so ``required``, ``max_lengths`` and ``defaults`` are applied on loading.
+    Rows are divided into folders by the ``divide_by`` columns and then into parts, which are what an update reads
+    and rewrites: by the UTC day of ``time_column``, by its hour too if ``hourly``, and into ``buckets`` by a hash of
+    the ``key``. Rows with equal keys must share a part. Where several kinds of load fill one table, each writes it
+    under its own ``origin``, and so can replace no rows but its own.
+
+    Within a file rows are ordered by ``cluster_by`` and then newest first. Parquet enforces no constraints, so
+    ``required``, ``max_lengths`` and ``defaults`` are applied on loading.
     """
 
     name: str
@@ -29,6 +34,9 @@ class Table:
     key: tuple[str, ...] = ()
     divide_by: tuple[str, ...] = ()
     time_column: str | None = None
+    hourly: bool = False
+    buckets: int | None = None
+    origin: str | None = None
     cluster_by: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
@@ -40,23 +48,37 @@ class Table:
 
     @property
     def partition_names(self) -> list[str]:
-        return [f"{column}_part" for column in self.divide_by] + ([DAY_PARTITION] if self.time_column else [])
+        optional = {
+            DAY_PARTITION: self.time_column,
+            HOUR_PARTITION: self.hourly,
+            BUCKET_PARTITION: self.buckets,
+            ORIGIN_PARTITION: self.origin,
+        }
+        return [*(f"{column}_part" for column in self.divide_by), *filter(optional.get, optional)]
 
     @property
     def stored_columns(self) -> str:
-        partitions = [f"{name} {'date' if name == DAY_PARTITION else 'string'}" for name in self.partition_names]
+        partitions = [f"{name} {PARTITION_TYPES.get(name, 'string')}" for name in self.partition_names]
         return ", ".join([self.columns, *partitions])
 
-    def day(self) -> Column:
-        """The day under which a row is stored; null in a table that is not divided by time."""
-        if self.time_column is None:
-            return F.lit(None).cast("date")
-        is_date = self.schema[self.time_column].dataType == DateType()
-        return F.col(self.time_column) if is_date else utc_day(self.time_column)
+    def part(self) -> Column:
+        """A row's part, named by its folders, such as ``utc_date=2024-03-14``. Empty if the table has just one."""
+        names = [name for name in self.partition_names if name in PARTITION_TYPES]
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), self._partition(name).cast("string")) for name in names))
 
     def to_stored(self, rows: DataFrame) -> DataFrame:
         """The declared columns of ``rows``, then their partition values in a form that any file system takes."""
-        declared = [F.col(column.name).cast(column.dataType) for column in self.schema]
-        values = [F.url_encode(F.col(column).cast("string")) for column in self.divide_by] + [self.day()]
-        partitions = [value.alias(name) for name, value in zip(self.partition_names, values, strict=False)]
-        return rows.select(*declared, *partitions)
+        declared = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
+        return declared.select("*", *(self._partition(name).alias(name) for name in self.partition_names))
+
+    def _partition(self, name: str) -> Column:
+        if name == DAY_PARTITION:
+            is_date = self.schema[self.time_column].dataType == DateType()
+            return F.col(self.time_column) if is_date else utc_day(self.time_column)
+        if name == HOUR_PARTITION:
+            return F.pmod(bucket_index(self.time_column, HOUR), F.lit(DAY // HOUR)).cast("int")
+        if name == BUCKET_PARTITION:
+            return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
+        if name == ORIGIN_PARTITION:
+            return F.lit(self.origin)
+        return F.url_encode(F.col(name.removesuffix("_part")).cast("string"))

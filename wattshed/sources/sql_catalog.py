@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Sequence
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Row
 
@@ -29,7 +30,7 @@ class SqlCatalog:
     def create_table(self, table: Table) -> str:
         """Create a table if it is absent, and return its name for use in SQL.
 
-        Stored rows are left alone. Calling this again makes partitions written since then visible to SQL.
+        Stored rows are left alone. The store notes the name, so that its later writes become visible to SQL.
         """
         namespace, short_name = table.name.split(".")
         name, folder = f"{self.create_namespace(namespace)}.`{short_name}`", self._root / namespace / short_name
@@ -39,9 +40,8 @@ class SqlCatalog:
             f"CREATE TABLE IF NOT EXISTS {name} ({table.stored_columns}) USING parquet {partitioning} "
             f"LOCATION {_quoted(folder.uri())}"
         )
-        if table.partition_names:
-            self._spark.catalog.recoverPartitions(name)
-        self._spark.catalog.refreshTable(name)
+        _sql_names(self._root, table).mark(quote(name, safe=""))
+        refresh_catalogs(self._root, table)
         return name
 
     def empty_partitions(self, table: Table, partitions: Sequence[Row]) -> None:
@@ -53,6 +53,20 @@ class SqlCatalog:
             self._spark.sql(f"INSERT OVERWRITE {name} PARTITION ({values}) SELECT {no_rows} WHERE false")
 
 
+def refresh_catalogs(root: Folder, table: Table) -> None:
+    """Tell the session's catalog of the table's present partitions and files, if it knows the table at all."""
+    catalog = root.spark.catalog
+    for name in (unquote(note.name) for note in _sql_names(root, table).children()):
+        if catalog.tableExists(name):
+            if table.partition_names:
+                catalog.recoverPartitions(name)
+            catalog.refreshTable(name)
+
+
+def _sql_names(root: Folder, table: Table) -> Folder:
+    return root / "sql_names" / table.name
+
+
 def _quoted(text: str) -> str:
     """``text`` as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

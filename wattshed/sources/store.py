@@ -5,6 +5,7 @@ Any Parquet reader can open the tables. Each table may have one writer at a time
 
 import secrets
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from typing import Literal
 
@@ -17,19 +18,23 @@ from wattshed.operators.ranking import first_per_key
 from wattshed.sources.definitions import DAY_PARTITION, Table
 from wattshed.sources.folders import Folder, scratch_folder
 from wattshed.sources.frames import cached, local_rows, time_range
-from wattshed.sources.sql_catalog import SqlCatalog
+from wattshed.sources.sql_catalog import SqlCatalog, refresh_catalogs
 
 STAGED_MARK = "_STAGED"
 PUBLISHED_MARK = "_PUBLISHED"
+# Where a stream's file sink lists the files that it has committed.
+SINK_LOG = "_spark_metadata"
+
+WriteMode = Literal["append", "static", "dynamic"]
 
 
 class KeyViolation(ValueError):
     """An update has null or repeated keys, so it does not say what the table should hold."""
 
 
-def days_of(table: Table, rows: DataFrame) -> list[date]:
-    """The days of ``table`` into which ``rows`` would fall."""
-    return [day for (day,) in rows.select(table.day()).distinct().collect()]
+def parts_of(table: Table, rows: DataFrame) -> list[str]:
+    """The parts of ``table`` into which ``rows`` would fall."""
+    return [part for (part,) in rows.select(table.part()).distinct().collect()]
 
 
 class Store:
@@ -46,13 +51,18 @@ class Store:
         """Where the streaming job of this name keeps its progress."""
         return self.root / "checkpoints" / job
 
-    def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
-        """The table's rows, none if it was never written. With ``days``, other days' files are not even listed."""
-        return self._stored(table, days).drop(*table.partition_names)
+    def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, none if it was never written. With ``parts``, other files are not even listed."""
+        return self._stored(table, parts).drop(*table.partition_names)
+
+    def days(self, table: Table) -> set[date]:
+        """The days for which the table has a folder."""
+        folders = self._part_folders(table, [f"{DAY_PARTITION}=*"])
+        return {date.fromisoformat(folder.name.partition("=")[2]) for folder in folders}
 
     def scan(self, table: Table, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows from ``start`` inclusive to ``end`` exclusive, read from only the days in that range."""
-        days = {date.fromisoformat(folder.name.partition("=")[2]) for folder in self._day_folders(table, "*")}
+        days = self.days(table)
         time, stored_day, bounds = F.col(table.time_column), F.col(DAY_PARTITION), []
         if start is not None:
             first = in_utc(start).date()
@@ -62,58 +72,74 @@ class Store:
             last = in_utc(end - datetime.resolution).date()
             days = {day for day in days if day <= last}
             bounds += [stored_day <= last, time < instant(end)]
-        return self._stored(table, days).where(all_of(bounds)).drop(*table.partition_names)
+        stored = self._stored(table, [f"{DAY_PARTITION}={day}" for day in days])
+        return stored.where(all_of(bounds)).drop(*table.partition_names)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self.recover(table)
-        _write(table, _balanced(table, table.to_stored(rows)), self.folder(table), "append")
+        self._write(table, _balanced(table, table.to_stored(rows)), "append")
+
+    def append_missing(self, table: Table, rows: DataFrame) -> None:
+        """Append as many copies of each row as it takes for the table to have no fewer than ``rows``."""
+        self.recover(table)
+        rows = rows.select(*table.schema.names)
+        if self.folder(table).exists():
+            rows = rows.exceptAll(self.read(table, parts_of(table, rows)))
+        self.append(table, rows)
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the whole table by ``rows``, which must not be read from it, and return what is stored."""
         self.recover(table)
-        _write(table, _balanced(table, table.to_stored(rows)), self.folder(table), "static")
+        self._write(table, _balanced(table, table.to_stored(rows)), "static")
         return self.read(table)
 
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into, and leave the others."""
+        """Replace the partitions that ``rows`` fall into, and leave the others, such as those of other origins."""
         self.recover(table)
-        _write(table, _balanced(table, table.to_stored(rows)), self.folder(table), "dynamic")
+        self._write(table, _balanced(table, table.to_stored(rows)), "dynamic")
 
     def upsert(self, table: Table, updates: DataFrame) -> int:
         """Insert new keys, replace the rows of known ones, and return the number of both together.
 
-        Only touched days are rewritten. Raises :class:`KeyViolation`, before anything is written, if a key of
+        Only touched parts are rewritten. Raises :class:`KeyViolation`, before anything is written, if a key of
         ``updates`` is null or repeated.
         """
         self.recover(table)
         with cached(table.to_stored(updates)) as rows:
             unsound = (F.col("count") > 1) | any_of(F.col(name).isNull() for name in table.key)
             touched = (
-                rows.groupBy(table.day().alias("stored_day"), *table.key)
+                rows.groupBy(table.part().alias("part"), *table.key)
                 .count()
-                .groupBy("stored_day")
+                .groupBy("part")
                 .agg(F.count("*").alias("keys"), F.count_if(unsound).alias("unsound"))
                 .collect()
             )
-            if unsound_keys := sum(day.unsound for day in touched):
+            if unsound_keys := sum(counts.unsound for counts in touched):
                 raise KeyViolation(f"{unsound_keys} null or repeated keys in an update of {table.name}")
             if touched:
-                stored = self._stored(table, [day.stored_day for day in touched])
-                self._rewrite(table, stored.join(rows, list(table.key), "left_anti").unionByName(rows))
-        return sum(day.keys for day in touched)
+                kept = self._stored(table, [counts.part for counts in touched]).join(rows, list(table.key), "left_anti")
+                self.rewrite(table, _balanced(table, kept.unionByName(rows)))
+        return sum(counts.keys for counts in touched)
 
     def merge(self, table: Table, candidates: DataFrame, prefer: Sequence[Column]) -> None:
         """Per key, keep whichever of the stored row and the candidates comes first in the order ``prefer``.
 
-        The outcome depends neither on the order of merges nor on how often one is repeated.
+        The outcome depends neither on the order of merges nor on how often one is repeated. Only parts in which a
+        candidate wins are rewritten, and a tie goes to the stored row.
         """
         self.recover(table)
         if not self.folder(table).exists():
             self.append(table, first_per_key(candidates.select(*table.schema.names), table.key, prefer))
             return
-        with cached(table.to_stored(candidates)) as rows:
-            if days := days_of(table, rows):
-                self._rewrite(table, first_per_key(self._stored(table, days).unionByName(rows), table.key, prefer))
+
+        def winners(offered: DataFrame, parts: list[str]) -> DataFrame:
+            stored = self._stored(table, parts).withColumn("_is_new", F.lit(False))
+            return first_per_key(stored.unionByName(offered), table.key, [*prefer, "_is_new"])
+
+        with cached(table.to_stored(candidates).withColumn("_is_new", F.lit(True))) as rows:
+            if changed := parts_of(table, winners(rows, parts_of(table, rows)).where("_is_new")):
+                merged = winners(rows.where(table.part().isin(changed)), changed)
+                self.rewrite(table, _balanced(table, merged.drop("_is_new")))
 
     def insert_new(self, table: Table, candidates: DataFrame, stamped_by: str | None = None) -> None:
         """Append one row for each key that the table lacks. Null key fields equal each other.
@@ -127,7 +153,7 @@ class Store:
             self.append(table, rows)
             return
         with cached(rows):
-            stored = self.read(table, days_of(table, rows))
+            stored = self.read(table, parts_of(table, rows))
             if stamped_by:
                 stored = stored.where(F.col(stamped_by).between(*time_range(rows, stamped_by)))
             same_key = all_of(rows[name].eqNullSafe(stored[name]) for name in table.key)
@@ -142,7 +168,7 @@ class Store:
         survivors = stored.where(label.isin(list(touched)) & ~is_true(condition))
         thinned = {name for (name,) in survivors.select(label).distinct().collect()}
         if thinned:
-            self._rewrite(table, survivors)
+            self.rewrite(table, _balanced(table, survivors))
         # A rewrite passes over partitions that it has no rows for.
         if emptied := [partition for name, partition in touched.items() if name not in thinned]:
             SqlCatalog(self.root).empty_partitions(table, emptied)
@@ -153,43 +179,57 @@ class Store:
             if (stage / STAGED_MARK).exists() and not (stage / PUBLISHED_MARK).exists():
                 self._publish(table, stage)
 
-    def _rewrite(self, table: Table, rows: DataFrame) -> None:
-        """Replace partitions by rows that were partly read from them.
+    def rewrite(self, table: Table, rows: DataFrame) -> None:
+        """Replace partitions by rows, with their partition columns, that may have been read from them.
 
         Spark drops a partition before it moves the new files in. The rows are therefore staged in full first: if
         the job stops at any point, either the table is untouched or :meth:`recover` can finish the work.
         """
-        rows = _balanced(table, rows)
         if not self.folder(table).exists():
-            _write(table, rows, self.folder(table), "append")
+            self._write(table, rows, "append")
             return
         stage = self._staging(table).new_scratch("rewrite")
-        _write(table, rows, stage / "rows", "append")
+        _write_files(table, rows, stage / "rows", "append")
         stage.mark(STAGED_MARK)
         self._publish(table, stage)
         stage.discard()
 
+    def as_written(self, table: Table, paths: Sequence[str]) -> Table:
+        """The table with the further columns that the files under ``paths`` have, as those of an origin may."""
+        known = {*table.schema.names, *table.partition_names}
+        files = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*paths)
+        further = [f"`{name}` {data_type}" for name, data_type in files.dtypes if name not in known]
+        return replace(table, columns=", ".join([table.columns, *further]))
+
     def _publish(self, table: Table, stage: Folder) -> None:
-        rows = self.spark.read.schema(table.stored_columns).parquet((stage / "rows").path)
-        _write(table, rows, self.folder(table), "dynamic")
+        path = (stage / "rows").path
+        staged = self.as_written(table, [path]) if table.origin else table
+        self._write(table, self.spark.read.schema(staged.stored_columns).parquet(path), "dynamic")
         stage.mark(PUBLISHED_MARK)
 
+    def _write(self, table: Table, rows: DataFrame, how: WriteMode) -> None:
+        _write_files(table, rows, self.folder(table), how)
+        refresh_catalogs(self.root, table)
+
     def _staging(self, table: Table) -> Folder:
         return self.root / "rewrites" / table.name
 
-    def _day_folders(self, table: Table, pattern: str) -> list[Folder]:
-        """The folders of the stored days that match a glob ``pattern``."""
-        return (self.folder(table) / f"{'=*/'.join(table.partition_names)}={pattern}").matches()
+    def _part_folders(self, table: Table, parts: Collection[str]) -> list[Folder]:
+        """The existing folders of ``parts``, which may be globs."""
+        divisions = "*/" * len(table.divide_by)
+        return (self.folder(table) / f"{divisions}{{{','.join(parts)}}}").matches() if parts else []
 
-    def _stored(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
+    def _stored(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
         """Stored rows with their partition columns."""
-        if days is None or table.time_column is None:
-            folders = self.folder(table).matches()
-        else:
-            folders = self._day_folders(table, "{" + ",".join(map(str, days)) + "}")
+        root, is_whole = self.folder(table), parts is None or "" in parts
+        folders = root.matches() if is_whole else self._part_folders(table, parts)
         if not folders:
             return local_rows(self.spark, [], table.stored_columns)
-        reader = self.spark.read.schema(table.stored_columns).option("basePath", self.folder(table).path)
+        reader = self.spark.read.schema(table.stored_columns).option("basePath", root.path)
+        if not is_whole and (root / SINK_LOG).exists():
+            # Only a reader of the whole folder consults the log, and so passes over files that were never committed.
+            days = [date.fromisoformat(part.split("/")[0].partition("=")[2]) for part in parts]
+            return reader.parquet(root.path).where(F.col(DAY_PARTITION).isin(days))
         return reader.parquet(*(folder.path for folder in folders))
 
 
@@ -198,7 +238,7 @@ def _balanced(table: Table, rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *table.partition_names)
 
 
-def _write(table: Table, rows: DataFrame, target: Folder, how: Literal["append", "static", "dynamic"]) -> None:
+def _write_files(table: Table, rows: DataFrame, target: Folder, how: WriteMode) -> None:
     """Write in the table's layout: appending, replacing everything, or replacing the partitions written to."""
     newest_first = [F.desc(table.time_column)] if table.time_column else []
     if order := [*table.partition_names, *table.cluster_by, *newest_first]:

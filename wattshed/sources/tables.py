@@ -16,6 +16,7 @@ SENSOR_READINGS = Table(
     "time timestamp, sensor_id string, location string, reading_type string, value double, unit string, "
     "quality_flag int",
     time_column="time",
+    origin="append",
     cluster_by=("sensor_id",),
     required=("time", "sensor_id", "reading_type"),
     max_lengths={"sensor_id": 50, "location": 100, "reading_type": 50, "unit": 20},
@@ -35,6 +36,7 @@ POWER_GENERATION = Table(
     "raw.power_generation",
     INPUT_SCHEMAS["power_generation"],
     time_column="time",
+    origin="append",
     cluster_by=("station_id",),
     required=("time", "station_id"),
     max_lengths={"station_id": 50, "fuel_type": 50},
@@ -43,6 +45,7 @@ POWER_DEMAND = Table(
     "raw.power_demand",
     INPUT_SCHEMAS["power_demand"],
     time_column="time",
+    origin="append",
     cluster_by=("region",),
     required=("time", "region"),
     max_lengths={"region": 100},
@@ -127,11 +130,13 @@ HOURLY_AGGREGATES = Table(
     "max_value double, reading_count bigint",
     key=("hour", "station_id", "reading_type"),
     time_column="hour",
+    hourly=True,
 )
 REPAIRED_AGGREGATES = replace(
     HOURLY_AGGREGATES,
     name="staging.repaired_aggregates",
     columns=f"{HOURLY_AGGREGATES.columns}, first_load int, last_load int",
+    hourly=False,
 )
 SLIDING_AGGREGATES = Table(
     "staging.sliding_aggregates",
@@ -151,12 +156,21 @@ CLEAN_READINGS = Table(
     "sensor_id string, time timestamp, reading_type string, value double, quality_flag int",
     key=("sensor_id", "time"),
     time_column="time",
+    hourly=True,
     cluster_by=("sensor_id",),
 )
 VALIDATED_READINGS = replace(
     CLEAN_READINGS,
     name="staging.validated_readings",
     columns=f"{CLEAN_READINGS.columns}, deviation double, out_of_band boolean",
+    hourly=False,
+)
+STATION_HOUR_COUNTS = Table(
+    "staging.station_hour_counts",
+    "hour timestamp, station_id string, bronze_count bigint, silver_count bigint, usable_count bigint, "
+    "good_count bigint",
+    key=("hour", "station_id"),
+    time_column="hour",
 )
 INVALID_READINGS = Table(
     "staging.invalid_readings", f"{SENSOR_READINGS.columns}, reason string", time_column="time"
@@ -246,6 +260,7 @@ LIVE_STATE = Table(
     "sensor_id string, last_time timestamp, last_value double, last_flag int, reading_count bigint, "
     "last_flagged_time timestamp",
     key=("sensor_id",),
+    buckets=16,
     cluster_by=("sensor_id",),
 )
 SILENCES = Table(

@@ -7,7 +7,7 @@ from wattshed.functions.numbers import is_finite
 from wattshed.functions.times import utc_hour
 from wattshed.operators.joins import lookup
 from wattshed.sources.frames import cached
-from wattshed.sources.store import Store, days_of
+from wattshed.sources.store import Store, parts_of
 from wattshed.sources.tables import BALANCE_TOTALS, REGIONAL_BALANCE
 from wattshed.streaming.job import StreamJob, each_batch
 
@@ -28,7 +28,7 @@ def stream_regional_balance(store: Store, generation: DataFrame, demand: DataFra
     def advance(arrived: DataFrame, batch: int) -> None:
         additions = arrived.groupBy(*BALANCE_TOTALS.key).agg(F.sum("mw").alias("mw"), F.count("*").alias("samples"))
         with cached(additions):
-            touched_days = days_of(BALANCE_TOTALS, additions)
+            touched_days = parts_of(BALANCE_TOTALS, additions)
             store.recover(BALANCE_TOTALS)
             store.upsert(BALANCE_TOTALS, _added_once(store.read(BALANCE_TOTALS, touched_days), additions, batch))
             hours = _balance(store.read(BALANCE_TOTALS, touched_days))

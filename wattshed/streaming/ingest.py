@@ -5,6 +5,8 @@ A message is stored only if its offset is not there yet. That one rule covers bo
 a batch that is run again after a stop, and unlike a watermark it drops nothing for being late.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
@@ -12,14 +14,15 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.numbers import is_finite
 from wattshed.functions.sensors import has_station, station_of
-from wattshed.functions.times import utc_day
+from wattshed.functions.times import HOUR, shifted, utc_day, utc_hour
+from wattshed.operators.bands import check_tolerance
 from wattshed.operators.cleaning import most_trusted_first
-from wattshed.operators.health import equipment_health
+from wattshed.operators.health import band_counts, health_index
 from wattshed.sources import tables
 from wattshed.sources.definitions import Table
-from wattshed.sources.frames import cached, spread
+from wattshed.sources.frames import cached, spread, time_range
 from wattshed.sources.records import fields_of, parse_json
-from wattshed.sources.store import Store, days_of
+from wattshed.sources.store import Store, parts_of
 from wattshed.sources.topics import DEMAND_TOPIC, GENERATION_TOPIC, SENSOR_TOPIC
 from wattshed.streaming.job import StreamJob, each_batch
 
@@ -41,7 +44,7 @@ class Route:
     def table(self) -> Table:
         """The raw table with each row's place in the log. Readers of the plain table do not see those columns."""
         columns = f"partition_id bigint, message_offset bigint, {self.raw_table.columns}, logged_at timestamp"
-        return replace(self.raw_table, columns=columns, key=("partition_id", "message_offset"))
+        return replace(self.raw_table, columns=columns, key=("partition_id", "message_offset"), origin="topic")
 
     @property
     def rejects(self) -> Table:
@@ -60,26 +63,28 @@ def decode_messages(deliveries: DataFrame, route: Route) -> DataFrame:
     return decoded.withColumns({column: F.lit(None) for column in route.absent})
 
 
-def _store_messages(store: Store, route: Route, decoded: DataFrame) -> DataFrame:
-    """Store valid and invalid messages in their tables, and return the valid ones."""
-    valid = decoded.where(F.col("reason").isNull())
-    store.insert_new(route.table, valid, stamped_by="logged_at")
-    store.insert_new(route.rejects, decoded.where(F.col("reason").isNotNull()), stamped_by="logged_at")
-    return valid
+@contextmanager
+def stored_messages(store: Store, deliveries: DataFrame, route: Route) -> Iterator[DataFrame]:
+    """Store valid and invalid messages in their tables, and hold the valid ones for the block."""
+    # Only a rejected message needs its payload any longer.
+    payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
+    with cached(decode_messages(spread(deliveries), route).withColumn("payload", payload)) as decoded:
+        valid = decoded.where(F.col("reason").isNull())
+        store.insert_new(route.table, valid, stamped_by="logged_at")
+        store.insert_new(route.rejects, decoded.where(F.col("reason").isNotNull()), stamped_by="logged_at")
+        yield valid
 
 
-def _decoded(batch: DataFrame, route: Route) -> DataFrame:
-    """Only a rejected message needs its payload any longer."""
-    payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
-    return decode_messages(spread(batch), route).withColumn("payload", payload)
+def store_messages(store: Store, deliveries: DataFrame, route: Route) -> None:
+    with stored_messages(store, deliveries, route):
+        pass
 
 
 def ingest_stream(store: Store, log: DataFrame, route: Route) -> StreamJob:
     """Append a topic's valid messages to its raw table and quarantine the rest."""
 
     def ingest(batch: DataFrame, _: int) -> None:
-        with cached(_decoded(batch, route)) as decoded:
-            _store_messages(store, route, decoded)
+        store_messages(store, batch, route)
 
     deliveries = log.where(F.col("topic") == route.topic)
     return StreamJob(store, [each_batch(store, f"ingest_{route.topic}", deliveries, ingest)])
@@ -88,26 +93,34 @@ def ingest_stream(store: Store, log: DataFrame, route: Route) -> StreamJob:
 def ingest_through_layers(store: Store, log: DataFrame, types: DataFrame) -> StreamJob:
     """Carry sensor messages into the raw table (bronze), the cleaned one (silver) and daily health (gold).
 
-    Silver keeps the most trusted finite reading per sensor and time. Gold is recomputed for the days that a
-    batch touches. Every step can be repeated, so the job may stop between any two.
+    Silver keeps the most trusted finite reading per sensor and time. The hours that a batch touches are counted
+    again for each station, and gold adds those counts up. Every step can be repeated, so the job may stop between
+    any two.
     """
-    bronze, silver, gold = SENSOR_ROUTE.table, tables.CLEAN_READINGS, tables.LIVE_HEALTH
-
-    def daily_count(readings: DataFrame, name: str) -> DataFrame:
-        return readings.where(has_station()).groupBy(station_of(), utc_day()).agg(F.count("*").alias(name))
+    counts = tables.STATION_HOUR_COUNTS
 
     def refine(batch: DataFrame, _: int) -> None:
-        with cached(_decoded(batch, SENSOR_ROUTE)) as decoded:
-            readings = _store_messages(store, SENSOR_ROUTE, decoded)
-            store.merge(silver, readings.where(is_finite("value")), most_trusted_first("reading_type"))
-            touched_days = days_of(bronze, readings)
-        clean = store.read(silver, touched_days)
-        days = (
-            daily_count(store.read(bronze, touched_days), "bronze_count")
-            .join(daily_count(clean, "silver_count"), ["station_id", "day"], "left")
-            .join(equipment_health(clean, types), ["station_id", "day"], "left")
-        )
-        store.overwrite_partitions(gold, days.fillna({"silver_count": 0}))
+        with stored_messages(store, batch, SENSOR_ROUTE) as readings:
+            store.merge(tables.CLEAN_READINGS, readings.where(is_finite("value")), most_trusted_first("reading_type"))
+            store.upsert(counts, _recounted_hours(store, readings, types))
+            touched_days = parts_of(counts, readings.select(utc_hour()))
+        totals = [F.sum(name).alias(name) for name in counts.schema.names if name not in counts.key]
+        days = store.read(counts, touched_days).groupBy(utc_day("hour"), "station_id").agg(*totals)
+        store.overwrite_partitions(tables.LIVE_HEALTH, days.select("*", health_index()))
 
     deliveries = log.where(F.col("topic") == SENSOR_TOPIC)
     return StreamJob(store, [each_batch(store, "ingest_through_layers", deliveries, refine)])
+
+
+def _recounted_hours(store: Store, readings: DataFrame, types: DataFrame) -> DataFrame:
+    """What bronze and silver hold for each station in the hours of ``readings``."""
+    bronze, silver = SENSOR_ROUTE.table, tables.CLEAN_READINGS
+    touched_hours = parts_of(silver, readings)
+    # Bronze is divided by day. The range lets its scan skip the files of batches that brought other hours.
+    first, last = time_range(readings.select(utc_hour()), "hour")
+    is_touched = (F.col("time") >= first) & (F.col("time") < shifted(last, HOUR)) & silver.part().isin(touched_hours)
+    raw = store.read(bronze, parts_of(bronze, readings)).where(is_touched & has_station())
+    clean = check_tolerance(store.read(silver, touched_hours).where(has_station()), types)
+    raw_counts = raw.groupBy(utc_hour(), station_of()).agg(F.count("*").alias("bronze_count"))
+    clean_counts = clean.groupBy(utc_hour(), station_of()).agg(F.count("*").alias("silver_count"), *band_counts())
+    return raw_counts.join(clean_counts, ["hour", "station_id"], "left").fillna(0)
