@@ -1,25 +1,30 @@
 """Named queries that run a streaming job and return the table it maintains.
 
 Given a ``store``, a job works off the input files that are new since its last run there, and can be called again
-whenever more have landed. Without one it runs over the whole input into a scratch store: jobs on readings then
-get them replayed in several batches, in order of arrival, and are closed at the end.
+whenever more have landed. ``end_of_input`` says that none will, and releases what the job was holding back. Without
+a store, a job runs over the whole input into a scratch one, and the input ends there.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.functions.json import from_message
+from wattshed.operators.alerts import anomalies
 from wattshed.operators.messages import decode_telemetry
+from wattshed.operators.quality import flagged_readings
+from wattshed.session import REPLAY_BATCHES
 from wattshed.sources import tables
+from wattshed.sources.folders import scratch_folder
 from wattshed.sources.frames import spread
 from wattshed.sources.inputs import read_input, read_inputs, stream_input
 from wattshed.sources.store import Store
 from wattshed.sources.topics import ALERT_TOPIC, GENERATION_TOPIC, SENSOR_TOPIC, FolderBroker
 from wattshed.streaming import alerts, balance, ingest, publish, sensors, windows
 from wattshed.streaming.job import StreamJob
-from wattshed.streaming.replay import replay
+from wattshed.streaming.replay import feed_in_order, split_into_batches
 
 
 def publish_telemetry(
@@ -64,60 +69,89 @@ def messages_to_gold(spark: SparkSession, data_dir: str, *, store: str | None =
 
 def stream_hourly_aggregates(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """The hourly rollup as kept from the stream, which allows readings to be up to two hours late."""
-    return _run(spark, data_dir, store, windows.stream_hourly_aggregates).read(tables.HOURLY_AGGREGATES)
+    target = Store(spark, store)
+    _in_order(target, data_dir, windows.stream_hourly_aggregates, tables.LATE_READINGS.schema.names)
+    return target.read(tables.HOURLY_AGGREGATES)
 
 
 def stream_sliding_aggregates(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Fleet-wide statistics of each reading type over an hour that slides every 15 minutes."""
-    target = _run(spark, data_dir, store, windows.stream_sliding_aggregates, windows.SLIDING_INPUT)
+    target = Store(spark, store)
+    _in_order(target, data_dir, windows.stream_sliding_aggregates, windows.SLIDING_INPUT)
     return target.read(tables.SLIDING_AGGREGATES)
 
 
 def stream_anomalies(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Every flagged or out-of-band reading of the stream, with the reason."""
-    job = partial(alerts.stream_anomalies, types=read_input(spark, data_dir, "reading_types"))
-    return _run(spark, data_dir, store, job, alerts.ALERT_INPUT).read(tables.ANOMALIES)
+    target, types = Store(spark, store), read_input(spark, data_dir, "reading_types")
 
+    def suspects(readings: DataFrame) -> DataFrame:
+        return anomalies(readings, types).drop("reason")
 
-def stream_alerts(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Publish one alert per sensor and quarter hour with anomalies, and decode the alerts topic."""
-    types = read_input(spark, data_dir, "reading_types")
+    with _followed(spark, data_dir, store, "sensor_readings", suspects) as stream:
+        alerts.stream_anomalies(target, stream, types).run_available()
+    return target.read(tables.ANOMALIES)
 
-    def job(target: Store, readings: DataFrame) -> StreamJob:
-        return alerts.stream_alerts(target, readings, types, _broker(target))
 
-    published = _broker(_run(spark, data_dir, store, job, alerts.ALERT_INPUT)).read(ALERT_TOPIC)
+def stream_alerts(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, end_of_input: bool = False
+) -> DataFrame:
+    """Publish one alert per sensor and quarter hour with anomalies, and decode the alerts topic."""
+    target, types = Store(spark, store), read_input(spark, data_dir, "reading_types")
+    job = _in_order(target, data_dir, alerts.stream_alerts, alerts.ALERT_INPUT, types=types, broker=_broker(target))
+    if end_of_input or not store:
+        job.close()
+    published = _broker(target).read(ALERT_TOPIC)
     return published.select(from_message("payload", alerts.ALERT_MESSAGE).alias("alert")).select("alert.*")
 
 
 def stream_alert_delivery(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """The outbox: one notification per subscriber and flagged event that a subscription asks for."""
+    target = Store(spark, store)
     stations, subscriptions = read_inputs(spark, data_dir, "grid_stations", "alert_subscriptions")
-    job = partial(alerts.stream_notifications, stations=stations, subscriptions=subscriptions)
-    return _run(spark, data_dir, store, job, alerts.NOTIFICATION_INPUT).read(tables.ALERT_OUTBOX)
+
+    def flagged(readings: DataFrame) -> DataFrame:
+        return flagged_readings(readings).select(*alerts.NOTIFICATION_INPUT)
+
+    with _followed(spark, data_dir, store, "sensor_readings", flagged) as stream:
+        alerts.stream_notifications(target, stream, stations, subscriptions).run_available()
+    return target.read(tables.ALERT_OUTBOX)
 
 
 def stream_live_state(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """The live table of each sensor's newest reading, which late arrivals never set back."""
-    target = _run(spark, data_dir, store, sensors.stream_live_state, sensors.LIVE_STATE_INPUT)
+    target, needed = Store(spark, store), sensors.LIVE_STATE_INPUT
+    with _followed(spark, data_dir, store, "sensor_readings", lambda rows: rows.select(*needed)) as stream:
+        sensors.stream_live_state(target, stream).run_available()
     return target.read(tables.LIVE_STATE)
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """When sensors fell silent for more than two hours, and when they came back."""
-    return _run(spark, data_dir, store, sensors.stream_silences, sensors.SILENCE_INPUT).read(tables.SILENCES)
+    target = Store(spark, store)
+    _in_order(target, data_dir, sensors.stream_silences, sensors.SILENCE_INPUT)
+    return target.read(tables.SILENCES)
 
 
-def stream_breaker_changes(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+def stream_breaker_changes(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, end_of_input: bool = False
+) -> DataFrame:
     """Every opening and closing of a breaker, in order of measurement despite disorder in the stream."""
-    target = _run(spark, data_dir, store, sensors.stream_breaker_changes, sensors.BREAKER_INPUT)
+    target = Store(spark, store)
+    job = _in_order(target, data_dir, sensors.stream_breaker_changes, sensors.BREAKER_INPUT)
+    if end_of_input or not store:
+        job.close()
     return target.read(tables.BREAKER_CHANGES)
 
 
 def stream_regional_balance(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Each region's live hourly balance, from the generation and demand streams."""
-    job = partial(balance.stream_regional_balance, stations=read_input(spark, data_dir, "grid_stations"))
-    target = _run(spark, data_dir, store, job, inputs=("power_generation", "power_demand"), arrival="time")
+    target, stations = Store(spark, store), read_input(spark, data_dir, "grid_stations")
+    with (
+        _followed(spark, data_dir, store, "power_generation") as generation,
+        _followed(spark, data_dir, store, "power_demand") as demand,
+    ):
+        balance.stream_regional_balance(target, generation, demand, stations).run_available()
     return target.read(tables.REGIONAL_BALANCE)
 
 
@@ -135,22 +169,30 @@ def _ingested(spark: SparkSession, data_dir: str, location: str | None, route: i
     return _ingest(spark, data_dir, location, route).read(route.table).drop("logged_at")
 
 
-def _run(
+def _in_order(
+    store: Store, data_dir: str, make_job: Callable[..., StreamJob], columns: Sequence[str], **arguments
+) -> StreamJob:
+    """Run a job that goes by the order of arrival on ``columns`` of the new readings."""
+    readings = read_input(store.spark, data_dir, "sensor_readings")
+    progress = store.checkpoint(f"{make_job.__name__}_input")
+    return feed_in_order(partial(make_job, store, **arguments), readings, columns, progress)
+
+
+@contextmanager
+def _followed(
     spark: SparkSession,
     data_dir: str,
     location: str | None,
-    make_job: Callable[..., StreamJob],
-    columns: Sequence[str] | None = None,
-    inputs: Sequence[str] = ("sensor_readings",),
-    arrival: str = "received_at",
-) -> Store:
-    """Run a job on streams of the ``inputs``. A replay copies only ``columns``, where those are given."""
-    store = Store(spark, location)
-    if location:
-        make_job(store, *(stream_input(spark, data_dir, name) for name in inputs)).run_available()
-        return store
-    histories = read_inputs(spark, data_dir, *inputs)
-    if columns:
-        histories = [rows.select(*dict.fromkeys([*columns, arrival])) for rows in histories]
-    replay(partial(make_job, store), histories, arrival)
-    return store
+    name: str,
+    needed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Iterator[DataFrame]:
+    """An input as a stream of several batches for a job that needs no order. Its files are read in place.
+
+    A single file would be a single batch, so for a one-off run what is ``needed`` of it is split first.
+    """
+    table = read_input(spark, data_dir, name)
+    if location or len(table.inputFiles()) != 1:
+        yield stream_input(spark, data_dir, name, REPLAY_BATCHES.get(spark))
+        return
+    with scratch_folder(spark, "stream") as scratch:
+        yield split_into_batches(needed(table), scratch)

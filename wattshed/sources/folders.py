@@ -34,6 +34,10 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system().exists(self._hadoop_path())
 
+    def size(self) -> int:
+        """The bytes of all files at or below the location."""
+        return self._file_system().getContentSummary(self._hadoop_path()).getLength()
+
     def create(self) -> None:
         self._file_system().mkdirs(self._hadoop_path())
 

@@ -2,6 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattshed.sources.folders import Folder
+
+LOG_COLUMNS = "topic string, partition_id bigint, message_offset bigint, logged_at timestamp, payload string"
+DELIVERY_COLUMNS = "file_id bigint, feed string, file_name string, content string"
 INPUT_SCHEMAS = {
     "sensor_readings": (
         "time timestamp, sensor_id string, location string, reading_type string, value double, unit string, "
@@ -23,9 +27,8 @@ INPUT_SCHEMAS = {
         "longitude double, capacity_mw double, region string, updated_at timestamp, cost_per_mwh double"
     ),
     "reading_types": "reading_type string, unit string, base double, half_width double",
-    "topic_messages": (
-        "topic string, partition_id bigint, message_offset bigint, logged_at timestamp, payload string"
-    ),
+    "topic_messages": LOG_COLUMNS,
+    "price_messages": LOG_COLUMNS,
     "weather_docs": (
         "doc_id bigint, timestamp timestamp, "
         "regions array<struct<name: string, temp_c: double, wind_kph: double>>"
@@ -35,7 +38,8 @@ INPUT_SCHEMAS = {
         "outage_id bigint, station_id string, start_time timestamp, end_time timestamp, kind string, "
         "cause string, note string"
     ),
-    "feed_files": "file_id bigint, feed string, file_name string, content string",
+    "feed_files": DELIVERY_COLUMNS,
+    "archive_files": DELIVERY_COLUMNS,
     "alert_subscriptions": (
         "subscription_id bigint, subscriber string, station_id string, region string, reading_type string, "
         "active_from timestamp, active_to timestamp"
@@ -53,9 +57,14 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Follow a table in place: its files, oldest first, in micro-batches sized to the cluster."""
+def stream_input(spark: SparkSession, data_dir: str, name: str, min_batches: int = 1) -> DataFrame:
+    """Follow a table in place: its files, oldest first, in micro-batches sized to the cluster.
+
+    A small table is still divided into ``min_batches``, as far as its files allow.
+    """
     batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    if min_batches > 1:
+        batch_bytes = min(batch_bytes, Folder(spark, f"{data_dir}/{name}.parquet").size() // min_batches + 1)
     reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses a plain file; a one-name glob matches a file and a folder alike.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

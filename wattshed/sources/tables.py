@@ -120,6 +120,11 @@ REJECTED_LINES = Table(
     key=("file_name", "line"),
 )
 LATE_READINGS = Table("raw.late_readings", INPUT_SCHEMAS["sensor_readings"], time_column="received_at")
+OUT_OF_ORDER_READINGS = Table(
+    "raw.out_of_order_readings",
+    "job string, batch bigint, reason string, record string",
+    divide_by=("job", "batch"),
+)
 
 STATION_REGISTRY = replace(
     GRID_STATIONS, name="staging.station_registry", columns=INPUT_SCHEMAS["grid_stations"]

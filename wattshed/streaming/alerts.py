@@ -5,16 +5,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.columns import is_true
 from wattshed.functions.times import QUARTER_HOUR, shifted, time_bucket
 from wattshed.operators.alerts import anomalies, match_subscriptions
 from wattshed.operators.messages import route_messages
 from wattshed.operators.quality import LATENESS, flagged_readings, is_late
-from wattshed.sources.frames import cached, time_range
+from wattshed.sources.frames import cached
 from wattshed.sources.store import Store
 from wattshed.sources.tables import ALERT_OUTBOX, ANOMALIES
 from wattshed.sources.topics import ALERT_TOPIC, Broker
-from wattshed.streaming.job import CarriedRows, StreamJob, append_sink, each_batch
+from wattshed.streaming.job import StreamJob, append_sink, each_batch
+from wattshed.streaming.ordered import Step, in_arrival_order
 
 # The columns of the readings that the jobs use.
 ALERT_INPUT = ("time", "sensor_id", "reading_type", "value", "quality_flag", "received_at")
@@ -41,38 +41,35 @@ def stream_alerts(
 ) -> StreamJob:
     """Publish one alert per sensor and window with at least ``min_count`` anomalies that were not late.
 
-    Readings must come in order of ``received_at``. A window is held back until the arrival clock is
+    Readings should come in order of ``received_at``. A window is held back until the arrival clock is
     ``lateness`` past its end, when only late readings could still change it, or until the job is closed.
     """
-    open_windows = CarriedRows(store, "alerts", ALERT_MESSAGE)
     counts = ("anomaly_count", "flagged_count", "out_of_band_count")
 
+    def is_closed(window_start: Column, now: Column) -> Column:
+        return shifted(window_start, width + lateness) <= now
+
+    def is_overtaken(before: Column) -> Column:
+        return ~is_late(lateness) & is_closed(time_bucket("time", width), before)
+
     def publish(windows: DataFrame, batch: int) -> None:
         alerts = windows.where(F.col("anomaly_count") >= min_count)
         broker.publish(route_messages({ALERT_TOPIC: alerts}), "alerts", batch)
 
-    def advance(arrived: DataFrame, batch: int) -> None:
-        _, now = time_range(arrived, "received_at")
-        is_closed = is_true(shifted("window_start", width + lateness) <= now)
-        totals = (
-            open_windows.received_by(batch)
-            .unionByName(anomalies(arrived.where(~is_late(lateness)), types).select(*_as_window(width)))
-            .groupBy("sensor_id", "window_start")
-            .agg(
-                *(F.sum(count).alias(count) for count in counts),
-                F.min("first_time").alias("first_time"),
-                F.max("last_time").alias("last_time"),
-            )
+    def advance(step: Step) -> None:
+        additions = anomalies(step.arrived.where(~is_late(lateness)), types).select(*_as_window(width))
+        totals = step.carried.unionByName(additions).groupBy("sensor_id", "window_start").agg(
+            *(F.sum(count).alias(count) for count in counts),
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
         )
+        is_final = is_closed(F.col("window_start"), step.now)
         with cached(totals) as windows:
-            publish(windows.where(is_closed), batch)
-            open_windows.hand_on(batch, windows.where(~is_closed))
-
-    def close() -> None:
-        batch = open_windows.next_batch()
-        publish(open_windows.received_by(batch), batch)
+            publish(windows.where(is_final), step.number)
+            step.hand_on(windows.where(~is_final))
 
-    return StreamJob(store, [each_batch(store, "alerts", readings.select(*ALERT_INPUT), advance)], close)
+    needed = readings.select(*ALERT_INPUT)
+    return in_arrival_order(store, "alerts", needed, ALERT_MESSAGE, is_overtaken, advance, release=publish)
 
 
 def _as_window(width: timedelta) -> list[Column]:

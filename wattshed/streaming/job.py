@@ -1,4 +1,4 @@
-"""What the streaming jobs are made of: sinks into the store, and rows carried from batch to batch."""
+"""What the streaming jobs are made of: queries that are started together, and sinks into the store."""
 
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
@@ -10,15 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wattshed.session import SHUFFLE_PARTITIONS, changed_settings, is_local
 from wattshed.sources.definitions import Table
 from wattshed.sources.folders import materialize, scratch_folder
-from wattshed.sources.frames import local_rows
 from wattshed.sources.store import Store
 
-BATCH_MARK = "_BATCH_"
-
-
-class OutOfOrderInput(RuntimeError):
-    """A job that needs its input in order of arrival did not get it so."""
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -45,10 +38,6 @@ class StreamJob:
                 running.callback(queries[-1].stop)
             for query in queries:
                 query.awaitTermination()
-                # The jobs set late rows aside themselves, so whatever a watermark drops came out of order.
-                states = [state for batch in query.recentProgress for state in batch.stateOperators]
-                if any(state.numRowsDroppedByWatermark for state in states):
-                    raise OutOfOrderInput("rows came after later arrivals had closed their windows, and were left out")
 
     def _started(self, writer: DataStreamWriter) -> StreamingQuery:
         """Every shuffle partition commits a state file per batch, so one machine gets no more than its cores."""
@@ -83,32 +72,3 @@ def append_sink(store: Store, name: str, stream: DataFrame, table: Table) -> Dat
     """Append to a table that nothing else writes. Spark's file sink makes each row count exactly once."""
     writer = table.to_stored(stream).writeStream.format("parquet").partitionBy(*table.partition_names)
     return writer.options(path=store.folder(table).path, checkpointLocation=store.checkpoint(name).path)
-
-
-class CarriedRows:
-    """Rows that each micro-batch hands on to the next, kept as a table beside the job's checkpoint.
-
-    Unlike per-key state, a table can be combined with a batch by ordinary aggregation, so a hot key is reduced
-    map-side, and it can be read when the input ends. Batches write to two folders in turn: one that is run
-    again after a stop still finds what its predecessor left.
-    """
-
-    def __init__(self, store: Store, name: str, columns: str):
-        self._spark = store.spark
-        self._slots = [store.checkpoint(f"{name}_carried") / slot for slot in ("even", "odd")]
-        self._columns = columns
-
-    def received_by(self, batch: int) -> DataFrame:
-        if batch == 0:
-            return local_rows(self._spark, [], self._columns)
-        return self._spark.read.schema(self._columns).parquet(self._slots[(batch - 1) % 2].path)
-
-    def hand_on(self, batch: int, rows: DataFrame) -> None:
-        slot = self._slots[batch % 2]
-        rows.hint("rebalance").write.mode("overwrite").parquet(slot.path)
-        slot.mark(f"{BATCH_MARK}{batch}")
-
-    def next_batch(self) -> int:
-        """The number of the first batch that has not handed anything on."""
-        names = [entry.name for slot in self._slots for entry in slot.children()]
-        return max((int(name.removeprefix(BATCH_MARK)) + 1 for name in names if name.startswith(BATCH_MARK)), default=0)

@@ -1,4 +1,4 @@
-"""Replaying stored history through a streaming job, in the order in which it arrived."""
+"""Feeding the files of an input table to a streaming job in several batches."""
 
 import math
 from collections.abc import Callable, Sequence
@@ -7,57 +7,72 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.session import REPLAY_BATCHES
-from wattshed.sources.folders import Folder, scratch_folder
+from wattshed.sources.folders import Folder, ScratchFolder
+from wattshed.sources.ledger import unfinished_loads
 from wattshed.streaming.job import StreamJob
 
-# A batch's windows are all in the stream's state at once, so batches are sized to the cluster.
 BATCH_ROWS_PER_CORE = 5_000_000
 MIN_FILE_ROWS = 40_000
 
 
-def replay(make_job: Callable[..., StreamJob], histories: Sequence[DataFrame], arrival: str) -> None:
-    """Feed histories to the job that ``make_job`` builds from their streams, and close it at the end.
+def feed_in_order(
+    make_job: Callable[[DataFrame], StreamJob], table: DataFrame, columns: Sequence[str], progress: Folder
+) -> StreamJob:
+    """Run a job on ``columns`` of the table's new files in order of ``received_at``, however the files divide them.
 
-    Each history is cut, without a shuffle, into spans of the timestamp ``arrival`` with about equally many rows.
-    Spans are handed over one at a time while the job is stopped, so no batch ever sees only part of one.
+    The new rows are cut, without a shuffle, into spans of arrival time. Spans join the job's queue one at a time
+    while it is stopped, so no batch ever sees only part of one. A span's folder is named by its end, from which a
+    run that follows a stop knows where to go on.
     """
-    spark = histories[0].sparkSession
-    rows_per_core = max(rows.count() for rows in histories) // spark.sparkContext.defaultParallelism
-    batches = max(REPLAY_BATCHES.get(spark), math.ceil(rows_per_core / BATCH_ROWS_PER_CORE))
-    # A table stored in order of arrival would otherwise give each span too few files to keep all cores busy.
-    file_rows = max(MIN_FILE_ROWS, rows_per_core // batches)
-
-    with scratch_folder(spark, "replay") as scratch:
-        inputs = {f"input-{number}": rows for number, rows in enumerate(histories)}
-        streams = [
-            _staged(rows, _span(rows, arrival, batches), scratch / name, file_rows) for name, rows in inputs.items()
-        ]
-        job = make_job(*streams)
-        for span in range(batches):
-            for name in inputs:
-                if (scratch / f"{name}/waiting/span={span}").exists():
-                    scratch.move(f"{name}/waiting/span={span}", f"{name}/arrived/{span}")
+    queue = progress / "queue"
+    stream = table.sparkSession.readStream.schema(table.select(*columns).schema).parquet((queue / "*/queued/*").path)
+    job = make_job(stream)
+    for load in unfinished_loads(progress / "loads", table):
+        rows = load.rows.select(*columns)
+        if queued := (queue / f"{load.number}-*/queued/*").matches():
+            job.run_available()
+            rows = rows.where(F.unix_micros("received_at") > max(int(span.name) for span in queued))
+        spans = queue.new_scratch(str(load.number))
+        for end in _write_spans(rows, spans):
+            spans.move(f"waiting/end={end}", f"queued/{end}")
             job.run_available()
-        job.close()
+        load.finish()
+        spans.discard()
+    return job
 
 
-def _span(rows: DataFrame, arrival: str, spans: int) -> Column:
-    """The number of a row's span, found by bisection among the quantiles of ``arrival``."""
-    arrived, shares = F.unix_micros(arrival), [(span + 1) / spans for span in range(spans)]
-    (ends,) = rows.agg(F.percentile_approx(arrived, shares, accuracy=10 * spans)).first()
+def split_into_batches(rows: DataFrame, scratch: Folder) -> DataFrame:
+    """A stream of ``rows`` in several batches and no particular order. It reads a copy that is made in ``scratch``."""
+    spark, copy = rows.sparkSession, scratch.new_scratch("batches").path
+    batches = REPLAY_BATCHES.get(spark)
+    files_per_batch = max(1, math.ceil(rows.rdd.getNumPartitions() / batches))
+    rows.repartition(batches * files_per_batch, *rows.columns).write.parquet(copy)
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(copy)
 
-    def among(first: int, last: int) -> Column:
-        if first == last:
-            return F.lit(first)
-        middle = (first + last) // 2
-        return F.when(arrived > ends[middle], among(middle + 1, last)).otherwise(among(first, middle))
 
-    return among(0, spans - 1 if ends else 0)
+def _write_spans(rows: DataFrame, folder: ScratchFolder) -> list[int]:
+    """Write spans with about equally many rows to ``waiting``, and return their last microseconds in order."""
+    spark, arrived = rows.sparkSession, F.unix_micros("received_at")
+    count, last = rows.agg(F.count("*"), F.max(arrived)).first()
+    if last is None:
+        return []
+    rows_per_core = count // spark.sparkContext.defaultParallelism
+    spans = max(REPLAY_BATCHES.get(spark), math.ceil(rows_per_core / BATCH_ROWS_PER_CORE))
+    shares = [(span + 1) / spans for span in range(spans)]
+    (quantiles,) = rows.agg(F.percentile_approx(arrived, shares, accuracy=10 * spans)).first()
+    ends = sorted({*quantiles[:-1], last})
+
+    # A table stored in order of arrival would otherwise give each span too few files to keep all cores busy.
+    file_rows = max(MIN_FILE_ROWS, rows_per_core // spans)
+    writer = rows.withColumn("end", _first_at_or_above(arrived, ends)).write.partitionBy("end")
+    writer.option("maxRecordsPerFile", file_rows).parquet((folder / "waiting").path)
+    (folder / "queued").create()
+    return ends
 
 
-def _staged(rows: DataFrame, span: Column, folder: Folder, file_rows: int) -> DataFrame:
-    """Write the spans to ``waiting`` and return a stream of whatever is moved to ``arrived``."""
-    writer = rows.withColumn("span", span).write.partitionBy("span").option("maxRecordsPerFile", file_rows)
-    writer.parquet((folder / "waiting").path)
-    (folder / "arrived").create()
-    return rows.sparkSession.readStream.schema(rows.schema).parquet((folder / "arrived" / "*").path)
+def _first_at_or_above(value: Column, ends: Sequence[int]) -> Column:
+    """Found by bisection."""
+    if len(ends) == 1:
+        return F.lit(ends[0])
+    lower, upper = ends[: len(ends) // 2], ends[len(ends) // 2 :]
+    return F.when(value > lower[-1], _first_at_or_above(value, upper)).otherwise(_first_at_or_above(value, lower))

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions.columns import is_true
@@ -10,10 +10,11 @@ from wattshed.functions.sensors import is_flagged
 from wattshed.functions.times import HOUR, bucket_index, shifted
 from wattshed.operators.quality import LATENESS, is_late
 from wattshed.operators.series import Series
-from wattshed.sources.frames import cached, time_range, union_all
+from wattshed.sources.frames import cached, union_all
 from wattshed.sources.store import Store
 from wattshed.sources.tables import BREAKER_CHANGES, LIVE_STATE, SILENCES
-from wattshed.streaming.job import CarriedRows, StreamJob, each_batch, upsert_sink
+from wattshed.streaming.job import StreamJob, upsert_sink
+from wattshed.streaming.ordered import Step, in_arrival_order
 
 # The columns of the readings that the jobs use.
 LIVE_STATE_INPUT = ("time", "sensor_id", "value", "quality_flag", "received_at")
@@ -44,58 +45,65 @@ def stream_live_state(store: Store, readings: DataFrame) -> StreamJob:
 def stream_silences(store: Store, readings: DataFrame, max_gap: timedelta = 2 * HOUR) -> StreamJob:
     """Record every stretch of more than ``max_gap`` in which a known sensor is not heard.
 
-    Readings must come in order of ``received_at``. A silence is stored as soon as other sensors' readings show
+    Readings should come in order of ``received_at``. A silence is stored as soon as other sensors' readings show
     that it has lasted that long, and gets its ``resumed_at`` when the sensor comes back.
     """
-    last_heard = CarriedRows(store, "silences", "sensor_id string, last_heard_at timestamp, recorded boolean")
     in_order = Window.partitionBy("sensor_id").orderBy("last_heard_at", "first_heard_at")
     is_latest = F.col("resumed_at").isNull()
 
-    def advance(arrived: DataFrame, batch: int) -> None:
+    def is_overtaken(before: Column) -> Column:
+        return F.col("received_at") < before
+
+    def advance(step: Step) -> None:
         # No silence fits inside a bucket of this width, so only a bucket's first and last arrival matter.
-        spells = arrived.groupBy("sensor_id", bucket_index("received_at", max_gap).alias("bucket")).agg(
+        spells = step.arrived.groupBy("sensor_id", bucket_index("received_at", max_gap).alias("bucket")).agg(
             F.min("received_at").alias("first_heard_at"), F.max("received_at").alias("last_heard_at")
         )
-        heard = union_all([last_heard.received_by(batch), spells])
+        heard = union_all([step.carried, spells])
+        is_silence = F.coalesce("resumed_at", step.now) > shifted("last_heard_at", max_gap)
         with cached(heard.withColumn("resumed_at", F.lead("first_heard_at").over(in_order))) as timeline:
-            _, now = time_range(timeline, "last_heard_at")
-            is_silence = F.coalesce("resumed_at", now) > shifted("last_heard_at", max_gap)
             store.upsert(SILENCES, timeline.where(is_silence & ~(is_latest & is_true("recorded"))))
-            latest = timeline.where(is_latest).select("sensor_id", "last_heard_at", is_silence.alias("recorded"))
-            last_heard.hand_on(batch, latest)
+            step.hand_on(timeline.where(is_latest).select("sensor_id", "last_heard_at", is_silence.alias("recorded")))
 
-    return StreamJob(store, [each_batch(store, "silences", readings.select(*SILENCE_INPUT), advance)])
+    carried = "sensor_id string, last_heard_at timestamp, recorded boolean"
+    return in_arrival_order(store, "silences", readings.select(*SILENCE_INPUT), carried, is_overtaken, advance)
 
 
 def stream_breaker_changes(store: Store, readings: DataFrame, lateness: timedelta = LATENESS) -> StreamJob:
     """Record every opening and closing of a breaker, in order of measurement.
 
-    Readings must come in order of ``received_at``. A state is held back until no punctual reading can precede
+    Readings should come in order of ``received_at``. A state is held back until no punctual reading can precede
     it, or until the job is closed, so a recorded change is never withdrawn. Of the settled past, only the
     reading that began each breaker's present state is carried along.
     """
-    carried = CarriedRows(store, "breaker_changes", "sensor_id string, time timestamp, value double")
     is_state = (F.col("reading_type") == "breaker_state") & F.col("value").isin(BREAKER_OPEN, BREAKER_CLOSED)
+    counts = is_state & ~is_late(lateness)
+
+    def is_settled(now: Column) -> Column:
+        return shifted("time", lateness) <= now
 
     def record(spells: DataFrame) -> None:
         store.insert_new(BREAKER_CHANGES, spells.where(F.col("previous_since").isNotNull()))
 
-    def advance(arrived: DataFrame, batch: int) -> None:
-        _, now = time_range(arrived, "received_at")
-        is_settled = is_true(shifted("time", lateness) <= now)
-        fresh = arrived.where(is_state & ~is_late(lateness)).select("sensor_id", "time", "value")
+    def advance(step: Step) -> None:
+        fresh = step.arrived.where(counts).select("sensor_id", "time", "value")
         with (
-            cached(carried.received_by(batch).unionByName(fresh)) as states,
-            cached(_spells(states.where(is_settled))) as spells,
+            cached(step.carried.unionByName(fresh)) as states,
+            cached(_spells(states.where(is_settled(step.now)))) as spells,
         ):
             record(spells)
             present = spells.where("is_present").select(*states.columns)
-            carried.hand_on(batch, present.unionByName(states.where(~is_settled).distinct()))
-
-    def close() -> None:
-        record(_spells(carried.received_by(carried.next_batch())))
-
-    return StreamJob(store, [each_batch(store, "breaker_changes", readings.select(*BREAKER_INPUT), advance)], close)
+            step.hand_on(present.unionByName(states.where(~is_settled(step.now)).distinct()))
+
+    return in_arrival_order(
+        store,
+        "breaker_changes",
+        readings.select(*BREAKER_INPUT),
+        carried_columns="sensor_id string, time timestamp, value double",
+        is_overtaken=lambda before: counts & is_settled(before),
+        advance=advance,
+        release=lambda states, _: record(_spells(states)),
+    )
 
 
 def _spells(states: DataFrame) -> DataFrame:

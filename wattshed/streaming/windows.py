@@ -1,57 +1,41 @@
-"""Windowed aggregates of the readings stream, which must come in order of ``received_at``."""
+"""Windowed aggregates of the readings stream, which should come in order of ``received_at``."""
 
 import math
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.numbers import finite
-from wattshed.functions.times import EPOCH, HOUR, QUARTER_HOUR, instant, micros, shifted, time_bucket, utc_hour
+from wattshed.functions.sensors import is_flagged
+from wattshed.functions.times import HOUR, QUARTER_HOUR, shifted, time_bucket
 from wattshed.operators.quality import LATENESS, is_late
-from wattshed.operators.rollups import reading_counts, rollup_measures, value_statistics
+from wattshed.sources.frames import cached, union_all
 from wattshed.sources.store import Store
 from wattshed.sources.tables import HOURLY_AGGREGATES, LATE_READINGS, SLIDING_AGGREGATES
-from wattshed.streaming.job import StreamJob, append_sink, upsert_sink
+from wattshed.streaming.job import StreamJob, append_sink
+from wattshed.streaming.ordered import Step, in_arrival_order
 
 # The columns of the readings that the sliding aggregates use.
 SLIDING_INPUT = ("time", "reading_type", "value", "quality_flag", "received_at")
-
-
-def group_by_window(readings: DataFrame, width: timedelta, lateness: timedelta, *keys: str) -> GroupedData:
-    """Group punctual readings by ``window_start`` and ``keys``, forgetting windows that can no longer change.
-
-    A watermark taken from ``time`` would be pushed ahead by one sensor with a fast clock, and would then drop
-    the punctual readings of all others. So it follows ``received_at``, and the column metadata by which Spark
-    knows what to compare it with is moved to the window's end.
-    """
-    clocked = readings.withWatermark("received_at", f"{micros(lateness)} microseconds")
-    # A watermark starts at the epoch, so any window that ended earlier would count as closed from the outset.
-    window_end = shifted(F.greatest("window_start", instant(EPOCH)), width)
-    return (
-        clocked.where(~is_late(lateness))
-        .drop("received_at")
-        .withColumn("window_end", window_end)
-        .withMetadata("window_end", clocked.schema["received_at"].metadata)
-        .groupBy("window_start", "window_end", *keys)
-    )
+WINDOW_TOTALS = (
+    "window_start timestamp, reading_count bigint, flagged_count bigint, value_count bigint, value_sum double, "
+    "min_value double, max_value double"
+)
 
 
 def stream_hourly_aggregates(store: Store, readings: DataFrame, lateness: timedelta = LATENESS) -> StreamJob:
     """Keep the hourly rollup up to date, and put late readings into a side table."""
-    windowed = readings.withColumn("window_start", utc_hour())
-    hours = (
-        group_by_window(windowed, HOUR, lateness, "sensor_id", "reading_type")
-        .agg(*rollup_measures())
-        .withColumnsRenamed({"window_start": "hour", "sensor_id": "station_id"})
-    )
-    return StreamJob(
-        store,
-        [
-            upsert_sink(store, "hourly_aggregates", hours, HOURLY_AGGREGATES),
-            append_sink(store, "late_readings", readings.where(is_late(lateness)), LATE_READINGS),
-        ],
-    )
+
+    def upsert(hours: DataFrame) -> None:
+        store.upsert(HOURLY_AGGREGATES, hours.withColumnsRenamed({"window_start": "hour", "sensor_id": "station_id"}))
+
+    keys = ["sensor_id", "reading_type"]
+    rollup = _stream_windows(store, "hourly_aggregates", readings, keys, HOUR, HOUR, lateness, upsert)
+    late = append_sink(store, "late_readings", readings.where(is_late(lateness)), LATE_READINGS)
+    return StreamJob(store, [*rollup.writers, late])
 
 
 def stream_sliding_aggregates(
@@ -62,10 +46,59 @@ def stream_sliding_aggregates(
     lateness: timedelta = LATENESS,
 ) -> StreamJob:
     """Keep fleet-wide statistics of each reading type over windows that start every ``slide``."""
+    readings, upsert = readings.withColumn("value", finite("value")), partial(store.upsert, SLIDING_AGGREGATES)
+    return _stream_windows(store, "sliding_aggregates", readings, ["reading_type"], width, slide, lateness, upsert)
+
+
+def _stream_windows(
+    store: Store,
+    name: str,
+    readings: DataFrame,
+    keys: list[str],
+    width: timedelta,
+    slide: timedelta,
+    lateness: timedelta,
+    upsert: Callable[[DataFrame], object],
+) -> StreamJob:
+    """Total punctual readings by window and ``keys``, pass on what a batch changed, and forget closed windows."""
+
+    def is_closed(window_start: Column, now: Column) -> Column:
+        return shifted(window_start, width + lateness) <= now
+
+    def is_overtaken(before: Column) -> Column:
+        first_window = shifted(time_bucket(shifted("time", -width), slide), slide)
+        return ~is_late(lateness) & is_closed(first_window, before)
+
+    def advance(step: Step) -> None:
+        additions = _in_windows(step.arrived.where(~is_late(lateness)), width, slide).select(*keys, *_as_totals())
+        totals = union_all([step.carried, additions]).groupBy(*keys, "window_start").agg(
+            *(F.sum(name).alias(name) for name in ("reading_count", "flagged_count", "value_count", "value_sum")),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.bool_or("changed").alias("changed"),
+        )
+        with cached(totals) as windows:
+            upsert(windows.where("changed").withColumn("avg_value", F.try_divide("value_sum", "value_count")))
+            step.hand_on(windows.where(~is_closed(F.col("window_start"), step.now)).drop("changed"))
+
+    carried = ", ".join([*(f"{key} string" for key in keys), WINDOW_TOTALS])
+    return in_arrival_order(store, name, readings, carried, is_overtaken, advance)
+
+
+def _in_windows(readings: DataFrame, width: timedelta, slide: timedelta) -> DataFrame:
     starts = [shifted(time_bucket("time", slide), -back * slide) for back in range(math.ceil(width / slide))]
     windowed = readings.withColumn("window_start", F.explode(F.array(*starts)))
-    covered = windowed.where(F.col("time") < shifted("window_start", width))
-    windows = group_by_window(covered, width, lateness, "reading_type").agg(
-        *reading_counts(), *value_statistics(finite("value"))
-    )
-    return StreamJob(store, [upsert_sink(store, "sliding_aggregates", windows, SLIDING_AGGREGATES)])
+    return windowed.where(F.col("time") < shifted("window_start", width))
+
+
+def _as_totals() -> list[Column]:
+    """One reading, in the columns of a window that it has changed."""
+    value = F.col("value")
+    return [
+        F.col("window_start"),
+        F.lit(1).alias("reading_count"),
+        is_flagged().cast("int").alias("flagged_count"),
+        value.isNotNull().cast("int").alias("value_count"),
+        *(value.alias(name) for name in ("value_sum", "min_value", "max_value")),
+        F.lit(True).alias("changed"),
+    ]
