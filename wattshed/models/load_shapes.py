@@ -16,6 +16,7 @@ from wattshed.sources.frames import cached
 
 HOURS_PER_DAY = 24
 SHAPES_PER_TASK = 20_000
+MAX_ITERATIONS = 2_000
 
 
 class LoadShapes(NamedTuple):
@@ -56,7 +57,10 @@ def _assign_clusters(shapes: DataFrame, k: int, starts: int) -> DataFrame:
     points = shapes.withColumn("features", array_to_vector(F.col("shape")))
     with cached(in_fixed_order(points, ["region", "day"], count, SHAPES_PER_TASK).select("features")) as training:
         # With no tolerance, iteration ends only when no shape changes its cluster.
-        kmeans = KMeans(k=k, initSteps=k, tol=0.0, maxIter=100, predictionCol="cluster")
+        kmeans = KMeans(k=k, initSteps=k, tol=0.0, maxIter=MAX_ITERATIONS, predictionCol="cluster")
         models = [kmeans.setSeed(seed).fit(training) for seed in range(starts)]
-        best = min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
+        settled = [model for model in models if model.summary.numIter < MAX_ITERATIONS]
+        if not settled:
+            raise RuntimeError(f"the clusters did not settle within {MAX_ITERATIONS} iterations")
+        best = min(settled, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
     return best.transform(points).drop("features")

@@ -15,6 +15,8 @@ from wattshed.sources.folders import materialize
 from wattshed.sources.frames import cached, union_all
 
 BASELINE_FIELDS = "kept_count bigint, dropped_count bigint, rounds int, centre double, sigma double"
+# Values beyond this size are measured in a larger unit, a power of two, so that their squares do not overflow.
+HUGE, HUGE_UNIT = 1e140, 2.0**560
 
 
 def robust_control_limits(readings: DataFrame, k: float = 3) -> DataFrame:
@@ -43,10 +45,12 @@ def _clip_in_tasks(readings: DataFrame, k: float) -> DataFrame:
 def _clip(values: np.ndarray, k: float) -> tuple:
     kept, rounds = np.sort(values), 0
     while kept[0] < kept[-1]:
-        centre, sigma = kept.mean(), kept.std(ddof=1)
-        outlying = np.abs(kept - centre) > k * sigma + LIMIT_SLACK
+        unit = HUGE_UNIT if max(-kept[0], kept[-1]) > HUGE else 1.0
+        scaled = kept / unit
+        centre, sigma = scaled.mean(), scaled.std(ddof=1)
+        outlying = np.abs(scaled - centre) > k * sigma + LIMIT_SLACK / unit
         if not outlying.any():
-            return len(kept), len(values) - len(kept), rounds, centre, sigma
+            return len(kept), len(values) - len(kept), rounds, centre * unit, sigma * unit
         kept, rounds = kept[~outlying], rounds + 1
     return len(kept), len(values) - len(kept), rounds, kept[0], 0.0 if len(kept) > 1 else None
 
@@ -75,14 +79,17 @@ def _clip_by_aggregation(readings: DataFrame, k: float) -> DataFrame:
 def _moments(histogram: DataFrame) -> DataFrame:
     """Count, range, mean and deviation per sensor. Sums are taken around the median, which keeps them accurate."""
     value, copies = F.col("value"), F.col("copies")
-    offset = value - F.col("median")
-    count, offsets, squares = F.sum(copies), F.sum(copies * offset), F.sum(copies * offset * offset)
-    varies = F.min(value) < F.max(value)
-    spread = F.when(varies, F.greatest(squares - offsets * offsets / count, F.lit(0.0))).otherwise(0.0)
-    return histogram.groupBy("sensor_id", "total", "median").agg(
-        count.alias("kept_count"),
-        F.min(value).alias("min"),
-        F.max(value).alias("max"),
-        F.when(varies, F.col("median") + offsets / count).otherwise(F.min(value)).alias("centre"),
-        F.sqrt(F.try_divide(spread, count - 1)).alias("sigma"),
+    count, varies = F.sum(copies), F.min(value) < F.max(value)
+
+    def in_unit(unit: float) -> Column:
+        offset = value / unit - F.col("median") / unit
+        offsets, squares = F.sum(copies * offset), F.sum(copies * offset * offset)
+        spread = F.when(varies, F.greatest(squares - offsets * offsets / count, F.lit(0.0))).otherwise(0.0)
+        centre = F.when(varies, (F.col("median") / unit + offsets / count) * unit).otherwise(F.min(value))
+        return F.struct(centre.alias("centre"), (F.sqrt(F.try_divide(spread, count - 1)) * unit).alias("sigma"))
+
+    moments = F.when(F.max(F.abs(value)) > HUGE, in_unit(HUGE_UNIT)).otherwise(in_unit(1.0)).alias("moments")
+    sensors = histogram.groupBy("sensor_id", "total", "median").agg(
+        count.alias("kept_count"), F.min(value).alias("min"), F.max(value).alias("max"), moments
     )
+    return sensors.select("*", "moments.*").drop("moments")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wattshed.functions.columns import is_true
 from wattshed.functions.sensors import is_flagged, sensor_id_of, station_of
 from wattshed.functions.times import HOUR, instant
-from wattshed.operators.bands import is_out_of_band, listed_types, with_bands
-from wattshed.operators.joins import lookup
+from wattshed.operators.bands import is_out_of_band, with_bands
+from wattshed.operators.joins import broadcast_if_small, lookup
 from wattshed.operators.ranking import top_per_key
 
 
@@ -24,8 +24,8 @@ def enrich_stations(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 def sensor_catalog(stations: DataFrame, types: DataFrame) -> DataFrame:
     """Every expected sensor: one for each station and reading type."""
-    names = F.lit([kind.reading_type for kind in listed_types(types)]).cast("array<string>")
-    return stations.select("station_id", F.explode(names).alias("reading_type")).select("*", sensor_id_of())
+    pairs = stations.select("station_id").crossJoin(broadcast_if_small(types.select("reading_type")))
+    return pairs.select("*", sensor_id_of())
 
 
 def catalog_coverage(readings: DataFrame, stations: DataFrame, types: DataFrame) -> DataFrame:
