@@ -1,15 +1,20 @@
 """The detectors that SQL cannot state, against plain loops."""
 
+import math
 import statistics
 from collections import defaultdict
 from datetime import timedelta
 from random import Random
 
+import numpy as np
+import pytest
+
 from tests.support import area_under_roc, assert_close, at, frame, reading, run_sql, sample_tables, values
 from wattshed.models.isolation import isolation_scores
+from wattshed.operators import drift
 from wattshed.operators.baselines import robust_control_limits
-from wattshed.operators.drift import cusum_alarms
 from wattshed.plans.anomalies import queries
+from wattshed.sources.folders import materialize
 
 CHARTED_READINGS = """
     SELECT sensor_id, time, (value - base) / half_width AS z
@@ -52,10 +57,32 @@ def test_cusum_drift(spark, either_scale, data_dir):
     assert_close(values(queries.cusum_drift(spark, data_dir)), expected)
 
 
-def test_cusum_under_steady_drift_where_no_block_forgets_its_start(spark, as_if_large, types):
-    rows = [reading(at("00:00") + timedelta(seconds=20 * n), 235.0) for n in range(250)]
+def test_steady_drift_over_fifty_blocks_takes_no_more_passes(spark, as_if_large, types, monkeypatch):
+    written = []
+    monkeypatch.setattr(drift, "materialize", lambda rows: written.append(rows) or materialize(rows))
+    rows = [reading(at("00:00") + timedelta(seconds=20 * n), 235.0) for n in range(50 * 40)]
     expected = [("ST-1-VOLTAGE", row["time"], "up", 5.5, 11) for row in rows[10::11]]
-    assert_close(values(cusum_alarms(frame(spark, "sensor_readings", rows), types)), expected)
+    assert_close(values(drift.cusum_alarms(frame(spark, "sensor_readings", rows), types)), expected)
+    assert len(written) == 3
+
+
+def test_the_transfer_of_a_block_gives_its_end_from_any_start():
+    random, chart = Random(0), drift.STANDARD_CHART
+    for _ in range(300):
+        mean, spread = random.choice([0, 0.5, -0.52, 1]), random.choice([0, 0.05, 1])
+        scores = [random.gauss(mean, spread) for _ in range(random.choice([1, 5, 400]))]
+        scores[random.randrange(len(scores))] = random.choice([0, 0, 1e300, -math.inf])
+        transfer = chart.transfer(np.array(scores))
+        for start in ([0, 0], [random.uniform(0, 5), 0], [random.uniform(0, 5), random.uniform(0, 5)]):
+            assert drift._carry(start, transfer) == pytest.approx(chart.run(scores, *start)[-1][2:], abs=1e-9)
+
+
+@pytest.mark.parametrize("outlier", [1e200, -1.7e308])
+def test_a_huge_outlier_is_dropped_like_any_other(spark, either_scale, outlier):
+    sample = [230 + n % 7 / 10 for n in range(200)]
+    rows = [reading(at("00:00") + timedelta(minutes=n), value) for n, value in enumerate([*sample, outlier])]
+    expected = [("ST-1-VOLTAGE", 200, 1, 1, statistics.mean(sample), statistics.stdev(sample))]
+    assert_close(values(robust_control_limits(frame(spark, "sensor_readings", rows))), expected)
 
 
 def test_robust_control_limits(spark, either_scale, data_dir):

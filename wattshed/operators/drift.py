@@ -1,10 +1,16 @@
 """Slow drift from the nominal value, caught by a two-sided cumulative-sum chart (Page, 1954)."""
 
+import math
+import operator
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from wattshed.functions.sensors import is_flagged
 from wattshed.operators.bands import with_bands
@@ -19,6 +25,9 @@ EVENT_COLUMNS = (
     f"sensor_id string, {BLOCK} bigint, micros bigint, direction string, up double, down double, "
     "run_length bigint"
 )
+SUMS = "array<double>"
+TRANSFER = f"struct<branches: array<struct<above: {SUMS}, ends: {SUMS}>>, shifts: {SUMS}, floors: {SUMS}>"
+FIRST_LOOKAHEAD = 64
 
 
 @dataclass(frozen=True)
@@ -39,6 +48,50 @@ class Chart:
                 up = down = 0.0
         return [*events, (len(scores) - 1, None, up, down)]
 
+    def transfer(self, scores: np.ndarray) -> dict:
+        """How the sums at the end of ``scores`` depend on those at the start. Sums are pairs, the upper one first.
+
+        The start matters only through the reading at which it first alarms. ``branches`` has those readings in
+        order: a start ``above`` either value alarms there, and the sums then come to ``ends``. Without any alarm
+        they move by ``shifts``, but end no lower than ``floors``.
+        """
+        steps = np.column_stack([scores, -scores]) - self.slack
+        totals, levels = self._until_alarm(steps)
+        alarms_from_rest = levels.max() > self.limit
+        records = np.maximum.accumulate(np.vstack([[0, 0], totals]))
+        firsts = np.flatnonzero((totals > records[:-1]).any(axis=1)).tolist()
+        thresholds = {first: (self.limit - totals[first]).tolist() for first in firsts}
+        if alarms_from_rest:
+            thresholds[len(totals) - 1] = [-math.inf, -math.inf]
+
+        ends_after = {len(scores): [0.0, 0.0]}
+        for first in thresholds:
+            restarts, restart = [], first + 1
+            while restart not in ends_after:
+                restarts.append(restart)
+                run, sums = self._until_alarm(steps[restart:])
+                if sums.max() > self.limit:
+                    restart += len(run)
+                else:
+                    ends_after[restart] = sums.tolist()
+            ends_after |= dict.fromkeys(restarts, ends_after[restart])
+        branches = [{"above": above, "ends": ends_after[first + 1]} for first, above in thresholds.items()]
+        return {"branches": branches, "shifts": totals[-1].tolist(), "floors": levels.tolist()}
+
+    def _until_alarm(self, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The running totals of ``steps`` as far as the first alarm from rest or else the end, and the sums there."""
+        lookahead = FIRST_LOOKAHEAD
+        while True:
+            # What overflows comes after an alarm.
+            with np.errstate(over="ignore", invalid="ignore"):
+                totals = np.cumsum(steps[:lookahead], axis=0)
+                levels = totals - np.minimum.accumulate(np.minimum(totals, 0))
+            alarms = np.flatnonzero((levels > self.limit).any(axis=1))
+            if len(alarms) or lookahead >= len(steps):
+                last = alarms[0] if len(alarms) else len(steps) - 1
+                return totals[: last + 1], np.nan_to_num(levels[last])
+            lookahead *= 4
+
 
 STANDARD_CHART = Chart()
 
@@ -68,8 +121,8 @@ def _chart_blocks(scores: DataFrame, chart: Chart) -> DataFrame:
 
     def chart_block(block: pa.Table) -> pa.Table:
         block = block.sort_by("micros")
-        start = block["start"][0].as_py() if "start" in block.column_names else {}
-        indexes, directions, ups, downs = zip(*chart.run(block["score"].to_numpy().tolist(), **start), strict=True)
+        start = block["start"][0].as_py() if "start" in block.column_names else ()
+        indexes, directions, ups, downs = zip(*chart.run(block["score"].to_numpy().tolist(), *start), strict=True)
         return pa.table(
             {
                 **{name: block[name].take(pa.array(indexes)) for name in [*BLOCK_KEY, "micros"]},
@@ -87,25 +140,32 @@ def _chart_blocks(scores: DataFrame, chart: Chart) -> DataFrame:
 def _chart_across_blocks(scores: DataFrame, chart: Chart) -> DataFrame:
     """Chart the blocks of cut sensors side by side, although each depends on the one before.
 
-    Every block is first run from zero sums. Blocks whose predecessor turns out to end otherwise are run again,
-    until all agree. The chart forgets its start whenever both sums touch zero, so one correction usually does.
+    One pass reduces every block to its :meth:`Chart.transfer`. Chaining those, one row per block, gives the sums
+    with which each block starts, and a second pass charts it from there.
     """
-    at_rest = F.struct(F.lit(0.0).alias("up"), F.lit(0.0).alias("down"))
-    handed_on = F.lag(F.struct("up", "down")).over(Window.partitionBy("sensor_id").orderBy(BLOCK))
-    scores = materialize(scores)
-    events = materialize(_chart_blocks(scores, chart).withColumn("start", at_rest))
-    while True:
-        corrections = materialize(
-            events.where(F.col("direction").isNull())
-            .withColumn("handed_on", handed_on)
-            .where("handed_on != start")
-            .select(*BLOCK_KEY, F.col("handed_on").alias("start"))
-        )
-        if corrections.isEmpty():
-            return events.drop("start")
-        rerun = _chart_blocks(lookup(scores, corrections, BLOCK_KEY, "inner"), chart)
-        unchanged = events.join(corrections, BLOCK_KEY, "left_anti")
-        events = materialize(unchanged.unionByName(rerun.join(corrections, BLOCK_KEY)))
+
+    def reduce_block(block: pa.Table) -> pa.Table:
+        transfer = chart.transfer(block.sort_by("micros")["score"].to_numpy())
+        return block.select(BLOCK_KEY)[:1].append_column("transfer", pa.array([transfer], transfer_type))
+
+    def chain(blocks: pa.Table) -> pa.Table:
+        blocks = blocks.sort_by(BLOCK)
+        starts = accumulate((transfer.as_py() for transfer in blocks["transfer"]), _carry, initial=[0.0, 0.0])
+        return blocks.select(BLOCK_KEY).append_column("start", pa.array(list(starts)[:-1]))
+
+    scores, keys = materialize(scores), f"sensor_id string, {BLOCK} bigint"
+    transfer_type = to_arrow_type(DataType.fromDDL(TRANSFER))
+    transfers = scores.groupBy(*BLOCK_KEY).applyInArrow(reduce_block, f"{keys}, transfer {TRANSFER}")
+    starts = materialize(transfers.groupBy("sensor_id").applyInArrow(chain, f"{keys}, start {SUMS}"))
+    return materialize(_chart_blocks(lookup(scores, starts, BLOCK_KEY, "inner"), chart))
+
+
+def _carry(sums: list[float], transfer: dict) -> list[float]:
+    """The sums at the end of a block, from those at its start."""
+    for branch in transfer["branches"]:
+        if any(map(operator.gt, sums, branch["above"])):
+            return branch["ends"]
+    return np.maximum(np.add(sums, transfer["shifts"]), transfer["floors"]).tolist()
 
 
 def _with_whole_runs(events: Series) -> DataFrame:

@@ -26,6 +26,8 @@ from wattshed.operators.series import BLOCK, Series
 
 # What is lost per MWh between buying and selling.
 SPREAD = 5.0
+# A long schedule is dealt out in stretches of this many hours before they are listed one by one.
+STRETCH_HOURS = 2048
 # The number of prices whose gain matrices are held in memory at once.
 PRICES_PER_STEP = 4096
 
@@ -97,13 +99,16 @@ def ancillary_costs(awards: DataFrame) -> DataFrame:
 def interchange_flows(schedules: DataFrame) -> DataFrame:
     """Scheduled imports and exports in MWh, for each region and UTC hour that a schedule overlaps."""
     last_moment = shifted("end_time", -datetime.resolution)
-    hours = F.sequence(bucket_index("start_time", HOUR), bucket_index(last_moment, HOUR))
+    first_hour, last_hour = bucket_index("start_time", HOUR), bucket_index(last_moment, HOUR)
+    hours = F.sequence("stretch", F.least(F.col("stretch") + STRETCH_HOURS - 1, last_hour))
     hour = bucket_start("hour_index", HOUR)
     overlap = seconds_between(F.greatest("start_time", hour), F.least("end_time", shifted(hour, HOUR)))
     energy = F.col("mw") * (overlap / HOUR.total_seconds())
     return (
         schedules.where(F.col("start_time") < F.col("end_time"))
-        .unpivot(["start_time", "end_time", "mw"], ["from_region", "to_region"], "role", "region")
+        .withColumn("stretch", F.explode(F.sequence(first_hour, last_hour, F.lit(STRETCH_HOURS))))
+        .repartition("stretch", "from_region", "to_region", "mw")
+        .unpivot(["start_time", "end_time", "mw", "stretch"], ["from_region", "to_region"], "role", "region")
         .withColumn("hour_index", F.explode(hours))
         .groupBy("region", hour.alias("hour"))
         .agg(
