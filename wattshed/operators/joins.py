@@ -1,16 +1,21 @@
 """Joins to dimension tables."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from wattshed.session import BROADCAST_BYTES
+from wattshed.sources.folders import Folder
 
 # What a broadcast hash table spends on each row and on each field, beside the field's content.
 ROW_OVERHEAD_BYTES = 48
 FIELD_BYTES = 8
+MAX_REMEMBERED_FILES, MAX_REMEMBERED_VERDICTS = 16, 256
+PROBES = 100
+_verdicts: dict[tuple, bool] = {}
 
 
 def _content_bytes(column: StructField) -> Column | None:
@@ -21,15 +26,40 @@ def _content_bytes(column: StructField) -> Column | None:
     return None
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are small enough in memory. File sizes say little, being compressed, so they are measured.
+
+    The same plan over the same files is measured only once, however many micro-batches ask.
+    """
+    limit, files = BROADCAST_BYTES.get(rows.sparkSession), rows.inputFiles()
+    if len(files) > MAX_REMEMBERED_FILES and _has_far_more_rows(rows, than=limit // _row_bytes(rows)):
+        return False
+    if not 0 < len(files) <= MAX_REMEMBERED_FILES:
+        return measured_bytes(rows) <= limit
+    versions = frozenset((file, Folder(rows.sparkSession, unquote(file)).modified_at()) for file in files)
+    key = rows.semanticHash(), versions, limit
+    if (fits := _verdicts.get(key)) is None:
+        if len(_verdicts) >= MAX_REMEMBERED_VERDICTS:
+            _verdicts.clear()
+        fits = _verdicts[key] = measured_bytes(rows) <= limit
+    return fits
+
+
+def _row_bytes(rows: DataFrame) -> int:
+    return ROW_OVERHEAD_BYTES + FIELD_BYTES * len(rows.columns)
+
+
 def measured_bytes(rows: DataFrame) -> int:
-    """The size of ``rows`` in memory, from one pass over them. File sizes say little, being compressed."""
+    """The size of ``rows`` in memory, from one pass over them."""
     contents = [F.sum(size) for size in map(_content_bytes, rows.schema) if size is not None]
     row_count, *content_bytes = rows.agg(F.count("*"), *contents).first()
-    return row_count * (ROW_OVERHEAD_BYTES + FIELD_BYTES * len(rows.columns)) + sum(filter(None, content_bytes))
+    return row_count * _row_bytes(rows) + sum(filter(None, content_bytes))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    return measured_bytes(rows) <= BROADCAST_BYTES.get(rows.sparkSession)
+def _has_far_more_rows(rows: DataFrame, than: int) -> bool:
+    """Whether there seem to be twice as many rows or more. Reading stops as soon as that is so."""
+    probes = rows.select().sample(min(1.0, PROBES / (2 * than + 1)), seed=0)
+    return len(probes.take(PROBES)) == PROBES
 
 
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:

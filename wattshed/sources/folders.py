@@ -38,6 +38,10 @@ class Folder:
         """The bytes of all files at or below the location."""
         return self._file_system().getContentSummary(self._hadoop_path()).getLength()
 
+    def modified_at(self) -> int:
+        """In milliseconds since the epoch."""
+        return self._file_system().getFileStatus(self._hadoop_path()).getModificationTime()
+
     def create(self) -> None:
         self._file_system().mkdirs(self._hadoop_path())
 
