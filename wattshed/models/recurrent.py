@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.times import floor_divide
+from wattshed.functions.times import WEEK, floor_divide
 from wattshed.models.backtest import (
     HORIZONS,
     SLOT,
@@ -42,6 +42,9 @@ MIN_UPDATES_PER_EPOCH = 30
 LEARNING_RATE = 0.02
 # All regions share their weather, so a few weeks hold few independent examples and are easily memorised.
 WEIGHT_DECAY = 1.5
+PATIENCE = 2
+TRUST_LEVELS = (0.25, 0.5, 0.75, 1.0)
+MIN_PERIODS, MIN_PERIODS_WON = 4, 2 / 3
 SEQUENCE_KEY = ["region", "sequence"]
 
 
@@ -54,8 +57,12 @@ def backtest_demand(
     zone: str = GRID_TIME_ZONE,
     hidden: int = 12,
     epochs: int = 5,
+    validation: timedelta = WEEK,
 ) -> DataFrame:
-    """Train on data dated before ``train_until`` and backtest on the actuals from ``test_from`` on."""
+    """Train on data dated before ``train_until`` and backtest on the actuals from ``test_from`` on.
+
+    The last ``validation`` of the training data decides when to stop, and how far to trust each horizon's output.
+    """
     actuals = materialize(actual_demand(demand))
     history = materialize(slot_history(actuals, weather, zone))
     signals = _signals()
@@ -72,14 +79,38 @@ def backtest_demand(
         .withColumns({"sequence": floor_divide(origin, SLOTS_PER_DAY), "place": place})
     )
 
-    known = examples.where(ends_before(train_until) & F.col("miss").isNotNull())
-    targets = _gathered(known, places="place", misses="miss")
-    weights = _train(network, materialize(sequences.join(targets, SEQUENCE_KEY)), epochs)
+    def with_targets(some: DataFrame) -> DataFrame:
+        return materialize(sequences.join(_gathered(some, places="place", misses="miss"), SEQUENCE_KEY))
+
+    def predicted(some: DataFrame) -> DataFrame:
+        outputs = _predict(network, weights, sequences.join(some, SEQUENCE_KEY, "left_semi"))
+        return some.join(outputs, SEQUENCE_KEY).withColumn("prediction", F.col("outputs")[F.col("place")] / GAIN)
 
-    tested = examples.where(~ends_before(test_from - SLOT))
-    outputs = _predict(network, weights, sequences.join(tested, SEQUENCE_KEY, "left_semi"))
-    predicted = tested.join(outputs, SEQUENCE_KEY).withColumn("prediction", F.col("outputs")[F.col("place")] / GAIN)
-    return backtest(actuals, predicted, test_from, horizons)
+    known = examples.where(ends_before(train_until) & F.col("miss").isNotNull())
+    is_held_back = ~ends_before(train_until - validation)
+    held_back = known.where(is_held_back)
+    weights = _train(network, with_targets(known.where(~is_held_back)), with_targets(held_back), epochs)
+    trust = F.lit(_trust(predicted(held_back), [horizon // SLOT for horizon in horizons]))[output]
+
+    tested = predicted(examples.where(~ends_before(test_from - SLOT)))
+    return backtest(actuals, tested.withColumn("prediction", trust * F.col("prediction")), test_from, horizons)
+
+
+def _trust(predicted: DataFrame, leads: Sequence[int]) -> list[float]:
+    """For each lead, the share of the network's correction that held-back examples show to help; else 0.
+
+    Errors of one day, or of one horizon if that is longer, go together. A share therefore counts only if it lowers
+    the error in most such periods, and there are enough of them.
+    """
+    miss, period = F.col("miss"), floor_divide(F.col("slot"), F.greatest("lead", F.lit(SLOTS_PER_DAY)))
+    tried = predicted.withColumn("share", F.explode(F.lit(list(TRUST_LEVELS))))
+    gain = F.sum(F.abs(miss) - F.abs(miss - F.col("share") * F.col("prediction"))).cast("float").alias("gain")
+    is_reliable = (F.count("*") >= MIN_PERIODS) & (F.count_if(F.col("gain") > 0) >= MIN_PERIODS_WON * F.count("*"))
+    shares = tried.groupBy("lead", "share", period).agg(gain).groupBy("lead", "share").agg(
+        F.when(is_reliable, F.sum("gain")).alias("gain")
+    )
+    best = dict(shares.where("gain > 0").groupBy("lead").agg(F.max_by("share", "gain")).collect())
+    return [best.get(lead, 0.0) for lead in leads]
 
 
 def _signals() -> list[Column]:
@@ -131,14 +162,36 @@ def _target_tensor(network: Lstm, sequences: pd.DataFrame) -> np.ndarray:
     return targets.reshape(len(sequences), STEPS, network.outputs)
 
 
-def _train(network: Lstm, sequences: DataFrame, epochs: int) -> np.ndarray:
-    weights = network.initial_weights(seed=0)
+def _train(network: Lstm, sequences: DataFrame, held_back: DataFrame, epochs: int) -> np.ndarray:
+    """The weights with the least loss on ``held_back``. Training stops once that has not fallen for a while."""
+    history = [network.initial_weights(seed=0)]
+    losses = [math.inf]
     if shards := math.ceil(sequences.count() / SEQUENCES_PER_SHARD):
         dealt = sequences.withColumn("shard", F.pmod(F.xxhash64(*SEQUENCE_KEY), F.lit(shards)).cast("int"))
         tasks = min(shards, 4 * sequences.sparkSession.sparkContext.defaultParallelism)
         for epoch in range(epochs):
-            weights = _train_epoch(network, weights, dealt.repartitionById(tasks, "shard"), epoch)
-    return weights
+            history.append(_train_epoch(network, history[-1], dealt.repartitionById(tasks, "shard"), epoch))
+            losses.append(_loss(network, history[-1], held_back))
+            if min(losses[-PATIENCE:]) > min(losses):
+                break
+    return history[np.argmin(losses)]
+
+
+def _loss(network: Lstm, weights: np.ndarray, sequences: DataFrame) -> float:
+    """The summed absolute error."""
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in _in_parts(batches):
+            errors = network.predict(weights, _input_tensor(network, part)) - _target_tensor(network, part)
+            yield pd.DataFrame({"error": [np.nansum(np.abs(errors))]})
+
+    return sequences.mapInPandas(measure, "error double").agg(F.zeroifnull(F.sum("error")).cast("float")).first()[0]
+
+
+def _in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for first in range(0, len(batch), SEQUENCES_PER_SHARD):
+            yield batch.iloc[first : first + SEQUENCES_PER_SHARD]
 
 
 def _train_epoch(network: Lstm, start: np.ndarray, sequences: DataFrame, epoch: int) -> np.ndarray:
@@ -174,10 +227,8 @@ def _predict(network: Lstm, weights: np.ndarray, sequences: DataFrame) -> DataFr
     """Per sequence, ``outputs``: those of all its steps, one step after another."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for first in range(0, len(batch), SEQUENCES_PER_SHARD):
-                part = batch.iloc[first : first + SEQUENCES_PER_SHARD]
-                outputs = network.predict(weights, _input_tensor(network, part))
-                yield part[SEQUENCE_KEY].assign(outputs=list(outputs.reshape(len(part), -1)))
+        for part in _in_parts(batches):
+            outputs = network.predict(weights, _input_tensor(network, part))
+            yield part[SEQUENCE_KEY].assign(outputs=list(outputs.reshape(len(part), -1)))
 
     return sequences.mapInPandas(run, "region string, sequence bigint, outputs array<double>")
