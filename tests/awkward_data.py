@@ -5,6 +5,7 @@ Everything here, the addresses and the broken messages and files included, is ma
 
 import json
 import math
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
@@ -258,6 +259,61 @@ def _feed_files(dice: Dice) -> list[dict]:
     ]
 
 
+def _price_messages(dice: Dice) -> list[dict]:
+    def message(offset: int) -> dict:
+        times = {"time": dice.iso_time(), "published_at": dice.iso_time()}
+        payload = _json_record(dice, _price(dice) | times | {"price": dice.choice([-3, 2.5])})
+        place = {"partition_id": offset % 2, "message_offset": offset // 2, "logged_at": dice.moment()}
+        return {"topic": dice.rarely("market.prices", "other"), **place, "payload": payload}
+
+    return dice.with_copies([message(offset) for offset in range(400)])
+
+
+def _archive_files(dice: Dice) -> list[dict]:
+    def csv_file(header: list[str], field: Callable[[str], str]) -> str:
+        records = [[field(name) for name in dice.rarely(header, header[1:], header * 2, [])] for _ in range(40)]
+        text = dice.choice(["\n", "\r\n"]).join(",".join(fields) for fields in [header, *records])
+        return dice.choice([text, text + "\n", text[:-5], "\N{BYTE ORDER MARK}" + text])
+
+    def weather_field(name: str) -> str:
+        texts = {"time": dice.iso_time(), "region": dice.rarely("North", '"Côte, Basse"', ""), "site": '"a,b"'}
+        return texts.get(name, dice.rarely(str(dice.randint(-40, 90)), "", "M", "-9999", "NaN", "x", '"1.5"'))
+
+    def ticket_field(name: str) -> str:
+        odd_times = ["2024-03-10 02:30", "2023-11-05 01:30", "2023-02-29 10:00", "2024-03-14 24:00", ""]
+        fields = {
+            "ticket": dice.rarely(f"T{dice.randint(1, 90)}", "", " T1"),
+            "revision": dice.rarely(str(dice.randint(9, 11)), "1.5", ""),
+            "status": dice.choice(["open", "closed", "withdrawn", "Withdrawn", ""]),
+            "station_id": dice.rarely(dice.station(), ""),
+            "kind": "forced",
+            "note": dice.choice(["", '""', '"a, ""b""\r\n\nc\\"', 'says 5" \\']),
+        }
+        return fields.get(name, dice.choice([dice.choice(odd_times), "2024-03-14 18:45", "2024-03-07 18:00"]))
+
+    def asset() -> object:
+        entry = {"asset_id": dice.choice("ABCD"), "kind": dice.choice(["relay", None]), "rating_mva": dice.random()}
+        flaws = [{"asset_id": 7}, {"kind": 7}, {"rating_mva": "5"}, {"installed_on": "2023-02-29"}, {"extra": []}]
+        return dice.rarely(entry | dice.choice([{}, {"installed_on": "1999-12-31"}]), None, *(entry | f for f in flaws))
+
+    def export() -> str:
+        assets = [asset() for _ in range(dice.randint(0, 3))]
+        return _json_record(dice, {"station_id": dice.station(), "exported_at": dice.iso_time(), "assets": assets})
+
+    layouts = [["time", "region", "temp_c"], ["site", "wind_kph", "temp_f", "region", "time"]]
+    tickets = ["ticket", "revision", "status", "station_id", "start_local", "end_local", "kind", "note"]
+    files = [
+        *(("weather", csv_file(header, weather_field)) for header in layouts * 3),
+        *(("outages", csv_file(tickets, ticket_field)) for _ in range(8)),
+        *(("assets", export().replace(", ", ",\n")) for _ in range(150)),
+        *((feed, "") for feed in ("weather", "outages", "assets")),
+    ]
+    return [
+        {"file_id": number, "feed": feed, "file_name": f"{feed}_{number}", "content": content}
+        for number, (feed, content) in enumerate(files + files[::5])
+    ]
+
+
 def _subscription(dice: Dice, subscription_id: int) -> dict:
     return {
         "subscription_id": subscription_id,
@@ -285,6 +341,8 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
         "topic_messages": _messages(dice),
         "feed_files": _feed_files(dice),
         "alert_subscriptions": [_subscription(dice, subscription_id) for subscription_id in range(60)],
+        "price_messages": _price_messages(dice),
+        "archive_files": _archive_files(dice),
     }
     for name, rows in tables.items():
         write_input(folder, name, rows[::2])

@@ -1,5 +1,6 @@
 """Helpers shared by the tests: small hand-made inputs, DuckDB as a second opinion, and result comparison."""
 
+import json
 import math
 import os
 from datetime import UTC, datetime, timedelta
@@ -14,7 +15,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattshed.session import BLOCK_ROWS, BROADCAST_BYTES, REPLAY_BATCHES
+from wattshed.sources.definitions import Table
 from wattshed.sources.inputs import INPUT_SCHEMAS
+from wattshed.sources.store import Store
+from wattshed.sources.topics import SENSOR_TOPIC
 
 # Settings under which small tables take the paths meant for large ones, in an awkward time zone.
 AS_IF_LARGE = {
@@ -51,6 +55,13 @@ def reading(time: datetime, value: float | None = 230.0, **fields) -> dict:
     return {"time": time, "value": value, "received_at": time + timedelta(seconds=10), **usual, **fields}
 
 
+def sensor_message(offset: int, time: datetime, logged_at: datetime | None = None) -> dict:
+    """A made-up row of ``topic_messages`` with a good voltage reading, by default logged when it was taken."""
+    fields = {"time": time.isoformat(), "sensor_id": "ST-1-VOLTAGE", "reading_type": "voltage", "value": 230}
+    place = {"topic": SENSOR_TOPIC, "partition_id": 0, "message_offset": offset}
+    return {**place, "logged_at": logged_at or time, "payload": json.dumps(fields)}
+
+
 def _as_arrow(schema: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS.get(schema, schema))))
 
@@ -70,6 +81,10 @@ def write_input(data_dir: Path, name: str, rows: list[dict]) -> None:
     unfinished.rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
+def files_of(store: Store, table: Table) -> set[Path]:
+    return set(Path(store.folder(table).path).rglob("*.parquet"))
+
+
 def records(rows: DataFrame) -> list[dict]:
     """The rows as dicts, with times in UTC."""
     return rows.toArrow().to_pylist()

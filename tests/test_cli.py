@@ -1,5 +1,7 @@
 """The command line."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from tests.support import at, reading, values, write_input
@@ -27,3 +29,15 @@ def test_run_passes_options_writes_the_result_and_tidies_up(spark, store, tmp_pa
 def test_an_option_that_a_query_lacks_is_refused():
     with pytest.raises(SystemExit):
         main(["run", "hourly_aggregates", "--data", "anywhere", "--as-of", "now"])
+
+
+def test_checks_are_the_standard_two_as_of_now(spark, tmp_path):
+    write_input(tmp_path, "sensor_readings", [reading(at("23:30")), reading(datetime.now(UTC))])
+    main(["run", "quality_checks", "--data", str(tmp_path), "--output", str(tmp_path / "result")])
+    report = values(spark.read.parquet(str(tmp_path / "result")), "check_name", "value")
+    assert report == [("check_0", 1), ("check_1", 0)]
+
+
+def test_a_period_must_be_given():
+    with pytest.raises(SystemExit):
+        main(["run", "outage_availability", "--data", "anywhere"])

@@ -5,9 +5,21 @@ from random import Random
 
 import pytest
 
-from tests.support import assert_close, assert_same_rows, at, frame, reading, values
+from tests.support import (
+    assert_close,
+    assert_same_rows,
+    at,
+    files_of,
+    frame,
+    reading,
+    sensor_message,
+    values,
+    write_input,
+)
 from wattshed.functions.times import HOUR
+from wattshed.jobs.bootstrap import initial_load
 from wattshed.jobs.refresh import refresh_hourly
+from wattshed.jobs.registry import record_station_versions
 from wattshed.jobs.scheduled import load_weather, run_grid_job
 from wattshed.operators.quality import RECENT_DATA, Check
 from wattshed.operators.rollups import RefreshSchedule, hourly_aggregates, replay_refreshes
@@ -54,6 +66,80 @@ def test_a_failed_check_is_stored_and_does_not_stop_the_rollup(spark, store):
     assert values(store.read(tables.CHECK_REPORTS), "check_name", "value") == [("check_0", None), ("check_1", 1)]
 
 
+def test_a_refresh_leaves_the_files_of_other_hours(spark, store):
+    readings = frame(spark, "sensor_readings", [reading(at(f"{hour:02}:30")) for hour in range(12)])
+    refresh_hourly(store, readings, at("12:00"), lookback=12 * HOUR)
+    before = files_of(store, tables.HOURLY_AGGREGATES)
+    refresh_hourly(store, readings, at("12:00"))
+    replaced = before - files_of(store, tables.HOURLY_AGGREGATES)
+    assert len(before) == 12 and {file.parent.name for file in replaced} == {"utc_hour=10", "utc_hour=11"}
+
+
+def test_an_unchanged_rerun_neither_rewrites_weather_nor_backfills(spark, store, tmp_path):
+    write_input(tmp_path, "weather_docs", [{"doc_id": 1, "timestamp": at("12:00"), "regions": [{"name": "North"}]}])
+    write_input(tmp_path, "sensor_readings", [reading(at("01:00"))])
+    QUERIES["scheduled_grid_run"](spark, str(tmp_path), store=store.root.path)
+    before = files_of(store, tables.WEATHER) | files_of(store, tables.HOURLY_AGGREGATES)
+    write_input(tmp_path, "sensor_readings", [reading(at("02:00"))])
+    QUERIES["scheduled_grid_run"](spark, str(tmp_path), store=store.root.path)
+    assert len(before) == 2 and before == files_of(store, tables.WEATHER) | files_of(store, tables.HOURLY_AGGREGATES)
+
+
+def test_an_initial_load_keeps_the_ingested_messages_of_its_days(spark, store, tmp_path):
+    write_input(tmp_path, "topic_messages", [sensor_message(1, at("08:00"))])
+    QUERIES["ingest_sensor_stream"](spark, str(tmp_path), store=store.root.path)
+    for clock in ("09:00", "10:00"):
+        initial_load(store, tables.SENSOR_READINGS, frame(spark, "sensor_readings", [reading(at(clock))]))
+    assert values(store.read(tables.SENSOR_READINGS), "time") == [(at("08:00"),), (at("10:00"),)]
+    messages = QUERIES["ingest_sensor_stream"](spark, str(tmp_path), store=store.root.path)
+    assert values(messages, "message_offset") == [(1,)]
+
+
+def test_topic_runs_can_be_retried_and_leave_old_days_unopened(spark, store, tmp_path):
+    def run(clock):
+        rollup = QUERIES["topic_to_rollup"](spark, str(tmp_path), as_of=at(clock), store=store.root.path)
+        return values(rollup, "hour", "reading_count", "run_time", "recent_count")
+
+    times = [at("08:00", 1), at("10:10"), at("10:50"), at("13:00")]
+    write_input(tmp_path, "topic_messages", [sensor_message(offset, time) for offset, time in enumerate(times)])
+    first = [(at("08:00", 1), 1, at("12:30"), 0), (at("10:00"), 2, at("12:30"), 0)]
+    assert run("12:30") == run("12:30") == first
+    for file in files_of(store, tables.SENSOR_READINGS):
+        if "03-01" in str(file):
+            # Made-up damage: reading this file would fail.
+            file.write_bytes(b"not parquet")
+    write_input(tmp_path, "topic_messages", [sensor_message(9, at("13:05"), logged_at=at("12:00"))])
+    assert run("13:15") == [*first, (at("13:00"), 2, at("13:15"), 2)]
+
+
+def test_a_late_update_takes_its_place_among_the_periods(spark, store):
+    def history_after(*versions):
+        rows = [
+            {"update_id": day, "station_id": "ST-1", "updated_at": at("00:00", day), "capacity_mw": capacity}
+            for day, capacity in versions
+        ]
+        history = record_station_versions(store, frame(spark, "station_updates", rows))
+        return [(start.day, capacity) for start, capacity in values(history, "valid_from", "capacity_mw")]
+
+    assert history_after((1, 5.0), (3, 5.0)) == [(1, 5.0)]
+    assert history_after((2, 7.0), (3, 5.0)) == [(1, 5.0), (2, 7.0), (3, 5.0)]
+
+
+def test_each_statement_reports_its_first_row_or_its_failure(spark, store, tmp_path):
+    write_input(tmp_path, "sensor_readings", [reading(at("11:00")), reading(at("11:01"))])
+    write_input(tmp_path, "grid_stations", [{"station_id": "ST-1"}])
+    statements = [
+        "SELECT * FROM raw.absent",
+        "SELECT count(*), 7 FROM raw.sensor_readings, raw.grid_stations WHERE time > :as_of - INTERVAL 1 HOUR",
+        "SELECT 1 / (value - 230) FROM raw.sensor_readings",
+        "SELECT 1 WHERE false",
+    ]
+    QUERIES["sql_quality_checks"](spark, str(tmp_path), as_of=at("12:00"), statements=statements, store=store.root.path)
+    report = values(store.read(tables.STATEMENT_REPORTS), "check_name", "result", "failed")
+    assert [outcome for _, *outcome in report] == [[None, True], [[1, 7], False], [None, True], [None, False]]
+    assert not spark.catalog.databaseExists("raw") and read_input(spark, str(tmp_path), "grid_stations").count() == 1
+
+
 def test_an_older_weather_document_never_displaces_a_newer_one(spark, store):
     for doc_id in (2, 1):
         doc = {"doc_id": doc_id, "timestamp": at("12:00"), "regions": [{"name": "North", "temp_c": -doc_id}]}
@@ -70,6 +156,7 @@ def test_an_older_weather_document_never_displaces_a_newer_one(spark, store):
         ("station_registry_upsert", [tables.STATION_REGISTRY, tables.REJECTED_STATION_UPDATES]),
         ("price_files_merge", [tables.MARKET_PRICES]),
         ("maintenance_log_load", [tables.MAINTENANCE_LOG]),
+        ("outage_records_load", [tables.OUTAGE_REVISIONS, tables.OUTAGE_TICKETS]),
         ("validated_readings", [tables.VALIDATED_READINGS, tables.INVALID_READINGS]),
     ],
     ids=lambda case: case if isinstance(case, str) else "tables",

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.support import area_under_roc, assert_close, assert_same_rows, at, frame, run_sql, sample_tables, values
 from wattshed.functions.times import instant
-from wattshed.models import boosted, recurrent
+from wattshed.jobs.forecasts import update_ledger
+from wattshed.models import boosted, load_shapes, recurrent
+from wattshed.models.backtest import actual_demand
 from wattshed.models.failure import failure_probability
 from wattshed.models.load_shapes import cluster_load_shapes, daily_shapes
 from wattshed.models.lstm import Lstm
@@ -18,7 +20,8 @@ from wattshed.operators.weather import flatten_weather
 from wattshed.plans import defaults
 from wattshed.plans.catalog import named_queries, sql_statements
 from wattshed.sources.inputs import read_input, read_inputs
-from wattshed.sources.tables import LOAD_SHAPE_CENTRES
+from wattshed.sources.store import Store
+from wattshed.sources.tables import FORECAST_REPORT, LOAD_SHAPE_CENTRES
 
 QUERIES = named_queries()
 FORECASTS = ["demand_forecast_boosted", "demand_forecast_recurrent"]
@@ -35,6 +38,22 @@ BACKTEST_ROWS = """
     SELECT t.region, t.time AS target_time, horizon_minutes, t.actual_mw, a.baseline_mw
     FROM targets t ASOF JOIN actuals a ON t.region = a.region AND t.time - to_minutes(horizon_minutes) >= a.time
 """
+LEDGER_ERROR = {15: 0.2, 60: 0.25, 1440: 0.8, 10080: 1.1}
+LEDGER_ROWS = """
+    WITH actuals AS (
+        SELECT region, time, avg(demand_mw) AS actual_mw,
+               avg(avg(demand_mw)) OVER (PARTITION BY region ORDER BY time) AS baseline_mw
+        FROM power_demand WHERE isfinite(demand_mw) GROUP BY region, time
+    ), issues AS (
+        SELECT *, issued_at + to_minutes(horizon_minutes) AS target_time
+        FROM (SELECT DISTINCT region FROM actuals),
+             generate_series(TIMESTAMPTZ '2024-03-01', TIMESTAMPTZ '2024-03-15', INTERVAL 1 HOUR) hours(issued_at),
+             unnest([15, 60, 1440, 10080]) horizons(horizon_minutes)
+    )
+    SELECT i.*, past.baseline_mw, outcome.actual_mw
+    FROM issues i ASOF JOIN actuals past ON i.region = past.region AND issued_at >= past.time
+    LEFT JOIN actuals outcome ON i.region = outcome.region AND target_time = outcome.time
+"""
 
 
 @pytest.mark.parametrize("name", FORECASTS)
@@ -69,6 +88,54 @@ def test_data_after_the_origin_never_changes_a_forecast(spark, model):
     assert_close(made_by_the_cut(altered_demand.repartition(3), altered_weather), made_by_the_cut(demand, weather))
 
 
+def errors_by_horizon(result):
+    return dict(values(result.groupBy("horizon_minutes").agg(F.sum(F.abs(result.forecast_mw - result.actual_mw)))))
+
+
+def test_training_the_network_helps_at_a_day_and_hurts_nowhere(spark, monkeypatch):
+    trained = errors_by_horizon(QUERIES["demand_forecast_recurrent"](spark, sample_tables("sf0.01")))
+    monkeypatch.setattr(recurrent, "_train", lambda network, *_: network.initial_weights(seed=0))
+    untrained = errors_by_horizon(QUERIES["demand_forecast_recurrent"](spark, sample_tables("sf0.01")))
+    assert all(trained[horizon] <= untrained[horizon] * (1 + 1e-9) for horizon in ALLOWED_ERROR)
+    assert trained[1440] < 0.97 * untrained[1440]
+
+
+@pytest.mark.parametrize("model", [boosted, recurrent], ids=["boosted", "recurrent"])
+def test_weather_changes_a_forecast(spark, model):
+    demand, docs = read_inputs(spark, sample_tables("sf0.01"), "power_demand", "weather_docs")
+    periods, weather = (defaults.DEMAND_TRAINING_END, defaults.DEMAND_TEST_START), flatten_weather(docs)
+    cold_snap = weather.withColumn("temp_c", weather.temp_c - 20 * (weather.time > instant(periods[1])).cast("int"))
+    usual, cold = (errors_by_horizon(model.backtest_demand(demand, rows, *periods)) for rows in (weather, cold_snap))
+    assert cold[1440] != pytest.approx(usual[1440], rel=1e-4)
+
+
+def test_the_outlook_on_the_sample_tables_is_near_what_happened(spark):
+    demand = actual_demand(read_input(spark, sample_tables("sf0.01"), "power_demand"))
+    outlook = QUERIES["demand_outlook"](spark, sample_tables("sf0.01"), as_of=at("12:00", 6))
+    regions = demand.where(demand.time <= instant(at("12:00", 6))).select("region").distinct()
+    assert outlook.count() == 4 * regions.count()
+    settled = outlook.join(demand.withColumnRenamed("time", "target_time"), ["region", "target_time"]).toPandas()
+    assert (settled.forecast_mw / settled.actual_mw - 1).abs().median() < 0.06
+
+
+def test_the_ledger_has_accurate_forecasts_in_bands_that_hold(spark, store):
+    ledger = QUERIES["demand_forecast_ledger"](spark, sample_tables("sf0.01"), store=store.root.path)
+    assert_same_rows(ledger.drop("forecast_mw", "lower_mw", "upper_mw"), run_sql(sample_tables("sf0.01"), LEDGER_ROWS))
+    assert ledger.where("(lower_mw <= forecast_mw AND forecast_mw <= upper_mw) IS NOT TRUE").isEmpty()
+    for horizon, _, error, baseline_error, coverage, width in values(store.read(FORECAST_REPORT)):
+        assert error <= LEDGER_ERROR[horizon] * baseline_error and coverage > 0.8 and width < 8 * error
+
+
+def test_issued_forecasts_are_settled_later_and_never_depend_on_later_data(spark, store, awkward_tables):
+    demand, docs = read_inputs(spark, awkward_tables, "power_demand", "weather_docs")
+    weather, hours = flatten_weather(docs), (at("20:30"), at("22:00"))
+    known = F.col("time") <= instant(hours[1])
+    early = values(update_ledger(store, demand.where(known), weather.where(known), *hours))
+    settled = values(update_ledger(store, demand, weather.limit(0), *hours))
+    assert [row[:-1] for row in settled] == [row[:-1] for row in early] and settled != early
+    assert_close(values(update_ledger(Store(spark), demand, weather, *hours)), settled)
+
+
 def test_the_outlook_learns_that_weekends_are_quiet(spark):
     """The first guess averages over all days of the week, so only the trees can get Saturday right."""
 
@@ -115,6 +182,12 @@ def test_load_shapes_lie_nearest_to_their_own_centre(spark, store):
     assert_close(values(cluster_load_shapes(demand.repartition(5)).days), values(result))
 
 
+def test_clusters_that_have_not_settled_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(load_shapes, "MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        cluster_load_shapes(read_input(spark, sample_tables("sf0.01"), "power_demand"), starts=1)
+
+
 @pytest.mark.parametrize("distinct_shapes", [1, 2, 4])
 def test_rare_shapes_get_clusters_of_their_own(spark, distinct_shapes):
     peaks = [0] * 25 + list(range(1, distinct_shapes))

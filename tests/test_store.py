@@ -1,13 +1,12 @@
 """Writing to the store, reading from it, and recovering after a stop."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, reading, values
+from tests.support import at, files_of, frame, reading, values
 from wattshed.session import changed_settings
 from wattshed.sources import folders
 from wattshed.sources.definitions import Table
@@ -23,10 +22,6 @@ def notes(spark, *rows):
     return frame(spark, NOTES.columns, [{"id": name, "time": at("12:00", day), "n": n} for name, day, n in rows])
 
 
-def files_of(store, table):
-    return set(Path(store.folder(table).path).rglob("*.parquet"))
-
-
 def test_a_table_that_was_never_written_is_empty(store):
     assert store.read(NOTES).columns == ["id", "time", "n"]
     assert store.read(NOTES).count() == 0
@@ -81,6 +76,19 @@ def test_merge_keeps_the_preferred_row_whenever_it_came(spark, store):
     assert values(store.read(NOTES), "id", "n") == [("a", 7), ("b", 2)]
 
 
+def test_a_merge_rewrites_only_the_days_that_it_changes(spark, store):
+    store.merge(NOTES, notes(spark, ("a", 1, 5), ("b", 1, 5), ("c", 2, 5)), [F.desc("n")])
+    before = files_of(store, NOTES)
+    store.merge(NOTES, notes(spark, ("a", 1, 5), ("b", 1, 4), ("c", 2, 6)), [F.desc("n")])
+    assert [file.parent.name for file in before - files_of(store, NOTES)] == ["utc_date=2024-03-02"]
+
+
+def test_append_missing_keeps_repeats_and_earlier_loads(spark, store):
+    for names in ("aab", "aaac", "aaac"):
+        store.append_missing(NOTES, notes(spark, *((name, 1, 1) for name in names)))
+    assert values(store.read(NOTES), "id") == list(zip("aaabc"))
+
+
 def test_insert_new_skips_known_keys_even_null_ones(spark, store):
     store.insert_new(NOTES, notes(spark, ("a", 1, 1), ("a", 1, 1), (None, 1, 1)))
     store.insert_new(NOTES, notes(spark, ("a", 1, 9), (None, 1, 9), ("b", 2, 1)), stamped_by="time")
@@ -125,12 +133,13 @@ def test_a_scan_may_be_open_at_either_end(spark, store):
     assert values(store.scan(NOTES, start=at("12:00", 9))) == []
 
 
-def test_tables_can_be_queried_in_sql(spark, tmp_path):
+def test_sql_sees_the_days_written_after_a_table_was_created(spark, tmp_path):
     store = Store(spark, str(tmp_path / "it's a store"))
     store.append(NOTES, notes(spark, ("a", 1, 1)))
-    SqlCatalog(store.root).create_table(NOTES)
+    name = SqlCatalog(store.root).create_table(NOTES)
+    assert spark.table(name).count() == 1
     store.append(NOTES, notes(spark, ("b", 2, 1)))
-    assert values(spark.sql(f"SELECT id FROM {SqlCatalog(store.root).create_table(NOTES)}")) == [("a",), ("b",)]
+    assert values(spark.sql(f"SELECT id FROM {name}")) == [("a",), ("b",)]
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):

@@ -1,21 +1,35 @@
 """Streaming jobs batch by batch: what they emit when, what they forget, and how they resume after a stop."""
 
 import json
+import shutil
 from contextlib import suppress
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.support import READING_TYPES, assert_same_rows, at, reading, run_sql, values, write_input
+from tests.support import (
+    READING_TYPES,
+    assert_same_rows,
+    at,
+    files_of,
+    reading,
+    run_sql,
+    sensor_message,
+    values,
+    write_input,
+)
 from wattshed.plans.catalog import named_queries, sql_statements
 from wattshed.session import REPLAY_BATCHES, changed_settings
 from wattshed.sources import tables
 from wattshed.sources.inputs import stream_input
 from wattshed.sources.store import Store
-from wattshed.streaming.ingest import DEMAND_ROUTE, ingest_stream
-from wattshed.streaming.job import OutOfOrderInput, StreamJob
+from wattshed.streaming.ingest import DEMAND_ROUTE, SENSOR_ROUTE, ingest_stream
+from wattshed.streaming.job import StreamJob
+from wattshed.streaming.ordered import CarriedRows
+from wattshed.streaming.windows import WINDOW_TOTALS, stream_sliding_aggregates
 
 QUERIES, STATEMENTS = named_queries(), sql_statements()
 
@@ -57,7 +71,7 @@ def stops(monkeypatch):
         publish(*arguments)
 
     def run_with_restarts(job):
-        for _ in range(4):
+        for _ in range(12):
             with suppress(StreamingQueryException):
                 return run_available(job)
         return run_available(job)
@@ -72,6 +86,8 @@ def stops(monkeypatch):
     "name",
     [
         "stream_hourly_aggregates",
+        "stream_sliding_aggregates",
+        "stream_market_prices",
         "stream_alerts",
         "stream_alert_delivery",
         "stream_live_state",
@@ -98,6 +114,77 @@ def test_layers_follow_redelivered_and_late_messages_across_stops(spark, awkward
     assert_same_rows(gold, run_sql(awkward_tables, STATEMENTS["messages_to_gold"]))
     bronze = run_sql(awkward_tables, STATEMENTS["ingest_sensor_stream"])
     assert_same_rows(store.read(tables.SENSOR_READINGS), bronze.drop_columns(["partition_id", "message_offset"]))
+    rejects = run_sql(awkward_tables, STATEMENTS["quarantine_sensor_messages"])
+    assert_same_rows(store.read(SENSOR_ROUTE.rejects).select(*rejects.column_names), rejects)
+
+
+@pytest.mark.parametrize(
+    ("name", "options"),
+    [
+        ("stream_hourly_aggregates", {}),
+        ("stream_sliding_aggregates", {}),
+        ("stream_silence_alerts", {}),
+        ("stream_alerts", {"end_of_input": True}),
+        ("stream_breaker_changes", {"end_of_input": True}),
+    ],
+    ids=lambda case: case if isinstance(case, str) else "",
+)
+def test_a_lasting_store_takes_unordered_files_and_a_second_run_goes_on(
+    spark, awkward_tables, tmp_path, store, monkeypatch, name, options
+):
+    readings, data_dir = run_sql(awkward_tables, "SELECT * FROM sensor_readings").to_pylist(), tmp_path / "in put"
+    write_input(data_dir, "reading_types", READING_TYPES)
+    for first in range(3):
+        write_input(data_dir, "sensor_readings", readings[first::3])
+    run_available, calls = StreamJob.run_available, count()
+
+    def stop_before_the_second_batch(job):
+        if next(calls) == 1:
+            raise ConnectionError("stopped")
+        run_available(job)
+
+    monkeypatch.setattr(StreamJob, "run_available", stop_before_the_second_batch)
+    with pytest.raises(ConnectionError):
+        QUERIES[name](spark, str(data_dir), store=store.root.path)
+    with changed_settings(spark, {REPLAY_BATCHES.name: "1"}):
+        result = QUERIES[name](spark, str(data_dir), store=store.root.path, **options)
+    assert_same_rows(result, run_sql(awkward_tables, STATEMENTS[name]))
+    assert store.read(tables.OUT_OF_ORDER_READINGS).isEmpty()
+
+
+def test_anomalies_are_read_in_place_and_count_once_after_a_stop(spark, awkward_tables, store):
+    QUERIES["stream_anomalies"](spark, awkward_tables, store=store.root.path)
+    checkpoint = Path(store.checkpoint("anomalies").path)
+    assert awkward_tables in (checkpoint / "sources/0/1").read_text()
+    # A made-up stop: the last batch is not marked as done, and an attempt has left a file behind.
+    for mark in (checkpoint / "commits").glob("*1*"):
+        mark.unlink()
+    file = min(files_of(store, tables.ANOMALIES))
+    shutil.copy(file, file.with_name("part-leftover.parquet"))
+
+    expected = run_sql(awkward_tables, STATEMENTS["stream_anomalies"])
+    assert_same_rows(QUERIES["stream_anomalies"](spark, awkward_tables, store=store.root.path), expected)
+    assert_same_rows(store.scan(tables.ANOMALIES), expected)
+
+
+def test_a_new_message_rewrites_only_its_own_hour_of_silver(spark, tmp_path, store):
+    def silver_after(*messages):
+        write_input(tmp_path, "topic_messages", list(messages))
+        gold = QUERIES["messages_to_gold"](spark, str(tmp_path), store=store.root.path)
+        return files_of(store, tables.CLEAN_READINGS), values(gold, "bronze_count", "silver_count")
+
+    write_input(tmp_path, "reading_types", READING_TYPES)
+    before, _ = silver_after(sensor_message(1, at("08:00")), sensor_message(2, at("09:00")))
+    after, counts = silver_after(sensor_message(3, at("09:30")), sensor_message(4, at("09:30")))
+    assert [file.parent.name for file in before - after] == ["utc_hour=9"]
+    assert counts == [(4, 3)]
+
+
+def test_a_new_reading_rewrites_only_its_own_bucket_of_the_live_state(store, deliver):
+    deliver("stream_live_state", *(reading(at("08:00"), sensor_id=f"S-{number}") for number in range(20)))
+    before = files_of(store, tables.LIVE_STATE)
+    assert deliver("stream_live_state", reading(at("09:00"), sensor_id="S-1")).count() == 20
+    assert len(before) > 5 and len(before - files_of(store, tables.LIVE_STATE)) == 1
 
 
 def test_publishing_resumes_where_it_left_off(spark, tmp_path, store):
@@ -110,20 +197,48 @@ def test_publishing_resumes_where_it_left_off(spark, tmp_path, store):
     assert values(sent, "topic", "amount") == [("lab", 0), ("lab", 1), ("lab", 2)]
 
 
-def test_a_fast_clock_makes_no_other_reading_late_and_old_hours_are_forgotten(spark, store, deliver):
+def test_a_fast_clock_makes_no_other_reading_late_and_old_hours_are_forgotten(store, deliver):
     name = "stream_hourly_aggregates"
     deliver(name, reading(at("03:30")), reading(at("20:00"), received_at=at("10:00")))
     hours = deliver(name, reading(at("08:01"), received_at=at("10:00")), reading(at("08:00"), received_at=at("10:00")))
     assert values(hours, "hour", "reading_count") == [(at("03:00"), 1), (at("08:00"), 1), (at("20:00"), 1)]
     assert values(store.read(tables.LATE_READINGS), "time") == [(at("08:00"),)]
-    state = spark.read.format("statestore").load(store.checkpoint("hourly_aggregates").path)
-    assert values(state, "key.window_start") == [(at("08:00"),), (at("20:00"),)]
+    state = CarriedRows(store, "hourly_aggregates", WINDOW_TOTALS)
+    assert values(state.received_by(max(state.clocks()) + 1), "window_start") == [(at("08:00"),), (at("20:00"),)]
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_hourly_aggregates", "stream_alerts", "stream_silence_alerts", "stream_breaker_changes"]
+)
+def test_a_reading_that_later_arrivals_have_overtaken_is_set_aside(store, deliver, name):
+    def state(clock, value):
+        return reading(at(clock), value, reading_type="breaker_state", quality_flag=1)
+
+    with changed_settings(store.spark, {REPLAY_BATCHES.name: "1"}):
+        before = values(deliver(name, state("03:00", 1), state("20:00", 1)))
+    assert values(deliver(name, state("03:01", 0))) == before
+    ((reason, record),) = values(store.read(tables.OUT_OF_ORDER_READINGS), "reason", "record")
+    assert reason == "overtaken" and "03:01:10" in record
 
 
-def test_input_out_of_arrival_order_does_not_go_unnoticed(deliver):
-    deliver("stream_sliding_aggregates", reading(at("20:00")))
-    with pytest.raises(OutOfOrderInput):
-        deliver("stream_sliding_aggregates", reading(at("03:00")))
+def test_a_started_job_sets_overtaken_readings_aside_too(spark, tmp_path, store):
+    write_input(tmp_path, "sensor_readings", [reading(at("20:00"))])
+    (query,) = stream_sliding_aggregates(store, stream_input(spark, str(tmp_path), "sensor_readings")).start("1 second")
+    try:
+        query.processAllAvailable()
+        write_input(tmp_path, "sensor_readings", [reading(at("18:00")), reading(at("17:59"))])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(store.read(tables.SLIDING_AGGREGATES).groupBy().sum("reading_count")) == [(8,)]
+    assert store.read(tables.OUT_OF_ORDER_READINGS).count() == 1
+
+
+def test_nothing_is_alerted_again_after_the_input_has_ended(spark, tmp_path, store, deliver):
+    deliver("stream_alerts", reading(at("09:05"), 250.0))
+    alerts = values(QUERIES["stream_alerts"](spark, str(tmp_path / "input"), store=store.root.path, end_of_input=True))
+    assert len(alerts) == 1 and values(deliver("stream_alerts", reading(at("20:00")))) == alerts
+    assert values(store.read(tables.OUT_OF_ORDER_READINGS), "reason") == [("job_closed",)]
 
 
 def test_an_alert_waits_until_only_late_readings_could_change_it(deliver):

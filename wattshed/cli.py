@@ -1,4 +1,4 @@
-"""The command line: list the named queries, run one, or copy a table out of PostgreSQL."""
+"""The command line: list the named queries, run one, copy a table out of PostgreSQL, or compact one."""
 
 import argparse
 import inspect
@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.functions.times import in_utc
 from wattshed.jobs.bootstrap import RAW_TABLES, extract_table
+from wattshed.jobs.compaction import TARGET_BYTES, compact
 from wattshed.plans.catalog import SUBJECTS, Query, named_queries, queries_of
 from wattshed.session import get_spark
 from wattshed.sources.folders import run_scratch
 from wattshed.sources.jdbc import Database
 from wattshed.sources.store import Store
 
-FACT_TABLES = {table.name: table for table in RAW_TABLES if table.time_column}
+RAW_TABLES_BY_NAME = {table.name: table for table in RAW_TABLES}
 
 
 def moment(text: str) -> datetime:
@@ -29,11 +30,25 @@ def optional_moment(text: str) -> datetime | None:
 
 # How the keywords of named queries are read from options, by their annotation. Others are for Python callers.
 OPTION_TYPES = {str: str, str | None: str, int: int, datetime: moment, datetime | None: optional_moment}
+# What a moment is unless given. The others have no natural value and must be given.
+DEFAULT_MOMENTS = {"as_of": "now", "backfill_until": "never"}
 
 
 def _options_of(query: Query) -> list[inspect.Parameter]:
     keywords = (p for p in inspect.signature(query).parameters.values() if p.kind is p.KEYWORD_ONLY)
-    return [keyword for keyword in keywords if keyword.annotation in OPTION_TYPES]
+    return [keyword for keyword in keywords if keyword.annotation in (bool, *OPTION_TYPES)]
+
+
+def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> None:
+    flag, parse = "--" + option.name.replace("_", "-"), OPTION_TYPES.get(option.annotation)
+    is_moment = parse in (moment, optional_moment)
+    if option.annotation is bool:
+        parser.add_argument(flag, action="store_true")
+    elif is_moment and option.name not in DEFAULT_MOMENTS:
+        parser.add_argument(flag, type=parse, required=True)
+    else:
+        default = DEFAULT_MOMENTS.get(option.name, option.default)
+        parser.add_argument(flag, type=parse, default=default, help="default: %(default)s")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -49,14 +64,20 @@ def build_parser() -> argparse.ArgumentParser:
         run.add_argument("--data", required=True, help="the folder of input tables")
         run.add_argument("--output", help="a new folder for the result as Parquet; otherwise its top is shown")
         for option in _options_of(query):
-            flag, parse = "--" + option.name.replace("_", "-"), OPTION_TYPES[option.annotation]
-            run.add_argument(flag, type=parse, default=option.default, help="default: %(default)s")
+            _add_option(run, option)
 
     extract = commands.add_parser("extract", help="copy a raw table out of the database named by POSTGRES_*")
-    extract.add_argument("table", choices=FACT_TABLES)
+    extract.add_argument("table", choices=RAW_TABLES_BY_NAME)
     extract.add_argument("--store", required=True, help="the store's location")
     extract.add_argument("--slices", type=int, default=8, help="the number of connections")
     extract.set_defaults(output=None)
+
+    compaction = commands.add_parser("compact", help="merge the small files of a raw table's finished days")
+    compaction.add_argument("table", choices=[name for name, table in RAW_TABLES_BY_NAME.items() if table.time_column])
+    compaction.add_argument("--store", required=True, help="the store's location")
+    compaction.add_argument("--as-of", type=moment, default="now", help="default: %(default)s")
+    compaction.add_argument("--target-bytes", type=int, default=TARGET_BYTES, help="default: %(default)s")
+    compaction.set_defaults(output=None)
     return parser
 
 
@@ -69,8 +90,11 @@ def _listing() -> str:
 
 def _result(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if arguments.command == "extract":
-        store, table = Store(spark, arguments.store), FACT_TABLES[arguments.table]
+        store, table = Store(spark, arguments.store), RAW_TABLES_BY_NAME[arguments.table]
         return extract_table(store, table, Database.from_environment(), slices=arguments.slices)
+    if arguments.command == "compact":
+        store, table = Store(spark, arguments.store), RAW_TABLES_BY_NAME[arguments.table]
+        return compact(store, table, arguments.as_of, arguments.target_bytes)
     query = named_queries()[arguments.query]
     options = {option.name: getattr(arguments, option.name) for option in _options_of(query)}
     return query(spark, arguments.data, **options)

@@ -20,6 +20,7 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 # An ISO-8601 date and time with "Z" or an offset; seconds and their fraction are optional.
 ZONED_ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+CLOCK_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d\z"
 
 
 def utc(year: int, month: int, day: int, hour: int = 0, minute: int = 0) -> datetime:
@@ -100,3 +101,10 @@ def parse_instant(text: Column) -> Column:
     with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?=[Z+-])", "$1:00")
     parsed = F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
     return F.when(text.rlike(ZONED_ISO_TIME), parsed)
+
+
+def parse_local_time(text: Column, zone: str) -> Column:
+    """Read "2024-03-10 01:30" on the clocks of ``zone``: the earlier instant if it occurs twice, null if never."""
+    as_if_utc = parse_instant(F.concat(F.replace(text, F.lit(" "), F.lit("T")), F.lit("Z")))
+    moment = F.to_utc_timestamp(as_if_utc, zone)
+    return F.when(text.rlike(CLOCK_TIME) & (local_clock(moment, zone) == as_if_utc), moment)

@@ -1,21 +1,45 @@
 """Keeping the stored hourly rollup up to date."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.times import HOUR, floor_moment, in_utc, instant
+from wattshed.functions.times import HOUR, epoch_micros, floor_moment, in_utc, instant
 from wattshed.operators.quality import trailing_window
 from wattshed.operators.rollups import LOOKBACK, hourly_aggregates, rollup_key, rollup_measures
 from wattshed.sources.store import Store, parts_of
 from wattshed.sources.tables import HOURLY_AGGREGATES, LOADED_READINGS, REPAIRED_AGGREGATES
 
+BEGUN_MARK, FINISHED_MARK = "_BEGUN_", "_FINISHED"
+
+
+@contextmanager
+def backfill_due(store: Store, run: datetime) -> Iterator[bool]:
+    """Whether the run at this time has to roll up all history, which it must do within the block.
+
+    That falls to the run that finds the rollup empty, to its retries, and to any run after one that stopped midway.
+    """
+    marks, own_mark = store.checkpoint("backfill"), f"{BEGUN_MARK}{epoch_micros(run)}"
+    is_unfinished = marks.exists() and not (marks / FINISHED_MARK).exists()
+    is_due = is_unfinished or (marks / own_mark).exists() or not store.days(HOURLY_AGGREGATES)
+    if is_due:
+        marks.mark(own_mark)
+    yield is_due
+    if is_due:
+        marks.mark(FINISHED_MARK)
+
 
 def backfill_hourly(store: Store, readings: DataFrame, received_by: datetime) -> None:
-    """Give the rollup the groups it lacks, from the readings that had arrived by ``received_by``."""
-    arrived = readings.where(F.col("received_at") <= instant(received_by))
-    store.insert_new(HOURLY_AGGREGATES, hourly_aggregates(arrived))
+    """Fill an empty rollup, or one whose backfill stopped, from the readings that had arrived by ``received_by``."""
+    if (store.checkpoint("backfill") / FINISHED_MARK).exists() and store.days(HOURLY_AGGREGATES):
+        return
+    with backfill_due(store, received_by) as is_due:
+        if is_due:
+            arrived = readings.where(F.col("received_at") <= instant(received_by))
+            store.insert_new(HOURLY_AGGREGATES, hourly_aggregates(arrived))
 
 
 def refresh_hourly(

@@ -1,4 +1,4 @@
-"""Merging a feed of changes into the station registry."""
+"""Merging a feed of changes into the station registry and its history."""
 
 from datetime import datetime
 
@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from wattshed.operators.constraints import conform, is_valid
 from wattshed.operators.ranking import first_per_key
+from wattshed.operators.series import Series
 from wattshed.sources.folders import materialize
 from wattshed.sources.store import Store
-from wattshed.sources.tables import REJECTED_STATION_UPDATES, STATION_REGISTRY
+from wattshed.sources.tables import (
+    REJECTED_STATION_UPDATES,
+    REJECTED_STATION_VERSIONS,
+    STATION_HISTORY,
+    STATION_REGISTRY,
+    STATION_VERSIONS,
+)
 
 
 def merge_station_updates(store: Store, updates: DataFrame, as_of: datetime) -> DataFrame:
@@ -34,3 +41,24 @@ def merge_station_updates(store: Store, updates: DataFrame, as_of: datetime) ->
     store.upsert(STATION_REGISTRY, changes)
     actions = changes.select("station_id", "action")
     return store.read(STATION_REGISTRY).join(actions, "station_id", "left").fillna({"action": "kept"})
+
+
+def record_station_versions(store: Store, versions: DataFrame) -> DataFrame:
+    """Add versions of stations, and return each station's periods from ``valid_from`` up to ``valid_to``.
+
+    A version without an ``update_id`` is the registry's own and yields to any update of the same moment. One that
+    changes nothing starts no period. It is stored all the same, since a late update before it may make it one.
+    """
+    checked = conform(versions, STATION_VERSIONS)
+    store.insert_new(REJECTED_STATION_VERSIONS, checked.where(~is_valid()))
+    store.merge(STATION_VERSIONS, checked.where(is_valid()), [F.desc("update_id")])
+
+    stored = store.read(STATION_VERSIONS).withColumnRenamed("updated_at", "time")
+    details = F.struct(*stored.drop("update_id", "station_id", "time").columns)
+    periods = (
+        Series.by_time(stored, "station_id")
+        .with_neighbours(lambda window: {"previous": F.lag(details).over(window)}, before=1)
+        .where(~details.eqNullSafe(F.col("previous")))
+        .with_neighbours(lambda window: {"valid_to": F.lead("time").over(window)}, after=1)
+    )
+    return store.overwrite(STATION_HISTORY, periods.rows.withColumnRenamed("time", "valid_from"))

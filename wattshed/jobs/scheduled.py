@@ -1,23 +1,26 @@
-"""The quarter-hourly job. Any scheduler can call it; a retry leaves the same tables."""
+"""The quarter-hourly jobs. Any scheduler can call them; a retry leaves the same tables."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.times import instant
-from wattshed.jobs.refresh import refresh_hourly
+from wattshed.functions.times import EPOCH, HOUR, epoch_micros, floor_moment, in_utc, instant
+from wattshed.jobs.refresh import backfill_due, refresh_hourly
 from wattshed.operators.quality import STANDARD_CHECKS, Check, run_quality_checks
-from wattshed.operators.weather import flatten_weather, latest_entry_first
-from wattshed.sources.frames import union_all
+from wattshed.operators.rollups import LOOKBACK, hourly_aggregates
+from wattshed.operators.weather import best_source_first, flatten_weather
+from wattshed.sources.frames import local_rows, union_all
+from wattshed.sources.ledger import unfinished_loads
 from wattshed.sources.store import Store
-from wattshed.sources.tables import CHECK_REPORTS, HOURLY_AGGREGATES, WEATHER
+from wattshed.sources.tables import CHECK_REPORTS, CHECKED_AGGREGATES, HOURLY_AGGREGATES, SENSOR_READINGS, WEATHER
+from wattshed.streaming.ingest import SENSOR_ROUTE, store_messages
 
 
 def load_weather(store: Store, docs: DataFrame) -> None:
     """Upsert the documents' observations. An older document never displaces a newer one, whenever it comes."""
-    store.merge(WEATHER, flatten_weather(docs), latest_entry_first())
+    store.merge(WEATHER, flatten_weather(docs).withColumn("file_id", F.lit(None)), best_source_first())
 
 
 def run_grid_job(
@@ -32,28 +35,75 @@ def run_grid_job(
     """Load weather, store the check report, and refresh the hourly rollup whatever the checks found.
 
     Returns rows of (item, value): ``weather_rows``, each check, ``rows_inserted`` and ``rows_replaced`` by the
-    refresh, and the rollup's ``table_rows`` and ``table_readings`` afterwards.
+    refresh, and the rollup's ``table_rows`` and ``table_readings`` afterwards. The job itself opens only
+    recent days of the rollup; the whole of it is read only if the result is.
     """
     load_weather(store, weather_docs)
 
-    report = run_quality_checks(readings, as_of, checks, bounded)
-    store.upsert(CHECK_REPORTS, report.withColumn("as_of", instant(as_of)))
+    report = _check(store, readings, as_of, checks, bounded)
+
+    def rows_in_reach() -> int:
+        return store.scan(HOURLY_AGGREGATES, start=floor_moment(as_of - LOOKBACK, HOUR)).count()
 
     store.recover(HOURLY_AGGREGATES)
-    rows_before = store.read(HOURLY_AGGREGATES).count()
+    rows_before = rows_in_reach()
     upserted = refresh_hourly(store, readings, as_of, align=align, bounded=bounded)
+    inserted = rows_in_reach() - rows_before
 
-    inserted = F.count("*") - rows_before
-    rollup = store.read(HOURLY_AGGREGATES).agg(
-        inserted.alias("rows_inserted"),
-        (upserted - inserted).alias("rows_replaced"),
-        F.count("*").alias("table_rows"),
-        F.zeroifnull(F.sum("reading_count")).alias("table_readings"),
+    changes = [("rows_inserted", inserted), ("rows_replaced", upserted - inserted)]
+    totals = store.read(HOURLY_AGGREGATES).agg(
+        F.count("*").alias("table_rows"), F.zeroifnull(F.sum("reading_count")).alias("table_readings")
     )
     return union_all(
         [
             store.read(WEATHER).agg(F.lit("weather_rows").alias("item"), F.count("*").alias("value")),
             report.select(F.col("check_name").alias("item"), "value"),
-            rollup.unpivot([], None, "item", "value"),
+            local_rows(store.spark, changes, "item string, value bigint"),
+            totals.unpivot([], None, "item", "value"),
         ]
     )
+
+
+def run_topic_job(
+    store: Store,
+    log: DataFrame,
+    as_of: datetime,
+    more_checks: Sequence[Check] = (),
+    take_all: bool = False,
+) -> None:
+    """Store the sensor messages logged up to ``as_of``, then check and roll up the stored raw table.
+
+    ``log`` is the broker's log as a Parquet table; ``take_all`` also takes what was logged later. The run rolls up
+    the readings of its last two hours, or all of them into an empty rollup, and notes its time and the two standard
+    checks in every row that it writes.
+    """
+    _ingest_due(store, log, as_of, take_all)
+    recent = store.scan(SENSOR_READINGS, start=as_of - LOOKBACK + datetime.resolution)
+    report = _check(store, recent, as_of, [*STANDARD_CHECKS, *more_checks], bounded=False)
+    recent_count, anomaly_count, *_ = (F.lit(check.value) for check in report.collect())
+    about_run = {"run_time": instant(as_of), "recent_count": recent_count, "anomaly_count": anomaly_count}
+    with backfill_due(store, as_of) as is_due:
+        hours = hourly_aggregates(store.read(SENSOR_READINGS) if is_due else recent)
+        store.upsert(CHECKED_AGGREGATES, hours.withColumns(about_run))
+
+
+def _ingest_due(store: Store, log: DataFrame, as_of: datetime, take_all: bool) -> None:
+    """Read the log's new files, and of its known ones only what was logged after the last run."""
+    progress = store.checkpoint("topic_job")
+    loads = unfinished_loads(progress / "loads", log)
+    runs = [EPOCH + timedelta(microseconds=int(mark.name)) for mark in (progress / "runs").children()]
+    unseen = [load.rows for load in loads]
+    if runs:
+        unseen.append(log.where(F.col("logged_at") > instant(max(runs))))
+    if unseen:
+        is_due = F.lit(True) if take_all else F.col("logged_at") <= instant(max([in_utc(as_of), *runs]))
+        store_messages(store, union_all(unseen).where(is_due & (F.col("topic") == SENSOR_ROUTE.topic)), SENSOR_ROUTE)
+    (progress / "runs").mark(str(epoch_micros(as_of)))
+    for load in loads:
+        load.finish()
+
+
+def _check(store: Store, readings: DataFrame, as_of: datetime, checks: Sequence[Check], bounded: bool) -> DataFrame:
+    report = run_quality_checks(readings, as_of, checks, bounded)
+    store.upsert(CHECK_REPORTS, report.withColumn("as_of", instant(as_of)))
+    return report

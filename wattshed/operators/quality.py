@@ -95,7 +95,7 @@ def run_quality_checks(
                 values.update(zip(positions, counts.first(), strict=True))
         except QUERY_ERRORS as error:
             if len(positions) == 1:
-                errors[positions[0]] = _summary(error)
+                errors[positions[0]] = error_summary(error)
                 return
             for position in positions:
                 attempt([position], execute)
@@ -110,7 +110,7 @@ def run_quality_checks(
     return local_rows(readings.sparkSession, report, REPORT_COLUMNS)
 
 
-def _summary(error: Exception) -> str:
+def error_summary(error: Exception) -> str:
     message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
     return message.strip().partition("\n")[0] or type(error).__name__
 

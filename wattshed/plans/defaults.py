@@ -1,4 +1,7 @@
-"""The reporting calendar that the named queries use unless they are given other moments."""
+"""The reporting calendar that the named queries use when Python code gives them no other moments.
+
+The command line, the jobs and the operators never fall back on it.
+"""
 
 from wattshed.functions.times import utc
 
@@ -9,6 +12,8 @@ PERIOD_END = utc(2024, 3, 15)
 # The period's last scheduled run, and the arrival time up to which the rollup had been built before it.
 LAST_RUN = utc(2024, 3, 14, 23, 45)
 BACKFILLED_UNTIL = utc(2024, 3, 14, 22)
+# The runs of the job from topic to rollup.
+TOPIC_RUNS = (BACKFILLED_UNTIL, LAST_RUN, PERIOD_END)
 # The scheduler was down between these moments.
 SCHEDULER_STOP = (utc(2024, 3, 7, 6), utc(2024, 3, 7, 18))
 # The arrival times at which readings are cut into loads for the rollup, and for the time-series store.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.times import WEEK, instant
+from wattshed.jobs.forecasts import update_ledger
 from wattshed.models import boosted, recurrent
 from wattshed.models.load_shapes import cluster_load_shapes
 from wattshed.models.seasonal import forecast_seasonal
@@ -81,6 +82,19 @@ def demand_outlook(
     return Store(spark, store).overwrite(tables.DEMAND_OUTLOOK, forecasts)
 
 
+def demand_forecast_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_issue: datetime = defaults.TELEMETRY_START,
+    last_issue: datetime = defaults.PERIOD_END,
+    store: str | None = None,
+) -> DataFrame:
+    """Issue hourly demand forecasts with error bands into the ledger, and settle them against actual demand."""
+    samples, docs = read_inputs(spark, data_dir, "power_demand", "weather_docs")
+    return update_ledger(Store(spark, store), samples, flatten_weather(docs), first_issue, last_issue)
+
+
 def demand_forecast_recurrent(
     spark: SparkSession,
     data_dir: str,

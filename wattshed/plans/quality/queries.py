@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.times import DAY, QUARTER_HOUR
+from wattshed.jobs.bootstrap import RAW_TABLES
+from wattshed.jobs.checks import STANDARD_STATEMENTS, run_statement_checks
 from wattshed.operators import constraints, quality
 from wattshed.operators.messages import audit_log
 from wattshed.plans import defaults
 from wattshed.sources import tables
 from wattshed.sources.frames import union_all
 from wattshed.sources.inputs import read_input
+from wattshed.sources.sql_catalog import inputs_as_tables
+from wattshed.sources.store import Store
 
-# A check that cannot succeed. It shows that failures reach the report and leave the other checks alone.
-CANARY_CHECK = quality.Check("no_such_column IS NULL")
 # The columns that should identify a row of each input.
 INTENDED_KEYS = {
     "station_updates": ("station_id",),
@@ -41,12 +43,25 @@ def quality_checks(
     data_dir: str,
     *,
     as_of: datetime = defaults.LAST_RUN,
-    checks: Sequence[quality.Check] = (*quality.STANDARD_CHECKS, CANARY_CHECK),
+    checks: Sequence[quality.Check] = quality.STANDARD_CHECKS,
 ) -> DataFrame:
     """Run a list of checks on the last hour's readings; one that fails is reported and the rest go on."""
     return quality.run_quality_checks(read_input(spark, data_dir, "sensor_readings"), as_of, checks)
 
 
+def sql_quality_checks(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = defaults.LAST_RUN,
+    statements: Sequence[str] = STANDARD_STATEMENTS,
+    store: str | None = None,
+) -> DataFrame:
+    """Run checks given as SQL statements on the inputs as raw tables, reporting each one's first row or failure."""
+    with inputs_as_tables(spark, data_dir, [table.name.removeprefix("raw.") for table in RAW_TABLES], "raw"):
+        return run_statement_checks(Store(spark, store), statements, as_of)
+
+
 def quality_check_history(
     spark: SparkSession,
     data_dir: str,

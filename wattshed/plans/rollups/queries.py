@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.jobs.refresh import apply_load, backfill_hourly, refresh_hourly
-from wattshed.jobs.scheduled import run_grid_job
+from wattshed.jobs.scheduled import run_grid_job, run_topic_job
 from wattshed.operators import rollups
 from wattshed.operators.quality import split_by_arrival
 from wattshed.plans import defaults
@@ -37,6 +37,19 @@ def scheduled_grid_run(
     return run_grid_job(_backfilled(readings, backfill_until, store), readings, docs, as_of, align=False)
 
 
+def topic_to_rollup(
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, store: str | None = None
+) -> DataFrame:
+    """Ingest new sensor messages, then check and roll up the stored readings: once, or at the period's last runs."""
+    target, log = Store(spark, store), read_input(spark, data_dir, "topic_messages")
+    if as_of is not None:
+        run_topic_job(target, log, as_of)
+    else:
+        for run in defaults.TOPIC_RUNS:
+            run_topic_job(target, log, run, take_all=run == defaults.PERIOD_END)
+    return target.read(tables.CHECKED_AGGREGATES)
+
+
 def refresh_hourly_strict_cutoff(
     spark: SparkSession,
     data_dir: str,

@@ -5,8 +5,8 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.jobs import bootstrap, feeds
-from wattshed.jobs.registry import merge_station_updates
+from wattshed.jobs import archives, bootstrap, feeds
+from wattshed.jobs.registry import merge_station_updates, record_station_versions
 from wattshed.jobs.retention import apply_retention
 from wattshed.jobs.scheduled import load_weather
 from wattshed.operators import market
@@ -14,6 +14,7 @@ from wattshed.operators.quality import split_by_arrival
 from wattshed.plans import defaults
 from wattshed.sources import tables
 from wattshed.sources.feeds import ANCILLARY, INTERCHANGE, MAINTENANCE, PRICES, Feed, lines_of_deliveries
+from wattshed.sources.frames import union_all
 from wattshed.sources.inputs import read_input, read_inputs
 from wattshed.sources.store import Store
 from wattshed.sources.topics import RETENTION
@@ -63,6 +64,12 @@ def station_registry_upsert(
     return merge_station_updates(target, updates, as_of)
 
 
+def station_history(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+    """Every version of each station with its period of validity, for reports on the stations as they were."""
+    versions = union_all(read_inputs(spark, data_dir, "grid_stations", "station_updates"))
+    return record_station_versions(Store(spark, store), versions)
+
+
 def topic_retention(
     spark: SparkSession,
     data_dir: str,
@@ -100,5 +107,22 @@ def maintenance_log_load(spark: SparkSession, data_dir: str, *, store: str | Non
     return feeds.load_maintenance(Store(spark, store), _lines(spark, data_dir, MAINTENANCE))
 
 
+def weather_archive_load(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+    """The weather table from the fetched documents, extended and filled from archive files."""
+    target = Store(spark, store)
+    load_weather(target, read_input(spark, data_dir, "weather_docs"))
+    return archives.load_weather_archives(target, read_input(spark, data_dir, "archive_files"))
+
+
+def outage_records_load(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+    """Load historical outage tickets with their revisions and withdrawals, marking those already reported."""
+    return archives.load_outage_tickets(Store(spark, store), *read_inputs(spark, data_dir, "archive_files", "outages"))
+
+
+def asset_registry_load(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+    """Build the equipment registry from the stations' exports, with when each asset appeared and was retired."""
+    return archives.load_asset_registry(Store(spark, store), read_input(spark, data_dir, "archive_files"))
+
+
 def _lines(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return lines_of_deliveries(read_input(spark, data_dir, "feed_files"), feed)

@@ -22,7 +22,7 @@ from wattshed.sources.frames import spread
 from wattshed.sources.inputs import read_input, read_inputs, stream_input
 from wattshed.sources.store import Store
 from wattshed.sources.topics import ALERT_TOPIC, GENERATION_TOPIC, SENSOR_TOPIC, FolderBroker
-from wattshed.streaming import alerts, balance, ingest, publish, sensors, windows
+from wattshed.streaming import alerts, balance, ingest, prices, publish, sensors, windows
 from wattshed.streaming.job import StreamJob
 from wattshed.streaming.replay import feed_in_order, split_into_batches
 
@@ -155,6 +155,14 @@ def stream_regional_balance(spark: SparkSession, data_dir: str, *, store: str |
     return target.read(tables.REGIONAL_BALANCE)
 
 
+def stream_market_prices(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+    """Consume the price topic into the raw price table, and keep the current price of every node."""
+    target = Store(spark, store)
+    with _followed(spark, data_dir, store, "price_messages") as log:
+        prices.stream_market_prices(target, log).run_available()
+    return target.read(tables.CURRENT_PRICES).drop("batch")
+
+
 def _broker(store: Store) -> FolderBroker:
     return FolderBroker(store.root / "topics")
 
@@ -166,7 +174,8 @@ def _ingest(spark: SparkSession, data_dir: str, location: str | None, route: ing
 
 
 def _ingested(spark: SparkSession, data_dir: str, location: str | None, route: ingest.Route) -> DataFrame:
-    return _ingest(spark, data_dir, location, route).read(route.table).drop("logged_at")
+    stored = _ingest(spark, data_dir, location, route).read(route.table)
+    return stored.where("message_offset IS NOT NULL").drop("logged_at")
 
 
 def _in_order(

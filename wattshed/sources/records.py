@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.columns import any_of, is_longer_than, is_true
-from wattshed.functions.numbers import parse_integer, parse_number
+from wattshed.functions.numbers import is_finite, parse_integer, parse_number
 from wattshed.functions.times import parse_instant
 from wattshed.sources.definitions import Table
 
@@ -20,6 +20,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 END_MARK = "_end_of_record"
 # One CSV field: quoted, with inner quotes doubled, or bare, or empty.
 CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
+ISO_DATE = r"\A\d{4}-\d\d-\d\d\z"
 
 
 @dataclass(frozen=True)
@@ -59,13 +60,13 @@ def parse_json(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame
     # Variants keep each value's JSON type. The mark is reached only if nothing trails the object.
     schema = ", ".join(f"`{name}`: variant" for name in [*(field.source for field in fields), END_MARK])
     marked = F.concat(F.lit("["), F.col(text), F.lit(f',{{"{END_MARK}":true}}]'))
-    parsed = _evaluated_once(rows, F.from_json(marked, f"array<struct<{schema}>>", STRICT_JSON))
+    parsed = evaluated_once(rows, "_parsed", F.from_json(marked, f"array<struct<{schema}>>", STRICT_JSON))
     record, mark = F.get("_parsed", 0), F.get("_parsed", 1)
     is_object = is_true((F.size("_parsed") == 2) & record.isNotNull() & mark[END_MARK].isNotNull())
 
     def value(field: Field) -> Column:
         raw = record[field.source]
-        return F.when(raw.isNull(), F.lit(field.default)).otherwise(_from_variant(raw, field.data_type))
+        return F.when(raw.isNull(), F.lit(field.default)).otherwise(from_variant(raw, field.data_type))
 
     def given(field: Field) -> Column:
         return record[field.source].isNotNull() & ~F.is_variant_null(record[field.source])
@@ -92,7 +93,7 @@ def parse_csv(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
     """
     schema = ", ".join(f"`{field.source}` string" for field in fields)
     well_formed = F.col(text).rlike(rf"\A{CSV_FIELD}(?:,{CSV_FIELD}){{{len(fields) - 1}}}\z")
-    parsed = _evaluated_once(rows, F.when(well_formed, F.from_csv(text, schema, {"escape": '"'})))
+    parsed = evaluated_once(rows, "_parsed", F.when(well_formed, F.from_csv(text, schema, {"escape": '"'})))
     record = F.col("_parsed")
     reason = (
         F.when(record.isNull(), "malformed")
@@ -105,9 +106,21 @@ def parse_csv(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
     return typed.withColumn("reason", reason).drop("_parsed")
 
 
-def _evaluated_once(rows: DataFrame, parse: Column) -> DataFrame:
-    """Add ``_parsed`` behind a generator, so that no later filter is pushed down and parses the text again."""
-    return rows.withColumn("_parsed", F.explode_outer(F.array(parse)))
+def csv_fields(record: Column) -> Column:
+    """The fields of a CSV record of any width, unquoted, with null for an empty one. Null if it is malformed."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
+
+    closed = F.concat(record, F.lit(","))
+    fields = F.regexp_extract_all(closed, F.lit(rf"\G({CSV_FIELD}),"))
+    return F.when(closed.rlike(rf"\A(?:{CSV_FIELD},)++\z"), F.transform(fields, unquoted))
+
+
+def evaluated_once(rows: DataFrame, name: str, parse: Column) -> DataFrame:
+    """Add a column behind a generator, so that no later filter is pushed down and parses the text again."""
+    return rows.withColumn(name, F.explode_outer(F.array(parse)))
 
 
 def _too_long(fields: Sequence[Field]) -> Column:
@@ -127,7 +140,7 @@ def _from_text(text: Column, data_type: str) -> Column:
     raise ValueError(f"CSV fields cannot be read as {data_type}")
 
 
-def _from_variant(value: Column, data_type: str) -> Column:
+def from_variant(value: Column, data_type: str) -> Column:
     """The value as ``data_type``, or null if its JSON type is another."""
     json_type = F.schema_of_variant(value)
     match data_type:
@@ -135,8 +148,14 @@ def _from_variant(value: Column, data_type: str) -> Column:
             return parse_instant(F.try_variant_get(value, "$", "string"))
         case "string":
             matches = json_type == "STRING"
+        case "date":
+            text = F.try_variant_get(value, "$", "string")
+            return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
         case "double":
-            matches = F.substring_index(json_type, "(", 1).isin("DECIMAL", "BIGINT", "DOUBLE")
+            is_number = F.substring_index(json_type, "(", 1).isin("DECIMAL", "BIGINT", "DOUBLE")
+            matches = is_number & is_finite(F.try_variant_get(value, "$", data_type))
+        case "array<variant>":
+            matches = F.lit(True)
         case "int" | "bigint":
             matches = json_type == "BIGINT"
         case "array<string>":

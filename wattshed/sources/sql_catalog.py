@@ -1,13 +1,15 @@
 """A store's namespaces and tables in Spark's catalog, so that SQL can name them."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Row
+from pyspark.sql import Row, SparkSession
 
 from wattshed.sources.definitions import Table
-from wattshed.sources.folders import Folder
+from wattshed.sources.folders import Folder, scratch_folder
+from wattshed.sources.inputs import INPUT_SCHEMAS
 
 
 class SqlCatalog:
@@ -53,6 +55,23 @@ class SqlCatalog:
             self._spark.sql(f"INSERT OVERWRITE {name} PARTITION ({values}) SELECT {no_rows} WHERE false")
 
 
+@contextmanager
+def inputs_as_tables(spark: SparkSession, data_dir: str, names: Sequence[str], namespace: str) -> Iterator[None]:
+    """Let SQL read input tables where they lie, for the block. Names that the catalog already has are left alone."""
+    with ExitStack() as undo:
+        if not spark.catalog.databaseExists(namespace):
+            spark.sql(f"CREATE DATABASE {namespace} LOCATION {_quoted(scratch_folder(spark, namespace).uri())}")
+            undo.callback(spark.sql, f"DROP DATABASE {namespace}")
+        for name in names:
+            table, folder = f"{namespace}.{name}", Folder(spark, f"{data_dir}/{name}.parquet")
+            if folder.exists() and not spark.catalog.tableExists(table):
+                # A table with a location is external, so dropping it leaves the files.
+                source = f"USING parquet LOCATION {_quoted(folder.uri())}"
+                spark.sql(f"CREATE TABLE {table} ({INPUT_SCHEMAS[name]}) {source}")
+                undo.callback(spark.sql, f"DROP TABLE {table}")
+        yield
+
+
 def refresh_catalogs(root: Folder, table: Table) -> None:
     """Tell the session's catalog of the table's present partitions and files, if it knows the table at all."""
     catalog = root.spark.catalog

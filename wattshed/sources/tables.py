@@ -10,6 +10,10 @@ from wattshed.sources.definitions import LOAD_TIME, Table
 from wattshed.sources.inputs import INPUT_SCHEMAS
 
 NAMESPACES = ("raw", "staging", "analytics")
+TICKET_COLUMNS = (
+    "ticket string, revision bigint, status string, station_id string, start_time timestamp, end_time timestamp, "
+    "kind string, note string"
+)
 
 SENSOR_READINGS = Table(
     "raw.sensor_readings",
@@ -58,7 +62,7 @@ LOADED_READINGS = Table(
 )
 WEATHER = Table(
     "raw.weather",
-    "time timestamp, region string, temp_c double, wind_kph double, doc_id bigint, list_position int",
+    "time timestamp, region string, temp_c double, wind_kph double, doc_id bigint, file_id bigint, list_position int",
     key=("time", "region"),
     time_column="time",
     cluster_by=("region",),
@@ -70,6 +74,24 @@ MARKET_PRICES = Table(
     time_column="time",
     cluster_by=("node",),
 )
+PRICE_MESSAGES = Table(
+    "raw.price_messages",
+    f"{INPUT_SCHEMAS['market_prices']}, batch bigint",
+    time_column="time",
+    cluster_by=("node",),
+    required=("time", "node", "price", "published_at"),
+)
+OUTAGE_REVISIONS = Table(
+    "raw.outage_revisions",
+    f"{TICKET_COLUMNS}, file_id bigint, record_number int",
+    key=("ticket",),
+)
+ASSET_EXPORTS = Table(
+    "raw.asset_exports",
+    "station_id string, exported_at timestamp, file_id bigint, "
+    "assets array<struct<asset_id: string, kind: string, rating_mva: double, installed_on: date>>",
+    key=("station_id", "exported_at"),
+)
 INTERCHANGE_SCHEDULES = Table(
     "raw.interchange_schedules",
     "schedule_id string, revision bigint, from_region string, to_region string, start_time timestamp, "
@@ -107,6 +129,9 @@ REJECTED_STATION_UPDATES = Table(
     f"{INPUT_SCHEMAS['station_updates']}, violations array<string>",
     key=("update_id",),
 )
+REJECTED_STATION_VERSIONS = replace(
+    REJECTED_STATION_UPDATES, name="raw.rejected_station_versions", key=("update_id", "station_id", "updated_at")
+)
 # Each topic and each feed has a table of its own in one of these two shapes.
 REJECTED_MESSAGES = Table(
     "raw.rejected_messages",
@@ -129,6 +154,26 @@ OUT_OF_ORDER_READINGS = Table(
 STATION_REGISTRY = replace(
     GRID_STATIONS, name="staging.station_registry", columns=INPUT_SCHEMAS["grid_stations"]
 )
+STATION_VERSIONS = Table(
+    "staging.station_versions",
+    INPUT_SCHEMAS["station_updates"],
+    key=("station_id", "updated_at"),
+    required=("station_id", "updated_at"),
+    max_lengths=GRID_STATIONS.max_lengths,
+)
+STATION_HISTORY = Table(
+    "staging.station_history",
+    "station_id string, valid_from timestamp, valid_to timestamp, station_name string, station_type string, "
+    "latitude double, longitude double, capacity_mw double, region string, cost_per_mwh double",
+    cluster_by=("station_id", "valid_from"),
+)
+OUTAGE_TICKETS = Table("staging.outage_tickets", f"{TICKET_COLUMNS}, already_reported boolean")
+ASSETS = Table(
+    "staging.assets",
+    "station_id string, asset_id string, kind string, rating_mva double, installed_on date, first_seen timestamp, "
+    "last_seen timestamp, retired_at timestamp",
+    cluster_by=("station_id", "asset_id"),
+)
 HOURLY_AGGREGATES = Table(
     "staging.hourly_aggregates",
     "hour timestamp, station_id string, reading_type string, avg_value double, min_value double, "
@@ -137,6 +182,11 @@ HOURLY_AGGREGATES = Table(
     time_column="hour",
     hourly=True,
 )
+# The same table, with what the run that wrote each row found.
+CHECKED_AGGREGATES = replace(
+    HOURLY_AGGREGATES,
+    columns=f"{HOURLY_AGGREGATES.columns}, run_time timestamp, recent_count bigint, anomaly_count bigint",
+)
 REPAIRED_AGGREGATES = replace(
     HOURLY_AGGREGATES,
     name="staging.repaired_aggregates",
@@ -156,6 +206,11 @@ CHECK_REPORTS = Table(
     key=("as_of", "check_name"),
     time_column="as_of",
 )
+STATEMENT_REPORTS = replace(
+    CHECK_REPORTS,
+    name="staging.statement_reports",
+    columns="as_of timestamp, check_name string, result array<bigint>, failed boolean, error string",
+)
 CLEAN_READINGS = Table(
     "staging.clean_readings",
     "sensor_id string, time timestamp, reading_type string, value double, quality_flag int",
@@ -239,6 +294,19 @@ DEMAND_OUTLOOK = Table(
     "region string, target_time timestamp, horizon_minutes int, forecast_mw double",
     cluster_by=("region",),
 )
+FORECAST_LEDGER = Table(
+    "analytics.forecast_ledger",
+    "region string, issued_at timestamp, horizon_minutes int, target_time timestamp, forecast_mw double, "
+    "lower_mw double, upper_mw double, baseline_mw double, actual_mw double",
+    key=("region", "issued_at", "horizon_minutes"),
+    time_column="issued_at",
+    cluster_by=("region",),
+)
+FORECAST_REPORT = Table(
+    "analytics.forecast_report",
+    "horizon_minutes int, settled_count bigint, mean_error_mw double, mean_baseline_error_mw double, "
+    "band_coverage double, mean_band_mw double",
+)
 LOAD_SHAPE_CENTRES = Table("analytics.load_shape_centres", "cluster int, day_count bigint, centre array<double>")
 TRADING_PLANS = Table(
     "analytics.trading_plans",
@@ -268,6 +336,14 @@ LIVE_STATE = Table(
     buckets=16,
     cluster_by=("sensor_id",),
 )
+CURRENT_PRICES = Table(
+    "analytics.current_prices",
+    "node string, time timestamp, region string, price double, published_at timestamp, message_count bigint, "
+    "batch bigint",
+    key=("node",),
+    buckets=4,
+    cluster_by=("node",),
+)
 SILENCES = Table(
     "analytics.silences",
     "sensor_id string, last_heard_at timestamp, resumed_at timestamp",

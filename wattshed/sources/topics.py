@@ -16,6 +16,7 @@ SENSOR_TOPIC = "grid.sensor.readings"
 GENERATION_TOPIC = "grid.power.generation"
 DEMAND_TOPIC = "grid.power.demand"
 ALERT_TOPIC = "grid.alerts"
+PRICE_TOPIC = "market.prices"
 
 # How long each topic keeps its messages.
 RETENTION = {

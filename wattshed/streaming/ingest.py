@@ -32,7 +32,7 @@ class Route:
     """The way from a topic to a raw table.
 
     ``sources`` names the message field of each column that is called otherwise; ``absent`` lists the columns
-    that messages do not carry.
+    that messages do not carry, which stay null unless the deliveries have them.
     """
 
     topic: str
@@ -60,7 +60,7 @@ DEMAND_ROUTE = Route(DEMAND_TOPIC, tables.POWER_DEMAND)
 def decode_messages(deliveries: DataFrame, route: Route) -> DataFrame:
     """Add the raw table's columns and ``reason``, which is null for a valid message."""
     decoded = parse_json(deliveries, "payload", fields_of(route.raw_table, route.sources, without=route.absent))
-    return decoded.withColumns({column: F.lit(None) for column in route.absent})
+    return decoded.withColumns({column: F.lit(None) for column in route.absent if column not in deliveries.columns})
 
 
 @contextmanager
