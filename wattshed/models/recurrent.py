@@ -8,6 +8,7 @@ the weights ever leave the executors.
 import math
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
+from itertools import count, islice
 
 import numpy as np
 import pandas as pd
@@ -42,7 +43,8 @@ MIN_UPDATES_PER_EPOCH = 30
 LEARNING_RATE = 0.02
 # All regions share their weather, so a few weeks hold few independent examples and are easily memorised.
 WEIGHT_DECAY = 1.5
-PATIENCE = 2
+# A smaller share of the error on held-back days is no reason to go on training, or to trust a correction.
+MIN_GAIN = 0.01
 TRUST_LEVELS = (0.25, 0.5, 0.75, 1.0)
 MIN_PERIODS, MIN_PERIODS_WON = 4, 2 / 3
 SEQUENCE_KEY = ["region", "sequence"]
@@ -56,12 +58,13 @@ def backtest_demand(
     horizons: Sequence[timedelta] = HORIZONS,
     zone: str = GRID_TIME_ZONE,
     hidden: int = 12,
-    epochs: int = 5,
+    max_epochs: int = 5,
     validation: timedelta = WEEK,
 ) -> DataFrame:
     """Train on data dated before ``train_until`` and backtest on the actuals from ``test_from`` on.
 
-    The last ``validation`` of the training data decides when to stop, and how far to trust each horizon's output.
+    A trial that holds back the last ``validation`` of the training data decides for how many epochs to train on
+    all of it, and how far to trust each horizon's output.
     """
     actuals = materialize(actual_demand(demand))
     history = materialize(slot_history(actuals, weather, zone))
@@ -82,17 +85,17 @@ def backtest_demand(
     def with_targets(some: DataFrame) -> DataFrame:
         return materialize(sequences.join(_gathered(some, places="place", misses="miss"), SEQUENCE_KEY))
 
-    def predicted(some: DataFrame) -> DataFrame:
+    def predicted(some: DataFrame, weights: np.ndarray) -> DataFrame:
         outputs = _predict(network, weights, sequences.join(some, SEQUENCE_KEY, "left_semi"))
         return some.join(outputs, SEQUENCE_KEY).withColumn("prediction", F.col("outputs")[F.col("place")] / GAIN)
 
     known = examples.where(ends_before(train_until) & F.col("miss").isNotNull())
     is_held_back = ~ends_before(train_until - validation)
-    held_back = known.where(is_held_back)
-    weights = _train(network, with_targets(known.where(~is_held_back)), with_targets(held_back), epochs)
-    trust = F.lit(_trust(predicted(held_back), [horizon // SLOT for horizon in horizons]))[output]
+    earlier, held_back = known.where(~is_held_back), known.where(is_held_back)
+    epochs, tried = _try_training(network, with_targets(earlier), with_targets(held_back), max_epochs)
+    trust = F.lit(_trust(predicted(held_back, tried), [horizon // SLOT for horizon in horizons]))[output]
 
-    tested = predicted(examples.where(~ends_before(test_from - SLOT)))
+    tested = predicted(examples.where(~ends_before(test_from - SLOT)), _train(network, with_targets(known), epochs))
     return backtest(actuals, tested.withColumn("prediction", trust * F.col("prediction")), test_from, horizons)
 
 
@@ -104,12 +107,14 @@ def _trust(predicted: DataFrame, leads: Sequence[int]) -> list[float]:
     """
     miss, period = F.col("miss"), floor_divide(F.col("slot"), F.greatest("lead", F.lit(SLOTS_PER_DAY)))
     tried = predicted.withColumn("share", F.explode(F.lit(list(TRUST_LEVELS))))
-    gain = F.sum(F.abs(miss) - F.abs(miss - F.col("share") * F.col("prediction"))).cast("float").alias("gain")
-    is_reliable = (F.count("*") >= MIN_PERIODS) & (F.count_if(F.col("gain") > 0) >= MIN_PERIODS_WON * F.count("*"))
-    shares = tried.groupBy("lead", "share", period).agg(gain).groupBy("lead", "share").agg(
-        F.when(is_reliable, F.sum("gain")).alias("gain")
+    periods = tried.groupBy("lead", "share", period).agg(
+        F.sum(F.abs(miss)).alias("before"), F.sum(F.abs(miss - F.col("share") * F.col("prediction"))).alias("after")
     )
-    best = dict(shares.where("gain > 0").groupBy("lead").agg(F.max_by("share", "gain")).collect())
+    periods_won = F.count_if(F.col("after") < F.col("before"))
+    is_reliable = (F.count("*") >= MIN_PERIODS) & (periods_won >= MIN_PERIODS_WON * F.count("*"))
+    gain = (1 - F.try_divide(F.sum("after"), F.sum("before"))).cast("float")
+    shares = periods.groupBy("lead", "share").agg(F.when(is_reliable, gain).alias("gain"))
+    best = dict(shares.where(F.col("gain") >= MIN_GAIN).groupBy("lead").agg(F.max_by("share", "gain")).collect())
     return [best.get(lead, 0.0) for lead in leads]
 
 
@@ -162,19 +167,31 @@ def _target_tensor(network: Lstm, sequences: pd.DataFrame) -> np.ndarray:
     return targets.reshape(len(sequences), STEPS, network.outputs)
 
 
-def _train(network: Lstm, sequences: DataFrame, held_back: DataFrame, epochs: int) -> np.ndarray:
-    """The weights with the least loss on ``held_back``. Training stops once that has not fallen for a while."""
-    history = [network.initial_weights(seed=0)]
-    losses = [math.inf]
+def _epochs(network: Lstm, sequences: DataFrame) -> Iterator[np.ndarray]:
+    """The initial weights, then those after each epoch. Without sequences there is no epoch."""
+    weights = network.initial_weights(seed=0)
+    yield weights
     if shards := math.ceil(sequences.count() / SEQUENCES_PER_SHARD):
         dealt = sequences.withColumn("shard", F.pmod(F.xxhash64(*SEQUENCE_KEY), F.lit(shards)).cast("int"))
         tasks = min(shards, 4 * sequences.sparkSession.sparkContext.defaultParallelism)
-        for epoch in range(epochs):
-            history.append(_train_epoch(network, history[-1], dealt.repartitionById(tasks, "shard"), epoch))
-            losses.append(_loss(network, history[-1], held_back))
-            if min(losses[-PATIENCE:]) > min(losses):
-                break
-    return history[np.argmin(losses)]
+        for epoch in count():
+            weights = _train_epoch(network, weights, dealt.repartitionById(tasks, "shard"), epoch)
+            yield weights
+
+
+def _train(network: Lstm, sequences: DataFrame, epochs: int) -> np.ndarray:
+    *_, weights = islice(_epochs(network, sequences), epochs + 1)
+    return weights
+
+
+def _try_training(network: Lstm, sequences: DataFrame, held_back: DataFrame, max_epochs: int) -> tuple[int, np.ndarray]:
+    """Train for as long as the loss on ``held_back`` falls clearly. Returns the epochs that took, and the weights."""
+    best, least_loss = None, math.inf
+    for trial in enumerate(islice(_epochs(network, sequences), max_epochs + 1)):
+        if (loss := _loss(network, trial[1], held_back)) >= (1 - MIN_GAIN) * least_loss:
+            break
+        best, least_loss = trial, loss
+    return best
 
 
 def _loss(network: Lstm, weights: np.ndarray, sequences: DataFrame) -> float:
