@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattshed.functions.columns import is_true
 from wattshed.llm.chunks import as_lists, map_chunks
 from wattshed.llm.corpus import ROW_KEY, is_named_by, keyed_texts, settle
 from wattshed.llm.shingles import count_lone_shingles, shingle_sets, sign_sets
@@ -23,6 +24,8 @@ from wattshed.sources.folders import Folder, scratch_folder
 SET_DIGEST = ["size", "owner", "check"]
 # Entries under one shingle are compared in tiles of this many by this many, each in a task of its own.
 TILE_SIDE = 2_000
+# While pairs of cells hold more than this many pairs of entries on average, one pair of each is tried first.
+MAX_EXPANSION, MAX_TRIALS = 8, 8
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
@@ -87,22 +90,32 @@ class GroupedPrefixJoin:
         return self._signatures.join(self._distinct, SET_DIGEST).select(*ROW_KEY, "size", "set_id")
 
     def links(self) -> DataFrame:
-        return self._verified(self._pairs_across(self._members.withColumn("component", F.col("set_id"))))
+        placed = self._members.withColumn("component", F.col("set_id"))
+        return self._verified(_expanded(*self._pair_cells(placed, seed=0), placed))
 
     def components(self) -> DataFrame:
         """Rows of set and component for the linked sets.
 
         Each set is first tried against a few likely partners, which connects a family of near copies with about as
         many verifications as it has members. Of all other candidates, only those whose sets are still in different
-        components can change the outcome, and every one of them is verified.
+        components can change the outcome, and in the end every one of them is verified.
         """
         tried = self._keep(self._likely_pairs())
         links = self._keep(self._verified(tried))
-        placed = self._members.join(connected_components(links).toDF("set_id", "component"), "set_id", "left")
-        placed = self._keep(placed.withColumn("component", F.coalesce("component", "set_id")))
-        open_pairs = self._keep(self._pairs_across(placed).join(tried, ["a", "b"], "left_anti"))
-        if open_pairs.isEmpty():
-            return placed.select("set_id", "component")
+        for trial in range(MAX_TRIALS):
+            placed = self._members.join(connected_components(links).toDF("set_id", "component"), "set_id", "left")
+            placed = self._keep(placed.withColumn("component", F.coalesce("component", "set_id")))
+            cell_pairs, entries = self._pair_cells(placed, seed=trial)
+            (expansion,) = cell_pairs.agg(F.avg(F.col("a.entries") * F.col("b.entries"))).first()
+            if expansion is None:
+                return placed.select("set_id", "component")
+            if expansion <= MAX_EXPANSION:
+                break
+            found = self._keep(self._verified(_unordered(cell_pairs.select("a.example", "b.example").toDF("a", "b"))))
+            if found.isEmpty():
+                break
+            links = links.union(found)
+        open_pairs = _expanded(cell_pairs, entries, placed).join(tried, ["a", "b"], "left_anti")
         return connected_components(links.union(self._verified(open_pairs)))
 
     def _keep(self, rows: DataFrame) -> DataFrame:
@@ -136,7 +149,7 @@ class GroupedPrefixJoin:
         ordered = postings.join(shared, "shingle").groupBy("set_id", "size").agg(in_order.alias("shared"))
         ordered = ordered.withColumn("size", F.col("size").cast("bigint"))
         length = (F.size("shared") - self._least_overlap() + 1).cast("int")
-        return ordered.where(length > 0).select("set_id", "size", F.slice("shared", 1, length).alias("prefix"))
+        return ordered.where(length > 0).withColumn("prefix", F.slice("shared", 1, length)).drop("shared")
 
     def _entries_of(self, groups: DataFrame) -> DataFrame:
         """One row for each group and prefix ``shingle``.
@@ -146,25 +159,26 @@ class GroupedPrefixJoin:
         """
         above, below = self._threshold.as_integer_ratio()
         sized = groups.withColumn("shared", F.size("prefix") + self._least_overlap() - 1)
-        entries = sized.select("group_id", "size", "shared", F.posexplode("prefix").alias("place", "shingle"))
-        reach = F.expr(f"(shared - place) * {above + below} div {above} - size")
-        return entries.select("shingle", "group_id", "size", reach.alias("reach"))
+        entries = sized.select("*", F.posexplode("prefix").alias("place", "shingle"))
+        reach = F.expr(f"(shared - place) * {above + below} div {above} - size").alias("reach")
+        previous = F.get("prefix", F.col("place") - 1).alias("previous")
+        return entries.select("shingle", "group_id", "size", reach, previous)
 
     def _likely_pairs(self) -> DataFrame:
         """Each member with its group's first, and each group with the most central one under each prefix shingle."""
-        by_slack = F.struct((F.col("reach") - F.col("size")).alias("slack"), "group_id", "size", "reach")
-        centres = self._entries.where("reach >= size").groupBy("shingle").agg(F.max(by_slack).alias("centre"))
-        centres = self._keep(centres.select("shingle", "centre.*"))
-        spokes = _side(self._entries, "a").join(_side(centres, "b"), "shingle").where(_within_reach())
+        ranked = F.struct((F.col("reach") - F.col("size")).alias("slack"), "group_id", "size", "reach")
+        centres = self._keep(self._entries.where("reach >= size").groupBy("shingle").agg(F.max(ranked).alias("b")))
+        spokes = _side(self._entries, "a").join(centres, "shingle").where(_within_reach())
         return _unordered(spokes.select("a.group_id", "b.group_id").toDF("a", "b").union(self._members))
 
-    def _pairs_across(self, placed: DataFrame) -> DataFrame:
-        """All candidate pairs of sets from different components, never forming those within one.
+    def _pair_cells(self, placed: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+        """The pairs of cells that may hold a link, and the entries in those cells.
 
-        Under each shingle, the entries of a component are first summed up as one cell. Cells are paired, then
-        the groups in them, then their members.
+        A cell sums up the entries of one component under one shingle, so pairs within a component are never formed.
+        Its ``example`` is one of its sets, drawn at random.
         """
-        entries = self._entries.join(placed.select("group_id", "component").distinct(), "group_id")
+        groups = placed.groupBy("group_id", "component").agg(F.min("set_id").alias("example"))
+        entries = self._entries.join(groups, "group_id")
         # The smaller set of a pair has a reach of at least its own size.
         may_be_smaller = F.col("reach") >= F.col("size")
         tilings = entries.groupBy("shingle").agg(
@@ -172,24 +186,19 @@ class GroupedPrefixJoin:
             F.ceil(F.count_if(may_be_smaller) / TILE_SIDE).alias("rows"),
             F.ceil(F.count("*") / TILE_SIDE).alias("columns"),
         )
-        entries = self._keep(entries.join(self._keep(tilings.where("contested AND rows > 0")), "shingle"))
+        tilings = self._keep(tilings.where("contested AND rows > 0").drop("contested"))
+        entries = self._keep(entries.join(tilings, "shingle"))
 
         cells = entries.groupBy("shingle", "component", "rows", "columns").agg(
-            F.min("size").alias("size"), F.max("reach").alias("reach")
+            F.min("size").alias("size"),
+            F.max("reach").alias("reach"),
+            F.count("*").alias("entries"),
+            F.min_by("example", F.xxhash64("example", "shingle", F.lit(seed))).alias("example"),
         )
         smaller = _tiled(cells.where(may_be_smaller), "a", own="rows", across="columns")
         larger = _tiled(cells, "b", own="columns", across="rows")
         pairs = smaller.join(larger, ["shingle", "rows", "columns"]).where("a.component != b.component")
-        for side in ("a", "b"):
-            pairs = pairs.where(_within_reach()).withColumn("component", F.col(f"{side}.component")).drop(side)
-            pairs = pairs.join(_side(entries, side, "component"), ["shingle", "component"])
-
-        pairs = pairs.where(_within_reach()).where("a.size <= b.size")
-        pairs = pairs.select(*(F.col(side).dropFields("size", "reach").alias(side) for side in ("a", "b"))).distinct()
-        for side in ("a", "b"):
-            members = placed.select(F.struct("group_id", "component").alias(side), "set_id")
-            pairs = pairs.join(members, side).withColumn(side, F.col("set_id")).drop("set_id")
-        return _unordered(pairs)
+        return self._keep(pairs.where(_within_reach())), entries.drop("rows", "columns", "example")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs of sets that are links, with their ``similarity``."""
@@ -200,10 +209,25 @@ class GroupedPrefixJoin:
         return both.where(overlap * below >= union * above).select("a", "b", (overlap / union).alias("similarity"))
 
 
+def _expanded(cell_pairs: DataFrame, entries: DataFrame, placed: DataFrame) -> DataFrame:
+    """From pairs of cells to the pairs of groups in them, and on to the pairs of their members."""
+    pairs = cell_pairs
+    for side in ("a", "b"):
+        pairs = pairs.withColumn("component", F.col(f"{side}.component")).drop(side)
+        pairs = pairs.join(_side(entries, side, "component"), ["shingle", "component"]).where(_within_reach())
+    # Groups with the same previous shingle have already met under that one.
+    pairs = pairs.where("a.size <= b.size").where(~is_true(F.col("a.previous") == F.col("b.previous")))
+    groups = [F.struct(f"{side}.group_id", f"{side}.component").alias(side) for side in ("a", "b")]
+    pairs = pairs.select(*groups).distinct()
+    for side in ("a", "b"):
+        members = placed.select(F.struct("group_id", "component").alias(side), "set_id")
+        pairs = pairs.join(members, side).withColumn(side, F.col("set_id")).drop("set_id")
+    return _unordered(pairs)
+
+
 def _side(rows: DataFrame, name: str, *keys: str) -> DataFrame:
-    """``shingle`` and further join keys, with what describes the entry or cell folded into one struct."""
-    described = [column for column in ("group_id", "component", "size", "reach") if column in rows.columns]
-    return rows.select("shingle", *keys, F.struct(*described).alias(name))
+    """``shingle`` and further join keys, with the whole entry or cell in one struct."""
+    return rows.select("shingle", *keys, F.struct(*rows.drop("shingle").columns).alias(name))
 
 
 def _tiled(cells: DataFrame, name: str, own: str, across: str) -> DataFrame:
