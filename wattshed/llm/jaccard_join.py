@@ -50,9 +50,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) ->
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
-    """The whole rows that :func:`near_duplicates` keeps. Rows equal in id and text stay or go together."""
-    losers = near_duplicates(docs, threshold, width).where(~F.col("kept")).select(*ROW_KEY)
-    return docs.join(broadcast_if_small(losers), is_named_by(docs, losers), "left_anti")
+    """One whole row of each component: that which :func:`near_duplicates` keeps, or any one of those that tie."""
+    verdicts = near_duplicates(docs, threshold, width).where("n_shingles > 0").groupBy(*ROW_KEY, "kept").count()
+    affected = settle(verdicts.where("NOT kept OR count > 1"))
+    untouched = docs.join(broadcast_if_small(affected), is_named_by(docs, affected), "left_anti")
+    tied = affected.where("kept")
+    if tied.isEmpty():
+        return untouched
+    return untouched.union(docs.join(tied, is_named_by(docs, tied), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def similar_sets(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> tuple[DataFrame, DataFrame]:
