@@ -1,6 +1,6 @@
 """Byte-pair encoding and decoding through an index of pair occurrences.
 
-A task does not merge word by word. It lays the distinct words of a part of its partition side by side, lists under
+A task does not merge word by word. It lays the distinct words of a chunk of its partition side by side, lists under
 each merge rank all positions at which that pair stands, and takes the ranks in ascending order. Each merges all its
 occurrences at once and enters the new pairs on both sides into the lists of later ranks.
 """
@@ -24,8 +24,6 @@ from wattshed.llm.chunks import as_lists, kept_offsets, map_chunks, map_partitio
 from wattshed.llm.corpus import texts_of
 from wattshed.llm.words import split_words
 
-# Every rank costs a fixed time in every index, and larger parts have fewer distinct words for their size.
-INDEXED_BYTES = 8 * 1024 * 1024
 NO_SYMBOL = -1
 LAST_LATIN_1 = "\xff"
 
@@ -173,7 +171,7 @@ class PairIndex:
 def encode_texts(docs: DataFrame, model: BytePairModel) -> DataFrame:
     """``doc_id`` and the token ``ids`` of every row, without a shuffle. Ids of rows may be null or repeated."""
     columns = "doc_id bigint, ids array<int>"
-    return map_chunks(texts_of(docs), lambda rows: (rows["doc_id"], model.encode(rows["text"])), columns, INDEXED_BYTES)
+    return map_chunks(texts_of(docs), lambda rows: (rows["doc_id"], model.encode(rows["text"])), columns)
 
 
 def decode_ids(encoded: DataFrame, model: BytePairModel) -> DataFrame:
@@ -196,7 +194,7 @@ def round_trip(docs: DataFrame, model: BytePairModel) -> DataFrame:
         return rows["doc_id"], ids.value_lengths(), packed, model.decode(ids)
 
     columns = "doc_id bigint, n_tokens bigint, packed_ids binary, decoded string"
-    return map_chunks(texts_of(docs), both_ways, columns, INDEXED_BYTES)
+    return map_chunks(texts_of(docs), both_ways, columns)
 
 
 def _concatenated(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:

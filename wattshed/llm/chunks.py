@@ -10,12 +10,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Working arrays take some twenty times the bytes of their text.
 CHUNK_BYTES = 4 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python about one chunk at a time, unless the session says otherwise.
+
+    Its default is sixteen times that, and both sides of every task hold several copies outside Spark's accounting.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        # A batch ends with the row that passes the limit.
+        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES * 7 // 8)
 
 
 def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
@@ -25,16 +36,15 @@ def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]
     return [slice(*ends) for ends in pairwise(np.unique(np.searchsorted(bounds, marks)).tolist())]
 
 
-def map_chunks(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable], columns: str, chunk_bytes: int = CHUNK_BYTES
-) -> DataFrame:
-    """Call ``work`` on chunks of ``rows``, sized by their non-null ``text``. It returns one array per column."""
+def in_chunks(
+    batches: Iterator[pa.RecordBatch], text: str = "text", chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in chunk_slices(batch[text], chunk_bytes))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable]:
-        for batch in batches:
-            yield from (work(batch[part]) for part in chunk_slices(batch["text"], chunk_bytes))
 
-    return map_partitions(rows, run, columns)
+def map_chunks(rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable], columns: str) -> DataFrame:
+    """Call ``work`` on chunks of ``rows``, sized by their non-null ``text``. It returns one array per column."""
+    return map_partitions(rows, lambda batches: map(work, in_chunks(batches)), columns)
 
 
 def map_partitions(
@@ -45,8 +55,11 @@ def map_partitions(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(list(arrays), schema=arrow_schema) for arrays in work(batches))
+        for arrays in work(batches):
+            yield pa.record_batch(list(arrays), schema=arrow_schema)
+            pa.default_memory_pool().release_unused()
 
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 

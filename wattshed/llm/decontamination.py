@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.llm.chunks import chunk_slices, map_partitions
+from wattshed.llm.chunks import in_chunks, map_partitions
 from wattshed.llm.corpus import ROW_KEY, is_named_by, keyed_texts, or_empty, settle
 from wattshed.llm.templates import canonicalise
 from wattshed.operators.joins import broadcast_if_small
@@ -89,7 +89,7 @@ def _item_windows(benchmark: DataFrame, criteria: LeakCriteria) -> DataFrame:
     spellings = benchmark.select(F.col("item_id").cast("bigint"), F.explode(F.array(text, F.lower(text))).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for rows in (batch[part] for batch in batches for part in chunk_slices(batch["text"])):
+        for rows in in_chunks(batches):
             templates = canonicalise(rows["text"])
             lengths = np.diff(templates.offsets)
             widths = np.where(lengths >= criteria.min_item_length, np.minimum(lengths, criteria.window), 0)
@@ -121,7 +121,7 @@ def _bitmap(windows: DataFrame) -> np.ndarray:
 
 def _document_windows(docs: DataFrame, widths: Sequence[int], bitmap: np.ndarray) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for rows in (batch[part] for batch in batches for part in chunk_slices(batch["text"])):
+        for rows in in_chunks(batches):
             templates = canonicalise(rows["text"])
             for width in widths:
                 hashes = templates.window_hashes(width).view(np.int64)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.columns import ColumnOrName
-from wattshed.llm.chunks import chunk_slices, map_chunks, map_partitions, offsets_of, owners_of
+from wattshed.llm.chunks import chunk_slices, in_chunks, map_chunks, map_partitions, offsets_of, owners_of
 from wattshed.llm.corpus import is_sampled, or_empty, settle
 from wattshed.llm.words import LETTERS, Words, split_words
 
@@ -204,7 +204,7 @@ def _expected_uses(words: DataFrame, trie: PieceTrie, probabilities: np.ndarray)
 
     def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         uses = np.zeros_like(probabilities)
-        for rows in (batch[part] for batch in batches for part in chunk_slices(batch["word"], LATTICE_BYTES)):
+        for rows in in_chunks(batches, "word", LATTICE_BYTES):
             for language in rows["language"].unique().to_pylist():
                 own = rows.filter(pc.equal(rows["language"], language))
                 lattice = Lattice(trie, own["word"])
