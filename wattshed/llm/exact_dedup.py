@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattshed.llm.corpus import or_empty, settle, texts_of
 from wattshed.operators.joins import fits_broadcast
 
-SALTS = 64
+SALTS = 1024
 
 
 def exact_duplicates(docs: DataFrame, digest_bytes: int = 8) -> DataFrame:
@@ -83,8 +83,8 @@ def _split_off_unique(rows: DataFrame, digests: DataFrame) -> tuple[DataFrame, D
 def _combine(rows: DataFrame) -> DataFrame:
     """Per ``digest`` and ``text``: the winning ``row`` and the ``group_size``."""
     winner = F.max_by("row", F.struct("row.doc_id")).alias("row")
-    salt = F.pmod(F.xxhash64("row.doc_id"), F.lit(SALTS)).alias("salt")
-    # The partial aggregation ahead of this shuffle is the local stage.
-    salt_winners = rows.groupBy("digest", salt, "text").agg(winner, F.count("*").alias("group_size"))
+    salt = (F.spark_partition_id() % SALTS).alias("salt")
+    # A partition has one salt, so the partial aggregation ahead of this shuffle leaves each of its texts once.
+    salt_winners = rows.select("*", salt).groupBy("digest", "salt", "text").agg(winner, F.count("*").alias("copies"))
     by_digest = salt_winners.repartition("digest")
-    return by_digest.groupBy("digest", "text").agg(winner, F.sum("group_size").alias("group_size"))
+    return by_digest.groupBy("digest", "text").agg(winner, F.sum("copies").alias("group_size"))
