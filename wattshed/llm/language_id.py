@@ -20,6 +20,7 @@ from wattshed.functions.columns import ColumnOrName
 from wattshed.llm.chunks import chunk_slices, in_chunks, map_chunks, map_partitions, offsets_of, owners_of
 from wattshed.llm.corpus import is_sampled, or_empty, settle
 from wattshed.llm.words import LETTERS, Words, split_words
+from wattshed.sources.folders import scratch_folder
 
 UNDETERMINED = "und"
 # This bounds the model, which every task receives, at this many probabilities for each piece.
@@ -168,10 +169,11 @@ def train_language_model(
     sample = labelled.where(is_sampled(F.lit([max_documents / sizes[name] for name in languages])[number]))
     texts = sample.select(number.alias("language"), or_empty("text").alias("text"))
     counts = map_chunks(texts, _count_words, "language int, word binary, count bigint")
-    words = settle(counts.groupBy("language", "word").agg(F.sum("count").alias("count")))
-    for _ in range(iterations):
-        uses = _expected_uses(words, trie, probabilities)
-        probabilities = (1 - SMOOTHING) * uses / uses.sum(axis=1, keepdims=True).clip(1) + SMOOTHING / trie.size
+    with scratch_folder(docs.sparkSession, "languages") as scratch:
+        words = settle(counts.groupBy("language", "word").agg(F.sum("count").alias("count")), scratch)
+        for _ in range(iterations):
+            uses = _expected_uses(words, trie, probabilities)
+            probabilities = (1 - SMOOTHING) * uses / uses.sum(axis=1, keepdims=True).clip(1) + SMOOTHING / trie.size
     return LanguageModel(trie, languages, probabilities)
 
 
