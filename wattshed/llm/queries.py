@@ -62,7 +62,7 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of their decoding."""
-    return token_digests(read_corpus(spark, data_dir, "documents"))
+    return tokens_with_digests(read_corpus(spark, data_dir, "documents")).drop("packed_ids")
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +105,10 @@ def standard_language_model(docs: DataFrame) -> LanguageModel:
     return train_language_model(docs.where(~in_fold(*LANGUAGE_FOLD)), pieces)
 
 
-def token_digests(docs: DataFrame) -> DataFrame:
+def tokens_with_digests(docs: DataFrame) -> DataFrame:
     coded = round_trip(docs, BytePairModel.from_file(tokenizer_file(TOKEN_VOCABULARY)))
     digests = F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    return coded.select("doc_id", "n_tokens", *digests)
+    return coded.select("doc_id", "n_tokens", *digests, "packed_ids")
 
 
 def sql_statement(query: str) -> str:
