@@ -12,7 +12,7 @@ from wattshed.llm.decontamination import drop_contaminated
 from wattshed.llm.exact_dedup import drop_exact_duplicates
 from wattshed.llm.jaccard_join import drop_near_duplicates
 from wattshed.llm.language_id import drop_unidentified
-from wattshed.llm.queries import standard_language_model, token_digests
+from wattshed.llm.queries import standard_language_model, tokens_with_digests
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +36,8 @@ def remove_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode and decode every text, and give its number of tokens with digests of both forms."""
-    return token_digests(docs)
+    """Encode and decode every text, and give its ids, packed as 32-bit integers, with digests of both forms."""
+    return tokens_with_digests(docs)
 
 
 STAGES = [
