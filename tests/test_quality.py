@@ -6,7 +6,7 @@ from tests.support import at, frame, reading, records, run_sql, sample_tables, v
 from wattshed.functions.times import HOUR
 from wattshed.operators.bands import check_tolerance
 from wattshed.operators.constraints import conform, mark_repeated_keys
-from wattshed.operators.quality import Check, flagged_readings, run_quality_checks, trailing_window
+from wattshed.operators.quality import STANDARD_CHECKS, Check, flagged_readings, run_quality_checks, trailing_window
 from wattshed.plans.catalog import sql_statements
 from wattshed.plans.quality.queries import quality_checks
 from wattshed.sources.tables import GRID_STATIONS, SENSOR_READINGS
@@ -45,7 +45,7 @@ def test_the_check_report_on_sample_tables(spark):
     recent, flagged = (
         run_sql(data_dir, sql_statements()[name])[0][0].as_py() for name in ("recent_count", "anomaly_count")
     )
-    report = values(quality_checks(spark, data_dir))
+    report = values(quality_checks(spark, data_dir, checks=[*STANDARD_CHECKS, Check("no_such_column IS NULL")]))
     assert report[:2] == [("check_0", recent, False, None), ("check_1", flagged, False, None)]
     assert report[2][:3] == ("check_2", None, True)
     assert "no_such_column" in report[2][3]
