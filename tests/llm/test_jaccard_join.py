@@ -39,6 +39,7 @@ def mutated_rows(seed):
 @pytest.mark.parametrize(("threshold", "width"), [(0.75, 5), (0.6, 1)])
 def test_components_equal_those_of_all_pairs(spark, monkeypatch, threshold, width):
     monkeypatch.setattr(jaccard_join, "TILE_SIDE", 3)
+    monkeypatch.setattr(jaccard_join, "MAX_EXPANSION", 1)
     rows = [*mutated_rows(width), *odd_rows()]
     sets = [shingles_of(text, width) for _, text in rows]
     groups = [{number} for number in range(len(rows))]

@@ -10,22 +10,23 @@ shingles that no other set has, as most do, takes no part at all.
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.columns import is_true
 from wattshed.llm.chunks import as_lists, map_chunks
 from wattshed.llm.corpus import ROW_KEY, is_named_by, keyed_texts, settle
-from wattshed.llm.shingles import count_lone_shingles, shingle_sets, sign_sets
+from wattshed.llm.shingles import count_shared_shingles, shingle_sets, sign_sets
 from wattshed.operators.components import connected_components
 from wattshed.operators.joins import broadcast_if_small
+from wattshed.operators.ranking import top_per_key
 from wattshed.sources.folders import Folder, scratch_folder
 
 SET_DIGEST = ["size", "owner", "check"]
 # Entries under one shingle are compared in tiles of this many by this many, each in a task of its own.
 TILE_SIDE = 2_000
-# While pairs of cells hold more than this many pairs of entries on average, one pair of each is tried first.
-MAX_EXPANSION, MAX_TRIALS = 8, 8
+# Before a pair of cells with more pairs of entries than this is expanded, a few probes try to link its components.
+MAX_EXPANSION, PROBES = 32, 16
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
@@ -96,7 +97,7 @@ class GroupedPrefixJoin:
 
     def links(self) -> DataFrame:
         placed = self._members.withColumn("component", F.col("set_id"))
-        return self._verified(_expanded(*self._pair_cells(placed, seed=0), placed))
+        return self._verified(self._keep(_expanded(*self._pair_cells(placed), placed)))
 
     def components(self) -> DataFrame:
         """Rows of set and component for the linked sets.
@@ -107,21 +108,21 @@ class GroupedPrefixJoin:
         """
         tried = self._keep(self._likely_pairs())
         links = self._keep(self._verified(tried))
-        for trial in range(MAX_TRIALS):
-            placed = self._members.join(connected_components(links).toDF("set_id", "component"), "set_id", "left")
-            placed = self._keep(placed.withColumn("component", F.coalesce("component", "set_id")))
-            cell_pairs, entries = self._pair_cells(placed, seed=trial)
-            (expansion,) = cell_pairs.agg(F.avg(F.col("a.entries") * F.col("b.entries"))).first()
-            if expansion is None:
-                return placed.select("set_id", "component")
-            if expansion <= MAX_EXPANSION:
-                break
-            found = self._keep(self._verified(_unordered(cell_pairs.select("a.example", "b.example").toDF("a", "b"))))
-            if found.isEmpty():
-                break
-            links = links.union(found)
-        open_pairs = _expanded(cell_pairs, entries, placed).join(tried, ["a", "b"], "left_anti")
-        return connected_components(links.union(self._verified(open_pairs)))
+        components = self._keep(connected_components(links))
+        placed = self._members.join(components.toDF("set_id", "component"), "set_id", "left")
+        placed = self._keep(placed.withColumn("component", F.coalesce("component", "set_id")))
+
+        cell_pairs, entries = self._pair_cells(placed)
+        costly = cell_pairs.where(F.col("a.entries") * F.col("b.entries") > MAX_EXPANSION)
+        if not costly.isEmpty():
+            probes = top_per_key(costly, ["a.component", "b.component"], ["shingle"], PROBES)
+            probes = self._keep(_unordered(probes.select("a.example", "b.example").toDF("a", "b")))
+            links = links.union(self._keep(self._verified(probes)))
+            components = self._keep(connected_components(links))
+            cell_pairs = _still_apart(cell_pairs, components)
+
+        open_pairs = self._keep(_expanded(cell_pairs, entries, placed).join(tried, ["a", "b"], "left_anti"))
+        return components if open_pairs.isEmpty() else connected_components(links.union(self._verified(open_pairs)))
 
     def _keep(self, rows: DataFrame) -> DataFrame:
         return settle(rows, self._scratch)
@@ -133,10 +134,7 @@ class GroupedPrefixJoin:
 
     def _joinable_sets(self, texts: DataFrame, width: int) -> DataFrame:
         """The ``shingles`` of each ``set_id`` that shares enough with all other sets together to have a partner."""
-        counted = self._distinct.where("size > 0").join(count_lone_shingles(texts, width), "owner", "left")
-        # The count belongs to a set only if no other has the same half of a digest.
-        lone = F.when(F.count("*").over(Window.partitionBy("owner")) == 1, F.col("lone"))
-        counted = counted.withColumn("shared", F.col("size") - F.zeroifnull(lone))
+        counted = self._distinct.where("size > 0").join(count_shared_shingles(texts, width), "owner")
         wanted = self._keep(counted.where(F.col("shared") >= self._least_overlap()).select("example.*", "set_id"))
 
         def shingle(rows: pa.RecordBatch) -> tuple:
@@ -176,7 +174,7 @@ class GroupedPrefixJoin:
         spokes = _side(self._entries, "a").join(centres, "shingle").where(_within_reach())
         return _unordered(spokes.select("a.group_id", "b.group_id").toDF("a", "b").union(self._members))
 
-    def _pair_cells(self, placed: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    def _pair_cells(self, placed: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The pairs of cells that may hold a link, and the entries in those cells.
 
         A cell sums up the entries of one component under one shingle, so pairs within a component are never formed.
@@ -198,7 +196,7 @@ class GroupedPrefixJoin:
             F.min("size").alias("size"),
             F.max("reach").alias("reach"),
             F.count("*").alias("entries"),
-            F.min_by("example", F.xxhash64("example", "shingle", F.lit(seed))).alias("example"),
+            F.min_by("example", F.xxhash64("example", "shingle")).alias("example"),
         )
         smaller = _tiled(cells.where(may_be_smaller), "a", own="rows", across="columns")
         larger = _tiled(cells, "b", own="columns", across="rows")
@@ -206,14 +204,24 @@ class GroupedPrefixJoin:
         return self._keep(pairs.where(_within_reach())), entries.drop("rows", "columns", "example")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of sets that are links, with their ``similarity``."""
+        """Those of the stored pairs of sets that are links, with their ``similarity``."""
         above, below = self._threshold.as_integer_ratio()
-        both = pairs.join(self._sets.toDF("a", "of_a"), "a").join(self._sets.toDF("b", "of_b"), "b")
+        involved = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("set_id")))
+        sets = self._sets.join(involved, "set_id", "left_semi")
+        both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
         overlap = F.size(F.array_intersect("of_a", "of_b")).cast("bigint")
         union = F.size("of_a") + F.size("of_b") - overlap
         return both.where(overlap * below >= union * above).select("a", "b", (overlap / union).alias("similarity"))
 
 
+def _still_apart(cell_pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs of cells whose former components are not parts of the same one among the new ``components``."""
+    for side in ("a", "b"):
+        named = cell_pairs.withColumn("node", F.col(f"{side}.component"))
+        cell_pairs = named.join(components.toDF("node", f"merged_{side}"), "node", "left")
+    return cell_pairs.where(~is_true(F.col("merged_a") == F.col("merged_b"))).select("shingle", "a", "b")
+
+
 def _expanded(cell_pairs: DataFrame, entries: DataFrame, placed: DataFrame) -> DataFrame:
     """From pairs of cells to the pairs of groups in them, and on to the pairs of their members."""
     pairs = cell_pairs

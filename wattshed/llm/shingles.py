@@ -1,4 +1,4 @@
-"""Sets of word shingles, and a count of the shingles that no other set has.
+"""Sets of word shingles, and a count of the shingles that each shares with any other.
 
 Words lie between ASCII white space and have A to Z in lower case. A text with fewer words than a shingle has its
 whole sequence as its only one. Shingles are compared by a 64-bit hash.
@@ -18,7 +18,7 @@ from wattshed.llm.words import mix, split_words, window_hashes
 from wattshed.session import SHUFFLE_PARTITIONS
 
 # The text whose shingles one task sorts in memory.
-TEXT_BYTES_PER_PART = 8 * 1024 * 1024
+TEXT_BYTES_PER_PART = 16 * 1024 * 1024
 # In place of an owner: several different sets have the shingle.
 SEVERAL = 0
 
@@ -50,23 +50,27 @@ def sign_sets(texts: DataFrame, width: int) -> DataFrame:
     return map_chunks(texts, sign, "doc_id bigint, text_hash bigint, size bigint, owner bigint, check bigint")
 
 
-def count_lone_shingles(texts: DataFrame, width: int) -> DataFrame:
-    """For each ``owner``, at least how many of its shingles are ``lone``: found in no set with another owner.
+def count_shared_shingles(texts: DataFrame, width: int) -> DataFrame:
+    """For each ``owner`` that has any, at most how many of its shingles are ``shared`` with another owner.
 
     This is the one step that shuffles every shingle, so they go in packed arrays, as 32 bits beside their part's
-    number. A collision can only make a shingle look shared. A chunk sends each shingle once, however frequent.
+    number. A collision can only make a shingle look shared.
     """
     (text_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
     parts = max(SHUFFLE_PARTITIONS.get(texts.sparkSession), math.ceil((text_bytes or 0) / TEXT_BYTES_PER_PART))
 
     def send_shingles(rows: pa.RecordBatch) -> tuple:
         shingles, offsets = shingle_sets(rows["text"], width)
-        shingles, owners = _sole_owners(shingles, np.repeat(_digests(shingles, offsets), np.diff(offsets)))
+        shingles, owners, is_shared = _compared(shingles, np.repeat(_digests(shingles, offsets), np.diff(offsets)))
+        # What is shared within the chunk is salted, so its own part hears of it just once, however frequent it is.
+        frequent = np.unique(shingles[is_shared])
+        shingles[is_shared] = mix(shingles[is_shared] + shingles.sum())
+        shingles, owners = np.append(shingles, frequent), np.append(owners, np.full(len(frequent), SEVERAL))
         return _packed((shingles >> 32) % parts, shingles.astype(np.int32), owners)
 
     def send_counts(shingles: np.ndarray, owners: np.ndarray) -> tuple:
-        _, owners = _sole_owners(shingles, owners)
-        owners, counts = np.unique(owners[owners != SEVERAL], return_counts=True)
+        _, owners, is_shared = _compared(shingles, owners)
+        owners, counts = np.unique(owners[is_shared], return_counts=True)
         return _packed(owners % parts, owners, counts.astype(np.int32))
 
     def add_counts(owners: np.ndarray, counts: np.ndarray) -> tuple:
@@ -75,23 +79,29 @@ def count_lone_shingles(texts: DataFrame, width: int) -> DataFrame:
 
     packs = map_chunks(texts.select("text"), send_shingles, "part int, shingles array<int>, owners array<bigint>")
     packs = _by_part(packs, parts, send_counts, "part int, owners array<bigint>, counts array<int>")
-    return _by_part(packs, parts, add_counts, "owner bigint, lone bigint")
+    return _by_part(packs, parts, add_counts, "owner bigint, shared bigint")
 
 
 def _digests(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.insert(np.cumsum(shingles), 0, 0)[offsets]).view(np.int64)
 
 
-def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each shingle once, with its one owner or ``SEVERAL``. The order stays, so that runs of an owner compress."""
-    order = np.argsort(shingles)
-    repeats = np.flatnonzero(np.diff(shingles[order]) == 0)
-    earlier, later = order[repeats], order[repeats + 1]
-    runs = run_offsets(shingles[earlier])[:-1]
-    is_disputed = np.logical_or.reduceat(owners[earlier] != owners[later], runs)
-    owners = owners.copy()
-    owners[earlier[runs[is_disputed]]] = SEVERAL
-    return np.delete(shingles, later), np.delete(owners, later)
+def _compared(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each pair of shingle and owner once, and whether another owner has that shingle too.
+
+    The order stays, so that runs of one owner compress well.
+    """
+
+    def recurring(by_shingle: np.ndarray) -> np.ndarray:
+        lengths = np.diff(run_offsets(shingles[by_shingle]))
+        return by_shingle[np.repeat(lengths > 1, lengths)]
+
+    repeated = recurring(np.argsort(shingles))
+    repeated = repeated[np.lexsort((owners[repeated], shingles[repeated]))]
+    copies = np.flatnonzero((np.diff(shingles[repeated]) == 0) & (np.diff(owners[repeated]) == 0))
+    is_shared = np.zeros(len(shingles), bool)
+    is_shared[recurring(np.delete(repeated, copies))] = True
+    return tuple(np.delete(column, repeated[copies]) for column in (shingles, owners, is_shared))
 
 
 def _packed(parts: np.ndarray, *columns: np.ndarray) -> tuple:
