@@ -18,15 +18,15 @@ from wattshed.llm.chunks import as_lists, map_chunks
 from wattshed.llm.corpus import ROW_KEY, is_named_by, keyed_texts, settle
 from wattshed.llm.shingles import count_shared_shingles, shingle_sets, sign_sets
 from wattshed.operators.components import connected_components
-from wattshed.operators.joins import broadcast_if_small
-from wattshed.operators.ranking import top_per_key
+from wattshed.operators.joins import broadcast_if_small, fits_broadcast
+from wattshed.operators.ranking import first_per_key, top_per_key
 from wattshed.sources.folders import Folder, scratch_folder
 
 SET_DIGEST = ["size", "owner", "check"]
 # Entries under one shingle are compared in tiles of this many by this many, each in a task of its own.
 TILE_SIDE = 2_000
 # Before a pair of cells with more pairs of entries than this is expanded, a few probes try to link its components.
-MAX_EXPANSION, PROBES = 32, 16
+MAX_EXPANSION, PROBES = 64, 32
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
@@ -115,9 +115,7 @@ class GroupedPrefixJoin:
         cell_pairs, entries = self._pair_cells(placed)
         costly = cell_pairs.where(F.col("a.entries") * F.col("b.entries") > MAX_EXPANSION)
         if not costly.isEmpty():
-            probes = top_per_key(costly, ["a.component", "b.component"], ["shingle"], PROBES)
-            probes = self._keep(_unordered(probes.select("a.example", "b.example").toDF("a", "b")))
-            links = links.union(self._keep(self._verified(probes)))
+            links = links.union(self._keep(self._verified(self._keep(_probes(costly, entries)))))
             components = self._keep(connected_components(links))
             cell_pairs = _still_apart(cell_pairs, components)
 
@@ -178,7 +176,7 @@ class GroupedPrefixJoin:
         """The pairs of cells that may hold a link, and the entries in those cells.
 
         A cell sums up the entries of one component under one shingle, so pairs within a component are never formed.
-        Its ``example`` is one of its sets, drawn at random.
+        An entry's ``example`` is one of its sets.
         """
         groups = placed.groupBy("group_id", "component").agg(F.min("set_id").alias("example"))
         entries = self._entries.join(groups, "group_id")
@@ -193,27 +191,37 @@ class GroupedPrefixJoin:
         entries = self._keep(entries.join(tilings, "shingle"))
 
         cells = entries.groupBy("shingle", "component", "rows", "columns").agg(
-            F.min("size").alias("size"),
-            F.max("reach").alias("reach"),
-            F.count("*").alias("entries"),
-            F.min_by("example", F.xxhash64("example", "shingle")).alias("example"),
+            F.min("size").alias("size"), F.max("reach").alias("reach"), F.count("*").alias("entries")
         )
         smaller = _tiled(cells.where(may_be_smaller), "a", own="rows", across="columns")
         larger = _tiled(cells, "b", own="columns", across="rows")
         pairs = smaller.join(larger, ["shingle", "rows", "columns"]).where("a.component != b.component")
-        return self._keep(pairs.where(_within_reach())), entries.drop("rows", "columns", "example")
+        return self._keep(pairs.where(_within_reach())), entries.drop("rows", "columns")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """Those of the stored pairs of sets that are links, with their ``similarity``."""
         above, below = self._threshold.as_integer_ratio()
-        involved = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("set_id")))
-        sets = self._sets.join(involved, "set_id", "left_semi")
-        both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+        both, are_few = pairs, fits_broadcast(pairs)
+        for side in ("a", "b"):
+            sets = self._sets.toDF(side, f"of_{side}")
+            both = both.join(sets.join(F.broadcast(pairs), side, "left_semi") if are_few else sets, side)
         overlap = F.size(F.array_intersect("of_a", "of_b")).cast("bigint")
         union = F.size("of_a") + F.size("of_b") - overlap
         return both.where(overlap * below >= union * above).select("a", "b", (overlap / union).alias("similarity"))
 
 
+def _probes(cell_pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    """For each pair of components, pairs of a few sets drawn from both sides of its largest pair of cells."""
+    largest_first = [(F.col("a.entries") * F.col("b.entries")).desc(), "shingle"]
+    pairs = first_per_key(cell_pairs, ["a.component", "b.component"], largest_first)
+    pairs = pairs.select("shingle", F.col("a.component").alias("a"), F.col("b.component").alias("b"))
+    drawn = top_per_key(entries, ["shingle", "component"], [F.xxhash64("example", "shingle")], PROBES)
+    for side in ("a", "b"):
+        pairs = pairs.join(drawn.select("shingle", F.col("component").alias(side), "example"), ["shingle", side])
+        pairs = pairs.withColumn(side, F.col("example")).drop("example")
+    return _unordered(pairs)
+
+
 def _still_apart(cell_pairs: DataFrame, components: DataFrame) -> DataFrame:
     """The pairs of cells whose former components are not parts of the same one among the new ``components``."""
     for side in ("a", "b"):
