@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import documents, odd_rows, prose, sample_rows
 from tests.support import records, sample_tables, values
+from wattshed.llm.corpus import read_corpus
 from wattshed.llm.language_id import Lattice, PieceTrie, drop_unidentified, identify_languages, train_language_model
-from wattshed.llm.queries import language_id
+from wattshed.llm.queries import language_id, standard_language_model
 
 LONG_PIECES = [b" a", b"ab", b"aba", b"ba", b" abab", b"bb"]
 PIECES = sorted([*LONG_PIECES, *(bytes([byte]) for byte in range(255))])
@@ -67,3 +68,16 @@ def test_only_texts_without_a_language_are_dropped(spark, model):
     unlearned = train_language_model(docs.withColumn("lang", F.lit(None).cast("string")), TRIE)
     for candidate in (model, unlearned):
         assert values(drop_unidentified(docs, candidate)) == values(docs.where("doc_id IN (0, 3)"))
+
+
+def test_a_text_in_no_learned_language_is_dropped_but_one_that_quotes_it_stays(spark, model):
+    unknown = prose("unknown", 40, "abklmnop")
+    docs = documents(spark, [unknown, prose("script", 40, "абвгде"), f"{prose(3, 80, 'abcde')} {unknown}", "Olm"])
+    found = values(identify_languages(docs, model), "doc_id", "lang_pred", "score")
+    assert all(lang in model.languages and score < 0.01 for _, lang, score in found[:2])
+    assert values(drop_unidentified(docs, model), "doc_id") == [(2,), (3,)]
+
+
+def test_no_sample_document_is_dropped(spark):
+    docs = read_corpus(spark, sample_tables("sf0.001"), "documents")
+    assert drop_unidentified(docs, standard_language_model(docs)).count() == docs.count()

@@ -3,6 +3,9 @@
 Every language has its own probabilities for the pieces of one fixed vocabulary, learned by expectation
 maximisation. A word's probability is the sum over all ways of spelling it in pieces, which the forward algorithm
 finds in one sweep. No piece spans two words, so each distinct word of a chunk is worked out only once.
+
+The learned languages compete with an unknown one in which all pieces are equally likely. Without it, a long text in
+any other language would pass for the nearest learned one with full confidence.
 """
 
 import base64
@@ -30,6 +33,8 @@ SMOOTHING = 0.01
 MAX_WORD_BYTES = 40
 # The share of words taken to be names or quotations from any language, so that no single word decides a text.
 FOREIGN_SHARE = 0.02
+# The prior odds of the unknown language against a learned one. A few strange words cannot overcome them.
+UNKNOWN_ODDS = 1e-9
 # A byte that is in no UTF-8 text.
 WORD_END = b"\xff"
 LATTICE_BYTES = 1024 * 1024
@@ -122,8 +127,9 @@ class LanguageModel:
     def prediction(self, text: ColumnOrName) -> Column:
         """A struct of the likeliest language, ``lang_pred``, and its posterior probability, ``score``.
 
-        Ties go to the first language by name. A null text, one without a letter, and any text under a model without
-        languages get ``und`` and 0. Runs of letters beyond ``MAX_WORD_BYTES`` are scored as several words.
+        Ties go to the first language by name. A text in none of the languages gets the nearest, with a score close
+        to 0. A null text, one without a letter, and any text under a model without languages get ``und`` and 0. Runs
+        of letters beyond ``MAX_WORD_BYTES`` are scored as several words.
         """
 
         @F.arrow_udf("struct<lang_pred: string, score: double>")
@@ -137,16 +143,19 @@ class LanguageModel:
         if self.languages:
             has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(False)
             likelihoods = self._log_likelihoods(texts)[:, has_letter]
-            best[has_letter] = likelihoods.argmax(axis=0)
-            scores[has_letter] = 1 / np.exp(likelihoods - likelihoods.max(axis=0)).sum(axis=0)
+            learned, unknown = likelihoods[:-1], likelihoods[-1] + np.log(UNKNOWN_ODDS)
+            best[has_letter] = learned.argmax(axis=0)
+            scores[has_letter] = np.exp(learned.max(axis=0) - np.logaddexp(np.logaddexp.reduce(learned), unknown))
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
     def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:
+        """A row for each learned language and a last one for the unknown, with a column for each text."""
         words = _words_of(texts)
         distinct, numbers = words.distinct()
         lattice, owners = Lattice(self.trie, distinct), owners_of(words.offsets)
-        native = np.array([lattice.word_probabilities(row) for row in self.probabilities])
+        uniform = np.full(self.trie.size, 1 / self.trie.size)
+        native = np.array([lattice.word_probabilities(row) for row in (*self.probabilities, uniform)])
         foreign = FOREIGN_SHARE * native.mean(axis=0)
         word_scores = (np.log((1 - FOREIGN_SHARE) * row + foreign) for row in native)
         return np.array([np.bincount(owners, row.take(numbers), len(texts)) for row in word_scores])
