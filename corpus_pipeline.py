@@ -16,7 +16,7 @@ from wattshed.llm.queries import standard_language_model, tokens_with_digests
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled documents, and drop texts without a letter or a likeliest language."""
+    """Learn the languages of the labelled documents, and drop texts that are not clearly in one of them."""
     return drop_unidentified(docs, standard_language_model(docs))
 
 
