@@ -2,6 +2,7 @@
 
 import html
 import re
+from functools import reduce
 
 import pytest
 from hypothesis import given, settings
@@ -68,6 +69,32 @@ def test_each_layout_gives_just_its_articles(spark, either_scale):
     assert values(found) == [(number, url, text) for number, url, _, text in site_pages()]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><header><h1>{title}</h1><p>{noise}</p></header>{body}</main><footer>{noise}</footer>",
+        "<main><header><h1>Site</h1></header><h2>{title}</h2>{body}</main>",
+        "<article><div class=entry-header><h1>{title}</h1>{noise}</div><div class=entry>{body}</div></article>",
+        "<article><header><div><h1>{title}</h1><h1 hidden>{noise}</h1></div></header>{body}</article>",
+        "<div class=post><h1 class=post-header>{title}</h1>{body}</div><div class=side>{noise}</div>",
+        "<header><h1>{noise}</h1></header><div class=post><header><h1>{title}</h1></header>{body}</div>",
+        "<article class='post has-comments tag-social'><h2>{title}</h2>{body}</article><div>{noise}</div>",
+        "<div class=with-sidebar><article><h2>{title}</h2>{body}</article><aside>{noise}</aside></div>",
+        "<main class=sidebar-left><h2>{title}</h2>{body}</main><div>{noise}</div>",
+        "<div class=sidebar-layout><div><h1>{title}</h1>{body}</div><div class=sidebar>{noise}</div></div>",
+    ],
+    ids=range(10),
+)
+def test_titles_in_headers_and_articles_in_misleading_wrappers_are_kept(layout):
+    articles = {}
+    for number in range(6):
+        title, *blocks = (prose((number, place), 40 if place else 5) for place in range(2 + number % 3))
+        body = "".join(f"<p>{block}</p>" for block in blocks)
+        articles[layout.format(title=title, body=body, noise=prose(-number, 8))] = "\n".join([title, *blocks])
+    wrapper = reduce(generalise, (pattern_of(Page(source)) for source in articles))
+    assert {source: main_text(source, wrapper) for source in articles} == articles
+
+
 def test_only_the_wrapper_knows_template_text_inside_an_article():
     _, _, source, _ = list(site_pages())[1]
     assert "Please support" in main_text(source)

@@ -34,6 +34,8 @@ FURNITURE_WORDS = frozenset(
     comments reply replies
     """.split()
 )
+# A name that starts with one of these, such as "has-comments", tells of an element's state or topic, not what it is.
+QUALIFIERS = frozenset("has with without no tag category".split())
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""", re.DOTALL
@@ -62,6 +64,7 @@ class Element:
     name: str = ""
     is_furniture: bool = False
     is_suspect: bool = False
+    is_header: bool = False
     children: list["Element | Block"] = field(default_factory=list)
 
     def descendants(self) -> Iterator["Element | Block"]:
@@ -99,6 +102,7 @@ class Page:
                 self._start_element(tag, attributes)
         self._end_block()
         self._judge_suspects()
+        _lift_titles(self.root)
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pending).split()):
@@ -113,11 +117,9 @@ class Page:
             self._open.pop()
         # Beyond the greatest depth, elements become siblings.
         del self._open[MAX_DEPTH:]
-        element = _described(tag, attributes) if attributes else Element(tag, is_furniture=tag in FURNITURE)
+        element = _described(tag, attributes)
         element.is_suspect |= tag == "form"
-        # An article's title belongs to it even if it stands in the article's header.
-        is_title = tag == "h1" and [outer.tag for outer in self._open[-2:]] == ["article", "header"]
-        self._open[-2 if is_title else -1].children.append(element)
+        self._open[-1].children.append(element)
         self._open.append(element)
 
     def _end_element(self, tag: str) -> None:
@@ -129,7 +131,7 @@ class Page:
                 return
 
     def _judge_suspects(self) -> None:
-        """A suspect is furniture, unless it wraps the article, as "has-sidebar" or a page-wide form may."""
+        """A suspect is furniture, unless it wraps the article, as "sidebar-layout" or a page-wide form may."""
         suspects = [node for node in self.root.descendants() if isinstance(node, Element) and node.is_suspect]
         half = sum(map(len, self.root.prose())) / 2
         for suspect in suspects:
@@ -137,6 +139,25 @@ class Page:
             suspect.is_furniture |= not (tags & {"main", "h1"} and sum(map(len, suspect.prose())) > half)
 
 
+def _lift_titles(element: Element, landmark: str = "") -> None:
+    """Put a title that stands in its article's own header ahead of that. ``landmark`` is the nearest one around.
+
+    Outside an ``article`` it may be the site's name after all, so it gets a name by which a wrapper can drop it.
+    """
+    landmark = element.tag if element.tag in ("article", "main") else landmark
+    inner = [(place, child) for place, child in enumerate(element.children) if isinstance(child, Element)]
+    holds_article = landmark or (element.tag != "body" and any(child.tag == "p" for _, child in inner))
+    for place, child in reversed(inner):
+        if not child.is_furniture:
+            _lift_titles(child, landmark)
+        elif child.is_header and holds_article:
+            element.children[place:place] = (
+                Element("h1", "" if landmark == "article" else "header", children=node.children)
+                for node in (child, *child.descendants())
+                if isinstance(node, Element) and node.tag == "h1" and (node.is_header or not node.is_furniture)
+            )
+
+
 def _tokens(source: str) -> Iterator[tuple[str, str, bool, str]]:
     """Each visible text with the tag after it: its name, whether it is an end tag, and its attributes."""
     at, never_closed = 0, set()
@@ -156,12 +177,17 @@ def _tokens(source: str) -> Iterator[tuple[str, str, bool, str]]:
 
 
 def _described(tag: str, attributes: str) -> Element:
+    if not attributes:
+        return Element(tag, is_furniture=tag in FURNITURE, is_header=tag == "header")
     values = {name.lower(): "".join(spellings) for name, *spellings in ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split()
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    spelled = [NAME_PART.findall(name) for name in names]
+    words = {part.lower() for parts in spelled if parts and parts[0].lower() not in QUALIFIERS for part in parts}
     return Element(
         tag,
-        name="-".join(NAME_PART.findall(names[0]))[:MAX_NAME_LENGTH] if names else "",
+        name="-".join(spelled[0])[:MAX_NAME_LENGTH] if names else "",
         is_furniture=is_hidden or tag in FURNITURE,
-        is_suspect=any(part.lower() in FURNITURE_WORDS for name in names for part in NAME_PART.findall(name)),
+        is_suspect=tag != "main" and not words.isdisjoint(FURNITURE_WORDS),
+        is_header=not is_hidden and "header" in (tag, *words),
     )
