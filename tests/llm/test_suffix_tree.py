@@ -2,13 +2,14 @@
 
 import math
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 from random import Random
 
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import documents, odd_rows, sample_rows
+from tests.llm.support import documents, odd_rows, prose, sample_rows
 from tests.support import assert_close, sample_tables, values
 from wattshed.llm.queries import lm_scoring
 from wattshed.llm.suffix_tree import score_texts, tokenize, train_suffix_tree
@@ -28,6 +29,35 @@ def plain_base_scores(rows, training_texts):
         yield doc_id, len(found), sum(map(bool, found)), sum(math.log10((count + 0.1) / mass) for count in found)
 
 
+def plain_scores(texts, training_texts):
+    """Under a tree of depth 3 over all sequences that were seen three times."""
+    counts, followers = Counter(), defaultdict(dict)
+    for tokens in map(tokens_of, training_texts):
+        counts.update(tuple(tokens[at : at + n]) for n in range(1, 5) for at in range(len(tokens) - n + 1))
+    for sequence, count in counts.items():
+        if count >= 3 or len(sequence) == 1:
+            followers[sequence[:-1]][sequence[-1]] = count
+    total = sum(followers[()].values())
+
+    @cache
+    def ratios(context):
+        cells = {token: (count, probability(context[1:], token)) for token, count in followers[context].items()}
+        seen, stored = counts[context], len(cells)
+        cells["other"] = seen - sum(n for n, _ in cells.values()), 1 - sum(p for _, p in cells.values())
+        if sum(n * math.log(n / seen / p) for n, p in cells.values() if n) <= math.log(total) / 2 * max(stored, 1):
+            return {"other": 1}
+        return {token: (n / p + 10) / (seen + 10) for token, (n, p) in cells.items()}
+
+    def probability(context, token):
+        if not context:
+            return (counts[(token,)] + 0.1) / (total + 0.1 * (len(followers[()]) + 1))
+        return probability(context[1:], token) * ratios(context).get(token, ratios(context)["other"])
+
+    for number, tokens in enumerate(map(tokens_of, texts)):
+        steps = (probability(tuple(tokens[max(0, at - 3) : at]), token) for at, token in enumerate(tokens))
+        yield number, sum(map(math.log10, steps))
+
+
 def chain_text(random):
     """Independent words, except that "a b" is always followed by "c"."""
     words = []
@@ -83,3 +113,21 @@ def test_contexts_without_information_are_not_kept(spark):
 @pytest.mark.parametrize("history", ["", "a", "b", "a b", "e a b", "f b", "a b c", "unknown b"])
 def test_every_state_has_a_proper_distribution(chain_tree, history):
     assert sum(next_token_probabilities(chain_tree, history)) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("min_probability", [1e-6, 0.004, 1])
+def test_rare_contexts_count_however_few_travel_with_the_tasks(spark, as_if_large, min_probability):
+    # The texts are made up for the test: a large source, and a small one that repeats a passage.
+    random, passage = Random(5), prose("passage", 30)
+    training = [*(chain_text(random) for _ in range(50)), *[f"a b {passage}"] * 5, *["p a q r", "s a q t"] * 30]
+    texts = [*training[45:57], passage, f"{passage[:70]} a b e", "p a q t", chain_text(random), "unseen", ""]
+    tree = train_suffix_tree(documents(spark, training), min_probability=min_probability)
+    found = score_texts(documents(spark, texts), tree)
+    assert_close(values(found, "doc_id", "score"), list(plain_scores(texts, training)))
+    assert_close(values(found.drop("score")), list(plain_base_scores(enumerate(texts), training)))
+
+
+@pytest.mark.parametrize("training", [[], [""] * 4, ["a"] * 4])
+def test_texts_shorter_than_the_contexts(spark, training):
+    found = score_texts(documents(spark, ["", "a a a a a"]), train_suffix_tree(documents(spark, training)))
+    assert [math.isfinite(score) for (score,) in values(found, "score")] == [True, True]

@@ -1,17 +1,19 @@
 """Scoring text with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-The root holds the count of every token of the corpus. It grows with the corpus and stays a distributed table.
-Below it, a context is kept if it is frequent and a divergence test finds that it predicts the next token
-differently from its own suffix. Frequent means a share of at least ``min_probability`` of all tokens, so each level
-has at most the inverse of that many entries and can travel with the tasks.
+The root holds the count of every token of the corpus. Below it, every sequence seen ``MIN_COUNT`` times takes part,
+and a context is kept if a divergence test finds that it predicts the next token differently from its own suffix.
+All levels grow with the corpus and stay distributed tables. Their most frequent entries also travel with the tasks,
+and scoring joins the rest.
 
-Tokens are the words between ASCII white space, with A to Z in lower case, and then one end of text. They are
-compared by a 64-bit hash.
+Tokens are the words between ASCII white space, with A to Z in lower case, and then one end of text. Tokens and
+their sequences are compared by a 64-bit hash.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial, reduce
+from itertools import islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,9 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.llm.chunks import as_lists, kept_offsets, map_chunks
+from wattshed.llm.chunks import CHUNK_BYTES, as_lists, in_chunks, kept_offsets, map_chunks, map_partitions, run_offsets
 from wattshed.llm.corpus import settle, texts_of
-from wattshed.llm.words import split_words
+from wattshed.llm.words import GOLDEN_GAMMA, mix, split_words
+from wattshed.sources.folders import Folder, run_scratch
 
 END_OF_TEXT = 0
 # The count added to every token at the root, and given to an unknown one.
@@ -30,15 +33,21 @@ ADDED_COUNT = 0.1
 # A context's distribution is smoothed as if it had also seen this many tokens drawn from that of its suffix.
 SUFFIX_WEIGHT = 10
 MIN_COUNT = 3
+# Sequences are added up in buckets of about this many.
+BUCKET_SEQUENCES = 500_000
+# Keys are counted and looked up in this many slices, one after another, so that one slice's shuffle is on disk at once.
+COUNTING_SLICES, LOOKUP_SLICES = 2, 3
+# A filter has at most this many 64-bit words, and each key sets this many bits in one of them.
+FILTER_WORDS, FILTER_BITS = 2**21, 3
 
 
 @dataclass(frozen=True)
 class Level:
     """The frequent sequences of one length, each a context followed by a token.
 
-    A key holds two numbers from the level above: that of the context, and that of the sequence without its oldest
-    token. ``gains`` says by how much, in log10, the context changes the token's probability, and ``other_gains``
-    says the same, by context, for all its other tokens. Both are 0 for a context that failed the test.
+    ``gains`` says by how much, in log10, the context changes the token's probability. ``other_gains`` says the same,
+    for each entry of the level above as a context, of the tokens that followed it fewer than ``MIN_COUNT`` times.
+    Both are 0 for a context that failed the test.
     """
 
     keys: np.ndarray
@@ -54,65 +63,110 @@ class Branches:
     counts: np.ndarray
     levels: tuple[Level, ...] = ()
 
-    def walk(self, tokens: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """By length: the numbers of the frequent sequences that end at each token and just before it, or -1."""
-        here = pd.Index(self.tokens).get_indexer(tokens)
-        for level in (*self.levels, None):
-            before = np.roll(here, 1)
-            before[offsets[:-1]] = -1
-            yield here, before
-            if level is not None:
-                extensible, keys = _extensions(here, before)
-                here = np.full(len(tokens), -1)
-                here[extensible] = pd.Index(level.keys).get_indexer(keys)
+    @cached_property
+    def indexes(self) -> list[pd.Index]:
+        return [pd.Index(self.tokens), *(pd.Index(level.keys) for level in self.levels)]
+
+    def walk(self, tokens: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """By length, for the sequence that ends at each token: its key, its number or -1, and whether it is rare."""
+        may_be_frequent = np.ones(len(tokens), bool)
+        for frequent, (keys, in_text) in zip(self.indexes, _sequences(tokens, offsets), strict=False):
+            numbers, asked = np.full(len(tokens), -1, np.int32), may_be_frequent & in_text
+            numbers[asked] = frequent.get_indexer(keys[asked])
+            yield keys, numbers, in_text & (numbers < 0)
+            may_be_frequent = (numbers >= 0) & np.roll(numbers >= 0, 1)
 
     def predict(self, tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's lift and gain, in log10.
+        """Each token's lift and gain, in log10, as far as the frequent sequences decide them.
 
         The lift says how much likelier than an unknown token the root makes it, and is 0 if it is not frequent. The
         gain says how much likelier again it is in the state of its longest kept context.
         """
-        steps = self.walk(tokens, offsets)
-        numbers, contexts = next(steps)
-        gains = np.zeros(len(tokens))
+        return self.weigh([numbers for _, numbers, _ in self.walk(tokens, offsets)])
+
+    def weigh(self, numbers: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The lifts and gains for the numbers from a walk. What ends a text is never a kept context."""
+        gains = np.zeros(len(numbers[0]))
         # The value appended to each table is the one that number -1 picks.
-        for level, (sequences, longer_contexts) in zip(self.levels, steps, strict=True):
+        for level, (shorter, sequences) in zip(self.levels, pairwise(numbers), strict=True):
             own, other = np.append(level.gains, 0), np.append(level.other_gains, 0)
-            gains += np.where(sequences >= 0, own[sequences], other[contexts])
-            contexts = longer_contexts
-        return np.append(np.log10(1 + self.counts / ADDED_COUNT), 0)[numbers], gains
+            gains += np.where(sequences >= 0, own[sequences], other[np.roll(shorter, 1)])
+        return np.append(np.log10(1 + self.counts / ADDED_COUNT), 0)[numbers[0]], gains
+
+
+@dataclass(frozen=True)
+class KeyFilter:
+    """A blocked Bloom filter. It lets all keys of a table through, and more others the fuller it is."""
+
+    words: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "KeyFilter":
+        words = np.zeros(min(2 ** rows.count().bit_length(), FILTER_WORDS), np.int64)
+        place = F.shiftright("key", 6 * FILTER_BITS).bitwiseAND(len(words) - 1).cast("int").alias("place")
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {6 * n}) & 63))" for n in range(FILTER_BITS)))
+        filled = rows.groupBy(place).agg(F.bit_or(bits).alias("bits")).toArrow()
+        words[filled["place"].to_numpy()] = filled["bits"].to_numpy()
+        return cls(words)
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        words, held = self.words[(keys >> 6 * FILTER_BITS) & (len(self.words) - 1)], 1
+        for n in range(FILTER_BITS):
+            held &= words >> (keys >> 6 * n & 63)
+        return held == 1
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A trained model. ``vocabulary`` has the ``count`` of each token's ``key``."""
+    """A trained model. ``vocabulary`` has the ``count`` of each token's ``key``.
+
+    ``twigs`` holds all that ``branches`` lacks below the root: wherever the sequence with a row's ``key`` occurs,
+    as a kept context or as one with its next token, the row's ``gain`` is added to what the branches predict.
+    """
 
     vocabulary: DataFrame
     total_tokens: int
     distinct_tokens: int
     branches: Branches
+    twigs: DataFrame
+    twig_filter: KeyFilter
 
     @property
     def root_mass(self) -> float:
-        return self.total_tokens + ADDED_COUNT * (self.distinct_tokens + 1)
+        return _root_mass(self.total_tokens, self.distinct_tokens)
 
 
 def train_suffix_tree(docs: DataFrame, max_depth: int = 3, min_probability: float = 1e-6) -> SuffixTree:
-    """Learn from every row, with one counting pass for the root and one for each length of context."""
+    """Learn from every row, counting first the tokens and then the sequences of each length.
+
+    Sequences with a share of at least ``min_probability`` of all tokens travel with the tasks, so at most the inverse
+    of that many of each length. It affects speed and memory only, never scores.
+    """
     texts = texts_of(docs).select("text")
-    vocabulary = settle(_count_sequences(texts, None))
+    vocabulary = settle(_count_tokens(texts))
     total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     is_frequent = F.col("count") >= max(MIN_COUNT, min_probability * total)
 
-    tokens, counts = _as_arrays(vocabulary.where(is_frequent))
-    tree = SuffixTree(vocabulary, total, distinct, Branches(tokens, counts))
-    probabilities = (counts + ADDED_COUNT) / tree.root_mass
-    while len(counts) and len(tree.branches.levels) < max_depth:
-        keys, longer_counts = _as_arrays(settle(_count_sequences(texts, tree.branches).where(is_frequent)))
-        level, probabilities = _fit_level(keys, longer_counts, counts, probabilities, cost=math.log(total) / 2)
-        tree = replace(tree, branches=replace(tree.branches, levels=(*tree.branches.levels, level)))
-        counts = longer_counts
-    return tree
+    tokens, counts = _as_arrays(vocabulary.where(is_frequent), "count")
+    probability = (F.col("count") + ADDED_COUNT) / _root_mass(total, distinct)
+    sequences = vocabulary.where(F.col("count") >= MIN_COUNT).withColumn("probability", probability)
+    keys, levels, twigs = tokens, [], vocabulary.select("key", F.lit(0.0).alias("gain")).limit(0)
+    while len(levels) < max_depth and not sequences.isEmpty():
+        scratch = run_scratch(docs.sparkSession).new_scratch("sequences")
+        counted = _count_sequences(texts, len(levels) + 1, total, scratch)
+        contexts, sequences = _fit_level(counted, sequences, math.log(total) / 2, scratch)
+        scratch.discard()
+
+        kept, other_gains = _as_arrays(contexts.where(is_frequent), "other_gain")
+        other_gains = np.append(other_gains, 0)[pd.Index(kept).get_indexer(keys)]
+        keys, gains = _as_arrays(sequences.where(is_frequent), "gain")
+        levels.append(Level(keys, gains, other_gains))
+
+        # A context gives its other gain to whatever follows it, so a sequence with a gain of its own takes that back.
+        rare = sequences.where(~is_frequent & F.col("other_gain").isNotNull())
+        twigs = twigs.union(rare.select("key", F.col("gain") - F.col("other_gain")))
+        twigs = twigs.union(contexts.where(~is_frequent).select("key", "other_gain"))
+    return SuffixTree(vocabulary, total, distinct, Branches(tokens, counts, tuple(levels)), twigs, KeyFilter.of(twigs))
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -122,21 +176,33 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     before it. ``base_score`` is that under the root alone. An empty text has one token, its end, and all tokens
     unseen in training share one probability. Ids may be null or repeated.
     """
-    branches = tree.branches
+    branches, twig_filter = tree.branches, tree.twig_filter
 
     def score_in_place(rows: pa.RecordBatch) -> tuple:
         tokens, offsets = tokenize(rows["text"])
-        lifts, gains = branches.predict(tokens, offsets)
-        rare = as_lists(tokens[lifts == 0], kept_offsets(offsets, lifts == 0))
-        return rows["doc_id"], np.diff(offsets), *(np.add.reduceat(part, offsets[:-1]) for part in (lifts, gains)), rare
-
-    columns = "doc_id bigint, n_tokens bigint, lift double, gain double, rare array<bigint>"
-    scored = map_chunks(texts_of(docs), score_in_place, columns)
-    scored = settle(scored.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
-    found = scored.select("row", F.explode("rare").alias("key")).join(tree.vocabulary, "key")
-    looked_up = found.groupBy("row").agg(
-        F.count("*").alias("n_found"), F.sum(F.log10(1 + F.col("count") / ADDED_COUNT)).alias("rare_lift")
-    )
+        keys, numbers, is_rare = zip(*branches.walk(tokens, offsets), strict=True)
+        sums = (np.add.reduceat(part, offsets[:-1]) for part in (is_rare[0].astype(np.int64), *branches.weigh(numbers)))
+        keys, asked = np.column_stack(keys), np.column_stack(is_rare)
+        for depth in range(1, len(is_rare)):
+            asked[:, depth] &= twig_filter.may_hold(keys[:, depth])
+        rare = as_lists(keys[asked], kept_offsets(offsets * len(is_rare), asked.ravel()))
+        return rows["doc_id"], np.diff(offsets), *sums, rare
+
+    columns = "doc_id bigint, n_tokens bigint, n_rare bigint, lift double, gain double, rare array<bigint>"
+    scored = _map_small_chunks(texts_of(docs), score_in_place, columns)
+    scored = settle(scored.withColumn("row", F.monotonically_increasing_id()))
+    lifts = tree.vocabulary.select("key", F.log10(1 + F.col("count") / ADDED_COUNT).alias("lift"))
+    entries = lifts.unionByName(tree.twigs, allowMissingColumns=True)
+    asked = scored.select("row", F.explode("rare").alias("key"))
+
+    def look_up(part: int) -> DataFrame:
+        found = asked.join(entries, "key").where(F.pmod("key", F.lit(LOOKUP_SLICES)) == part)
+        return found.groupBy("row").agg(
+            F.count("lift").alias("n_found"), F.sum("lift").alias("rare_lift"), F.sum("gain").alias("rare_gain")
+        )
+
+    parts = _in_slices(look_up, LOOKUP_SLICES)
+    looked_up = parts.groupBy("row").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
 
     base = F.col("n_tokens") * math.log10(ADDED_COUNT / tree.root_mass) + F.col("lift") + F.zeroifnull("rare_lift")
     return scored.join(looked_up, "row", "left").select(
@@ -144,7 +210,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         "n_tokens",
         (F.col("n_tokens") - F.col("n_rare") + F.zeroifnull("n_found")).alias("n_known"),
         base.alias("base_score"),
-        (base + F.col("gain")).alias("score"),
+        (base + F.col("gain") + F.zeroifnull("rare_gain")).alias("score"),
     )
 
 
@@ -154,50 +220,111 @@ def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, words.offsets + np.arange(len(words.offsets))
 
 
-def _extensions(here: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions and keys of the sequences, one token longer, that may be frequent because both their parts are."""
-    positions = np.flatnonzero((here >= 0) & (before >= 0))
-    return positions, before[positions] << 32 | here[positions]
+def _root_mass(total_tokens: int, distinct_tokens: int) -> float:
+    return total_tokens + ADDED_COUNT * (distinct_tokens + 1)
+
+
+def _in_slices(work: Callable[[int], DataFrame], slices: int, within: Folder | None = None) -> DataFrame:
+    return reduce(DataFrame.union, (settle(work(part), within) for part in range(slices)))
 
 
-def _count_sequences(texts: DataFrame, branches: Branches | None) -> DataFrame:
-    """The ``key`` and ``count`` of all extensions of the longest sequences in ``branches``, or of all tokens."""
+def _map_small_chunks(rows: DataFrame, work: Callable[[pa.RecordBatch], tuple], columns: str) -> DataFrame:
+    """Like ``map_chunks``, for work that holds arrays for several lengths of sequence at once."""
+    return map_partitions(rows, lambda batches: map(work, in_chunks(batches, chunk_bytes=CHUNK_BYTES // 4)), columns)
 
+
+def _sequences(tokens: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 1 on: the key of the sequence that ends at each token, and whether it lies in one text."""
+    keys, in_text = tokens, np.ones(len(tokens), bool)
+    while True:
+        yield keys, in_text
+        keys, in_text = _keys_of(np.roll(keys, 1), keys), np.roll(in_text, 1)
+        in_text[offsets[:-1]] = False
+
+
+def _keys_of(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The keys of sequences, from their keys without the newest and without the oldest token."""
+    return mix(contexts.view(np.uint64) * GOLDEN_GAMMA + suffixes.view(np.uint64)).view(np.int64)
+
+
+def _count_tokens(texts: DataFrame) -> DataFrame:
     def count(rows: pa.RecordBatch) -> tuple:
-        keys, offsets = tokenize(rows["text"])
-        if branches is not None:
-            *_, longest = branches.walk(keys, offsets)
-            _, keys = _extensions(*longest)
-        return np.unique(keys, return_counts=True)
+        return np.unique(tokenize(rows["text"])[0], return_counts=True)
 
     return map_chunks(texts, count, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _as_arrays(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = counts.toArrow().sort_by("key")
-    return table["key"].to_numpy(), table["count"].to_numpy()
+def _count_sequences(texts: DataFrame, depth: int, total_tokens: int, scratch: Folder) -> DataFrame:
+    """``key``, ``context``, ``suffix`` and ``count`` of the sequences of ``depth`` + 1 tokens with ``MIN_COUNT``.
 
+    Most sequences occur once, so they cross the shuffle as packed arrays, one for each range of keys, and not as rows.
+    """
+    buckets = math.ceil(total_tokens / COUNTING_SLICES / BUCKET_SEQUENCES)
+    names = ["key", "context", "suffix", "count"]
 
-def _fit_level(
-    keys: np.ndarray, counts: np.ndarray, context_counts: np.ndarray, shorter: np.ndarray, cost: float
-) -> tuple[Level, np.ndarray]:
-    """Test and smooth the contexts of one length. Also returns the probability of each sequence's last token.
+    def deal(part: int, rows: pa.RecordBatch) -> tuple:
+        (shorter, _), (keys, in_text) = islice(_sequences(*tokenize(rows["text"])), depth - 1, depth + 1)
+        ends = np.flatnonzero(in_text & (keys % COUNTING_SLICES == part))
+        keys, *columns = _add_up(shorter[ends - 1], shorter[ends], np.ones(len(ends), np.int64))
+        bucket = (keys >> 32) * buckets >> 32
+        runs = run_offsets(bucket)
+        packed = ([column[start:end].tobytes() for start, end in pairwise(runs)] for column in columns)
+        return bucket[runs[:-1]], *packed
 
-    ``shorter`` holds those probabilities for the level above. A context passes if its count times its
-    Kullback-Leibler divergence from its suffix exceeds ``cost`` for every probability that it has to store.
-    """
-    contexts, inherited = keys >> 32, shorter[keys & 0xFFFFFFFF]
+    def gather(packed: pa.Table) -> pa.Table:
+        columns = _add_up(*(np.frombuffer(b"".join(packed[name].to_pylist()), np.int64) for name in names[1:]))
+        return pa.table(list(columns), names).filter(columns[-1] >= MIN_COUNT)
+
+    def count(part: int) -> DataFrame:
+        columns = "bucket bigint, context binary, suffix binary, count binary"
+        dealt = _map_small_chunks(texts, partial(deal, part), columns)
+        return dealt.groupBy("bucket").applyInArrow(gather, ", ".join(f"{name} bigint" for name in names))
+
+    return _in_slices(count, COUNTING_SLICES, scratch)
 
-    def by_context(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(contexts, values, len(context_counts))
 
-    other_counts, other_inherited = context_counts - by_context(counts), 1 - by_context(inherited)
-    other_inherited = other_inherited.clip(np.finfo(float).eps)
-    divergence = by_context(counts * np.log(counts / (context_counts[contexts] * inherited)))
-    divergence = divergence + other_counts * np.log(other_counts.clip(1) / (context_counts * other_inherited))
-    passed = divergence > cost * by_context(None).clip(1)
+def _add_up(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The key, context, suffix and total count of each different sequence, in the order of the keys."""
+    keys = _keys_of(contexts, suffixes)
+    order = np.argsort(keys)
+    starts = run_offsets(keys[order])[:-1]
+    firsts = order[starts]
+    return keys[firsts], contexts[firsts], suffixes[firsts], np.add.reduceat(counts[order], starts)
 
-    weights = context_counts + SUFFIX_WEIGHT
-    ratios = np.where(passed[contexts], (counts / inherited + SUFFIX_WEIGHT) / weights[contexts], 1)
-    other_ratios = np.where(passed, (other_counts / other_inherited + SUFFIX_WEIGHT) / weights, 1)
-    return Level(keys, np.log10(ratios), np.log10(other_ratios)), inherited * ratios
+
+def _as_arrays(rows: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:
+    table = rows.select("key", value).toArrow().sort_by("key")
+    return table["key"].to_numpy(), table[value].to_numpy()
+
+
+def _fit_level(counted: DataFrame, shorter: DataFrame, cost: float, scratch: Folder) -> tuple[DataFrame, DataFrame]:
+    """Test and smooth the contexts of one length. Returns those that pass, and all sequences with their gains.
+
+    Sequences, like the ``shorter`` ones of the level above, have the ``probability`` of their last token. A context
+    passes if its count times its Kullback-Leibler divergence from its suffix exceeds ``cost`` for every probability
+    that it has to store. After one that fails, ``other_gain`` is null.
+    """
+    count, inherited = F.col("count"), F.col("inherited")
+    suffixes = shorter.select(F.col("key").alias("suffix"), F.col("probability").alias("inherited"))
+    sequences = settle(counted.join(suffixes, "suffix").drop("suffix"), scratch)
+    sums = sequences.groupBy(F.col("context").alias("key")).agg(
+        F.count("*").alias("stored"),
+        F.sum(count).alias("own_count"),
+        F.sum(inherited).alias("own_inherited"),
+        F.sum(count * F.log(count / inherited)).alias("own_evidence"),
+    )
+
+    other_count = count - F.col("own_count")
+    other_inherited = F.greatest(1 - F.col("own_inherited"), F.lit(math.ulp(1)))
+    divergence = F.col("own_evidence") - F.col("own_count") * F.log(count)
+    divergence += other_count * F.log(F.greatest(other_count, F.lit(1)) / (count * other_inherited))
+    other_gain = F.log10((other_count / other_inherited + SUFFIX_WEIGHT) / (count + SUFFIX_WEIGHT))
+    passed = sums.join(shorter.select("key", "count"), "key").where(divergence > cost * F.col("stored"))
+    contexts = settle(passed.select("key", "count", other_gain.alias("other_gain")))
+
+    weights = contexts.select(F.col("key").alias("context"), (count + SUFFIX_WEIGHT).alias("weight"), "other_gain")
+    ratio = F.coalesce((count / inherited + SUFFIX_WEIGHT) / F.col("weight"), F.lit(1.0))
+    smoothed = sequences.join(weights, "context", "left").select(
+        "key", "count", (inherited * ratio).alias("probability"), F.log10(ratio).alias("gain"), "other_gain"
+    )
+    return contexts, settle(smoothed)
