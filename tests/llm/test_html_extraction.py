@@ -53,6 +53,18 @@ def site_pages():
         yield number, f"https://{host}/{number}", source, "\n".join([title, *blocks])
 
 
+def sprawling_page(layout, number, sections):
+    """Id, URL, HTML and main text of a page that has a notice, and sections with names that only its layout uses."""
+    names = prose(("names", layout), sections).split()
+    title, *blocks = (prose((layout, number, place), 8) for place in range(sections + 2 + number))
+    body = "".join(f"<section class=x{name}><p>{text}</p></section>" for name, text in zip(names, blocks, strict=False))
+    body += "".join(f"<p>{text}</p>" for text in blocks[sections:])
+    if layout % 3:
+        body += f"<div class=y{names[0]}>Buy issue {layout} now.</div>"
+    source = f"<article><h1>{title}</h1>{body}<div class=z>Please support our work.</div></article>"
+    return 10 * layout + number, f"https://large.test/{layout}/{number}", source, "\n".join([title, *blocks])
+
+
 def test_mismatches_become_slots_options_and_repeated_groups():
     first = "<h1>Books</h1><p>By Ann</p><dl><dt>A<dd>1<dt>B<dd>2</dl>"
     second = "<h1>Books</h1><blockquote>New!</blockquote><p>By Bob</p><dl><dt>C<dd>3</dl>"
@@ -100,6 +112,18 @@ def test_only_the_wrapper_knows_template_text_inside_an_article():
     assert "Please support" in main_text(source)
 
 
+def test_a_host_with_more_layouts_than_one_wrapper_holds_loses_its_notices(spark, either_scale):
+    rows = [sprawling_page(layout, number, 40) for layout in range(10, 40) for number in range(1 + layout % 3)]
+    rows = [*site_pages(), *rows, sprawling_page(42, 0, 400)]
+    found = extract_main_text(pages(spark, [row[:3] for row in rows]).repartition(3))
+    assert values(found) == [(number, url, text) for number, url, _, text in rows]
+
+
+def test_furniture_is_one_term():
+    menu = "".join(f"<div class={name}><a href=/>{name}</a></div>" for name in prose("menu", 600).split())
+    assert pattern_of(Page(f"<nav>{menu}</nav><p>text")).expression() == "<body><!nav></nav><p>#text</p></body>"
+
+
 def test_wrappers_do_not_depend_on_the_partitioning(spark):
     rows = pages(spark, [row[:3] for row in site_pages()])
     assert values(infer_wrappers(rows.coalesce(1))) == values(infer_wrappers(rows.repartition(5)))

@@ -1,30 +1,33 @@
-"""Extracting the main text of web pages with a wrapper that is inferred from all pages of their host.
+"""Extracting the main text of web pages with wrappers that are inferred from all pages of their host.
 
 The wrapper knows which texts belong to the site's template and how much text each slot usually holds. A page is
-aligned with it, and its main text is what falls into the slots of the weightiest region.
+aligned with it, and its main text is what falls into the slots of the weightiest region. A host with more
+layouts than one wrapper holds has several, which pool what they know of the slots that they share.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, reduce
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.llm.chunks import map_partitions
 from wattshed.llm.corpus import or_empty, settle
 from wattshed.llm.html_blocks import CONTAINERS, HEADINGS, PROSE, Page
 from wattshed.llm.url_filter import url_host
-from wattshed.llm.wrappers import GROUP, LINK, TEXT, Term, from_json, generalise, pattern_of
+from wattshed.llm.wrappers import GROUP, LINK, TEXT, Term, from_json, generalise, hash_of, map_slots, pattern_of
 from wattshed.operators.joins import lookup
 
-# A host's patterns are merged in this many lanes, then those in fewer, so that no task gets all of a large host.
-LANES = (512, 1)
-# A wrapper takes in no pattern that would make it larger. Such pages are still extracted whole, by their own slots.
+# A layout's shapes, and then a host's layouts, are merged in this many lanes, so that no task gets all of a large host.
+LANES = 512
+# A pattern that would make a wrapper larger goes into a further one. A single shape may be of any size.
 MAX_WRAPPER_TERMS = 1_000
+# The id of the wrapper that every host has. Further ones are named after their first shape.
+DEFAULT_WRAPPER = -1
+MERGE_COLUMNS = "host string, layout bigint, shape bigint, wrapper_id bigint, is_full boolean, wrapper string"
 CACHED_WRAPPERS = 256
 OUTPUT_ROWS = 500
 # A region that the markup calls the article, or that holds the title, counts this many times its text.
@@ -47,23 +50,37 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
             texts = [main_text(html.as_py(), parsed(wrapper.as_py())) for html, wrapper in sources]
             yield batch["page_id"], batch["url"], texts
 
-    with_wrappers = lookup(_with_hosts(pages), wrappers.select("host", "wrapper"), "host")
+    routed = _with_wrapper_ids(_with_hosts(pages), wrappers.where(F.col("fit").isNotNull()))
+    with_wrappers = lookup(routed, wrappers.where(F.col("fit").isNull()).drop("fit"), ["host", "wrapper_id"])
     return map_partitions(with_wrappers, extract, "page_id bigint, url string, text string")
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """Each ``host`` with its ``wrapper`` as JSON.
+    """Each ``wrapper`` as JSON, with its ``host`` and ``wrapper_id``.
 
-    Tasks first merge pages of one shape. Shapes are then aligned in the order of their hashes, so that the outcome
-    does not depend on how the pages are partitioned.
+    A host with several also has rows without a wrapper, which give the ``wrapper_id`` for each ``fit``: the hash of
+    a shape or of a layout.
+
+    Tasks first merge pages of one shape. Shapes are then aligned layout by layout in the order of their hashes, so
+    that the outcome does not depend on how the pages are partitioned.
     """
-    sources = _with_hosts(pages).select("host", "html")
-    wrappers = map_partitions(sources, _merge_equal_shapes, "host string, lane bigint, wrapper string")
-    for lanes in LANES:
-        dealt = wrappers.withColumns({"turn": F.col("lane"), "lane": F.pmod("lane", F.lit(lanes))})
-        in_order = dealt.repartition("host", "lane").sortWithinPartitions("host", "lane", "turn")
-        wrappers = map_partitions(in_order, _merge_lanes, "host string, lane bigint, wrapper string")
-    return wrappers.drop("lane")
+    wrappers = map_partitions(_with_hosts(pages).select("host", "html"), _merge_equal_shapes, MERGE_COLUMNS)
+    merges = []
+    for lane in F.xxhash64("layout", F.col("shape") % LANES), F.col("layout") % LANES, F.lit(0):
+        dealt = wrappers.withColumn("lane", lane).repartition("host", "lane")
+        in_order = dealt.sortWithinPartitions("host", "lane", "layout", "shape")
+        merges.append(settle(map_partitions(in_order, _merge_lanes, MERGE_COLUMNS)))
+        wrappers = merges[-1].where(F.col("wrapper").isNotNull() & ~F.col("is_full"))
+
+    defaults = wrappers.withColumn("wrapper_id", F.lit(DEFAULT_WRAPPER).cast("bigint"))
+    further = reduce(DataFrame.union, merges).where("is_full")
+    wrappers = defaults.union(further).select("host", "wrapper_id", "wrapper")
+    if further.isEmpty():
+        return wrappers.withColumn("fit", F.lit(None).cast("bigint"))
+    hosts = further.select("host").distinct()
+    wrappers = wrappers.join(hosts, "host", "anti").union(_pool_slots(wrappers.join(hosts, "host", "semi")))
+    routes = _routes(merges[0].join(hosts, "host", "semi"), [*merges[1:], defaults])
+    return wrappers.unionByName(routes, allowMissingColumns=True)
 
 
 def main_text(html: str, wrapper: Term | None = None) -> str:
@@ -78,29 +95,123 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
     return pages.select(page_id, "url", url_host("url").alias("host"), or_empty("html").alias("html"))
 
 
+def _shape_of(pattern: Term) -> int:
+    return hash_of(pattern.expression())
+
+
+def _layout_of(pattern: Term) -> int:
+    return hash_of(" ".join(sorted(pattern.skeleton())))
+
+
+def _with_wrapper_ids(pages: DataFrame, routes: DataFrame) -> DataFrame:
+    """Name the wrapper that took in each page's shape, or else one that knows its layout, or else the default."""
+    default = F.lit(DEFAULT_WRAPPER).cast("bigint")
+    if routes.isEmpty():
+        return pages.withColumn("wrapper_id", default)
+    names = pages.columns
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            shapes, layouts = [], []
+            for html, has_routes in zip(batch["html"], batch["has_routes"].to_pylist(), strict=True):
+                pattern = has_routes and pattern_of(Page(html.as_py()))
+                shapes.append(pattern and _shape_of(pattern))
+                layouts.append(pattern and _layout_of(pattern))
+            yield *(batch[name] for name in names), shapes, layouts
+
+    marked = lookup(pages, routes.select("host", F.lit(True).alias("has_routes")).distinct(), "host")
+    columns = "page_id bigint, url string, host string, html string, shape bigint, layout bigint"
+    described = map_partitions(marked, describe, columns)
+    for fit in "shape", "layout":
+        by_fit = routes.select("host", F.col("fit").alias(fit), F.col("wrapper_id").alias(f"by_{fit}"))
+        described = lookup(described, by_fit, ["host", fit])
+    return described.select(*names, F.coalesce("by_shape", "by_layout", default).alias("wrapper_id"))
+
+
 def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable]:
     for batch in batches:
         merged: dict[tuple[str, int], Term] = {}
         for host, html in zip(batch["host"].to_pylist(), batch["html"], strict=True):
             pattern = pattern_of(Page(html.as_py()))
-            if pattern.size() <= MAX_WRAPPER_TERMS:
-                key = host, xxhash.xxh3_64_intdigest(pattern.expression().encode()) >> 1
-                merged[key] = generalise(merged[key], pattern) if key in merged else pattern
-        yield from _as_columns(merged.items())
+            key = host, _shape_of(pattern)
+            merged[key] = generalise(merged[key], pattern) if key in merged else pattern
+        yield from _as_columns(
+            (host, _layout_of(term), shape, shape, False, term.to_json()) for (host, shape), term in merged.items()
+        )
 
 
 def _merge_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable]:
-    def widened(wrapper: Term, pattern: Term) -> Term:
-        wider = generalise(wrapper, pattern)
-        return wider if wider.size() <= MAX_WRAPPER_TERMS else wrapper
+    lanes = groupby(_as_rows(batches), lambda row: (row["host"], row["lane"]))
+    return _as_columns(merged for _, lane in lanes for merged in _merge_lane(lane))
 
-    rows = (row for batch in batches for row in batch.to_pylist())
-    lanes = groupby(rows, lambda row: (row["host"], row["lane"]))
-    return _as_columns((key, reduce(widened, (from_json(row["wrapper"]) for row in lane))) for key, lane in lanes)
 
+def _merge_lane(rows: Iterable[dict]) -> Iterator[tuple]:
+    """One row for each shape, naming the wrapper that took it in. The row of a wrapper's first shape holds it.
 
-def _as_columns(wrappers: Iterable[tuple[tuple[str, int], Term]]) -> Iterator[Iterable]:
-    rows = ((*key, wrapper.to_json()) for key, wrapper in wrappers)
+    Of two that do not fit together, the larger is set aside as full. So just one is left open for the next merge.
+    """
+    first, wrapper = None, None
+    for key, equal in groupby(rows, lambda row: (row["host"], row["layout"], row["shape"])):
+        pattern = reduce(generalise, (from_json(row["wrapper"]) for row in equal))
+        if wrapper is None:
+            first, wrapper = key, pattern
+        elif (wider := generalise(wrapper, pattern)).size() <= MAX_WRAPPER_TERMS:
+            wrapper = wider
+            yield *key, first[-1], False, None
+        elif pattern.size() > wrapper.size():
+            yield *key, key[-1], True, pattern.to_json()
+        else:
+            yield *first, first[-1], True, wrapper.to_json()
+            first, wrapper = key, pattern
+    yield *first, first[-1], False, wrapper.to_json()
+
+
+def _routes(shapes: DataFrame, later_merges: Iterable[DataFrame]) -> DataFrame:
+    """Follow each shape through the merges to its last wrapper. A layout goes where its first shape does."""
+    shapes = shapes.select("host", "layout", "shape", "wrapper_id")
+    for merge in later_merges:
+        moves = merge.select("host", F.col("shape").alias("wrapper_id"), F.col("wrapper_id").alias("into"))
+        moved = shapes.join(moves, ["host", "wrapper_id"], "left")
+        shapes = moved.withColumn("wrapper_id", F.coalesce("into", "wrapper_id")).drop("into")
+    layouts = shapes.groupBy("host", "layout").agg(F.min_by("wrapper_id", "shape"))
+    return shapes.select("host", F.col("shape").alias("fit"), "wrapper_id").union(layouts)
+
+
+def _pool_slots(wrappers: DataFrame) -> DataFrame:
+    """Give each slot the length, text and page of all slots with its path on its host, as aligning them would."""
+
+    def list_slots(row: dict) -> Iterator[tuple]:
+        slots: dict[int, Term] = {}
+        map_slots(from_json(row["wrapper"]), slots.setdefault)
+        for path, slot in slots.items():
+            yield row["host"], row["wrapper_id"], path, slot.length, slot.text, slot.page
+
+    def fill_in(row: dict) -> Iterator[tuple]:
+        known = {slot.pop("path"): slot for slot in row["slots"] or ()}
+        wrapper = map_slots(from_json(row["wrapper"]), lambda path, slot: slot._replace(**known[path]))
+        yield row["host"], row["wrapper_id"], wrapper.to_json()
+
+    def if_all_equal(name: str) -> Column:
+        return F.when((F.count(name) == F.count("*")) & (F.min(name) == F.max(name)), F.min(name)).alias(name)
+
+    key, key_columns = ["host", "wrapper_id"], "host string, wrapper_id bigint"
+    slot_columns = f"{key_columns}, path bigint, length bigint, text bigint, page bigint"
+    slots = settle(_map_rows(wrappers, list_slots, slot_columns))
+    pooled = slots.groupBy("host", "path").agg(F.sum("length").alias("length"), *map(if_all_equal, ("text", "page")))
+    known = slots.select(*key, "path").join(pooled, ["host", "path"])
+    by_wrapper = known.groupBy(key).agg(F.collect_list(F.struct("path", "length", "text", "page")).alias("slots"))
+    return _map_rows(wrappers.join(by_wrapper, key, "left"), fill_in, f"{key_columns}, wrapper string")
+
+
+def _map_rows(rows: DataFrame, work: Callable[[dict], Iterable[tuple]], columns: str) -> DataFrame:
+    return map_partitions(rows, lambda batches: _as_columns(chain.from_iterable(map(work, _as_rows(batches)))), columns)
+
+
+def _as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _as_columns(rows: Iterator[tuple]) -> Iterator[Iterable]:
     while some := list(islice(rows, OUTPUT_ROWS)):
         yield map(list, zip(*some, strict=True))
 

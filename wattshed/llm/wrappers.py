@@ -5,7 +5,8 @@ becomes a slot. Where tags differ, a repetition is folded into one repeated grou
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from difflib import SequenceMatcher
 from typing import NamedTuple
 
@@ -55,6 +56,16 @@ class Term(NamedTuple):
         quantifier = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
         return f"({content}){quantifier}" if quantifier else content
 
+    def skeleton(self) -> set[str]:
+        """The paths of the containers and the furniture inside, which pages of one layout have in common."""
+        paths = set()
+        for child in self.children:
+            if child.tag == GROUP:
+                paths |= child.skeleton()
+            elif child.tag in CONTAINERS or child.is_furniture:
+                paths |= {f"{child.key.partition('>')[0]}/{path}" for path in ("", *child.skeleton())}
+        return paths
+
     def to_json(self) -> str:
         return json.dumps(self, separators=(",", ":"))
 
@@ -67,18 +78,24 @@ def from_json(encoded: str) -> Term:
     return rebuilt(json.loads(encoded))
 
 
+def hash_of(text: str, seed: int = 0) -> int:
+    """A hash that fits a ``bigint`` and is never negative."""
+    return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1
+
+
 def pattern_of(page: Page, with_blocks: bool = False) -> Term:
-    """The narrowest expression for one page. Elements without any text are left out."""
-    page_hash = xxhash.xxh3_64_intdigest("\n".join(page.root.prose()).encode())
+    """The narrowest expression for one page. Elements without any text are left out, and furniture is one term."""
+    page_hash = hash_of("\n".join(page.root.prose()))
 
     def terms(nodes: Sequence[Element | Block]) -> Iterator[Term]:
         for node in nodes:
             if isinstance(node, Block):
-                tag, text = LINK if node.is_link else TEXT, xxhash.xxh3_64_intdigest(node.text.encode())
+                tag, text = LINK if node.is_link else TEXT, hash_of(node.text)
                 blocks = (node.number,) if with_blocks else ()
                 yield Term(tag, tag, length=len(node.text), text=text, page=page_hash, blocks=blocks)
             elif children := _folded(list(terms(node.children))):
-                yield Term(node.tag, _key_of(node, children[0]), children, node.is_furniture)
+                content = () if node.is_furniture else children
+                yield Term(node.tag, _key_of(node, children[0]), content, node.is_furniture)
 
     return Term("body", "body", _folded(list(terms(page.root.children))))
 
@@ -99,6 +116,20 @@ def generalise(first: Term, second: Term) -> Term:
     )
 
 
+def map_slots(wrapper: Term, change: Callable[[int, Term], Term]) -> Term:
+    """Replace each text by ``change`` of a hash of its path and the text. Paths are comparable between wrappers."""
+
+    def changed(term: Term, path: int, siblings: Counter) -> Term:
+        if term.tag != GROUP:
+            siblings[term.key] += 1
+            path, siblings = hash_of(f"{siblings[term.key]} {term.key}", path), Counter()
+        if term.tag in (TEXT, LINK):
+            return change(path, term)
+        return term._replace(children=tuple(changed(child, path, siblings) for child in term.children))
+
+    return changed(wrapper, 0, Counter())
+
+
 def _key_of(element: Element, first_child: Term) -> str:
     """Containers without a name are all alike, so they are told apart by what they start with."""
     key = "!" * element.is_furniture + element.tag
