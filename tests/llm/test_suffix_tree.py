@@ -11,6 +11,7 @@ import pytest
 
 from tests.llm.support import documents, odd_rows, prose, sample_rows
 from tests.support import assert_close, sample_tables, values
+from wattshed.llm import suffix_tree
 from wattshed.llm.queries import lm_scoring
 from wattshed.llm.suffix_tree import score_texts, tokenize, train_suffix_tree
 
@@ -131,3 +132,30 @@ def test_rare_contexts_count_however_few_travel_with_the_tasks(spark, as_if_larg
 def test_texts_shorter_than_the_contexts(spark, training):
     found = score_texts(documents(spark, ["", "a a a a a"]), train_suffix_tree(documents(spark, training)))
     assert [math.isfinite(score) for (score,) in values(found, "score")] == [True, True]
+
+
+def test_crowded_sequences_are_counted_exactly_across_buckets(spark, monkeypatch):
+    # The texts are made up for the test: many copies, a common pair before rare words, and rare passages.
+    random = Random(6)
+    training = [*(chain_text(random) for _ in range(20)), *["x y z w v"] * 70, *(f"x y n{n % 30}" for n in range(80))]
+    training += [prose("passage", 30)] * 3 + [prose("twice", 30)] * 2
+    texts = [*training[15:25], *training[-40:], "unseen " * 500, ""]
+    monkeypatch.setattr(suffix_tree, "BUCKET_SEQUENCES", 20)
+    tree = train_suffix_tree(documents(spark, training).repartition(3), min_probability=1)
+    found = score_texts(documents(spark, texts), tree)
+    assert_close(values(found, "doc_id", "score"), list(plain_scores(texts, training)))
+
+
+def test_a_deeper_tree_takes_no_more_passes_over_the_texts(spark):
+    def rows_read(max_depth):
+        seen, docs = spark.sparkContext.accumulator(0), documents(spark, ["a b c d e"] * 4)
+
+        def watch(batches):
+            for batch in batches:
+                seen.add(len(batch))
+                yield batch
+
+        train_suffix_tree(docs.mapInArrow(watch, docs.schema), max_depth)
+        return seen.value
+
+    assert rows_read(max_depth=2) == rows_read(max_depth=1)
