@@ -1,6 +1,7 @@
 """Merging small files."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -54,3 +55,16 @@ def test_a_compaction_that_stops_with_a_day_emptied_loses_nothing(spark, store,
     assert values(store.read(WITH_ARRIVALS)) == rows
     load(spark, store, 5)
     assert store.read(SENSOR_READINGS).count() == len(rows) + 12
+
+
+def test_each_day_is_staged_and_published_by_a_task_of_its_own(store, rows, monkeypatch):
+    publish, staged = Store._publish, []
+
+    def watch(self, table, stage):
+        staged.extend(Path(stage.path).rglob("*.parquet"))
+        publish(self, table, stage)
+
+    monkeypatch.setattr(Store, "_publish", watch)
+    compact(store, SENSOR_READINGS, at("00:00", 15))
+    for files in (staged, files_of(store, SENSOR_READINGS)):
+        assert len({file.name.split("-")[1] for file in files}) == len(files) == 3

@@ -63,7 +63,6 @@ def _merge_files(store: Store, table: Table, folders: list[Row], target_bytes: i
         reader.parquet(folder.path).repartitionByRange(math.ceil(folder.bytes / target_bytes), *order)
         for folder in folders
     )
-    # Each staged file must be published by one task, or it would fall apart again.
-    whole_files = {"spark.sql.files.maxPartitionBytes": str(4 * target_bytes), "spark.sql.files.minPartitionNum": "1"}
-    with changed_settings(store.spark, whole_files):
-        store.rewrite(table, merged)
+    # Spark would otherwise run a union of single partitions as one task.
+    with changed_settings(store.spark, {"spark.sql.unionOutputPartitioning": "false"}):
+        store.rewrite(table, merged, whole_files=True)
