@@ -238,3 +238,12 @@ def test_outages_after_training_ends_never_change_a_probability(spark):
     earlier = [outage for outage in outages if outage["start_time"] < at("00:00", 10)]
     assert_close(probabilities(earlier), probabilities(outages))
     assert {probability for *_, probability in probabilities([])} == {0.5 / 161}
+
+
+def test_training_examples_are_shuffled_in_single_precision(spark, monkeypatch):
+    def stop_with_type(rows, *_):
+        raise InterruptedError(dict(rows.dtypes)["features"])
+
+    monkeypatch.setattr(boosted, "in_fixed_order", stop_with_type)
+    with pytest.raises(InterruptedError, match="array<float>"):
+        QUERIES["demand_outlook"](spark, sample_tables("sf0.001"))
