@@ -19,6 +19,7 @@ from wattshed.models.lstm import Lstm
 from wattshed.operators.weather import flatten_weather
 from wattshed.plans import defaults
 from wattshed.plans.catalog import named_queries, sql_statements
+from wattshed.session import TASK_ROWS, changed_settings
 from wattshed.sources.inputs import read_input, read_inputs
 from wattshed.sources.store import Store
 from wattshed.sources.tables import FORECAST_REPORT, LOAD_SHAPE_CENTRES
@@ -247,3 +248,17 @@ def test_training_examples_are_shuffled_in_single_precision(spark, monkeypatch):
     monkeypatch.setattr(boosted, "in_fixed_order", stop_with_type)
     with pytest.raises(InterruptedError, match="array<float>"):
         QUERIES["demand_outlook"](spark, sample_tables("sf0.001"))
+
+
+def test_more_samples_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    data_dir, cores = sample_tables("sf0.001"), spark.sparkContext.defaultParallelism
+
+    def stop_with_task_count(examples):
+        raise InterruptedError(examples.rdd.getNumPartitions())
+
+    monkeypatch.setattr(boosted, "materialize", stop_with_task_count)
+    task_rows = 4 * read_input(spark, data_dir, "power_demand").count() // cores
+    with changed_settings(spark, {TASK_ROWS.name: str(task_rows)}), pytest.raises(InterruptedError) as stop:
+        QUERIES["demand_forecast_boosted"](spark, data_dir)
+    assert stop.value.args == (3 * cores,)
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
