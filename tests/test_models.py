@@ -12,7 +12,7 @@ from tests.support import area_under_roc, assert_close, assert_same_rows, at, fr
 from wattshed.functions.times import instant
 from wattshed.jobs.forecasts import update_ledger
 from wattshed.models import boosted, load_shapes, recurrent
-from wattshed.models.backtest import actual_demand
+from wattshed.models.backtest import HORIZONS, actual_demand, forecast_examples, slot_history
 from wattshed.models.failure import failure_probability
 from wattshed.models.load_shapes import cluster_load_shapes, daily_shapes
 from wattshed.models.lstm import Lstm
@@ -20,6 +20,7 @@ from wattshed.operators.weather import flatten_weather
 from wattshed.plans import defaults
 from wattshed.plans.catalog import named_queries, sql_statements
 from wattshed.session import TASK_ROWS, changed_settings
+from wattshed.sources.folders import materialize
 from wattshed.sources.inputs import read_input, read_inputs
 from wattshed.sources.store import Store
 from wattshed.sources.tables import FORECAST_REPORT, LOAD_SHAPE_CENTRES
@@ -262,3 +263,18 @@ def test_more_samples_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
         QUERIES["demand_forecast_boosted"](spark, data_dir)
     assert stop.value.args == (3 * cores,)
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+
+
+def test_the_ledger_predicts_only_what_it_issues_or_takes_its_bands_from(spark, monkeypatch):
+    times = [at("00:00") + timedelta(minutes=15 * n) for n in range(48)]
+    actuals = actual_demand(frame(spark, "power_demand", [{"region": "R", "time": t, "demand_mw": 5} for t in times]))
+    weather, first_slot = flatten_weather(frame(spark, "weather_docs", [])), int(at("06:00").timestamp()) // 900
+
+    def predict_if_needed(samples, *_):
+        origin = F.col("slot") - F.col("lead")
+        is_needed = (F.col("slot") <= first_slot) | ((origin >= first_slot) & (origin % 4 == 0))
+        examples = materialize(forecast_examples(slot_history(samples, weather, "UTC"), HORIZONS))
+        return examples.withColumn("prediction", F.when(is_needed, 0.0).otherwise(F.raise_error("not needed")))
+
+    monkeypatch.setattr(boosted, "_predicted", predict_if_needed)
+    assert values(boosted.issue_forecasts(actuals, weather, at("06:00"), at("08:00")), "forecast_mw") == [(5.0,)] * 12
