@@ -6,13 +6,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.session import REPLAY_BATCHES
+from wattshed.session import REPLAY_BATCHES, changed_settings
 from wattshed.sources.folders import Folder, ScratchFolder
 from wattshed.sources.ledger import unfinished_loads
 from wattshed.streaming.job import StreamJob
 
 BATCH_ROWS_PER_CORE = 5_000_000
 MIN_FILE_ROWS = 40_000
+# A task writes to up to this many spans side by side, and holds one row group for each.
+MAX_OPEN_SPANS, ROW_GROUP_BYTES = 32, 8 * 1024 * 1024
 
 
 def feed_in_order(
@@ -65,7 +67,10 @@ def _write_spans(rows: DataFrame, folder: ScratchFolder) -> list[int]:
     # A table stored in order of arrival would otherwise give each span too few files to keep all cores busy.
     file_rows = max(MIN_FILE_ROWS, rows_per_core // spans)
     writer = rows.withColumn("end", _first_at_or_above(arrived, ends)).write.partitionBy("end")
-    writer.option("maxRecordsPerFile", file_rows).parquet((folder / "waiting").path)
+    writer = writer.option("maxRecordsPerFile", file_rows).option("parquet.block.size", ROW_GROUP_BYTES)
+    # With one file open at a time, a task would first have to sort all of its rows by span.
+    with changed_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_SPANS)}):
+        writer.parquet((folder / "waiting").path)
     (folder / "queued").create()
     return ends
 
