@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wattshed.functions.times import HOUR, epoch_micros, floor_moment, in_utc, instant
 from wattshed.operators.quality import trailing_window
 from wattshed.operators.rollups import LOOKBACK, hourly_aggregates, rollup_key, rollup_measures
+from wattshed.sources.frames import tasks_sized_for
 from wattshed.sources.store import Store, parts_of
 from wattshed.sources.tables import HOURLY_AGGREGATES, LOADED_READINGS, REPAIRED_AGGREGATES
 
@@ -39,7 +40,8 @@ def backfill_hourly(store: Store, readings: DataFrame, received_by: datetime) ->
     with backfill_due(store, received_by) as is_due:
         if is_due:
             arrived = readings.where(F.col("received_at") <= instant(received_by))
-            store.insert_new(HOURLY_AGGREGATES, hourly_aggregates(arrived))
+            with tasks_sized_for(readings):
+                store.insert_new(HOURLY_AGGREGATES, hourly_aggregates(arrived), unique_keys=True)
 
 
 def refresh_hourly(
