@@ -8,7 +8,7 @@ from wattshed.session import TASK_ROWS, changed_settings
 from wattshed.sources.store import Store
 
 
-@pytest.mark.parametrize("name", ["refresh_hourly_aligned", "refresh_hourly_strict_cutoff"])
+@pytest.mark.parametrize("name", ["refresh_hourly_aligned", "refresh_hourly_strict_cutoff", "scheduled_grid_run"])
 def test_history_is_grouped_once_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch, capsys, name):
     tasks = 3 * spark.sparkContext.defaultParallelism
     write_input(tmp_path, "sensor_readings", [reading(at("10:00"), sensor_id=f"S-{n}") for n in range(10 * tasks)])
