@@ -278,3 +278,23 @@ def test_the_ledger_predicts_only_what_it_issues_or_takes_its_bands_from(spark,
 
     monkeypatch.setattr(boosted, "_predicted", predict_if_needed)
     assert values(boosted.issue_forecasts(actuals, weather, at("06:00"), at("08:00")), "forecast_mw") == [(5.0,)] * 12
+
+
+def test_further_epochs_do_not_deal_the_sequences_out_again(spark):
+    columns = "region string, sequence bigint, steps array<int>, signals array<float>"
+    columns += ", places array<int>, misses array<float>"
+    sequence = {"region": "R", "steps": [0], "signals": [1.0], "places": [0], "misses": [0.1]}
+    sequences = frame(spark, columns, [{**sequence, "sequence": number} for number in range(3)])
+
+    def rows_read(epochs):
+        seen = spark.sparkContext.accumulator(0)
+
+        def watch(batches):
+            for batch in batches:
+                seen.add(len(batch))
+                yield batch
+
+        recurrent._train(Lstm(inputs=1, hidden=2, outputs=1), sequences.mapInArrow(watch, columns), epochs)
+        return seen.value
+
+    assert rows_read(epochs=2) == rows_read(epochs=1)

@@ -7,7 +7,7 @@ from tests.support import READING_TYPES, at, reading, write_input
 from wattshed.plans.catalog import named_queries
 
 
-@pytest.mark.parametrize("name", ["stream_hourly_aggregates"])
+@pytest.mark.parametrize("name", ["stream_hourly_aggregates", "stream_alerts"])
 def test_spans_are_written_side_by_side_and_so_need_no_sort(spark, tmp_path, monkeypatch, name):
     write_input(tmp_path, "sensor_readings", [reading(at(f"{7 * n % 24:02}:00")) for n in range(24)])
     write_input(tmp_path, "reading_types", READING_TYPES)
