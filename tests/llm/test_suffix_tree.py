@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 from functools import cache
 from random import Random
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -159,3 +161,26 @@ def test_a_deeper_tree_takes_no_more_passes_over_the_texts(spark):
         return seen.value
 
     assert rows_read(max_depth=2) == rows_read(max_depth=1)
+
+
+def test_training_reads_the_texts_once_each_for_tokens_sample_and_sequences(spark):
+    seen, docs = spark.sparkContext.accumulator(0), documents(spark, ["a b c d e"] * 4)
+
+    def watch(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    train_suffix_tree(docs.mapInArrow(watch, docs.schema), max_depth=1)
+    assert seen.value == 3 * 4
+
+
+@pytest.mark.parametrize("numbered", [0, 1000, suffix_tree.UNNUMBERED])
+def test_windows_travel_in_two_bytes_per_common_token_and_lose_no_other(numbered):
+    tokens, width = np.random.default_rng(7).permutation(70_000), 4
+    starts, runs, index = np.arange(69_000)[::-1], np.array([0, 1, 500, 69_000]), pd.Index(np.arange(numbered))
+    numbers, others = suffix_tree._pack_windows(tokens, starts, runs, width, index)
+    windows, offsets = suffix_tree._unpack_windows(numbers, others, width, index)
+    assert np.array_equal(windows, tokens[starts[:, None] + np.arange(width)]) and np.array_equal(offsets, runs)
+    sizes = [sum(map(len, column.to_pylist())) for column in (numbers, others)]
+    assert sizes == [2 * windows.size, 8 * (windows >= numbered).sum()]
